@@ -161,14 +161,23 @@ def drug_rename_log(drugs_history: DataFrame) -> DataFrame:
     )
 
 
-def approx_patients_per_drug(base_medications: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per drug code over all extracts (HyperLogLog++).
-
-    Sketches merge map-side, so a code holding a tenth of all rows costs no
-    more than any other. With ``rsd`` 0.01 the standard error is 1%.
+def approx_patients_per_drug(base_medications: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct patients per drug code over all extracts.
+
+    Each code gets a HyperLogLog++ sketch (``rsd`` 0.01 means a 1% standard
+    error); sketches merge map-side, so a code holding a tenth of all rows
+    costs no more than any other. A sketch cannot promise a relative error on
+    tiny groups (two patients sharing a register already cost 1 of 6), so codes
+    estimated below ``exact_below`` patients are counted exactly. Only those
+    codes' rows take part in that count, and each of them has few patients.
     """
-    return base_medications.where(F.col("codigo_medicamento").isNotNull()).groupBy("codigo_medicamento").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_est"))
+    coded = base_medications.where(F.col("codigo_medicamento").isNotNull()).select("codigo_medicamento", "patient_id")
+    est = coded.groupBy("codigo_medicamento").agg(F.approx_count_distinct("patient_id", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select("codigo_medicamento")
+    exact = coded.where(F.col("patient_id").isNotNull()).join(small, "codigo_medicamento", "left_semi") \
+        .distinct().groupBy("codigo_medicamento").agg(F.count(F.lit(1)).alias("_exact"))
+    return est.join(exact, "codigo_medicamento", "left").select(
+        "codigo_medicamento", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("patients_est"))
 
 
 # ---------------------------------------------------------------- measurements
