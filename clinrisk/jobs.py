@@ -19,7 +19,7 @@ from clinrisk.operators import quality
 from clinrisk.operators.aggregates import medication_summary, one_per_key
 from clinrisk.operators.scd2 import HistorySpec, current, replay
 from clinrisk.operators.scoring import band, main_factor, peak, total, with_points
-from clinrisk.plans import gold, reports, staging
+from clinrisk.plans import gold, reports, staging, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.plans.rules import DEFAULT_PRIORITY, NONE_LABEL, OTHER_LABEL, PRIORITY_BANDS, clinical_rules
 from clinrisk.sources.catalog import EXTRACT_TIME
@@ -394,3 +394,25 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return reports.history_integrity_check(spark, ClinicalModel.from_root(spark, root).histories)
+
+
+# ---------------------------------------------------------------- stored pipeline
+
+def ingest_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Type and store the six raw tables; load counts per table and extract."""
+    return warehouse.ingest_raw_extracts(spark, root)
+
+
+def capture_history(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every extract to the five stored histories; version counts per history."""
+    return warehouse.capture_history(spark, root)
+
+
+def gold_build(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store calendar, patient dimension and fact; publish the marts; the stored fact."""
+    return warehouse.gold_build(spark, root, as_of=as_of)
+
+
+def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Full stored refresh with the check report; the patient priority list."""
+    return warehouse.nightly_refresh(spark, root, as_of=as_of)
