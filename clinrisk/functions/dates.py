@@ -23,9 +23,9 @@ def month_diff(start: Column, end: Column) -> Column:
     return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("int")
 
 
-def reference_date(visit_ts: Column, as_of: dt.date) -> Column:
+def reference_date(visit_ts: Column, as_of: dt.date | Column) -> Column:
     """Date of the last visit (time dropped, no zone shift), or ``as_of`` without one."""
-    return F.coalesce(visit_ts.cast("date"), F.lit(as_of))
+    return F.coalesce(visit_ts.cast("date"), as_of if isinstance(as_of, Column) else F.lit(as_of))
 
 
 def calendar_end(as_of: dt.date) -> dt.date:

@@ -18,10 +18,27 @@ from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators import quality
 from clinrisk.operators.aggregates import medication_summary, one_per_key
 from clinrisk.operators.scd2 import HistorySpec, current, replay
-from clinrisk.operators.scoring import band, main_factor, peak, total, with_points
-from clinrisk.plans import gold, reports, staging, warehouse
+from clinrisk.operators.scoring import (
+    band,
+    bands_from_config,
+    main_factor,
+    peak,
+    rules_from_config,
+    score,
+    total,
+    with_points,
+)
+from clinrisk.plans import gold, reports, staging, timeline, warehouse
 from clinrisk.plans.model import ClinicalModel
-from clinrisk.plans.rules import DEFAULT_PRIORITY, NONE_LABEL, OTHER_LABEL, PRIORITY_BANDS, clinical_rules
+from clinrisk.plans.rules import (
+    CLINICAL_RULES_CONFIG,
+    DEFAULT_PRIORITY,
+    NONE_LABEL,
+    OTHER_LABEL,
+    PRIORITY_BANDS,
+    PRIORITY_BANDS_CONFIG,
+    clinical_rules,
+)
 from clinrisk.sources.catalog import EXTRACT_TIME
 from clinrisk.sources.reader import extract_times, latest_extract, read_source
 
@@ -416,3 +433,39 @@ def gold_build(spark: SparkSession, root: str, as_of: dt.date | None = None) ->
 def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Full stored refresh with the check report; the patient priority list."""
     return warehouse.nightly_refresh(spark, root, as_of=as_of)
+
+
+# ---------------------------------------------------------------- scores over time
+
+def risk_history_by_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's priority list row as of each extract (run date: the day after it)."""
+    return timeline.scores_by_extract(ClinicalModel.from_root(spark, root))
+
+
+def priority_change_between_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Patients whose priority changed between the last two extracts."""
+    model = ClinicalModel.from_root(spark, root)
+    times = sorted({t for ts in model.times.values() for t in ts})
+    by_extract = timeline.scores_by_extract(model)
+    if len(times) < 2:
+        return timeline.priority_changes(by_extract.where(F.lit(False)), times[-1], times[-1])
+    return timeline.priority_changes(by_extract, times[-2], times[-1])
+
+
+def configurable_rule_scoring(spark: SparkSession, root: str, rules: list[dict] | None = None,
+                              bands: list[tuple[int, str]] | None = None, default_band: str = DEFAULT_PRIORITY,
+                              none_label: str = NONE_LABEL, other_label: str = OTHER_LABEL,
+                              as_of: dt.date | None = None) -> DataFrame:
+    """Score the clinical profile with a rule set given as data (SQL conditions, points, ranks, labels, bands).
+
+    Without arguments the clinical rule set itself is used, written as data.
+    Output: patient key, one points column per rule, score, band and main factor.
+    """
+    m = ClinicalModel.from_root(spark, root, as_of)
+    config = rules if rules is not None else CLINICAL_RULES_CONFIG
+    rule_set = rules_from_config(config, as_of=m.as_of.isoformat())
+    band_set = bands_from_config(bands if bands is not None else PRIORITY_BANDS_CONFIG)
+    scored = score(m.profile, rule_set, band_set, default_band, none_label, other_label,
+                   names=("indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo"))
+    return scored.select("patient_sk", *[r.name for r in rule_set], "indice_riesgo", "prioridad_semaforo",
+                         "condicion_principal_riesgo")

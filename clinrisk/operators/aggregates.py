@@ -22,14 +22,16 @@ def one_per_key(df: DataFrame, key: str | Sequence[str], cols: Sequence[str]) ->
     return df.where(not_null).groupBy(*keys).agg(*[F.min(c).alias(c) for c in cols])
 
 
-def medication_summary(meds: DataFrame, key: str = "patient_id", days: str = "dias_uso_reportados") -> DataFrame:
+def medication_summary(meds: DataFrame, key: str | Sequence[str] = "patient_id",
+                       days: str = "dias_uso_reportados") -> DataFrame:
     """Per key: coded row count and mean reported days (``decimal(12,6)``, NULL when none).
 
     Rows are counted whatever their use flag, repeats included. The mean is
     taken over ``decimal(8,2)`` so it keeps six decimals, rounded half away
     from zero. NULL keys form one group.
     """
-    return meds.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    return meds.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_medicamentos_activos"),
         F.avg(F.col(days).cast("decimal(8,2)")).cast("decimal(12,6)").alias("dias_medios_uso_reportados"),
     )

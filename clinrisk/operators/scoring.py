@@ -7,7 +7,7 @@ shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -99,3 +99,17 @@ def score(df: DataFrame, rules: Sequence[Rule], bands: Sequence[Band], default_b
     if not keep_points:
         out = out.drop(*[r.name for r in rules])
     return out
+
+
+def rules_from_config(items: Sequence[Mapping[str, object]], **params: object) -> list[Rule]:
+    """Rules from plain data: ``name``, ``condition`` (Spark SQL text), ``points``, optional ``rank`` and ``label``.
+
+    ``params`` fill ``{placeholders}`` in the conditions, such as a run date.
+    """
+    return [Rule(str(i["name"]), F.expr(str(i["condition"]).format(**params)), int(i["points"]),
+                 i.get("rank"), i.get("label")) for i in items]
+
+
+def bands_from_config(items: Sequence[tuple[int, str]]) -> list[Band]:
+    """Bands from ``(minimum, label)`` pairs, highest first."""
+    return [Band(int(m), str(label)) for m, label in items]

@@ -91,3 +91,14 @@ def test_configurable_rules(spark):
                 names=("s", "b", "m"))
     got = {r.id: (r.s, r.b, r.m) for r in out.collect()}
     assert got == {1: (1, "lo", "other"), 2: (4, "hi", "big"), 3: (0, "none", "nothing")}
+
+
+def test_rules_as_data_equal_built_in_rules(spark, small_root):
+    """The clinical rule set written as data scores every profile row like the built-in one."""
+    from clinrisk import jobs
+
+    configured = jobs.configurable_rule_scoring(spark, small_root)
+    built_in = jobs.fact_patient_clinical(spark, small_root)
+    cols = [c for c in configured.columns if c != "patient_sk"]
+    assert sorted(map(tuple, configured.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, built_in.select(*cols).collect()), key=str)
