@@ -40,6 +40,8 @@ from clinrisk.plans.rules import (
     clinical_rules,
 )
 from clinrisk.sources.catalog import EXTRACT_TIME
+from clinrisk.streaming import histories as stream_histories
+from clinrisk.streaming import visits
 from clinrisk.sources.reader import extract_times, latest_extract, read_source
 
 # Raw table read by the source scan job when no name is given.
@@ -469,3 +471,20 @@ def configurable_rule_scoring(spark: SparkSession, root: str, rules: list[dict]
                    names=("indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo"))
     return scored.select("patient_sk", *[r.name for r in rule_set], "indice_riesgo", "prioridad_semaforo",
                          "condicion_principal_riesgo")
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_last_visit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Last-visit history kept from the extra-information stream, one run per extract."""
+    return stream_histories.last_visit_history(spark, root)
+
+
+def stream_drug_catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Drug-catalogue history kept from the medication stream, one run per extract."""
+    return stream_histories.drug_catalog_history(spark, root)
+
+
+def stream_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visits and patients per visit month, from the extra-information stream."""
+    return visits.monthly_visits(spark, root)
