@@ -34,6 +34,14 @@ def strict_cast(col: Column, target: str | DataType, label: str) -> Column:
     )).otherwise(typed)
 
 
+def strict_cast_sql(col_sql: str, target: str, label: str) -> str:
+    """SQL text of :func:`strict_cast` for a column expression given as SQL text."""
+    message = f"value does not fit {target} in {label}: ".replace("'", "")
+    return (f"CASE WHEN ({col_sql}) IS NOT NULL AND try_cast(({col_sql}) AS {target}) IS NULL "
+            f"THEN raise_error(concat('{message}', CAST(({col_sql}) AS STRING))) "
+            f"ELSE try_cast(({col_sql}) AS {target}) END")
+
+
 def to_decimal(col: Column, precision: int, scale: int, label: str) -> Column:
     """Fixed-point conversion that rounds half away from zero and fails on overflow."""
     return strict_cast(col, DecimalType(precision, scale), label)

@@ -19,8 +19,7 @@ from clinrisk.functions.dates import calendar_days
 from clinrisk.plans import gold
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOTS, replay_snapshot
 from clinrisk.plans.staging import Staged, read_raw, stage
-from clinrisk.sources.catalog import RAW_TABLES
-from clinrisk.sources.reader import extract_times, latest_extract
+from clinrisk.sources.reader import extract_times_by_table, latest_extract
 
 
 def next_day(ts: dt.datetime) -> dt.date:
@@ -39,6 +38,7 @@ class ClinicalModel:
         self.spark = spark
         self.raw = raw
         self._as_of = as_of
+        self._latest: dict[str, Staged] = {}
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, as_of: dt.date | None = None) -> "ClinicalModel":
@@ -48,8 +48,8 @@ class ClinicalModel:
 
     @cached_property
     def times(self) -> dict[str, list[dt.datetime]]:
-        """Extract times of each raw table, oldest first."""
-        return {t: extract_times(self.raw[t]) for t in RAW_TABLES}
+        """Extract times of each raw table, oldest first (one small job for all six)."""
+        return extract_times_by_table(self.raw)
 
     @property
     def as_of(self) -> dt.date:
@@ -65,8 +65,10 @@ class ClinicalModel:
         return stage(self.raw)
 
     def latest(self, table: str) -> Staged:
-        """Staging relations over the latest extract of ``table`` only (filter applied on the raw scan)."""
-        return stage({**self.raw, table: latest_extract(self.raw[table], self.times[table])})
+        """Staging relations over the latest extract of ``table`` (filter applied on the raw scan)."""
+        if table not in self._latest:
+            self._latest[table] = stage({table: latest_extract(self.raw[table], self.times[table])})
+        return self._latest[table]
 
     # ---------------------------------------------------------------- histories
 

@@ -7,7 +7,8 @@ relations (``stg_*``) are thin projections and filters over them. All keep
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,18 +76,54 @@ def stg_drugs(base_medications: DataFrame) -> DataFrame:
     return catalogue.select("codigo_medicamento", "nombre_medicamento", EXTRACT_TIME)
 
 
-@dataclass(frozen=True)
 class Staged:
-    """The eight staging relations over one set of raw tables (all extracts)."""
+    """The eight staging relations over one set of raw tables, each built on first use.
 
-    patients: DataFrame
-    vitals: DataFrame
-    labs: DataFrame
-    conditions: DataFrame
-    last_visit: DataFrame
-    oncology: DataFrame
-    medications: DataFrame
-    drugs: DataFrame
+    ``tables`` holds raw tables by name, or typed (base) tables when ``typed``.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], typed: bool = False):
+        self._tables = dict(tables)
+        self._typed = typed
+        self._bases: dict[str, DataFrame] = {}
+
+    def base(self, table: str) -> DataFrame:
+        if table not in self._bases:
+            df = self._tables[table]
+            self._bases[table] = df if self._typed else base(df, table)
+        return self._bases[table]
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return stg_patients(self.base("raw_demographic"))
+
+    @cached_property
+    def vitals(self) -> DataFrame:
+        return stg_patient_vitals(self.base("raw_examination"))
+
+    @cached_property
+    def labs(self) -> DataFrame:
+        return stg_patient_labs(self.base("raw_labs"))
+
+    @cached_property
+    def conditions(self) -> DataFrame:
+        return stg_patient_conditions(self.base("raw_questionnaire"))
+
+    @cached_property
+    def last_visit(self) -> DataFrame:
+        return stg_patient_last_visit(self.base("raw_extra_information"))
+
+    @cached_property
+    def oncology(self) -> DataFrame:
+        return stg_patient_oncology_status(self.base("raw_extra_information"))
+
+    @cached_property
+    def medications(self) -> DataFrame:
+        return stg_patient_medications(self.base("raw_medications"))
+
+    @cached_property
+    def drugs(self) -> DataFrame:
+        return stg_drugs(self.base("raw_medications"))
 
 
 def read_base(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -94,21 +131,9 @@ def read_base(spark: SparkSession, root: str, table: str) -> DataFrame:
     return base(read_source(spark, root, table), table)
 
 
-def stage(raw: dict[str, DataFrame]) -> Staged:
-    """Staging relations from raw tables keyed by raw table name."""
-    demo = base(raw["raw_demographic"], "raw_demographic")
-    extra = base(raw["raw_extra_information"], "raw_extra_information")
-    meds = base(raw["raw_medications"], "raw_medications")
-    return Staged(
-        patients=stg_patients(demo),
-        vitals=stg_patient_vitals(base(raw["raw_examination"], "raw_examination")),
-        labs=stg_patient_labs(base(raw["raw_labs"], "raw_labs")),
-        conditions=stg_patient_conditions(base(raw["raw_questionnaire"], "raw_questionnaire")),
-        last_visit=stg_patient_last_visit(extra),
-        oncology=stg_patient_oncology_status(extra),
-        medications=stg_patient_medications(meds),
-        drugs=stg_drugs(meds),
-    )
+def stage(raw: Mapping[str, DataFrame]) -> Staged:
+    """Staging relations from raw tables keyed by raw table name (built lazily)."""
+    return Staged(raw)
 
 
 def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -90,17 +90,7 @@ def stored_raw_as_base(store: TableStore) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- histories
 
 def _staged_from_base(bases: Mapping[str, DataFrame]) -> staging.Staged:
-    demo, extra, meds = bases["raw_demographic"], bases["raw_extra_information"], bases["raw_medications"]
-    return staging.Staged(
-        patients=staging.stg_patients(demo),
-        vitals=staging.stg_patient_vitals(bases["raw_examination"]),
-        labs=staging.stg_patient_labs(bases["raw_labs"]),
-        conditions=staging.stg_patient_conditions(bases["raw_questionnaire"]),
-        last_visit=staging.stg_patient_last_visit(extra),
-        oncology=staging.stg_patient_oncology_status(extra),
-        medications=staging.stg_patient_medications(meds),
-        drugs=staging.stg_drugs(meds),
-    )
+    return staging.Staged(bases, typed=True)
 
 
 def _quarantine(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:

@@ -9,6 +9,7 @@ read, and only they are selected, so Parquet column pruning applies.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,21 @@ def extract_times(df: DataFrame) -> list[dt.datetime]:
     return sorted(r[0] for r in rows)
 
 
+def extract_times_by_table(tables: Mapping[str, DataFrame]) -> dict[str, list[dt.datetime]]:
+    """Distinct extract times of several tables at once, oldest first, in one job."""
+    parts = [df.select(F.lit(name).alias("_t"), F.col(EXTRACT_TIME)).where(F.col(EXTRACT_TIME).isNotNull())
+             .distinct() for name, df in tables.items()]
+    out: dict[str, list[dt.datetime]] = {name: [] for name in tables}
+    if not parts:
+        return out
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    for row in union.collect():
+        out[row[0]].append(row[1])
+    return {k: sorted(v) for k, v in out.items()}
+
+
 def latest_extract(df: DataFrame, times: list[dt.datetime] | None = None) -> DataFrame:
     """Rows of the latest extract (greatest ``extracted_at``).
 
