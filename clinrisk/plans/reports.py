@@ -51,9 +51,39 @@ def check_relations(model) -> dict[str, DataFrame]:
     }
 
 
+def materialized_check_relations(model) -> dict[str, DataFrame]:
+    """The check relations with histories, patient dimension and fact computed once.
+
+    Fifty checks read these relations many times over; each is checkpointed to
+    the shared checkpoint folder so the checks read stored rows instead of
+    recomputing the model (and the lineage is cut there).
+    """
+    from clinrisk.plans import gold
+
+    rels = check_relations(model)
+    histories = {name: model.histories[name].checkpoint() for name in SNAPSHOTS}
+    dim_patient = gold.dim_patient(histories["patients_snapshot"], histories["patient_conditions_snapshot"],
+                                   histories["patient_oncology_snapshot"],
+                                   histories["patient_last_visit_snapshot"]).checkpoint()
+    profile = gold.clinical_profile(dim_patient, model.latest("raw_examination").vitals,
+                                    model.latest("raw_labs").labs, model.latest("raw_medications").medications,
+                                    model.as_of)
+    fact = gold.fact_patient_clinical(profile, model.calendar, model.as_of).checkpoint()
+    return {
+        **rels,
+        **histories,
+        "dim_patient": dim_patient,
+        "fact_patient_clinical": fact,
+        "mart_patient_history_with_risk": gold.mart_patient_history_with_risk(
+            fact, dim_patient, model.calendar, model.calendar_rows),
+        "mart_patient_risk_main_condition": gold.mart_patient_risk_main_condition(
+            fact, dim_patient, model.calendar, model.calendar_rows),
+    }
+
+
 def check_report(model, relations: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per declared check: relation, column_name, check_name, failures, passed."""
-    rels = check_relations(model) if relations is None else relations
+    rels = materialized_check_relations(model) if relations is None else relations
     return run_checks(model.spark, rels, DECLARED_CHECKS)
 
 
