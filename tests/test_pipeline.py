@@ -82,3 +82,19 @@ def test_dq_suite_flags_dirty_rows(spark, small_root):
     assert ("stg_patient_vitals", "patient_id", "relationships") in failing
     assert ("patients_snapshot", "patient_id", "unique") in failing
     assert ("dim_patient", "patient_sk", "unique") not in failing
+
+
+def test_sinks_round_trip(spark, small_root):
+    from clinrisk.sources import sinks
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-sink-test-"))
+    model = ClinicalModel.from_root(spark, small_root)
+    stored = sinks.publish_table(store, model.calendar, "dim_date")
+    assert _rows(stored) == _rows(model.calendar)
+    history = model.history("drugs_snapshot")
+    sinks.save_history(store, history, "drugs_snapshot", dt.datetime(2025, 8, 14, 2))
+    assert _rows(sinks.load_history(store, "drugs_snapshot")) == _rows(history)
+    sinks.publish_view(model.calendar, "calendar_view")
+    assert spark.table("calendar_view").count() == 7531
+    sinks.publish_layers(store, {"clinrisk_test_layer": {"dim_date": model.calendar}})
+    assert spark.table("clinrisk_test_layer.dim_date").count() == 7531
