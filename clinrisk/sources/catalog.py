@@ -2,7 +2,7 @@
 
 Each raw table is a landing area of full extracts: every extract restates the
 whole source at its ``extracted_at`` time. The column maps below are the
-contract between the survey extracts and the rest of the model: raw survey name,
+interface between the survey extracts and the rest of the model: raw survey name,
 model name and model type. They are stated in the order the typed tables use.
 """
 
