@@ -7,7 +7,7 @@ pipeline. The stream's own checkpoint records which input has been consumed;
 the store's commit log records which runs have been applied. A batch that is
 replayed after a stop therefore skips the runs it had already applied, so every
 extract is applied exactly once. The source is expected to deliver each
-extract arrives whole (within one micro-batch).
+extract whole (within one micro-batch).
 """
 
 from __future__ import annotations
