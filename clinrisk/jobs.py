@@ -42,7 +42,9 @@ from clinrisk.plans.rules import (
 from clinrisk.sources.catalog import EXTRACT_TIME
 from clinrisk.streaming import histories as stream_histories
 from clinrisk.streaming import visits
-from clinrisk.sources.reader import extract_times, latest_extract, read_source
+from clinrisk.sources import sinks
+from clinrisk.sources.reader import extract_times, latest_extract, read_source, read_table
+from clinrisk.sources.store import TableStore
 
 # Raw table read by the source scan job when no name is given.
 DEFAULT_SCAN_TABLE = "raw_extra_information"
@@ -488,3 +490,52 @@ def stream_drug_catalog_history(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visits and patients per visit month, from the extra-information stream."""
     return visits.monthly_visits(spark, root)
+
+
+# ---------------------------------------------------------------- catalog reads, sinks and the calendar spine
+
+def source_catalog_scan(spark: SparkSession, root: str, table: str = DEFAULT_SCAN_TABLE) -> DataFrame:
+    """A raw table read back by its catalog name after registering it there, declared columns checked."""
+    sinks.publish_view(read_source(spark, root, table), table)
+    return read_table(spark, table, table)
+
+
+def sink_view(spark: SparkSession, root: str) -> DataFrame:
+    """The priority list published as a session view and read back by name."""
+    sinks.publish_view(mart_patient_risk_main_condition(spark, root), "mart_patient_risk_main_condition")
+    return spark.table("mart_patient_risk_main_condition")
+
+
+def sink_table(spark: SparkSession, root: str) -> DataFrame:
+    """The patient dimension stored in full in the root's store and read back."""
+    return sinks.publish_table(TableStore.for_source(spark, root), dim_patient(spark, root), "dim_patient")
+
+
+def sink_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The drug-catalogue history stored after the latest run and loaded back."""
+    m = ClinicalModel.from_root(spark, root)
+    store = TableStore.for_source(spark, root, "clinrisk-sinks")
+    sinks.save_history(store, m.history("drugs_snapshot"), "drugs_snapshot", m.times["raw_medications"][-1])
+    return sinks.load_history(store, "drugs_snapshot")
+
+
+def sink_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Staging, history and mart relations stored under three catalog namespaces; the mart read back."""
+    m = ClinicalModel.from_root(spark, root)
+    store = TableStore.for_source(spark, root, "clinrisk-layers")
+    sinks.publish_layers(store, {
+        "clinrisk_layer_staging": {"stg_patients": m.latest("raw_demographic").patients},
+        "clinrisk_layer_snapshots": {"patients_snapshot": m.history("patients_snapshot")},
+        "clinrisk_layer_marts": {"mart_patient_risk_main_condition": m.priority_list},
+    })
+    return spark.table("clinrisk_layer_marts.mart_patient_risk_main_condition")
+
+
+def fn_date_spine(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """One row per calendar day from the calendar start to five years after the run date, end excluded."""
+    return ClinicalModel.from_root(spark, root, as_of).calendar.select("full_date")
+
+
+def window_date_key(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Calendar days numbered from 1, as a row number over the gapless spine would number them."""
+    return ClinicalModel.from_root(spark, root, as_of).calendar.select("date_sk", "full_date")
