@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
+from clinrisk.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +20,23 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+TOXIC_FROM = 0.7
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts and labels that a model may learn from: about two thirds of the labelled documents."""
+    labels = _table(spark, folder, "labels").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its likelihood of being toxic, and whether that reaches 0.7."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(_held_out(), F.lit(False)).alias("held_out"))
+    scored = score_toxicity(docs, toxicity_labels(spark, folder))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -37,6 +37,7 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    parts: "Substrings"
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
@@ -108,7 +109,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     edge[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    return Words(Substrings(data, fold_case=True).hash(start, end), start, end, np.searchsorted(start, offsets))
+    parts = Substrings(data, fold_case=True)
+    return Words(parts.hash(start, end), start, end, np.searchsorted(start, offsets), parts)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
