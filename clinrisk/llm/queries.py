@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
+from clinrisk.llm.signature_join import link_similar
 from clinrisk.llm.toxicity import score_toxicity
 
 
@@ -40,3 +41,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(_held_out(), F.lit(False)).alias("held_out"))
     scored = score_toxicity(docs, toxicity_labels(spark, folder))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the group it belongs to by links of at least 85 % common 4-word shingles."""
+    return link_similar(_table(spark, folder, "documents"), words=4, percent=85)

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 4096
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -42,7 +43,7 @@ class Words(NamedTuple):
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut Arrow batches into runs of rows with about ``block_bytes`` of text.
+    """Cut Arrow batches into runs of at most 4096 rows with about ``block_bytes`` of text.
 
     Yields the rows, the text bytes and the offset of each text in them. A longer text is a
     block of its own, and a null text is empty.
@@ -59,6 +60,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
         i = 0
         while i < batch.num_rows:
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + block_bytes, "right")) - 1)
+            j = min(j, i + BLOCK_ROWS, batch.num_rows)
             yield batch.slice(i, j - i), data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
             i = j
 
