@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
+from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.signature_join import link_similar
 from clinrisk.llm.toxicity import score_toxicity
 
@@ -46,3 +49,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the group it belongs to by links of at least 85 % common 4-word shingles."""
     return link_similar(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its place in a training sequence and a checksum of its tokens."""
+    pieces = pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
