@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from clinrisk.llm.decontaminate import find_benchmark_passages
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.signature_join import link_similar
 from clinrisk.llm.toxicity import score_toxicity
+from clinrisk.llm.url_filter import filter_urls, host_and_path, matching_rule
+from clinrisk.llm.warc import read_warc, write_warc
+from clinrisk.sources.store import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +63,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence and a checksum of its tokens."""
     pieces = pack_documents(_table(spark, folder, "documents"), _tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives and read back: size and digest of each, and which repeat another."""
+    archive = f"{checkpoint_root(spark)}/warc/{uuid.uuid4().hex}"
+    records = read_warc(write_warc(_table(spark, folder, "pages"), archive))
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+
+    records = records.select(page("record_id").alias("page_id"), "record_type", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                             F.sha2("payload", 256).alias("payload_digest"),
+                             F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to")).checkpoint()
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    whole = records.where("record_type = 'response'").select(columns)
+    repeats = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    source = whole.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    return whole.union(repeats.join(source, "refers_to").select(columns))
+
+
+ALLOWED = ["com/", "www.example.com/en/"]
+BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether its URL is allowed, by rule or else by trees that learned from URLs with a rule."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    rule = matching_rule(*host_and_path(F.col("url")), [*ALLOWED, *BLOCKED])
+    labelled = pages.select("url", rule.alias("rule")).where("rule is not null").select(
+        "url", F.col("rule").isin(BLOCKED).cast("int").alias("blocked"))
+    return filter_urls(pages, labelled, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict")
