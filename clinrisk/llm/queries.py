@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clinrisk.llm.decontaminate import find_benchmark_passages
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.signature_join import link_similar
+from clinrisk.llm.topk import top_k
 from clinrisk.llm.toxicity import score_toxicity
 from clinrisk.llm.url_filter import filter_urls, host_and_path, matching_rule
 from clinrisk.llm.warc import read_warc, write_warc
@@ -94,3 +95,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.select("url", rule.alias("rule")).where("rule is not null").select(
         "url", F.col("rule").isin(BLOCKED).cast("int").alias("blocked"))
     return filter_urls(pages, labelled, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
