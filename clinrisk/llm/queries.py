@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
 from clinrisk.llm.packing import pack_documents
+from clinrisk.llm.passages import repeated_passages
 from clinrisk.llm.signature_join import link_similar
 from clinrisk.llm.topk import top_k
 from clinrisk.llm.toxicity import score_toxicity
@@ -101,3 +102,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = _table(spark, folder, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def passages_in_earlier_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, word for word or nearly so."""
+    return repeated_passages(_table(spark, folder, "documents"))
