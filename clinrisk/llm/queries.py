@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
+from clinrisk.llm.extraction import extract_text
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.passages import repeated_passages
 from clinrisk.llm.signature_join import link_similar
@@ -107,3 +108,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_earlier_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, word for word or nearly so."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
