@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.llm.words import NOT_SPACE, covered, find_words, lists, mix, runs, shingles, strings, text_blocks, without
+from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_filter, lists, mix, runs, shingles, strings, text_blocks,
+                                without)
 
 HASHES = 5
 BESIDE = 5  # tokens on either side whose smallest completes a window's signature
-FILTER_BITS = 1 << 24
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -174,17 +174,6 @@ def _verify(batches: Iterable[pa.RecordBatch], words: int, width: int, percent:
                                               zip(("id", "start_word", "end_word", "source"), columns, strict=True)})
 
 
-def id_filter(ids: DataFrame, bit: Column) -> np.ndarray:
-    """Bits of the given ids, 2 MB however many there are; other ids may share them."""
-    parts = ids.groupBy(F.bitmap_bucket_number(bit + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:
-        own = np.frombuffer(part.bits, np.uint8)
-        bits[(part.part - 1) * len(own):part.part * len(own)] = own
-    return bits
-
-
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                       min_words: int = 50) -> DataFrame:
     """Passages that an earlier document, by id, also has: ``doc_id``, ``start_word``, ``end_word``, ``source_id``.

@@ -13,6 +13,7 @@ from clinrisk.llm.extraction import extract_text
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.passages import repeated_passages
 from clinrisk.llm.signature_join import link_similar
+from clinrisk.llm.substrings import remove_repeats
 from clinrisk.llm.topk import top_k
 from clinrisk.llm.toxicity import score_toxicity
 from clinrisk.llm.url_filter import filter_urls, host_and_path, matching_rule
@@ -114,3 +115,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats 200 bytes found elsewhere, and a digest of the rest."""
+    kept = remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,10 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 4096
+FILTER_BITS = 1 << 24
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -164,3 +167,32 @@ def without(data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> tuple
 def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     """An Arrow list column whose lists have these lengths and take the values in order."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Join sorted batches and cut them between groups, into pieces of about ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            whole = pa.concat_batches(held)
+            key = np.asarray(whole.column(column))
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut:
+                yield whole.slice(0, cut)
+            held = [whole.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def id_filter(ids: DataFrame, bit: Column) -> np.ndarray:
+    """Bits of the given ids, 2 MB however many there are; other ids may share them."""
+    parts = ids.groupBy(F.bitmap_bucket_number(bit + 1).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part in parts:
+        own = np.frombuffer(part.bits, np.uint8)
+        bits[(part.part - 1) * len(own):part.part * len(own)] = own
+    return bits
