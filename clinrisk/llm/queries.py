@@ -59,13 +59,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return link_similar(_table(spark, folder, "documents"), words=4, percent=85)
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence and a checksum of its tokens."""
-    pieces = pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
