@@ -1,6 +1,6 @@
 """Column-level functions: strict casts, dates, codes and hash keys."""
 
-from clinrisk.functions.casts import id_text, strict_cast, to_decimal, to_flag, to_timestamp_ntz
+from clinrisk.functions.casts import strict_cast_sql
 from clinrisk.functions.codes import decode
 from clinrisk.functions.dates import (
     CALENDAR_START,
@@ -8,6 +8,7 @@ from clinrisk.functions.dates import (
     calendar_days,
     calendar_end,
     date_key,
+    instant,
     month_diff,
     reference_date,
 )
@@ -21,13 +22,10 @@ __all__ = [
     "calendar_end",
     "date_key",
     "decode",
-    "id_text",
+    "instant",
     "month_diff",
     "reference_date",
-    "strict_cast",
+    "strict_cast_sql",
     "surrogate_key",
-    "to_decimal",
-    "to_flag",
-    "to_timestamp_ntz",
     "version_id",
 ]

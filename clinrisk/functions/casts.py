@@ -7,77 +7,13 @@ A silent NULL would later look like a missing measurement and change scores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType,
-    DataType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-)
-
-_INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
-
-
-def strict_cast(col: Column, target: str | DataType, label: str) -> Column:
-    """Cast ``col`` to ``target``; raise on a non-NULL value that does not fit.
+def strict_cast_sql(col_sql: str, target: str, label: str) -> str:
+    """SQL text that casts a column expression and fails on a non-NULL value that does not fit.
 
-    Doubles reach decimals through their shortest decimal text and round half
-    away from zero, so 139.5 becomes 140 and 34.995 becomes 35.00.
+    Doubles reach decimals through their shortest decimal text and round half away from zero,
+    so 139.5 becomes 140 and 34.995 becomes 35.00.
     """
-    typed = col.try_cast(target)
-    return F.when(col.isNotNull() & typed.isNull(), F.raise_error(
-        F.concat(F.lit(f"value does not fit {target} in {label}: "), col.cast("string"))
-    )).otherwise(typed)
-
-
-def strict_cast_sql(col_sql: str, target: str, label: str) -> str:
-    """SQL text of :func:`strict_cast` for a column expression given as SQL text."""
     message = f"value does not fit {target} in {label}: ".replace("'", "")
     return (f"CASE WHEN ({col_sql}) IS NOT NULL AND try_cast(({col_sql}) AS {target}) IS NULL "
             f"THEN raise_error(concat('{message}', CAST(({col_sql}) AS STRING))) "
             f"ELSE try_cast(({col_sql}) AS {target}) END")
-
-
-def to_decimal(col: Column, precision: int, scale: int, label: str) -> Column:
-    """Fixed-point conversion that rounds half away from zero and fails on overflow."""
-    return strict_cast(col, DecimalType(precision, scale), label)
-
-
-def id_text(col: Column, source_type: DataType) -> Column:
-    """Numeric patient number as plain decimal digits; NULL stays NULL.
-
-    A double id such as 73557.0 goes through ``decimal(38,0)`` so it prints as
-    ``73557`` and joins and hashes the same way as an integer id.
-    """
-    if isinstance(source_type, _INTEGRAL):
-        return col.cast(StringType())
-    if isinstance(source_type, StringType):
-        return col
-    return strict_cast(col, DecimalType(38, 0), "seqn").cast(StringType())
-
-
-def to_flag(col: Column, source_type: DataType, label: str) -> Column:
-    """Boolean from a boolean, or from the texts true/false in any case."""
-    if isinstance(source_type, StringType):
-        text = F.lower(F.trim(col))
-        return F.when(col.isNull(), F.lit(None).cast("boolean")) \
-            .when(text == "true", F.lit(True)) \
-            .when(text == "false", F.lit(False)) \
-            .otherwise(F.raise_error(F.concat(F.lit(f"not a boolean in {label}: "), col)).cast("boolean"))
-    return strict_cast(col, "boolean", label)
-
-
-def to_timestamp_ntz(col: Column, source_type: DataType, label: str) -> Column:
-    """Zone-less timestamp with microseconds and no time-zone shift.
-
-    Text input is accepted only in ISO form; anything else fails the query.
-    """
-    if isinstance(source_type, StringType):
-        return strict_cast(F.trim(col), "timestamp_ntz", label)
-    if source_type.typeName() == "timestamp_ntz":
-        return col
-    return strict_cast(col, "timestamp_ntz", label)

@@ -13,6 +13,15 @@ CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_MONTHS_AHEAD = 60
 
 
+def instant(at: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the given date and time.
+
+    It is built from text: a Python datetime passed to Spark as it is becomes a zoned timestamp,
+    which shifts when the session's zone is not that of the Python process.
+    """
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_diff(start: Column, end: Column) -> Column:
     """Calendar-month boundaries crossed from ``start`` to ``end``; the day is ignored.
 

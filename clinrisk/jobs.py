@@ -31,14 +31,13 @@ from clinrisk.operators.scoring import (
 from clinrisk.plans import gold, reports, staging, timeline, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.plans.rules import (
-    CLINICAL_RULES_CONFIG,
     DEFAULT_PRIORITY,
     NONE_LABEL,
     OTHER_LABEL,
     PRIORITY_BANDS,
-    PRIORITY_BANDS_CONFIG,
     clinical_rules,
 )
+from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE
 from clinrisk.sources.catalog import EXTRACT_TIME
 from clinrisk.streaming import histories as stream_histories
 from clinrisk.streaming import visits
@@ -185,13 +184,18 @@ def join_clinical_profile(spark: SparkSession, root: str, as_of: dt.date | None
 
 def join_date_key(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     m = ClinicalModel.from_root(spark, root, as_of)
-    keyed = gold.with_date_key(m.profile.select("patient_sk", "fecha_referencia"), m.calendar, m.as_of)
+    keyed = gold.with_date_key(m.profile.select("patient_sk", "fecha_referencia"), m.calendar)
     return keyed.select("patient_sk", "fecha_referencia", "date_sk")
 
 
+def _gold(spark: SparkSession, root: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """The stored gold tables and published marts, brought up to date first."""
+    return warehouse.refresh(spark, root, as_of=as_of)[2]
+
+
 def join_star(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    m = ClinicalModel.from_root(spark, root, as_of)
-    return gold.join_star(m.fact, m.dim_patient, m.calendar, m.calendar_rows)
+    t = _gold(spark, root, as_of)
+    return gold.join_star(t["fact_patient_clinical"], t["dim_patient"], t["dim_date"])
 
 
 def agg_medications(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +210,8 @@ def agg_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_latest_per_key(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    m = ClinicalModel.from_root(spark, root, as_of)
-    latest = gold.latest_scores(m.fact, m.dim_patient, m.calendar, m.calendar_rows)
+    t = _gold(spark, root, as_of)
+    latest = gold.latest_scores(t["fact_patient_clinical"], t["dim_patient"], t["dim_date"])
     return latest.select("patient_sk", "fact_patient_clinical_sk", "fecha_referencia", "indice_riesgo",
                          "condicion_principal_riesgo")
 
@@ -245,7 +249,7 @@ def fn_month_diff(spark: SparkSession, root: str, as_of: dt.date | None = None)
 
 def fn_surrogate_key(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     m = ClinicalModel.from_root(spark, root, as_of)
-    keyed = gold.with_date_key(m.profile.select("patient_id_natural", "fecha_referencia"), m.calendar, m.as_of)
+    keyed = gold.with_date_key(m.profile.select("patient_id_natural", "fecha_referencia"), m.calendar)
     with_patient = keyed.select("patient_id_natural", "date_sk",
                                 surrogate_key(F.col("patient_id_natural")).alias("patient_sk"))
     return with_patient.select("patient_id_natural", "date_sk", "patient_sk",
@@ -289,24 +293,24 @@ def risk_main_condition(spark: SparkSession, root: str, as_of: dt.date | None =
 
 # ---------------------------------------------------------------- dimensions, fact and marts
 
-def dim_date(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return ClinicalModel.from_root(spark, root, as_of).calendar
-
-
 def dim_patient(spark: SparkSession, root: str) -> DataFrame:
-    return ClinicalModel.from_root(spark, root).dim_patient
+    """The current patient dimension, stored in full."""
+    return _gold(spark, root)["dim_patient"]
 
 
 def fact_patient_clinical(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return ClinicalModel.from_root(spark, root, as_of).fact
+    """The clinical fact, stored in full."""
+    return _gold(spark, root, as_of)["fact_patient_clinical"]
 
 
 def mart_patient_history_with_risk(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return ClinicalModel.from_root(spark, root, as_of).history_with_risk
+    """The wide clinical record, a view over the stored tables."""
+    return _gold(spark, root, as_of)["mart_patient_history_with_risk"]
 
 
 def mart_patient_risk_main_condition(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return ClinicalModel.from_root(spark, root, as_of).priority_list
+    """The patient priority list, a view over the stored tables."""
+    return _gold(spark, root, as_of)["mart_patient_risk_main_condition"]
 
 
 # ---------------------------------------------------------------- data quality
@@ -338,32 +342,31 @@ def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """The 50 declared checks over the model built from the raw tables."""
-    return reports.check_report(ClinicalModel.from_root(spark, root, as_of))
+    """The 50 declared checks over the stored relations; the report is kept."""
+    return warehouse.check(*warehouse.refresh(spark, root, as_of=as_of))
 
 
 # ---------------------------------------------------------------- reports
 
 def priority_distribution(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.priority_distribution(ClinicalModel.from_root(spark, root, as_of).priority_list)
+    return reports.priority_distribution(mart_patient_risk_main_condition(spark, root, as_of))
 
 
 def main_condition_distribution(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.main_condition_distribution(ClinicalModel.from_root(spark, root, as_of).priority_list)
+    return reports.main_condition_distribution(mart_patient_risk_main_condition(spark, root, as_of))
 
 
 def risk_factor_prevalence(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    m = ClinicalModel.from_root(spark, root, as_of)
-    return reports.risk_factor_prevalence(spark, m.fact, m.as_of)
+    return reports.risk_factor_prevalence(spark, fact_patient_clinical(spark, root, as_of), _run_date(spark, root, as_of))
 
 
 def overdue_visit_worklist(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    m = ClinicalModel.from_root(spark, root, as_of)
-    return reports.overdue_visit_worklist(m.priority_list, m.dim_patient, m.as_of)
+    t = _gold(spark, root, as_of)
+    return reports.overdue_visit_worklist(t["mart_patient_risk_main_condition"], t["dim_patient"], _run_date(spark, root, as_of))
 
 
 def approx_lab_quantiles_by_priority(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.approx_lab_quantiles_by_priority(ClinicalModel.from_root(spark, root, as_of).fact)
+    return reports.approx_lab_quantiles_by_priority(fact_patient_clinical(spark, root, as_of))
 
 
 def drug_usage_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -391,8 +394,7 @@ def lab_value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_dimension_values(spark: SparkSession, root: str) -> DataFrame:
-    m = ClinicalModel.from_root(spark, root)
-    return reports.stale_dimension_values(m.dim_patient, _latest_stg_patients(spark, root))
+    return reports.stale_dimension_values(dim_patient(spark, root), _latest_stg_patients(spark, root))
 
 
 # Instant of the default point-in-time patient record.
@@ -410,7 +412,31 @@ def history_change_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarantine_report(ClinicalModel.from_root(spark, root))
+    """Per patient history and run, how many stored rows were set aside and why."""
+    store, stored = warehouse.captured(spark, root)
+    runs = {name: stored.times(SNAPSHOT_RAW_TABLE[name]) for name in warehouse.PATIENT_SNAPSHOTS}
+    return reports.quarantine_report(spark, warehouse.quarantined(store), runs)
+
+
+def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows that each patient history set aside, with run and reason."""
+    return warehouse.quarantined(warehouse.captured(spark, root)[0])
+
+
+def stored_history_as_of_run(spark: SparkSession, root: str, name: str = "patient_last_visit_snapshot",
+                             run_ts: dt.datetime = dt.datetime(2025, 7, 15, 2)) -> DataFrame:
+    """A stored history exactly as it stood after a given applied run."""
+    return warehouse.stored_history(warehouse.captured(spark, root)[0], name, run_ts)
+
+
+def check_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored check report of a refresh after every extract, in a store of its own."""
+    store = TableStore.for_source(spark, root, "clinrisk-check-reports")
+    reported = {e.run_ts for e in store.entries("checks")}
+    for run_ts in sorted({t for ts in ClinicalModel.from_root(spark, root).times.values() for t in ts}):
+        if run_ts not in reported:
+            warehouse.check(*warehouse.refresh(spark, root, store, until=run_ts))
+    return warehouse.check_reports(store)
 
 
 def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
@@ -450,29 +476,31 @@ def priority_change_between_extracts(spark: SparkSession, root: str) -> DataFram
     """Patients whose priority changed between the last two extracts."""
     model = ClinicalModel.from_root(spark, root)
     times = sorted({t for ts in model.times.values() for t in ts})
-    by_extract = timeline.scores_by_extract(model)
-    if len(times) < 2:
-        return timeline.priority_changes(by_extract.where(F.lit(False)), times[-1], times[-1])
-    return timeline.priority_changes(by_extract, times[-2], times[-1])
+    return timeline.priority_changes(timeline.scores_by_extract(model, times[-2:]), times[-2:])
+
+
+#: A short rule set for heart and vessel disease, as a caller would write their own.
+CARDIOVASCULAR_RULES = [
+    {"name": "systolic_140", "condition": "tension_sistolica_media >= 140", "points": 3, "rank": 2, "label": "High blood pressure"},
+    {"name": "ldl_160", "condition": "colesterol_ldl_mg_dl >= 160", "points": 2, "rank": 3, "label": "High LDL cholesterol"},
+    {"name": "heart_disease", "condition": "cardiopatia_diagnosticada_codigo = 1", "points": 4, "rank": 1, "label": "Heart disease"},
+    {"name": "no_visit_in_a_year", "condition": "fecha_ultima_visita < add_months(DATE'{as_of}', -12)", "points": 1},
+]
+CARDIOVASCULAR_BANDS = [(6, "high"), (3, "medium")]
 
 
-def configurable_rule_scoring(spark: SparkSession, root: str, rules: list[dict] | None = None,
-                              bands: list[tuple[int, str]] | None = None, default_band: str = DEFAULT_PRIORITY,
-                              none_label: str = NONE_LABEL, other_label: str = OTHER_LABEL,
+def configurable_rule_scoring(spark: SparkSession, root: str, rules: list[dict] = CARDIOVASCULAR_RULES,
+                              bands: list[tuple[int, str]] = CARDIOVASCULAR_BANDS, default_band: str = "low",
+                              none_label: str = "None", other_label: str = "Other",
                               as_of: dt.date | None = None) -> DataFrame:
     """Score the clinical profile with a rule set given as data (SQL conditions, points, ranks, labels, bands).
 
-    Without arguments the clinical rule set itself is used, written as data.
     Output: patient key, one points column per rule, score, band and main factor.
     """
     m = ClinicalModel.from_root(spark, root, as_of)
-    config = rules if rules is not None else CLINICAL_RULES_CONFIG
-    rule_set = rules_from_config(config, as_of=m.as_of.isoformat())
-    band_set = bands_from_config(bands if bands is not None else PRIORITY_BANDS_CONFIG)
-    scored = score(m.profile, rule_set, band_set, default_band, none_label, other_label,
-                   names=("indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo"))
-    return scored.select("patient_sk", *[r.name for r in rule_set], "indice_riesgo", "prioridad_semaforo",
-                         "condicion_principal_riesgo")
+    rule_set = rules_from_config(rules, as_of=m.as_of.isoformat())
+    scored = score(m.profile, rule_set, bands_from_config(bands), default_band, none_label, other_label)
+    return scored.select("patient_sk", *[r.name for r in rule_set], "score", "band", "main_factor")
 
 
 # ---------------------------------------------------------------- streams
@@ -492,7 +520,7 @@ def stream_monthly_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits.monthly_visits(spark, root)
 
 
-# ---------------------------------------------------------------- catalog reads, sinks and the calendar spine
+# ---------------------------------------------------------------- catalog reads and sinks
 
 def source_catalog_scan(spark: SparkSession, root: str, table: str = DEFAULT_SCAN_TABLE) -> DataFrame:
     """A raw table read back by its catalog name after registering it there, declared columns checked."""
@@ -507,8 +535,8 @@ def sink_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_table(spark: SparkSession, root: str) -> DataFrame:
-    """The patient dimension stored in full in the root's store and read back."""
-    return sinks.publish_table(TableStore.for_source(spark, root), dim_patient(spark, root), "dim_patient")
+    """The patient dimension stored in full, in a store of its own, and read back."""
+    return sinks.publish_table(TableStore.for_source(spark, root, "clinrisk-sinks"), dim_patient(spark, root), "dim_patient")
 
 
 def sink_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -529,13 +557,3 @@ def sink_layers(spark: SparkSession, root: str) -> DataFrame:
         "clinrisk_layer_marts": {"mart_patient_risk_main_condition": m.priority_list},
     })
     return spark.table("clinrisk_layer_marts.mart_patient_risk_main_condition")
-
-
-def fn_date_spine(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """One row per calendar day from the calendar start to five years after the run date, end excluded."""
-    return ClinicalModel.from_root(spark, root, as_of).calendar.select("full_date")
-
-
-def window_date_key(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Calendar days numbered from 1, as a row number over the gapless spine would number them."""
-    return ClinicalModel.from_root(spark, root, as_of).calendar.select("date_sk", "full_date")

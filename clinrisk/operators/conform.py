@@ -10,6 +10,9 @@ from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, ShortTy
 from clinrisk.functions.casts import strict_cast_sql
 from clinrisk.sources.catalog import EXTRACT_TIME, KEY, PATIENT_ID, ColumnMap
 
+#: A date, with a time or without, and no offset.
+ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 
@@ -30,15 +33,17 @@ def _typed_sql(source_type: DataType, m: ColumnMap, label: str) -> str:
     if m.type == "string":
         return col if isinstance(source_type, StringType) else f"CAST({col} AS STRING)"
     if m.type == "boolean" and isinstance(source_type, StringType):
-        text = f"lower(trim({col}))"
+        text = f"lower({col})"
         return (f"CASE WHEN {col} IS NULL THEN CAST(NULL AS BOOLEAN) WHEN {text} = 'true' THEN true "
                 f"WHEN {text} = 'false' THEN false "
                 f"ELSE CAST(raise_error(concat('not a boolean in {label}: ', {col})) AS BOOLEAN) END")
     if m.type == "timestamp_ntz":
         if source_type.typeName() == "timestamp_ntz":
             return col
-        source = f"trim({col})" if isinstance(source_type, StringType) else col
-        return strict_cast_sql(source, "timestamp_ntz", label)
+        if isinstance(source_type, StringType):
+            # other text, such as a time with an offset, becomes a value that no cast accepts
+            col = f"IF({col} IS NULL OR {col} RLIKE '{ISO_TIME}', {col}, concat('not ISO: ', {col}))"
+        return strict_cast_sql(col, "timestamp_ntz", label)
     return strict_cast_sql(col, m.type, label)
 
 

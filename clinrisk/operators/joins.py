@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast. A calendar of a century is
-# about 36,500 rows, far below this.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def enrich(spine: DataFrame, others: Sequence[tuple[DataFrame, str]], key: str) -> DataFrame:
     """Left-join each ``(other, other_key)`` onto ``spine`` by ``spine[key] = other[other_key]``.
@@ -26,30 +22,20 @@ def enrich(spine: DataFrame, others: Sequence[tuple[DataFrame, str]], key: str)
     return out
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: tuple[str, str], take: Sequence[str], dim_rows: int | None) -> DataFrame:
-    """Left lookup of ``take`` columns from a dimension by ``df[on[0]] = dim[on[1]]``.
-
-    The dimension is broadcast only when its row count is known and at most
-    ``BROADCAST_ROW_LIMIT``; otherwise Spark chooses (a shuffle join beyond its
-    own size threshold).
-    """
+def lookup(df: DataFrame, dim: DataFrame, on: tuple[str, str], take: Sequence[str]) -> DataFrame:
+    """Left lookup of ``take`` columns from a dimension by ``df[on[0]] = dim[on[1]]``."""
     left_col, dim_col = on
     right = dim.select(F.col(dim_col).alias("_lk"), *take)
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
-        right = F.broadcast(right)
     return df.join(right, df[left_col] == right["_lk"], "left").drop("_lk")
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[str], int | None]]) -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
     """Inner-join a fact to dimensions by surrogate key; rows missing from any dimension vanish.
 
-    Each entry is ``(dim, key, columns to take, known row count or None)``. A NULL
-    key never matches. Small dimensions of known size are broadcast.
+    Each entry is ``(dim, key, columns to take)``. A NULL key never matches.
     """
     out = fact
-    for dim, key, take, rows in dims:
+    for dim, key, take in dims:
         right = dim.select(F.col(key).alias("_sk"), *take)
-        if rows is not None and rows <= BROADCAST_ROW_LIMIT:
-            right = F.broadcast(right)
         out = out.join(right, out[key] == right["_sk"], "inner").drop("_sk")
     return out

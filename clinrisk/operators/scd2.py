@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from clinrisk.functions.dates import instant
 from clinrisk.functions.keys import version_id
 
 SCD_ID = "dbt_scd_id"
@@ -220,7 +221,7 @@ def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec,
     has_open = F.col("_okey").isNotNull()
     in_source = F.col("_skey").isNotNull()
     usable = in_source & F.col("_susable")
-    run_lit = F.lit(run_ts).cast("timestamp_ntz")
+    run_lit = instant(run_ts)
     if spec.strategy == "check":
         changed = ~F.struct(*[F.col(f"_orow.{c}") for c in spec.check_cols]).eqNullSafe(
             F.struct(*[F.col(f"_srow.{c}") for c in spec.check_cols]))

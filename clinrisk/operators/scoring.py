@@ -34,7 +34,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Band:
-    """Scores at or above ``minimum`` get ``label`` (the first band that matches wins)."""
+    """Scores at or above ``minimum`` get ``label``; of several bands the highest wins."""
 
     minimum: int
     label: str
@@ -62,9 +62,9 @@ def peak(rules: Sequence[Rule]) -> Column:
 
 
 def band(score: Column, bands: Sequence[Band], default: str) -> Column:
-    """Label of the first band whose minimum ``score`` reaches, else ``default``."""
+    """Label of the highest band whose minimum ``score`` reaches, else ``default``."""
     out = None
-    for b in bands:
+    for b in sorted(bands, key=lambda b: -b.minimum):
         out = F.when(score >= b.minimum, F.lit(b.label)) if out is None else out.when(score >= b.minimum, F.lit(b.label))
     return out.otherwise(F.lit(default)) if out is not None else F.lit(default)
 
@@ -101,15 +101,21 @@ def score(df: DataFrame, rules: Sequence[Rule], bands: Sequence[Band], default_b
     return out
 
 
+def _whole(value: object, what: str) -> int:
+    if isinstance(value, bool) or value != int(value):
+        raise ValueError(f"{what} must be a whole number, not {value!r}")
+    return int(value)
+
+
 def rules_from_config(items: Sequence[Mapping[str, object]], **params: object) -> list[Rule]:
     """Rules from plain data: ``name``, ``condition`` (Spark SQL text), ``points``, optional ``rank`` and ``label``.
 
     ``params`` fill ``{placeholders}`` in the conditions, such as a run date.
     """
-    return [Rule(str(i["name"]), F.expr(str(i["condition"]).format(**params)), int(i["points"]),
+    return [Rule(str(i["name"]), F.expr(str(i["condition"]).format(**params)), _whole(i["points"], f"points of {i['name']}"),
                  i.get("rank"), i.get("label")) for i in items]
 
 
 def bands_from_config(items: Sequence[tuple[int, str]]) -> list[Band]:
-    """Bands from ``(minimum, label)`` pairs, highest first."""
-    return [Band(int(m), str(label)) for m, label in items]
+    """Bands from ``(minimum, label)`` pairs in any order."""
+    return [Band(_whole(m, f"minimum of {label}"), str(label)) for m, label in items]

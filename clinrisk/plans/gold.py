@@ -105,13 +105,13 @@ def clinical_profile(dim_patient_df: DataFrame, vitals: DataFrame, labs: DataFra
     )
 
 
-def with_date_key(profile: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+def with_date_key(profile: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach ``date_sk`` of each row's ``fecha_referencia``; NULL outside the calendar.
 
     The calendar has a fixed, known size (days from 2010 to five years after the
     run date), so it is broadcast and the profile is not shuffled.
     """
-    return lookup(profile, calendar, ("fecha_referencia", "full_date"), ["date_sk"], calendar_days(as_of))
+    return lookup(profile, F.broadcast(calendar), ("fecha_referencia", "full_date"), ["date_sk"])
 
 
 FACT_MEASURES = ("tension_sistolica_media", "tension_diastolica_media", "imc", *LAB_COLUMNS,
@@ -121,7 +121,7 @@ FACT_MEASURES = ("tension_sistolica_media", "tension_diastolica_media", "imc", *
 def fact_patient_clinical(profile: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
     """Clinical fact: measures, medication summary, 18 points, index, priority and main condition; 43 columns."""
     rules = clinical_rules(as_of)
-    keyed = with_date_key(profile, calendar, as_of)
+    keyed = with_date_key(profile, calendar)
     scored = score(keyed, rules, PRIORITY_BANDS, DEFAULT_PRIORITY, NONE_LABEL, OTHER_LABEL,
                    names=("indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo"))
     return scored.select(
@@ -135,44 +135,45 @@ def fact_patient_clinical(profile: DataFrame, calendar: DataFrame, as_of: dt.dat
 
 # ---------------------------------------------------------------- marts
 
-def star(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame, patient_cols: list[str],
-         calendar_rows: int | None) -> DataFrame:
-    """Fact rows found in both dimensions, with the asked patient columns and ``fecha_referencia``."""
+def star(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame, patient_cols: list[str]) -> DataFrame:
+    """Fact rows found in both dimensions, with the asked patient columns and ``fecha_referencia``.
+
+    The calendar has one row per day, so it is broadcast.
+    """
     cal = calendar.select("date_sk", F.col("full_date").alias("fecha_referencia"))
     return star_join(fact, [
-        (dim_patient_df, "patient_sk", patient_cols, None),
-        (cal, "date_sk", ["fecha_referencia"], calendar_rows),
+        (dim_patient_df, "patient_sk", patient_cols),
+        (F.broadcast(cal), "date_sk", ["fecha_referencia"]),
     ])
 
 
-def join_star(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame, calendar_rows: int | None) -> DataFrame:
+def join_star(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact keys with patient id, sex and age from the patient dimension and the calendar date."""
     joined = star(fact.select("fact_patient_clinical_sk", "patient_sk", "date_sk"), dim_patient_df, calendar,
-                  ["patient_id_natural", "sexo", "edad_anios"], calendar_rows)
+                  ["patient_id_natural", "sexo", "edad_anios"])
     return joined.select("fact_patient_clinical_sk", "patient_sk", "date_sk", "patient_id_natural", "sexo",
                          "edad_anios", "fecha_referencia")
 
 
-def mart_patient_history_with_risk(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame,
-                                   calendar_rows: int | None = None) -> DataFrame:
+#: Columns of the wide clinical record: from the patient dimension, and from the fact.
+RECORD_PATIENT = ["patient_id_natural", "edad_anios", "sexo", "hta_diagnosticada_codigo", "diabetes_diagnosticada_codigo",
+                  "cardiopatia_diagnosticada_codigo", "epoc_u_otro_pulmonar_cronico_codigo", "es_paciente_oncologico",
+                  "tabaquismo_actual_codigo", "fecha_ultima_visita"]
+RECORD_FACT = ["tension_sistolica_media", "tension_diastolica_media", "imc", *LAB_COLUMNS[:7], "num_medicamentos_activos",
+               *USAGE_PLACEHOLDERS, "indice_riesgo", "prioridad_semaforo"]
+#: Columns of the priority list that the fact and the patient dimension give.
+PRIORITY_PATIENT = ["patient_id_natural", "edad_anios", "sexo"]
+PRIORITY_FACT = ["indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo"]
+
+
+def mart_patient_history_with_risk(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Wide clinical record per fact row found in both dimensions; no points or main condition; 30 columns."""
-    f = fact.select("fact_patient_clinical_sk", "date_sk", "patient_sk", "tension_sistolica_media",
-                    "tension_diastolica_media", "imc", *LAB_COLUMNS[:7], "num_medicamentos_activos",
-                    *USAGE_PLACEHOLDERS, "indice_riesgo", "prioridad_semaforo")
-    patient_cols = ["patient_id_natural", "edad_anios", "sexo", "hta_diagnosticada_codigo",
-                    "diabetes_diagnosticada_codigo", "cardiopatia_diagnosticada_codigo",
-                    "epoc_u_otro_pulmonar_cronico_codigo", "es_paciente_oncologico", "tabaquismo_actual_codigo",
-                    "fecha_ultima_visita"]
-    joined = star(f, dim_patient_df, calendar, patient_cols, calendar_rows)
-    return joined.select(
-        "fact_patient_clinical_sk", "date_sk", "fecha_referencia", "patient_sk", *patient_cols,
-        "tension_sistolica_media", "tension_diastolica_media", "imc", *LAB_COLUMNS[:7],
-        "num_medicamentos_activos", *USAGE_PLACEHOLDERS, "indice_riesgo", "prioridad_semaforo",
-    )
+    f = fact.select("fact_patient_clinical_sk", "date_sk", "patient_sk", *RECORD_FACT)
+    return star(f, dim_patient_df, calendar, RECORD_PATIENT).select(
+        "fact_patient_clinical_sk", "date_sk", "fecha_referencia", "patient_sk", *RECORD_PATIENT, *RECORD_FACT)
 
 
-def latest_scores(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame,
-                  calendar_rows: int | None = None) -> DataFrame:
+def latest_scores(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per patient in the star schema, the fact row with the latest reference date.
 
     Ties go to the higher risk index, then to the smaller main-condition label,
@@ -180,16 +181,14 @@ def latest_scores(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFram
     """
     f = fact.select("fact_patient_clinical_sk", "patient_sk", "date_sk", "indice_riesgo", "prioridad_semaforo",
                     "condicion_principal_riesgo")
-    joined = star(f, dim_patient_df, calendar, ["patient_id_natural", "sexo", "edad_anios"], calendar_rows)
+    joined = star(f, dim_patient_df, calendar, ["patient_id_natural", "sexo", "edad_anios"])
     return latest_per_key(joined, "patient_sk", [
         F.col("fecha_referencia").desc(), F.col("indice_riesgo").desc(),
         F.col("condicion_principal_riesgo").asc(), F.col("fact_patient_clinical_sk").asc(),
     ])
 
 
-def mart_patient_risk_main_condition(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame,
-                                     calendar_rows: int | None = None) -> DataFrame:
+def mart_patient_risk_main_condition(fact: DataFrame, dim_patient_df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Patient priority list: latest risk index, priority and main condition per patient; 8 columns."""
-    latest = latest_scores(fact, dim_patient_df, calendar, calendar_rows)
-    return latest.select("patient_sk", "patient_id_natural", "fecha_referencia", "edad_anios", "sexo",
-                         "indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo")
+    latest = latest_scores(fact, dim_patient_df, calendar)
+    return latest.select("patient_sk", "patient_id_natural", "fecha_referencia", "edad_anios", "sexo", *PRIORITY_FACT)

@@ -15,7 +15,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinrisk.functions.dates import calendar_days
 from clinrisk.plans import gold
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOTS, replay_snapshot
 from clinrisk.plans.staging import Staged, read_raw, stage
@@ -85,10 +84,6 @@ class ClinicalModel:
     def calendar(self) -> DataFrame:
         return gold.dim_date(self.spark, self.as_of)
 
-    @property
-    def calendar_rows(self) -> int:
-        return calendar_days(self.as_of)
-
     @cached_property
     def dim_patient(self) -> DataFrame:
         h = self.histories
@@ -111,8 +106,8 @@ class ClinicalModel:
 
     @cached_property
     def history_with_risk(self) -> DataFrame:
-        return gold.mart_patient_history_with_risk(self.fact, self.dim_patient, self.calendar, self.calendar_rows)
+        return gold.mart_patient_history_with_risk(self.fact, self.dim_patient, self.calendar)
 
     @cached_property
     def priority_list(self) -> DataFrame:
-        return gold.mart_patient_risk_main_condition(self.fact, self.dim_patient, self.calendar, self.calendar_rows)
+        return gold.mart_patient_risk_main_condition(self.fact, self.dim_patient, self.calendar)

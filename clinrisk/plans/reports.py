@@ -1,4 +1,4 @@
-"""Reports over the clinical model: checks, distributions, audits and profiles.
+"""Reports over the clinical model: distributions, audits and profiles.
 
 Every report is an aggregate or a join over model relations; none gathers
 rows on the driver. Reports that need "zero" rows for things that never
@@ -16,77 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from clinrisk.functions.dates import month_diff
-from clinrisk.operators.quality import run_checks
+from clinrisk.functions.dates import instant, month_diff
 from clinrisk.operators.scd2 import VALID_FROM, VALID_TO, collapse
-from clinrisk.plans.checks import DECLARED_CHECKS
 from clinrisk.plans.gold import LAB_COLUMNS
 from clinrisk.plans.rules import clinical_rules
-from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
+from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS
 from clinrisk.sources.catalog import EXTRACT_TIME
 
 
-# ---------------------------------------------------------------- data checks
-
-def check_relations(model) -> dict[str, DataFrame]:
-    """Relations the declared checks read: staging on the latest extract, final histories, gold."""
-    latest = {
-        "stg_patients": model.latest("raw_demographic").patients,
-        "stg_patient_vitals": model.latest("raw_examination").vitals,
-        "stg_patient_labs": model.latest("raw_labs").labs,
-        "stg_patient_conditions": model.latest("raw_questionnaire").conditions,
-        "stg_drugs": model.latest("raw_medications").drugs,
-        "stg_patient_medications": model.latest("raw_medications").medications,
-        "stg_patient_last_visit": model.latest("raw_extra_information").last_visit,
-        "stg_patient_oncology_status": model.latest("raw_extra_information").oncology,
-    }
-    return {
-        **latest,
-        **model.histories,
-        "dim_patient": model.dim_patient,
-        "dim_date": model.calendar,
-        "fact_patient_clinical": model.fact,
-        "mart_patient_history_with_risk": model.history_with_risk,
-        "mart_patient_risk_main_condition": model.priority_list,
-    }
-
-
-def materialized_check_relations(model) -> dict[str, DataFrame]:
-    """The check relations with histories, patient dimension and fact computed once.
-
-    Fifty checks read these relations many times over; each is checkpointed to
-    the shared checkpoint folder so the checks read stored rows instead of
-    recomputing the model (and the lineage is cut there).
-    """
-    from clinrisk.plans import gold
-
-    rels = check_relations(model)
-    histories = {name: model.histories[name].checkpoint() for name in SNAPSHOTS}
-    dim_patient = gold.dim_patient(histories["patients_snapshot"], histories["patient_conditions_snapshot"],
-                                   histories["patient_oncology_snapshot"],
-                                   histories["patient_last_visit_snapshot"]).checkpoint()
-    profile = gold.clinical_profile(dim_patient, model.latest("raw_examination").vitals,
-                                    model.latest("raw_labs").labs, model.latest("raw_medications").medications,
-                                    model.as_of)
-    fact = gold.fact_patient_clinical(profile, model.calendar, model.as_of).checkpoint()
-    return {
-        **rels,
-        **histories,
-        "dim_patient": dim_patient,
-        "fact_patient_clinical": fact,
-        "mart_patient_history_with_risk": gold.mart_patient_history_with_risk(
-            fact, dim_patient, model.calendar, model.calendar_rows),
-        "mart_patient_risk_main_condition": gold.mart_patient_risk_main_condition(
-            fact, dim_patient, model.calendar, model.calendar_rows),
-    }
-
-
-def check_report(model, relations: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """One row per declared check: relation, column_name, check_name, failures, passed."""
-    rels = materialized_check_relations(model) if relations is None else relations
-    return run_checks(model.spark, rels, DECLARED_CHECKS)
-
-
 # ---------------------------------------------------------------- priority list summaries
 
 def priority_distribution(priority_list: DataFrame) -> DataFrame:
@@ -191,23 +128,16 @@ def drug_rename_log(drugs_history: DataFrame) -> DataFrame:
     )
 
 
-def approx_patients_per_drug(base_medications: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_patients_per_drug(base_medications: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct patients per drug code over all extracts.
 
-    Each code gets a HyperLogLog++ sketch (``rsd`` 0.01 means a 1% standard
-    error); sketches merge map-side, so a code holding a tenth of all rows
-    costs no more than any other. A sketch cannot promise a relative error on
-    tiny groups (two patients sharing a register already cost 1 of 6), so codes
-    estimated below ``exact_below`` patients are counted exactly. Only those
-    codes' rows take part in that count, and each of them has few patients.
+    Each code gets one HyperLogLog sketch of ``2 ** precision`` registers at most, an error of
+    under 1%. Sketches merge before the shuffle, so a code holding a tenth of all rows costs no
+    more than any other, and small groups are kept as plain lists of hashes, which are exact.
     """
     coded = base_medications.where(F.col("codigo_medicamento").isNotNull()).select("codigo_medicamento", "patient_id")
-    est = coded.groupBy("codigo_medicamento").agg(F.approx_count_distinct("patient_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("codigo_medicamento")
-    exact = coded.where(F.col("patient_id").isNotNull()).join(small, "codigo_medicamento", "left_semi") \
-        .distinct().groupBy("codigo_medicamento").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "codigo_medicamento", "left").select(
-        "codigo_medicamento", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("patients_est"))
+    return coded.groupBy("codigo_medicamento").agg(F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", precision)), F.lit(0)).cast("double").alias("patients_est"))
 
 
 # ---------------------------------------------------------------- measurements
@@ -265,7 +195,7 @@ def stale_dimension_values(dim_patient: DataFrame, latest_patients: DataFrame) -
 
 def patient_as_of(patients_history: DataFrame, conditions_history: DataFrame, at: dt.datetime) -> DataFrame:
     """Demographic and condition values valid at ``at``, read from the histories."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = instant(at)
 
     def valid(h: DataFrame) -> DataFrame:
         return h.where((F.col(VALID_FROM) <= t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
@@ -312,43 +242,16 @@ def history_change_audit(model) -> DataFrame:
                          F.sum(F.col("opened") - F.col("closed")).over(w).cast("long").alias("open_after"))
 
 
-PATIENT_SNAPSHOTS = ("patients_snapshot", "patient_conditions_snapshot", "patient_oncology_snapshot",
-                     "patient_last_visit_snapshot")
-
-
-def quarantined_rows(model, name: str) -> DataFrame:
-    """Source rows a patient history sets aside, with run and reason (NULL key or repeated key)."""
-    source = snapshot_source(model.staged, name)
-    key = SNAPSHOT_SPECS[name].key
-    distinct = source.where(F.col(key).isNotNull()).dropDuplicates()
-    per_key = distinct.groupBy(key, EXTRACT_TIME).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    repeated = distinct.join(per_key.drop("_n"), [key, EXTRACT_TIME], "left_semi") \
-        .withColumn("reason", F.lit("repeated key"))
-    null_key = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-    return null_key.unionByName(repeated).withColumn("snapshot", F.lit(name))
-
-
-def quarantine_report(model) -> DataFrame:
-    """Per patient history and run: NULL-key rows, repeated keys and their distinct rows."""
-    spark = model.spark
-    parts = []
-    for name in PATIENT_SNAPSHOTS:
-        source = snapshot_source(model.staged, name)
-        key = SNAPSHOT_SPECS[name].key
-        nulls = source.where(F.col(key).isNull()).groupBy(EXTRACT_TIME).agg(
-            F.count(F.lit(1)).alias("null_key_rows"))
-        per_key = source.where(F.col(key).isNotNull()).dropDuplicates() \
-            .groupBy(key, EXTRACT_TIME).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        reps = per_key.groupBy(EXTRACT_TIME).agg(F.count(F.lit(1)).alias("repeated_keys"),
-                                                 F.sum("_n").alias("repeated_rows"))
-        runs = _runs_table(spark, {name: model.times[SNAPSHOT_RAW_TABLE[name]]})
-        parts.append(runs.join(nulls, EXTRACT_TIME, "left").join(reps, EXTRACT_TIME, "left"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("snapshot", EXTRACT_TIME,
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("null_key_rows", "repeated_keys", "repeated_rows")])
+def quarantine_report(spark: SparkSession, rows: DataFrame, runs_by_snapshot: Mapping[str, Sequence[dt.datetime]]) -> DataFrame:
+    """Per patient history and run: NULL-key rows, repeated keys and their distinct rows, from the rows set aside."""
+    null, repeated = F.col("reason") == "null_key", F.col("reason") == "repeated_key"
+    counts = rows.groupBy("snapshot", EXTRACT_TIME).agg(
+        F.count(F.when(null, 1)).alias("null_key_rows"),
+        F.countDistinct(F.when(repeated, F.col("patient_id"))).alias("repeated_keys"),
+        F.count(F.when(repeated, 1)).alias("repeated_rows"))
+    return _runs_table(spark, runs_by_snapshot).join(counts, ["snapshot", EXTRACT_TIME], "left").select(
+        "snapshot", EXTRACT_TIME, *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                                    for c in ("null_key_rows", "repeated_keys", "repeated_rows")])
 
 
 def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
@@ -358,7 +261,7 @@ def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     as many overlaps as intervals are still active. No pairs are formed.
     Empty or inverted intervals overlap nothing and are left out.
     """
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far = instant(dt.datetime(9999, 12, 31))
     end = F.coalesce(F.col(VALID_TO), far)
     valid = history.where(F.col(VALID_FROM).isNotNull() & (end > F.col(VALID_FROM)))
     events = valid.select(key, F.explode(F.array(

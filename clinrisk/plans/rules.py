@@ -72,42 +72,3 @@ def clinical_rules(as_of: dt.date | Column) -> list[Rule]:
 def point_columns() -> list[str]:
     """Names of the 18 points columns, in output order."""
     return [r.name for r in clinical_rules(dt.date(2000, 1, 1))]
-
-
-# The clinical rule set written as plain data (Spark SQL conditions), the form a
-# caller uses to supply a rule set of their own. ``{as_of}`` is the run date.
-_MONTHS = "((year(DATE'{as_of}') - year(fecha_ultima_visita)) * 12 + month(DATE'{as_of}') - month(fecha_ultima_visita))"
-CLINICAL_RULES_CONFIG = [
-    {"name": "puntos_hta_no_controlada", "condition": "tension_sistolica_media >= 140 OR tension_diastolica_media >= 90",
-     "points": 6, "rank": 4, "label": "Hipertensión no controlada"},
-    {"name": "puntos_hta_diagnosticada", "condition": "hta_diagnosticada_codigo = 1", "points": 5},
-    {"name": "puntos_diabetes_diagnosticada", "condition": "diabetes_diagnosticada_codigo = 1", "points": 6,
-     "rank": 3, "label": "Diabetes diagnosticada"},
-    {"name": "puntos_cardiopatia_diagnosticada", "condition": "cardiopatia_diagnosticada_codigo = 1", "points": 6,
-     "rank": 2, "label": "Cardiopatía diagnosticada"},
-    {"name": "puntos_asma_diagnosticada", "condition": "false", "points": 0},
-    {"name": "puntos_epoc_diagnosticada", "condition": "epoc_u_otro_pulmonar_cronico_codigo = 1", "points": 6,
-     "rank": 5, "label": "EPOC / enfermedad pulmonar crónica"},
-    {"name": "puntos_oncologico", "condition": "es_paciente_oncologico", "points": 6, "rank": 1,
-     "label": "Paciente oncológico"},
-    {"name": "puntos_edad_75_o_mas", "condition": "edad_anios >= 75", "points": 4, "rank": 9,
-     "label": "Edad avanzada (≥ 75 años)"},
-    {"name": "puntos_visita_mas_12m", "condition": _MONTHS + " > 12", "points": 4, "rank": 6,
-     "label": "Sin revisión en > 12 meses"},
-    {"name": "puntos_fumador_activo", "condition": "coalesce(tabaquismo_actual_codigo, 0) > 0", "points": 3,
-     "rank": 7, "label": "Fumador activo"},
-    {"name": "puntos_edad_60_74", "condition": "edad_anios BETWEEN 60 AND 74", "points": 2},
-    {"name": "puntos_visita_6_12m", "condition": _MONTHS + " BETWEEN 6 AND 12", "points": 2},
-    {"name": "puntos_imc_35_40", "condition": "imc BETWEEN 35 AND 40", "points": 2, "rank": 8,
-     "label": "Obesidad severa (IMC 35–40)"},
-    {"name": "puntos_imc_30_35", "condition": "imc >= 30 AND imc < 35", "points": 1},
-    {"name": "puntos_polimedicacion", "condition": "num_medicamentos_activos >= 5", "points": 1, "rank": 10,
-     "label": "Polimedicación"},
-    {"name": "puntos_ldl_130_159", "condition": "colesterol_ldl_mg_dl BETWEEN 130 AND 159", "points": 1, "rank": 12,
-     "label": "LDL elevado (130–159 mg/dL)"},
-    {"name": "puntos_hba1c_6_6_4", "condition": "hba1c_porcentaje BETWEEN 6.0BD AND 6.4BD", "points": 1, "rank": 11,
-     "label": "Prediabetes (HbA1c 6.0–6.4 %)"},
-    {"name": "puntos_col_total_200_240", "condition": "colesterol_total_mg_dl BETWEEN 200 AND 240", "points": 1,
-     "rank": 13, "label": "Colesterol total alto (200–240 mg/dL)"},
-]
-PRIORITY_BANDS_CONFIG = [(10, "R"), (6, "N"), (3, "A"), (1, "V")]

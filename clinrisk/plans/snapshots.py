@@ -50,13 +50,13 @@ SNAPSHOTS = tuple(SNAPSHOT_SPECS)
 
 def snapshot_source(staged: Staged, name: str) -> DataFrame:
     """Source rows of a history over all extracts, tagged with ``extracted_at``."""
-    return {
-        "patients_snapshot": staged.patients,
-        "patient_conditions_snapshot": staged.conditions,
-        "patient_oncology_snapshot": staged.oncology,
-        "drugs_snapshot": staged.drugs,
-        "patient_last_visit_snapshot": staged.last_visit,
-    }[name]
+    return getattr(staged, {
+        "patients_snapshot": "patients",
+        "patient_conditions_snapshot": "conditions",
+        "patient_oncology_snapshot": "oncology",
+        "drugs_snapshot": "drugs",
+        "patient_last_visit_snapshot": "last_visit",
+    }[name])
 
 
 def replay_snapshot(staged: Staged, name: str, runs: list[dt.datetime], with_run_columns: bool = False) -> DataFrame:

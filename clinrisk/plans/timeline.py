@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.functions.dates import CALENDAR_MONTHS_AHEAD, CALENDAR_START, reference_date
+from clinrisk.functions.dates import CALENDAR_MONTHS_AHEAD, CALENDAR_START, instant, reference_date
 from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators.aggregates import latest_per_key, medication_summary
 from clinrisk.operators.scoring import score
 from clinrisk.plans.gold import CONDITION_CODES, DEMOGRAPHIC_COLUMNS, LAB_COLUMNS
 from clinrisk.plans.model import ClinicalModel
+from clinrisk.plans.staging import stage
 from clinrisk.plans.rules import DEFAULT_PRIORITY, NONE_LABEL, OTHER_LABEL, PRIORITY_BANDS, clinical_rules
 from clinrisk.sources.catalog import EXTRACT_TIME
 
@@ -33,7 +34,7 @@ def open_at(history: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
 
     The list of extract times is small (one per extract) and travels as a literal.
     """
-    ks = F.array(*[F.lit(t).cast("timestamp_ntz") for t in times])
+    ks = F.array(*[instant(t) for t in times])
     at = F.filter(ks, lambda k: (k >= F.col("_opened_run"))
                   & (F.col("_closed_run").isNull() | (k < F.col("_closed_run"))))
     return history.select("*", F.explode(at).alias(AT)).drop("_opened_run", "_closed_run")
@@ -48,9 +49,13 @@ def run_date(at: Column) -> Column:
     return F.date_add(at.cast("date"), 1)
 
 
-def scores_by_extract(model: ClinicalModel) -> DataFrame:
-    """Per extract and patient in the star schema, the latest risk, priority and main condition."""
-    times = sorted({t for ts in model.times.values() for t in ts})
+def scores_by_extract(model: ClinicalModel, times: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Per extract and patient in the star schema, the latest risk, priority and main condition.
+
+    ``times`` are the extracts to score, all by default.
+    """
+    every = sorted({t for ts in model.times.values() for t in ts})
+    times = every if times is None else sorted(times)
     h = {name: open_at(model.history(name, with_run_columns=True), times)
          for name in ("patients_snapshot", "patient_conditions_snapshot", "patient_oncology_snapshot",
                       "patient_last_visit_snapshot")}
@@ -60,7 +65,8 @@ def scores_by_extract(model: ClinicalModel) -> DataFrame:
     dim = _left(dim, h["patient_oncology_snapshot"].select(AT, "patient_id", "es_paciente_oncologico"), keys)
     dim = _left(dim, h["patient_last_visit_snapshot"].select(AT, "patient_id", "fecha_ultima_visita"), keys)
 
-    staged = model.staged
+    staged = model.staged if times == every else stage({
+        t: df.where(F.col(EXTRACT_TIME).isin([instant(x) for x in times])) for t, df in model.raw.items()})
     vitals = staged.vitals.select(F.col(EXTRACT_TIME).alias(AT), "patient_id",
                                   F.col("tension_sistolica_1_mm_hg").alias("tension_sistolica_media"),
                                   F.col("tension_diastolica_1_mm_hg").alias("tension_diastolica_media"), "imc")
@@ -93,15 +99,20 @@ def scores_by_extract(model: ClinicalModel) -> DataFrame:
                          "edad_anios", "sexo", "indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo")
 
 
-def priority_changes(by_extract: DataFrame, earlier: dt.datetime, later: dt.datetime) -> DataFrame:
-    """Patients in both extracts whose priority changed, with before and after scores."""
-    before = by_extract.where(F.col(EXTRACT_TIME) == F.lit(earlier)).select(
-        F.col("patient_sk").alias("_psk"), F.col("prioridad_semaforo").alias("prioridad_anterior"),
-        F.col("indice_riesgo").alias("indice_anterior"))
-    after = by_extract.where(F.col(EXTRACT_TIME) == F.lit(later)).select(
-        "patient_sk", "patient_id_natural", F.col("prioridad_semaforo").alias("prioridad_actual"),
-        F.col("indice_riesgo").alias("indice_actual"), F.col("condicion_principal_riesgo").alias("condicion_actual"))
-    joined = after.join(before, after["patient_sk"] == before["_psk"], "inner")
-    return joined.where(F.col("prioridad_anterior") != F.col("prioridad_actual")).select(
-        "patient_sk", "patient_id_natural", "prioridad_anterior", "indice_anterior", "prioridad_actual",
-        "indice_actual", "condicion_actual", (F.col("indice_actual") > F.col("indice_anterior")).alias("empeora"))
+def priority_changes(by_extract: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
+    """Patients in both of two extracts whose priority changed, with before and after scores.
+
+    A patient has one row per extract at most, so both are met in one grouping. With fewer than
+    two extracts nothing has changed.
+    """
+    columns = ("patient_id_natural", "prioridad_semaforo", "indice_riesgo", "condicion_principal_riesgo")
+    earlier, later = (times[0], times[-1])
+    row = F.struct(*columns)
+    both = by_extract.groupBy("patient_sk").agg(
+        F.max(F.when(F.col(EXTRACT_TIME) == instant(earlier), row)).alias("before"),
+        F.max(F.when(F.col(EXTRACT_TIME) == instant(later), row)).alias("after"))
+    return both.where(F.col("before.prioridad_semaforo") != F.col("after.prioridad_semaforo")).select(
+        "patient_sk", "after.patient_id_natural", F.col("before.prioridad_semaforo").alias("prioridad_anterior"),
+        F.col("before.indice_riesgo").alias("indice_anterior"), F.col("after.prioridad_semaforo").alias("prioridad_actual"),
+        F.col("after.indice_riesgo").alias("indice_actual"), F.col("after.condicion_principal_riesgo").alias("condicion_actual"),
+        (F.col("after.indice_riesgo") > F.col("before.indice_riesgo")).alias("empeora"))

@@ -2,67 +2,82 @@
 
 Unlike :class:`clinrisk.plans.model.ClinicalModel`, which computes everything
 lazily from the raw tables, these jobs write their results to a
-:class:`~clinrisk.sources.store.TableStore`. Histories advance one extract at a
-time through the incremental merge, each run read back from storage, so the
-lineage never grows with the number of runs. Every step can be stopped and
-started again with the same inputs and ends in the same state:
-
-* ingestion writes all six typed tables before committing any of them;
-* a history run already in the commit log is skipped; a run older than the
-  last applied one is refused;
-* gold tables and the check report are rebuilt in full and replace the
-  previous versions by a new commit.
+:class:`~clinrisk.sources.store.TableStore`, and write only what is new:
+
+* an extract is typed and stored once, and one that changed after that is refused;
+* a history run reads the open versions and writes those it closed and those open after it, so
+  closed versions are never copied. Runs already applied are skipped, earlier ones refused;
+* gold tables are built again only after a new run or for another run date;
+* every check report is kept.
+
+Every step can be stopped and started again with the same inputs and ends in the same state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinrisk.functions.dates import instant
 from clinrisk.operators import scd2
-from clinrisk.plans import gold, staging
 from clinrisk.operators.quality import run_checks
+from clinrisk.plans import gold, staging
 from clinrisk.plans.checks import DECLARED_CHECKS
 from clinrisk.plans.model import next_day
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
 from clinrisk.sources.catalog import EXTRACT_TIME, KEY, RAW_TABLES
-from clinrisk.sources.reader import extract_times, read_source
+from clinrisk.sources.reader import read_source
 from clinrisk.sources.store import TableStore
 
-# Catalog namespaces of the published relations.
-STAGING_DB = "clinrisk_staging"
-SNAPSHOT_DB = "clinrisk_snapshots"
-MARTS_DB = "clinrisk_marts"
+PATIENT_SNAPSHOTS = tuple(s for s in SNAPSHOTS if SNAPSHOT_SPECS[s].key == "patient_id")
+LOAD_COUNTS = "source string, extracted_at timestamp_ntz, rows_read long, rows_null_key long, patients long"
 
 
 class RunOrderError(ValueError):
     """A history run is older than the last run already applied."""
 
 
+class ChangedExtractError(ValueError):
+    """An extract that is stored already has come again with other rows."""
+
+
+class EmptyRunError(ValueError):
+    """A run without any row would close every version of a history."""
+
+
 # ---------------------------------------------------------------- ingest
 
-def ingest(spark: SparkSession, raw_root: str, store: TableStore) -> DataFrame:
-    """Type the six raw tables and store them, partitioned by extract; return per-extract load counts.
+def ingest(spark: SparkSession, raw_root: str, store: TableStore, until: dt.datetime | None = None) -> DataFrame:
+    """Type and store the extracts that are not stored yet; return per-extract load counts.
 
-    All six are written before any is committed, so an overflowing cast in one
-    table publishes nothing.
+    All are written before any is committed, so an overflowing cast publishes nothing.
+    ``until`` leaves out later extracts.
     """
     raw = {t: read_source(spark, raw_root, t) for t in RAW_TABLES}
+    held = {(e.name, e.run_ts): e.digest for e in store.entries("staging")}
+    counts = load_counts(raw)
+    rows = (counts if until is None else counts.where(F.col(EXTRACT_TIME) <= instant(until))).collect()  # one per extract
     written = []
-    for t in RAW_TABLES:
-        path = store.write(staging.base(raw[t], t), "staging", t, partition_by=[EXTRACT_TIME])
-        written.append(("staging", t, None, path))
-    store.commit(written)
-    return load_counts(raw)
+    for r in rows:
+        digest = f"{r.rows_read} rows, {r.rows_null_key} without a key, {r.patients} patients"
+        if (r.source, r.extracted_at) not in held:
+            own = staging.base(raw[r.source].where(F.col(EXTRACT_TIME) == instant(r.extracted_at)), r.source)
+            written.append(("staging", r.source, r.extracted_at, store.write(own, "staging", r.source, r.extracted_at), digest))
+        elif held[r.source, r.extracted_at] != digest:
+            raise ChangedExtractError(f"{r.source} of {r.extracted_at}: {held[r.source, r.extracted_at]} are stored, {digest} came")
+    if written:
+        store.commit(written)
+    return spark.createDataFrame(rows, LOAD_COUNTS)
 
 
 def load_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and extract: rows read, rows with a NULL key and distinct patients."""
     parts = [
-        df.groupBy(EXTRACT_TIME).agg(
+        df.where(F.col(EXTRACT_TIME).isNotNull()).groupBy(EXTRACT_TIME).agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col(KEY).isNull(), F.lit(1))).alias("rows_null_key"),
             F.countDistinct(KEY).alias("patients"),
@@ -75,69 +90,108 @@ def load_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def stored_base(store: TableStore, table: str) -> DataFrame:
-    """The latest committed typed table of ``table``."""
-    df = store.read("staging", table)
-    if df is None:
-        raise RuntimeError(f"{table} has not been ingested into {store.root}")
-    return df
+class Stored:
+    """The typed extracts of a store, read by extract."""
 
+    def __init__(self, store: TableStore, raw_root: str):
+        self.store, self.raw_root = store, raw_root
 
-def stored_raw_as_base(store: TableStore) -> dict[str, DataFrame]:
-    return {t: stored_base(store, t) for t in RAW_TABLES}
+    def times(self, table: str) -> list[dt.datetime]:
+        return sorted({e.run_ts for e in self.store.entries("staging", table)})
 
+    def rows(self, table: str, times: Sequence[dt.datetime]) -> staging.Staged:
+        """Staging relations over the given extracts of one table."""
+        paths = [e.path for e in self.store.entries("staging", table) if e.run_ts in times]
+        if paths:
+            return staging.Staged({table: self.store.spark.read.parquet(*paths)}, typed=True)
+        return staging.Staged({table: read_source(self.store.spark, self.raw_root, table).where(F.lit(False))})
 
-# ---------------------------------------------------------------- histories
+    def latest(self, table: str) -> staging.Staged:
+        return self.rows(table, self.times(table)[-1:])
 
-def _staged_from_base(bases: Mapping[str, DataFrame]) -> staging.Staged:
-    return staging.Staged(bases, typed=True)
+    def as_of(self) -> dt.date:
+        """The day after the latest extract of any table."""
+        times = [t for table in RAW_TABLES for t in self.times(table)]
+        if not times:
+            raise ValueError("no extracts found and no run date given")
+        return next_day(max(times))
 
 
+# ---------------------------------------------------------------- histories
+
 def _quarantine(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
     """Rows of one run set aside: NULL keys, and the distinct rows of keys with several."""
     distinct = source.where(F.col(key).isNotNull()).dropDuplicates()
     repeated_keys = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    repeated = distinct.join(repeated_keys, key, "left_semi").withColumn("reason", F.lit("repeated key"))
-    nulls = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
-    return nulls.unionByName(repeated).withColumn(EXTRACT_TIME, F.lit(run_ts).cast("timestamp_ntz"))
+    repeated = distinct.join(repeated_keys, key, "left_semi").withColumn("reason", F.lit("repeated_key"))
+    nulls = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+    return nulls.unionByName(repeated).withColumn(EXTRACT_TIME, instant(run_ts))
 
 
 def apply_history_run(store: TableStore, name: str, source_run: DataFrame, run_ts: dt.datetime) -> bool:
-    """Apply one run to a stored history; False when it was already applied."""
+    """Apply one run to a stored history; False when it was already applied with the same rows.
+
+    Other rows for an applied run, an earlier run, and an empty run that would close every
+    version are refused.
+    """
     spec = SNAPSHOT_SPECS[name]
-    applied = [e.run_ts for e in store.entries("history", name)]
+    applied = {e.run_ts: e.digest for e in store.entries("history", name)}
+    number, total = source_run.agg(F.count("*"), F.sum(F.xxhash64(*source_run.columns).cast("decimal(38,0)"))).first()
+    digest = f"{number} rows, hash {total}"
     if run_ts in applied:
+        if applied[run_ts] != digest:
+            raise ChangedExtractError(f"{name}: run {run_ts} was applied with {applied[run_ts]}, and {digest} came")
         return False
     if applied and run_ts < max(applied):
         raise RunOrderError(f"{name}: run {run_ts} is earlier than the last applied run {max(applied)}")
+    if spec.close_deleted and not number:
+        raise EmptyRunError(f"{name}: run {run_ts} has no rows")
     schema = scd2.history_schema(source_run.schema)
-    history = store.read("history", name, schema) if applied else scd2.empty_history(store.spark, source_run.schema)
-    merged = scd2.merge(history, source_run, spec, run_ts)
-    entries = [("history", name, run_ts, store.write(merged, "history", name, run_ts))]
-    if name != "drugs_snapshot":
+    before = store.read("history", name, schema) if applied else scd2.empty_history(store.spark, source_run.schema)
+    closed, opened = scd2.apply_run(before, source_run, spec, run_ts)
+    entries = [("closed", name, run_ts, store.write(closed, "closed", name, run_ts)),
+               ("history", name, run_ts, store.write(opened, "history", name, run_ts), digest)]
+    if name in PATIENT_SNAPSHOTS:
         q = _quarantine(source_run, spec.key, run_ts)
         entries.append(("quarantine", name, run_ts, store.write(q, "quarantine", name, run_ts)))
     store.commit(entries)
     return True
 
 
-def capture(store: TableStore, staged: staging.Staged, runs_by_table: Mapping[str, list[dt.datetime]]) -> DataFrame:
-    """Apply every extract, oldest first, to the five stored histories; return version counts."""
-    for name in SNAPSHOTS:
-        source = snapshot_source(staged, name)
-        for run_ts in runs_by_table[SNAPSHOT_RAW_TABLE[name]]:
-            run_rows = source.where(F.col(EXTRACT_TIME) == F.lit(run_ts)).drop(EXTRACT_TIME)
-            apply_history_run(store, name, run_rows, run_ts)
-    return version_counts(stored_histories(store))
+def capture(store: TableStore, stored: Stored) -> None:
+    """Apply every stored extract, oldest first, to all five histories before the next one."""
+    done = {(e.name, e.run_ts) for e in store.entries("history")}
+    for run_ts in sorted({t for table in RAW_TABLES for t in stored.times(table)}):
+        for name in SNAPSHOTS:
+            table = SNAPSHOT_RAW_TABLE[name]
+            if run_ts in stored.times(table) and (name, run_ts) not in done:
+                apply_history_run(store, name, snapshot_source(stored.rows(table, [run_ts]), name).drop(EXTRACT_TIME), run_ts)
 
 
-def stored_histories(store: TableStore) -> dict[str, DataFrame]:
+def history_paths(store: TableStore, name: str, run_ts: dt.datetime | None = None) -> list[str]:
+    """Folders that make up a history after a run, the last by default: its open versions and all closed ones."""
+    runs = [e.run_ts for e in store.entries("history", name)]
+    run_ts = max(runs, default=None) if run_ts is None else run_ts
+    if run_ts not in runs:
+        raise LookupError(f"{name}: run {run_ts} was never applied")
+    return [e.path for e in store.entries("history", name) if e.run_ts == run_ts] + [
+        e.path for e in store.entries("closed", name) if e.run_ts <= run_ts]
+
+
+def stored_history(store: TableStore, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """A history exactly as it stood after a given applied run, the last by default."""
+    return store.spark.read.parquet(*history_paths(store, name, run_ts))
+
+
+def stored_histories(store: TableStore, stored: Stored) -> dict[str, DataFrame]:
+    """All five histories after their last run; empty ones where no run was applied."""
     out = {}
     for name in SNAPSHOTS:
-        df = store.read("history", name)
-        if df is None:
-            raise RuntimeError(f"history {name} has no applied run in {store.root}")
-        out[name] = df
+        if store.entries("history", name):
+            out[name] = stored_history(store, name)
+        else:
+            source = snapshot_source(stored.rows(SNAPSHOT_RAW_TABLE[name], []), name).drop(EXTRACT_TIME)
+            out[name] = scd2.empty_history(store.spark, source.schema)
     return out
 
 
@@ -158,43 +212,52 @@ def version_counts(histories: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def quarantined(store: TableStore) -> DataFrame:
+    """Stored rows that the patient histories set aside, with history, run and reason."""
+    out = None
+    for name in PATIENT_SNAPSHOTS:
+        paths = [e.path for e in store.entries("quarantine", name)]
+        if paths:
+            own = store.spark.read.parquet(*paths).withColumn("snapshot", F.lit(name))
+            out = own if out is None else out.unionByName(own, allowMissingColumns=True)
+    if out is None:
+        raise RuntimeError(f"no run has been applied in {store.root}")
+    first = ["snapshot", EXTRACT_TIME, "reason", "patient_id"]
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
 # ---------------------------------------------------------------- gold
 
-def _latest(df: DataFrame, times: list[dt.datetime]) -> DataFrame:
-    return df.where(F.col(EXTRACT_TIME) == F.lit(times[-1])) if times else df.where(F.lit(False))
+GOLD = ("dim_date", "dim_patient", "fact_patient_clinical")
 
 
-def build_gold(store: TableStore, staged: staging.Staged, times: Mapping[str, list[dt.datetime]],
-               as_of: dt.date) -> dict[str, DataFrame]:
-    """Store calendar, patient dimension and fact (each replaced in full); return them read back."""
+def build_gold(store: TableStore, stored: Stored, as_of: dt.date) -> dict[str, DataFrame]:
+    """Calendar, patient dimension and fact, read from the store; replaced in full when a run or the date is new."""
     spark = store.spark
-    h = stored_histories(store)
-    calendar = gold.dim_date(spark, as_of)
-    dim_patient = gold.dim_patient(h["patients_snapshot"], h["patient_conditions_snapshot"],
-                                   h["patient_oncology_snapshot"], h["patient_last_visit_snapshot"])
-    written = [("gold", "dim_date", None, store.write(calendar, "gold", "dim_date")),
-               ("gold", "dim_patient", None, store.write(dim_patient, "gold", "dim_patient"))]
-    # The fact reads the stored dimension, so the dimension is computed once.
-    stored_dim = spark.read.parquet(written[1][3])
-    profile = gold.clinical_profile(
-        stored_dim,
-        _latest(staged.vitals, times["raw_examination"]),
-        _latest(staged.labs, times["raw_labs"]),
-        _latest(staged.medications, times["raw_medications"]),
-        as_of,
-    )
-    fact = gold.fact_patient_clinical(profile, spark.read.parquet(written[0][3]), as_of)
-    written.append(("gold", "fact_patient_clinical", None, store.write(fact, "gold", "fact_patient_clinical")))
-    store.commit(written)
-    return {name: spark.read.parquet(path) for _, name, _, path in written}
+    runs = sorted((e.name, str(e.run_ts)) for kind in ("staging", "history") for e in store.entries(kind))
+    state = hashlib.md5(repr((as_of, runs)).encode()).hexdigest()
+    last = {name: store.latest("gold", name) for name in GOLD}
+    if any(e is None or e.digest != state for e in last.values()):
+        h = stored_histories(store, stored)
+        written = {"dim_date": store.write(gold.dim_date(spark, as_of), "gold", "dim_date")}
+        dim_patient = gold.dim_patient(h["patients_snapshot"], h["patient_conditions_snapshot"],
+                                       h["patient_oncology_snapshot"], h["patient_last_visit_snapshot"])
+        written["dim_patient"] = store.write(dim_patient, "gold", "dim_patient")
+        # The fact reads the stored dimension, so the dimension is computed once.
+        profile = gold.clinical_profile(
+            spark.read.parquet(written["dim_patient"]), stored.latest("raw_examination").vitals,
+            stored.latest("raw_labs").labs, stored.latest("raw_medications").medications, as_of)
+        fact = gold.fact_patient_clinical(profile, spark.read.parquet(written["dim_date"]), as_of)
+        written["fact_patient_clinical"] = store.write(fact, "gold", "fact_patient_clinical")
+        store.commit([("gold", name, None, path, state) for name, path in written.items()])
+    return {name: spark.read.parquet(store.latest("gold", name).path) for name in GOLD}
 
 
 # ---------------------------------------------------------------- catalog
 
-def _register_table(spark: SparkSession, db: str, name: str, path: str) -> None:
-    """Point catalog table ``db.name`` at ``path`` (an external table; dropping it keeps the data)."""
-    spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-    spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{path}'")
+def namespace(store: TableStore, layer: str) -> str:
+    """Catalog namespace of a layer: staging, snapshots or marts. Every store has its own."""
+    return f"clinrisk_{hashlib.md5(store.root.encode()).hexdigest()[:8]}_{layer}"
 
 
 STAGING_VIEWS = {
@@ -216,74 +279,64 @@ STAGING_VIEWS = {
                  "GROUP BY codigo_medicamento, extracted_at",
 }
 
-# The marts as SQL views over the stored gold tables: reading them joins and
-# filters, it never re-scores.
+STAR = """FROM {db}.fact_patient_clinical f JOIN {db}.dim_patient p ON f.patient_sk = p.patient_sk
+          JOIN {db}.dim_date d ON f.date_sk = d.date_sk"""
+
+
+def _columns(alias: str, names: Sequence[str]) -> str:
+    return ", ".join(f"{alias}.{n}" for n in names)
+
+
+# The marts over the stored gold tables: reading them joins and filters, it never scores again.
 MART_VIEWS = {
-    "mart_patient_history_with_risk": """
+    "mart_patient_history_with_risk": f"""
         SELECT f.fact_patient_clinical_sk, f.date_sk, d.full_date AS fecha_referencia, f.patient_sk,
-               p.patient_id_natural, p.edad_anios, p.sexo, p.hta_diagnosticada_codigo,
-               p.diabetes_diagnosticada_codigo, p.cardiopatia_diagnosticada_codigo,
-               p.epoc_u_otro_pulmonar_cronico_codigo, p.es_paciente_oncologico, p.tabaquismo_actual_codigo,
-               p.fecha_ultima_visita, f.tension_sistolica_media, f.tension_diastolica_media, f.imc,
-               f.glucosa_plasmatica_mg_dl, f.hba1c_porcentaje, f.creatinina_mg_dl, f.urea_mg_dl,
-               f.colesterol_total_mg_dl, f.colesterol_hdl_mg_dl, f.colesterol_ldl_mg_dl,
-               f.num_medicamentos_activos, f.num_urgencias_12m, f.num_no_show_12m, f.num_medicos_distintos_12m,
-               f.indice_riesgo, f.prioridad_semaforo
-        FROM {db}.fact_patient_clinical f
-        JOIN {db}.dim_patient p ON f.patient_sk = p.patient_sk
-        JOIN {db}.dim_date d ON f.date_sk = d.date_sk""",
-    "mart_patient_risk_main_condition": """
-        SELECT patient_sk, patient_id_natural, fecha_referencia, edad_anios, sexo, indice_riesgo,
-               prioridad_semaforo, condicion_principal_riesgo
-        FROM (
-            SELECT f.patient_sk, p.patient_id_natural, d.full_date AS fecha_referencia, p.edad_anios, p.sexo,
-                   f.indice_riesgo, f.prioridad_semaforo, f.condicion_principal_riesgo,
-                   row_number() OVER (PARTITION BY f.patient_sk ORDER BY d.full_date DESC, f.indice_riesgo DESC,
-                                      f.condicion_principal_riesgo ASC, f.fact_patient_clinical_sk ASC) AS rn
-            FROM {db}.fact_patient_clinical f
-            JOIN {db}.dim_patient p ON f.patient_sk = p.patient_sk
-            JOIN {db}.dim_date d ON f.date_sk = d.date_sk
-        ) WHERE rn = 1""",
+               {_columns("p", gold.RECORD_PATIENT)}, {_columns("f", gold.RECORD_FACT)} {STAR}""",
+    "mart_patient_risk_main_condition": f"""
+        SELECT patient_sk, patient_id_natural, fecha_referencia, edad_anios, sexo, {", ".join(gold.PRIORITY_FACT)}
+        FROM (SELECT f.patient_sk, d.full_date AS fecha_referencia, {_columns("p", gold.PRIORITY_PATIENT)},
+                     {_columns("f", gold.PRIORITY_FACT)},
+                     row_number() OVER (PARTITION BY f.patient_sk ORDER BY d.full_date DESC, f.indice_riesgo DESC,
+                                        f.condicion_principal_riesgo ASC, f.fact_patient_clinical_sk ASC) AS rn
+              {STAR}) WHERE rn = 1""",
 }
 
 
 def publish(store: TableStore) -> None:
-    """Register the latest stored relations in three catalog namespaces, with views on top."""
+    """Show the latest stored relations in three catalog namespaces.
+
+    All are views, which are replaced in one step, so a reader finds the old one or the new one.
+    """
     spark = store.spark
-    for db in (STAGING_DB, SNAPSHOT_DB, MARTS_DB):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{store.root}/catalog/{db}'")
-    for t in RAW_TABLES:
-        entry = store.latest("staging", t)
-        if entry is not None:
-            name = "base_raw_extra_information" if t == "raw_extra_information" else f"base_{t.removeprefix('raw_')}"
-            _register_table(spark, STAGING_DB, name, entry.path)
-            spark.catalog.recoverPartitions(f"{STAGING_DB}.{name}")
-    if all(store.latest("staging", t) is not None for t in RAW_TABLES):
-        for view, sql in STAGING_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {STAGING_DB}.{view} AS {sql.format(db=STAGING_DB)}")
+
+    def view(layer: str, name: str, paths: Sequence[str]) -> None:
+        parts = ",".join(p.removeprefix(f"{store.root}/") for p in paths)
+        source = f"{store.root}/{{{parts}}}" if len(paths) > 1 else paths[0]
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace(store, layer)}.{name} AS SELECT * FROM parquet.`{source}`")
+
+    for layer in ("staging", "snapshots", "marts"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace(store, layer)} LOCATION '{store.root}/catalog/{layer}'")
+    stored = {t: [e.path for e in store.entries("staging", t)] for t in RAW_TABLES}
+    for t, paths in stored.items():
+        if paths:
+            view("staging", "base_raw_extra_information" if t == "raw_extra_information" else f"base_{t.removeprefix('raw_')}", paths)
+    if all(stored.values()):
+        db = namespace(store, "staging")
+        for name, sql in STAGING_VIEWS.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {sql.format(db=db)}")
     for name in SNAPSHOTS:
-        entry = store.latest("history", name)
-        if entry is not None:
-            _register_table(spark, SNAPSHOT_DB, name, entry.path)
-    for name in ("dim_date", "dim_patient", "fact_patient_clinical"):
-        entry = store.latest("gold", name)
-        if entry is not None:
-            _register_table(spark, MARTS_DB, name, entry.path)
+        if store.entries("history", name):
+            view("snapshots", name, history_paths(store, name))
     if store.latest("gold", "fact_patient_clinical") is not None:
-        for view, sql in MART_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {MARTS_DB}.{view} AS {sql.format(db=MARTS_DB)}")
+        db = namespace(store, "marts")
+        for name in GOLD:
+            view("marts", name, [store.latest("gold", name).path])
+        for name, sql in MART_VIEWS.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {sql.format(db=db)}")
 
 
 # ---------------------------------------------------------------- jobs
 
-def _times(bases: Mapping[str, DataFrame]) -> dict[str, list[dt.datetime]]:
-    return {t: extract_times(df) for t, df in bases.items()}
-
-
-def _default_as_of(times: Mapping[str, list[dt.datetime]]) -> dt.date:
-    return next_day(max(ts[-1] for ts in times.values() if ts))
-
-
 def ingest_raw_extracts(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_source(spark, raw_root)
     counts = ingest(spark, raw_root, store)
@@ -291,75 +344,79 @@ def ingest_raw_extracts(spark: SparkSession, raw_root: str, store: TableStore |
     return counts
 
 
-def capture_history(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
-    """Replay every raw extract into the stored histories; version counts per history."""
+def captured(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+             until: dt.datetime | None = None) -> tuple[TableStore, Stored]:
+    """The store of a raw root with every extract ingested and applied to the histories."""
     store = store or TableStore.for_source(spark, raw_root)
-    raw = {t: read_source(spark, raw_root, t) for t in RAW_TABLES}
-    bases = {t: staging.base(df, t) for t, df in raw.items()}
-    counts = capture(store, _staged_from_base(bases), _times(raw))
+    ingest(spark, raw_root, store, until)
+    stored = Stored(store, raw_root)
+    capture(store, stored)
+    return store, stored
+
+
+def capture_history(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
+    """Apply every extract to the stored histories; version counts per history."""
+    store, stored = captured(spark, raw_root, store)
     publish(store)
-    return counts
+    return version_counts(stored_histories(store, stored))
+
+
+def refresh(spark: SparkSession, raw_root: str, store: TableStore | None = None, as_of: dt.date | None = None,
+            until: dt.datetime | None = None) -> tuple[TableStore, Stored, dict[str, DataFrame]]:
+    """Bring store, histories and gold tables up to date and publish them; the gold tables and marts by name."""
+    store, stored = captured(spark, raw_root, store, until)
+    tables = build_gold(store, stored, as_of or stored.as_of())
+    publish(store)
+    return store, stored, tables | {name: spark.table(f"{namespace(store, 'marts')}.{name}") for name in MART_VIEWS}
 
 
 def gold_build(spark: SparkSession, raw_root: str, store: TableStore | None = None,
                as_of: dt.date | None = None) -> DataFrame:
-    """Capture any new extract, store the gold tables, publish the marts; return the stored fact."""
-    store = store or TableStore.for_source(spark, raw_root)
-    raw = {t: read_source(spark, raw_root, t) for t in RAW_TABLES}
-    bases = {t: staging.base(df, t) for t, df in raw.items()}
-    staged = _staged_from_base(bases)
-    times = _times(raw)
-    capture(store, staged, times)
-    tables = build_gold(store, staged, times, as_of or _default_as_of(times))
-    publish(store)
-    return tables["fact_patient_clinical"]
+    """Store the gold tables and publish the marts; return the stored fact."""
+    return refresh(spark, raw_root, store, as_of)[2]["fact_patient_clinical"]
+
+
+def check(store: TableStore, stored: Stored, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run the declared checks over stored relations and keep the report, whatever it finds."""
+    marts = {name: store.spark.read.parquet(store.write(tables[name], "checked", name)) for name in MART_VIEWS}
+    extra = stored.latest("raw_extra_information")
+    medications = stored.latest("raw_medications")
+    relations = {
+        "stg_patients": stored.latest("raw_demographic").patients,
+        "stg_patient_vitals": stored.latest("raw_examination").vitals,
+        "stg_patient_labs": stored.latest("raw_labs").labs,
+        "stg_patient_conditions": stored.latest("raw_questionnaire").conditions,
+        "stg_drugs": medications.drugs,
+        "stg_patient_medications": medications.medications,
+        "stg_patient_last_visit": extra.last_visit,
+        "stg_patient_oncology_status": extra.oncology,
+        **stored_histories(store, stored), **tables, **marts,
+    }
+    report = run_checks(store.spark, relations, DECLARED_CHECKS)
+    run_ts = max((t for table in RAW_TABLES for t in stored.times(table)), default=None)
+    store.commit([("checks", "dq_suite", run_ts, store.write(report, "checks", "dq_suite", run_ts))])
+    return store.read("checks", "dq_suite")
 
 
 def nightly_refresh(spark: SparkSession, raw_root: str, store: TableStore | None = None,
                     as_of: dt.date | None = None) -> DataFrame:
     """Ingest, capture history, build gold, store the 50-check report; return the priority list."""
-    store = store or TableStore.for_source(spark, raw_root)
-    ingest(spark, raw_root, store)
-    bases = stored_raw_as_base(store)
-    staged = _staged_from_base(bases)
-    times = _times(bases)
-    as_of = as_of or _default_as_of(times)
-    capture(store, staged, times)
-    tables = build_gold(store, staged, times, as_of)
-    latest = {t: _staged_from_base({**bases, t: _latest(bases[t], times[t])}) for t in RAW_TABLES}
-    fact, dim_patient, calendar = tables["fact_patient_clinical"], tables["dim_patient"], tables["dim_date"]
-    relations = {
-        "stg_patients": latest["raw_demographic"].patients,
-        "stg_patient_vitals": latest["raw_examination"].vitals,
-        "stg_patient_labs": latest["raw_labs"].labs,
-        "stg_patient_conditions": latest["raw_questionnaire"].conditions,
-        "stg_drugs": latest["raw_medications"].drugs,
-        "stg_patient_medications": latest["raw_medications"].medications,
-        "stg_patient_last_visit": latest["raw_extra_information"].last_visit,
-        "stg_patient_oncology_status": latest["raw_extra_information"].oncology,
-        **stored_histories(store),
-        "dim_patient": dim_patient,
-        "dim_date": calendar,
-        "fact_patient_clinical": fact,
-        "mart_patient_history_with_risk": gold.mart_patient_history_with_risk(fact, dim_patient, calendar),
-        "mart_patient_risk_main_condition": gold.mart_patient_risk_main_condition(fact, dim_patient, calendar),
-    }
-    report = run_checks(spark, relations, DECLARED_CHECKS)
-    store.commit([("checks", "dq_suite", None, store.write(report, "checks", "dq_suite"))])
-    publish(store)
-    return gold.mart_patient_risk_main_condition(fact, dim_patient, calendar)
+    store, stored, tables = refresh(spark, raw_root, store, as_of)
+    check(store, stored, tables)
+    return tables["mart_patient_risk_main_condition"]
 
 
 def stored_check_report(store: TableStore) -> DataFrame | None:
     return store.read("checks", "dq_suite")
 
 
-def quarantined(store: TableStore, name: str) -> DataFrame | None:
-    """Stored rows a patient history set aside, every run, with run time and reason."""
-    parts = [store.spark.read.parquet(e.path) for e in store.entries("quarantine", name)]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def check_reports(store: TableStore) -> DataFrame:
+    """The last report of every extract's refresh, with the extract's time."""
+    last = {e.run_ts: e.path for e in store.entries("checks", "dq_suite") if e.run_ts is not None}
+    out = None
+    for run_ts, path in sorted(last.items()):
+        own = store.spark.read.parquet(path).select(instant(run_ts).alias(EXTRACT_TIME), "*")
+        out = own if out is None else out.unionByName(own)
+    if out is None:
+        raise RuntimeError(f"no refresh has been checked in {store.root}")
     return out

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinrisk.functions.dates import instant
 from clinrisk.sources.catalog import EXTRACT_TIME, declared_columns, resolve_table
 
 
@@ -80,4 +81,4 @@ def latest_extract(df: DataFrame, times: list[dt.datetime] | None = None) -> Dat
     times = extract_times(df) if times is None else times
     if not times:
         return df.where(F.lit(False))
-    return df.where(F.col(EXTRACT_TIME) == F.lit(times[-1]))
+    return df.where(F.col(EXTRACT_TIME) == instant(times[-1]))

@@ -20,15 +20,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LOG_SCHEMA = StructType([
     StructField("kind", StringType(), False),
     StructField("name", StringType(), False),
     StructField("run_ts", TimestampNTZType(), True),
     StructField("path", StringType(), False),
-    StructField("committed_at", TimestampNTZType(), False),
-    StructField("batch", StringType(), False),
+    StructField("number", LongType(), False),
+    StructField("digest", StringType(), True),
 ])
 
 
@@ -46,8 +46,8 @@ class Entry:
     name: str
     run_ts: dt.datetime | None
     path: str
-    committed_at: dt.datetime
-    batch: str
+    number: int
+    digest: str | None
 
 
 def _run_label(run_ts: dt.datetime | None) -> str:
@@ -88,11 +88,13 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def commit(self, entries: Sequence[tuple[str, str, dt.datetime | None, str]]) -> None:
-        """Make written directories visible, all together: ``(kind, name, run_ts, path)`` each."""
-        now = dt.datetime.now()
-        batch = uuid.uuid4().hex
-        rows = [(k, n, r, p, now, batch) for k, n, r, p in entries]
+    def commit(self, entries: Sequence[tuple]) -> None:
+        """Make written directories visible, all together: ``(kind, name, run_ts, path[, digest])`` each.
+
+        Commits are numbered, so their order does not depend on a clock.
+        """
+        number = max((e.number for e in self.entries()), default=0) + 1
+        rows = [(*e[:4], number, e[4] if len(e) > 4 else None) for e in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log = None
 
@@ -107,13 +109,13 @@ class TableStore:
                 rows = []
             self._log = [Entry(*r) for r in rows]
         out = [e for e in self._log if (kind is None or e.kind == kind) and (name is None or e.name == name)]
-        return sorted(out, key=lambda e: (e.committed_at, e.run_ts or dt.datetime.min))
+        return sorted(out, key=lambda e: (e.number, e.run_ts or dt.datetime.min))
 
     def latest(self, kind: str, name: str) -> Entry | None:
         found = self.entries(kind, name)
         if not found:
             return None
-        return max(found, key=lambda e: (e.run_ts or dt.datetime.min, e.committed_at))
+        return max(found, key=lambda e: (e.run_ts or dt.datetime.min, e.number))
 
     def read(self, kind: str, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The latest committed version of a table, or None."""

@@ -18,10 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinrisk.functions.dates import instant
 from clinrisk.plans import staging
-from clinrisk.plans.warehouse import apply_history_run
+from clinrisk.plans.warehouse import apply_history_run, stored_history
 from clinrisk.sources.catalog import EXTRACT_TIME, resolve_table
-from clinrisk.sources.reader import check_declared, source_path
+from clinrisk.sources.reader import check_declared, extract_times, source_path
 from clinrisk.sources.store import TableStore
 
 STREAM_STORE = "clinrisk-streams"
@@ -35,9 +36,9 @@ def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     table = resolve_table(table)
     path = source_path(root, table)
     static = spark.read.parquet(path)
-    files = static.inputFiles()
+    first = static.select("_metadata.file_path").first()
     reader = spark.readStream.schema(static.schema)
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
+    if first is not None and first[0].endswith(path.rstrip("/").rsplit("/", 1)[1]):
         # The table is one file: stream its folder, keeping only that file name.
         reader = reader.option("pathGlobFilter", path.rstrip("/").rsplit("/", 1)[1])
         path = path.rstrip("/").rsplit("/", 1)[0]
@@ -46,14 +47,9 @@ def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def _apply_batch(store: TableStore, name: str, to_source: Callable[[DataFrame], DataFrame]) -> Callable:
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            times = sorted(r[0] for r in batch.select(EXTRACT_TIME).distinct().collect() if r[0] is not None)
-            for run_ts in times:
-                rows = to_source(batch.where(F.col(EXTRACT_TIME) == F.lit(run_ts))).drop(EXTRACT_TIME)
-                apply_history_run(store, name, rows, run_ts)
-        finally:
-            batch.unpersist()
+        for run_ts in extract_times(batch):
+            rows = to_source(batch.where(F.col(EXTRACT_TIME) == instant(run_ts))).drop(EXTRACT_TIME)
+            apply_history_run(store, name, rows, run_ts)
     return apply
 
 
@@ -70,10 +66,7 @@ def keep_history(spark: SparkSession, root: str, table: str, name: str,
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
-    history = store.read("history", name)
-    if history is None:
-        raise RuntimeError(f"the stream applied no extract to {name}")
-    return history
+    return stored_history(store, name)
 
 
 def _last_visit_source(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Running count of distinct visits and patients per visit month, from a stream.
 
-A visit is a distinct pair of patient number and visit time. The stream drops
-repeated pairs with Structured Streaming's stateful de-duplication (no
-watermark: a visit restated in any later extract, for any month, must still be
-recognised), so each visit leaves the stream once. Every micro-batch of new
-visits is written to the store under its batch id; a batch replayed after a
-stop finds its id already committed and writes nothing, so nothing is counted
-twice. The monthly counts are an aggregate over the stored visits.
+A visit is a distinct pair of patient number and visit time. Every micro-batch
+writes its distinct visits to the store under its batch id; a batch replayed
+after a stop finds its id committed and writes nothing. A visit restated by a
+later extract is stored again and counted once: repeats are removed when
+counting, so the stream keeps no state however long it runs.
 """
 
 from __future__ import annotations
@@ -28,19 +26,16 @@ def _store_new_visits(store: TableStore) -> Callable[[DataFrame, int], None]:
         name = f"{VISITS}-{epoch_id}"
         if store.entries("visits", name):
             return
-        store.commit([("visits", name, None, store.write(batch, "visits", name))])
+        store.commit([("visits", name, None, store.write(batch.distinct(), "visits", name))])
     return store_batch
 
 
 def stored_visits(store: TableStore) -> DataFrame:
     """Every distinct visit the stream has committed."""
-    parts = [store.spark.read.parquet(e.path) for e in store.entries("visits")]
-    if not parts:
+    paths = [e.path for e in store.entries("visits")]
+    if not paths:
         raise RuntimeError("the stream has committed no visits yet")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return store.spark.read.parquet(*paths).distinct()
 
 
 def monthly_counts(visits: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ def monthly_visits(spark: SparkSession, root: str, store: TableStore | None = No
     store = store or TableStore.for_source(spark, root, STREAM_STORE)
     visits = raw_stream(spark, root, "raw_extra_information") \
         .where(F.col(KEY).isNotNull() & F.col("ultima_visita").isNotNull()) \
-        .select(KEY, "ultima_visita").dropDuplicates([KEY, "ultima_visita"])
+        .select(KEY, "ultima_visita")
     query = (visits.writeStream
              .outputMode("append")
              .foreachBatch(_store_new_visits(store))

@@ -5,37 +5,58 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from clinrisk.functions import calendar_columns, id_text, month_diff, surrogate_key, to_decimal
+from clinrisk.functions import calendar_columns, month_diff, surrogate_key
+from clinrisk.operators.conform import conform
 from clinrisk.plans.gold import dim_date
+from clinrisk.sources.catalog import ColumnMap
+
+
+AGE = [ColumnMap("age", "age", "decimal(3,0)")]
 
 
 def test_double_id_prints_as_digits(spark):
     df = spark.createDataFrame([(73557.0,), (None,)], "seqn double")
-    got = [r[0] for r in df.select(id_text(F.col("seqn"), DoubleType())).collect()]
-    assert got == ["73557", None]
+    assert [r[0] for r in conform(df, []).collect()] == ["73557", None]
 
 
 def test_decimal_rounding_half_away_from_zero(spark):
-    df = spark.createDataFrame([(139.5, 34.995, 4.25, -2.5)], "a double, b double, c double, d double")
-    row = df.select(to_decimal(F.col("a"), 3, 0, "a"), to_decimal(F.col("b"), 5, 2, "b"),
-                    to_decimal(F.col("c"), 5, 1, "c"), to_decimal(F.col("d"), 3, 0, "d")).first()
-    assert tuple(row) == (Decimal("140"), Decimal("35.00"), Decimal("4.3"), Decimal("-3"))
+    df = spark.createDataFrame([(1, 139.5, 34.995, 4.25, -2.5)], "seqn long, a double, b double, c double, d double")
+    types = {"a": "decimal(3,0)", "b": "decimal(5,2)", "c": "decimal(5,1)", "d": "decimal(3,0)"}
+    row = conform(df, [ColumnMap(c, c, t) for c, t in types.items()]).first()
+    assert tuple(row)[1:] == (Decimal("140"), Decimal("35.00"), Decimal("4.3"), Decimal("-3"))
 
 
 def test_overflowing_cast_fails_even_without_ansi(spark):
-    df = spark.createDataFrame([(1000.0,)], "age double")
+    df = spark.createDataFrame([(1, 1000.0)], "seqn long, age double")
     previous = spark.conf.get("spark.sql.ansi.enabled")
     try:
         for ansi in ("true", "false"):
             spark.conf.set("spark.sql.ansi.enabled", ansi)
             with pytest.raises(Exception, match="does not fit"):
-                df.select(to_decimal(F.col("age"), 3, 0, "age")).collect()
+                conform(df, AGE).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
+VISIT = [ColumnMap("visit", "visit", "timestamp_ntz"), ColumnMap("flag", "flag", "boolean")]
+
+
+def test_iso_text_and_flags(spark):
+    df = spark.createDataFrame([(1, "2025-01-03T10:20:30.5", "TRUE"), (2, "2025-01-03", "false"), (3, None, None)],
+                               "seqn long, visit string, flag string")
+    assert [tuple(r)[1:] for r in conform(df, VISIT).collect()] == [
+        (dt.datetime(2025, 1, 3, 10, 20, 30, 500000), True), (dt.datetime(2025, 1, 3), False), (None, None)]
+
+
+@pytest.mark.parametrize("visit,flag", [("2025-1-3", "true"), ("2025-01-03T10:00:00+05:00", "true"), (" 2025-01-03", "true"),
+                                        ("2025-01-03", " true"), ("2025-01-03", "yes"), ("2025-02-30", "true")])
+def test_other_text_fails(spark, visit, flag):
+    df = spark.createDataFrame([(1, visit, flag)], "seqn long, visit string, flag string")
+    with pytest.raises(Exception, match="does not fit|not a boolean"):
+        conform(df, VISIT).collect()
+
+
 @pytest.mark.parametrize("visit,expected", [
     (dt.date(2025, 7, 31), 1), (dt.date(2025, 2, 28), 6), (dt.date(2024, 8, 1), 12),
     (dt.date(2024, 7, 31), 13), (dt.date(2026, 12, 1), -16), (None, None),

@@ -22,9 +22,9 @@ def _rows(df):
 def test_stored_refresh_equals_lazy_model_and_restarts(spark, small_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
     stored = warehouse.nightly_refresh(spark, small_root, store)
-    lazy = jobs.mart_patient_risk_main_condition(spark, small_root)
+    lazy = ClinicalModel.from_root(spark, small_root).priority_list
     assert _rows(stored) == _rows(lazy)
-    view = spark.table(f"{warehouse.MARTS_DB}.mart_patient_risk_main_condition")
+    view = spark.table(f"{warehouse.namespace(store, 'marts')}.mart_patient_risk_main_condition")
     assert _rows(view) == _rows(lazy)
     report = warehouse.stored_check_report(store)
     assert report.count() == 50
@@ -64,6 +64,7 @@ def test_empty_inputs_give_full_schemas_and_passing_checks(spark, small_root):
     model = ClinicalModel.from_root(spark, raw_dir, as_of=AS_OF)
     assert model.calendar.count() == 7531
     assert model.fact.count() == 0 and len(model.fact.columns) == 43
+    assert jobs.fact_patient_clinical(spark, raw_dir, as_of=AS_OF).dtypes == model.fact.dtypes
     report = jobs.dq_suite(spark, raw_dir, as_of=AS_OF).collect()
     assert len(report) == 50 and all(r.passed for r in report)
 

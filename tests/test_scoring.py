@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from clinrisk.operators.scoring import Band, Rule, score
+from clinrisk.operators.scoring import Band, Rule, bands_from_config, rules_from_config, score
 from clinrisk.plans.rules import DEFAULT_PRIORITY, NONE_LABEL, OTHER_LABEL, PRIORITY_BANDS, clinical_rules
 
 AS_OF = dt.date(2025, 8, 15)
@@ -93,12 +93,20 @@ def test_configurable_rules(spark):
     assert got == {1: (1, "lo", "other"), 2: (4, "hi", "big"), 3: (0, "none", "nothing")}
 
 
-def test_rules_as_data_equal_built_in_rules(spark, small_root):
-    """The clinical rule set written as data scores every profile row like the built-in one."""
+def test_rules_as_data(spark, small_root):
+    """A rule set of one's own, with bands in any order."""
     from clinrisk import jobs
 
-    configured = jobs.configurable_rule_scoring(spark, small_root)
-    built_in = jobs.fact_patient_clinical(spark, small_root)
-    cols = [c for c in configured.columns if c != "patient_sk"]
-    assert sorted(map(tuple, configured.select(*cols).collect()), key=str) == \
-        sorted(map(tuple, built_in.select(*cols).collect()), key=str)
+    rules = [{"name": "adult", "condition": "edad_anios >= 18", "points": 2, "rank": 1, "label": "Adult"},
+             {"name": "old", "condition": "edad_anios >= 75", "points": 3}]
+    got = jobs.configurable_rule_scoring(spark, small_root, rules, [(2, "b"), (5, "a")], "c").groupBy("adult", "old", "score", "band", "main_factor").count()
+    assert {tuple(r)[:5] for r in got.collect()} == {(0, 0, 0, "c", "None"), (2, 0, 2, "b", "Adult"), (2, 3, 5, "a", "Other")}
+    assert jobs.configurable_rule_scoring(spark, small_root).columns == [
+        "patient_sk", "systolic_140", "ldl_160", "heart_disease", "no_visit_in_a_year", "score", "band", "main_factor"]
+
+
+def test_fractional_points_are_refused():
+    with pytest.raises(ValueError, match="whole number"):
+        rules_from_config([{"name": "half", "condition": "true", "points": 1.5}])
+    with pytest.raises(ValueError, match="whole number"):
+        bands_from_config([(2.5, "x")])

@@ -37,7 +37,7 @@ def test_priority_changes(spark, by_extract):
     model, rows = by_extract
     df = spark.createDataFrame(rows)
     times = sorted({r[EXTRACT_TIME] for r in rows})
-    changes = timeline.priority_changes(df, times[-2], times[-1]).collect()
+    changes = timeline.priority_changes(df, times[-2:]).collect()
     before = {r.patient_sk: r for r in rows if r[EXTRACT_TIME] == times[-2]}
     after = {r.patient_sk: r for r in rows if r[EXTRACT_TIME] == times[-1]}
     expected = {k for k in after if k in before and after[k].prioridad_semaforo != before[k].prioridad_semaforo}
