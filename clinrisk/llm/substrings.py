@@ -13,18 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.llm.passages import smallest
+from clinrisk.llm.rows import store
 from clinrisk.llm.suffixes import common_prefixes, suffix_array
-from clinrisk.llm.words import (FILTER_BITS, Substrings, covered, id_filter, lists, runs, strings, text_blocks, whole_groups,
-                                without)
+from clinrisk.llm.words import (FILTER_BITS, Substrings, covered, id_filter, lists, pick, runs, strings, text_blocks,
+                                whole_groups, without)
 
 GRAM = 32
 LONGEST = 512  # starts in a stretch
-TASK_BYTES = 2 << 20
-MANY = 8_192  # different stretches under one hash, beyond which their strings are counted one by one
+TASK_BYTES = 1 << 20
+MANY = 4_096  # different stretches under one hash, beyond which their strings are counted one by one
 SEPARATOR = 0xFF  # in no UTF-8 text
 
 
@@ -73,13 +75,6 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(np.append(same, False) | np.append(False, same) | np.asarray(batch.column("own"))))
 
 
-def _pick(batches: Iterable[pa.RecordBatch], wanted: np.ndarray, inside: bool) -> Iterator[pa.RecordBatch]:
-    """Rows whose bit is in the filter, or those whose bit is not."""
-    for batch in batches:
-        at = np.asarray(batch.column("bit"))
-        yield batch.select([c for c in ("id", "row", "text") if c in batch.schema.names]).filter(pa.array((wanted[at >> 3] >> (at & 7) & 1 == 1) == inside))
-
-
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches listed for each text."""
     for rows, data, offsets in text_blocks(batches, "text"):
@@ -113,12 +108,22 @@ def repeats(parts: list[bytes], times: np.ndarray, length: int) -> tuple[np.ndar
     return out, first
 
 
+def _tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole keys with about ``TASK_BYTES`` of stretches, each stretch once."""
+    for batch in whole_groups(batches, "key", 1_000):
+        key, content = np.asarray(batch.column("key")), np.asarray(batch.column("content"))
+        once = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))  # equal texts fetch a stretch twice
+        batch, key = batch.filter(pa.array(once)), key[once]
+        size = np.cumsum(np.asarray(pc.binary_length(batch.column("bytes"))).astype(np.int64))
+        task = (size // TASK_BYTES)[np.searchsorted(key, key)]
+        begin = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+        for i, j in zip(begin, np.append(begin[1:], len(key)), strict=True):
+            yield batch.slice(i, j - i)
+
+
 def _sort(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Per stretch, the spans covered by repeated strings; rows come sorted by key and content."""
-    for batch in whole_groups(batches, "key", TASK_BYTES // (length + GRAM)):
-        key, content = np.asarray(batch.column("key")), np.asarray(batch.column("content"))
-        once = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))  # equal rows fetch a stretch twice
-        batch = batch.filter(pa.array(once))
+    for batch in _tasks(batches):
         found, first = repeats(batch.column("bytes").to_pylist(), np.asarray(batch.column("times")), length)
         at = np.flatnonzero(found)
         start, end, count = runs(covered(len(found), at, at + length), first)
@@ -177,16 +182,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts of their own, so repeated rows of ``length`` bytes or more are removed whole.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("id", "text")).withColumn("bit", F.pmod("row", F.lit(FILTER_BITS)))
+    docs = docs.select("id", F.xxhash64("id", "text").alias("row"), "text").withColumn("bit", F.pmod("row", F.lit(FILTER_BITS)))
     filed = docs.select("row", "text").mapInArrow(partial(_file, length=length), "key long, content long, row long, place long, own boolean")
-    shared = filed.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, filed.schema).checkpoint()
+    shared = store(filed.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, filed.schema))
     contents = shared.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("row", "place")).alias("first"))
     kinds = contents.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).checkpoint()
     # if all stretches under a hash are equal, two at least, every string in them is a repeat; the others are sorted
-    unclear = contents.join(kinds, "key").where("kinds > 1 or times = 1").checkpoint()
+    unclear = store(contents.join(kinds, "key").where("kinds > 1 or times = 1"))
     wanted = unclear.groupBy("first.row").agg(F.collect_list(F.struct("first.place", "key", "content", "times")).alias("parts"))
     bits = id_filter(unclear.select("first.row"), F.pmod("row", F.lit(FILTER_BITS)))
-    some = docs.select("row", "text", "bit").mapInArrow(partial(_pick, wanted=bits, inside=True), "row long, text string")
+    some = docs.select("row", "text", "bit").mapInArrow(partial(pick, wanted=bits, inside=True), "row long, text string")
     parts = some.join(wanted, "row").mapInArrow(_fetch, "key long, content long, times long, bytes binary")
     many = kinds.where(F.col("kinds") > MANY).select("key")
     spans = "key long, content long, low long, high long"
@@ -209,6 +214,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     picked = f"id {kind}, row long, text string"
-    rest = docs.mapInArrow(partial(_pick, wanted=bits, inside=False), picked).mapInArrow(_keep, schema)
-    cut = docs.mapInArrow(partial(_pick, wanted=bits, inside=True), picked).join(spans, "row", "left").mapInArrow(_keep, schema)
+    rest = docs.mapInArrow(partial(pick, wanted=bits, inside=False), picked).mapInArrow(_keep, schema)
+    cut = docs.mapInArrow(partial(pick, wanted=bits, inside=True), picked).join(spans, "row", "left").mapInArrow(_keep, schema)
     return rest.union(cut).withColumnRenamed("id", doc_id)

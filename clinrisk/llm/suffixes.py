@@ -78,11 +78,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if n < 2:
         return np.arange(n, dtype=np.int32)
     differs = np.flatnonzero(text[1:] != text[:-1])
-    following = np.searchsorted(differs, np.arange(n))
-    smaller = np.zeros(n, bool)
-    has = following < len(differs)
-    at = differs[following[has]]
-    smaller[has] = text[at] < text[at + 1]
+    # a run of equal bytes is smaller if the byte after it is larger; the last run ends the text
+    up = np.append(text[differs] < text[differs + 1], False)
+    smaller = np.repeat(up, np.diff(np.concatenate([[-1], differs, [n - 1]])))
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     starts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=256))])
     by_byte = leftmost[np.argsort(text[leftmost], kind="stable")]
@@ -123,7 +121,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, left: np.ndarray) -> np
     differ are bytes compared; elsewhere the prefix is one shorter than that of the position before.
     """
     n = len(text)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     fresh = np.ones(n, bool)
     here = np.arange(1, n)
@@ -134,7 +132,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, left: np.ndarray) -> np
     eight = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
     for shift in (1, 2, 4):
         eight[:-shift] |= eight[shift:] << np.uint64(8 * shift)
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros(n, np.int32)
     active, offset = np.arange(len(at)), 0
     while len(active):
         differ = eight[at[active] + offset] ^ eight[before[at[active]] + offset]
@@ -143,5 +141,6 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, left: np.ndarray) -> np
         shared[at[active]] = np.minimum(offset + equal, most[active])
         offset += 8
         active = active[(equal == 8) & (most[active] > offset)]
-    source = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    return np.maximum(shared[source] - (np.arange(n) - source), 0)
+    at = np.arange(n, dtype=np.int32)
+    source = np.maximum.accumulate(np.where(fresh, at, 0))
+    return np.maximum(shared[source] - (at - source), 0)

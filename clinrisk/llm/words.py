@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
 FILTER_BITS = 1 << 24
 
@@ -172,17 +172,18 @@ def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Join sorted batches and cut them between groups, into pieces of about ``rows`` rows."""
     held: list[pa.RecordBatch] = []
+    number = 0
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
+        number += batch.num_rows
+        last = batch.column(column)[-1].as_py()
+        if number >= rows and held[0].column(column)[0].as_py() != last:
             whole = pa.concat_batches(held)
-            key = np.asarray(whole.column(column))
-            cut = int(np.searchsorted(key, key[-1]))
-            if cut:
-                yield whole.slice(0, cut)
-            held = [whole.slice(cut)]
+            cut = int(np.searchsorted(np.asarray(whole.column(column)), last))
+            yield whole.slice(0, cut)
+            held, number = [whole.slice(cut)], whole.num_rows - cut
     if held:
         yield pa.concat_batches(held)
 
@@ -196,3 +197,10 @@ def id_filter(ids: DataFrame, bit: Column) -> np.ndarray:
         own = np.frombuffer(part.bits, np.uint8)
         bits[(part.part - 1) * len(own):part.part * len(own)] = own
     return bits
+
+
+def pick(batches: Iterable[pa.RecordBatch], wanted: np.ndarray, inside: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose bit is in the filter, or those whose bit is not."""
+    for batch in batches:
+        at = np.asarray(batch.column("bit"))
+        yield batch.select([c for c in batch.schema.names if c != "bit"]).filter(pa.array((wanted[at >> 3] >> (at & 7) & 1 == 1) == inside))
