@@ -17,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from clinrisk.llm.rows import pack, unpack
 from clinrisk.llm.suffixes import sort_by_doubling
 from clinrisk.llm.words import (ALPHANUMERIC, covered, find_words, lists, runs, strings, text_blocks,
                                 without)
 
 BENCHMARK_BLOCK_CHARS = 8_000_000
-SHARD_BYTES = 8 << 20
-SPAN = "first_word: int, end_word: int, start_byte: int, end_byte: int"
+SHARD_BYTES = 2 << 20
+SPANS = ArrayType(StructType([StructField(n, IntegerType()) for n in ("first_word", "end_word", "start_byte", "end_byte")]))
 
 
 class WaveletTree:
@@ -109,10 +111,10 @@ class Phrases:
         self.items = np.array([i for x in holders.values() for i in sorted(x)], np.int64)
 
 
-def _search(batches: Iterable[pa.RecordBatch], phrases: Phrases, text: str, name: str, keep: bool,
+def _search(batches: Iterable[pa.RecordBatch], phrases: Phrases, name: str, keep: bool,
             cut: bool) -> Iterator[pa.RecordBatch]:
     """Add the passages and items found; passages of an earlier block of items are in ``spans`` already."""
-    for rows, data, offsets in text_blocks(batches, text, SHARD_BYTES):
+    for rows, data, offsets in text_blocks(batches, "text", SHARD_BYTES):
         found = find_words(data, offsets, ALPHANUMERIC)
         n = len(found.hash)
         docs = rows.num_rows
@@ -156,9 +158,9 @@ def _search(batches: Iterable[pa.RecordBatch], phrases: Phrases, text: str, name
             ["first_word", "end_word", "start_byte", "end_byte"])
         items = pa.array(phrases.ids, pa.string()).take(pa.array(pairs % max(1, len(phrases.ids))))
         held = np.bincount(pairs // max(1, len(phrases.ids)), minlength=docs)
-        out = {x: rows.column(x) for x in rows.schema.names if x not in ("n_words", "spans") and (keep or x != text)}
+        out = {x: rows.column(x) for x in rows.schema.names if x not in ("n_words", "spans") and (keep or x != "text")}
         if cut and len(start):
-            out[text] = strings(*without(data, offsets, covered(len(data), first_byte, end_byte)))
+            out["text"] = strings(*without(data, offsets, covered(len(data), first_byte, end_byte)))
         yield pa.RecordBatch.from_pydict(out | {"n_words": pa.array(np.diff(found.first), pa.int64()),
                                                 "spans": lists(count, spans), name: lists(held, items)})
 
@@ -174,22 +176,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
 
     Null and empty texts have no words and no hits; an empty benchmark hits nothing. A null
     item id counts as the text ``null``, and rows that share an id are one item. Repeated
-    documents are judged row by row. The new names must be free in ``docs``.
+    documents are judged row by row. Columns of ``docs`` with the new names are replaced.
     """
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("null")).alias("id"),
                              F.col(item_text).alias("text")).where("length(text) > 0")
     chars = items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BENCHMARK_BLOCK_CHARS))
-    out = docs
+    out = pack(docs, text=text)
+    own_fields = list(out.schema.fields)
+    found = [f"items_{block}" for block in range(blocks)]
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         phrases = Phrases([r.id for r in own], [r.text for r in own], window)
         last = block == blocks - 1
-        keep = cut or not last
-        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema.fields
-                  if f.name not in ("n_words", "spans") and (keep or f.name != text)]
-        schema = ", ".join([*fields, "n_words long", f"spans array<struct<{SPAN}>>", f"items_{block} array<string>"])
-        out = out.mapInArrow(partial(_search, phrases=phrases, text=text, name=f"items_{block}", keep=keep,
-                                     cut=cut and last), schema)
-    found = [f"items_{block}" for block in range(blocks)]
-    return out.withColumn("items", F.array_sort(F.array_distinct(F.concat(*found)))).drop(*found)
+        fields = [f for f in own_fields if f.name != "text" or cut or not last]
+        names = [StructField(name, ArrayType(StringType())) for name in found[:block + 1]]
+        fields += [*names[:-1], StructField("n_words", LongType()), StructField("spans", SPANS), names[-1]]
+        out = out.mapInArrow(partial(_search, phrases=phrases, name=found[block], keep=cut or not last, cut=cut and last),
+                             StructType(fields))
+    new = {text: F.col("text")} if cut else {}
+    new |= {"n_words": F.col("n_words"), "spans": F.col("spans"), "items": F.array_sort(F.array_distinct(F.concat(*found)))}
+    return unpack(out, new, drop=(text,))

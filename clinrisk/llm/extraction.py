@@ -19,6 +19,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from clinrisk.llm.rows import column, pack, unpack
 
 #: Elements that start a block of text; others are part of the line they stand in.
 BLOCKS = set("""html head body main article section div nav header footer aside form fieldset h1 h2 h3 h4 h5 h6 p ul ol li
@@ -153,7 +156,7 @@ def _wrapper(slots: pa.Table) -> pa.Table:
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``host``, number of ``pages``, ``wrapper`` as an expression, and the ``fixed`` elements: template text and link lists."""
     names = "host string, path string, pages long, times long, low long, high long, chars long, linked long, place long"
-    slots = pages.select(F.col(url).alias("url"), F.col(page).alias("html")).mapInArrow(_slots, names)
+    slots = pages.select(column(url).alias("url"), column(page).alias("html")).mapInArrow(_slots, names)
     slots = slots.groupBy("host", "path").agg(*[f(c).alias(c) for f, c in ((F.sum, "pages"), (F.max, "times"), (F.min, "low"),
                                                                           (F.max, "high"), (F.sum, "chars"), (F.sum, "linked"), (F.max, "place"))])
     return slots.groupBy("host").applyInArrow(_wrapper, "host string, pages long, wrapper string, fixed array<string>")
@@ -180,13 +183,13 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     White space inside a block counts as one space, and blocks are joined by one. Text that is
     the same on all of a host's pages, five at least, is part of the template. A null or empty
     page has an empty text; pages without a host share one wrapper. Unclosed and stray tags are
-    allowed for. The names ``text`` and ``fixed`` must be free in ``pages``.
+    allowed for. A column ``text`` of ``pages`` is replaced.
     """
     wrappers = infer_wrappers(pages, url, page).select("host", "fixed").where("size(fixed) > 0").checkpoint()
     size = wrappers.agg(F.sum(F.length("host") + F.length(F.array_join("fixed", " ")) + 64)).first()[0] or 0
     small = F.broadcast(wrappers) if size <= WRAPPERS_TO_BROADCAST else wrappers
-    host = F.lower(F.regexp_extract(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit("")), r"^[^/?#]*", 0))
-    rows = pages.withColumnRenamed(page, "html").withColumn("host_of_page", host)
-    rows = rows.join(small.withColumnRenamed("host", "host_of_page"), "host_of_page", "left").drop("host_of_page")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in ("html", "fixed")]
-    return rows.mapInArrow(_extract, ", ".join([*fields, "text string"]))
+    host = F.lower(F.regexp_extract(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1), F.lit("")), r"^[^/?#]*", 0))
+    rows = pack(pages, url=url, html=page).withColumn("host", host).join(small, "host", "left")
+    rows = rows.select(F.col("kept").dropFields(page).alias("kept") if len(pages.columns) > 1 else "kept", "html", "fixed")
+    out = rows.mapInArrow(_extract, StructType([rows.schema["kept"], StructField("text", StringType())]))
+    return unpack(out, {"text": F.col("text")}, drop=(page,))

@@ -17,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clinrisk.llm.rows import column, pack, unpack
 from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_filter, lists, mix, runs, shingles, strings, text_blocks,
                                 without)
 
@@ -203,8 +205,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return found.distinct().withColumnsRenamed({"id": doc_id, "source": "source_id"})
 
 
-def _cut(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches, text):
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in text_blocks(batches, "text"):
         spans = rows.column("spans")
         found = find_words(data, offsets, NOT_SPACE)
         base = np.repeat(found.first[:-1], np.asarray(spans.value_lengths().fill_null(0)))
@@ -212,14 +214,15 @@ def _cut(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatc
         start, end = (base + np.asarray(spans.field(c)) for c in ("start_word", "end_word"))
         out = {name: rows.column(name) for name in rows.schema.names if name != "spans"}
         if len(start):
-            out[text] = strings(*without(data, offsets, covered(len(data), found.start[start], found.end[end - 1])))
+            out["text"] = strings(*without(data, offsets, covered(len(data), found.start[start], found.end[end - 1])))
         yield pa.RecordBatch.from_pydict(out)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the words of the given passages; documents with none stay as they are."""
-    spans = passages.groupBy(F.col(doc_id).alias("span_id")).agg(
-        F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-    marked = docs.join(spans, docs[doc_id] == spans.span_id, "left").drop("span_id")
-    cut = marked.where("spans is not null").mapInArrow(partial(_cut, text=text), docs.schema)
-    return marked.where("spans is null").drop("spans").unionByName(cut)
+    spans = passages.groupBy(F.col(doc_id).alias("id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+    marked = pack(docs, id=doc_id, text=text).join(spans, "id", "left")
+    cut = marked.select("kept", "text", "spans").where("spans is not null").mapInArrow(
+        _cut, StructType([marked.schema["kept"], marked.schema["text"]]))
+    both = marked.where("spans is null").select("kept", "text").union(cut)
+    return unpack(both, {text: F.col("text")}).select([column(c) for c in docs.columns])

@@ -20,7 +20,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from clinrisk.llm.rows import pack, unpack
 from clinrisk.llm.words import ALPHANUMERIC, Words, byte_set, find_words, lists, text_blocks
 
 #: Words that address the reader, in English, German, French and Spanish.
@@ -77,10 +79,10 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           "label": rows.column("label").take(pa.array(doc[new]))})
 
 
-def _features(batches: Iterable[pa.RecordBatch], text: str, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     readers = "\n".join(SECOND_PERSON).encode()
     second = find_words(np.frombuffer(readers, np.uint8), np.array([0, len(readers)]), ALPHANUMERIC).hash
-    for rows, data, offsets in text_blocks(batches, text):
+    for rows, data, offsets in text_blocks(batches, "text"):
         n = rows.num_rows
         found = find_words(data, offsets, ALPHANUMERIC)
         words = np.maximum(np.diff(found.first), 1)
@@ -114,13 +116,13 @@ def _features(batches: Iterable[pa.RecordBatch], text: str, lexicon: Lexicon) ->
             columns.append((total[offsets[1:]] - total[offsets[:-1]]) / size)
         columns.append(np.log(words))
         values = pa.array(np.column_stack(columns).ravel())
-        kept = {x: rows.column(x) for x in rows.schema.names if x != text}
+        kept = {x: rows.column(x) for x in rows.schema.names if x != "text"}
         yield pa.RecordBatch.from_pydict(kept | {"features": lists(np.full(n, FEATURES), values)})
 
 
-def _with_features(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != text]
-    out = df.mapInArrow(partial(_features, text=text, lexicon=lexicon), ", ".join([*fields, "features array<double>"]))
+def _with_features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
+    schema = StructType([f for f in df.schema.fields if f.name != "text"] + [StructField("features", ArrayType(DoubleType()))])
+    out = df.mapInArrow(partial(_features, lexicon=lexicon), schema)
     return out.withColumn("features", array_to_vector("features"))
 
 
@@ -132,8 +134,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     of the text, train the model; copies count once. Every text of ``docs`` is scored whole.
 
     Null labels are left out. Null and empty texts are scored by their features, which are all
-    0. If the labels are not of both kinds, every score is their mean, or 0 without labels. The
-    names ``features`` and ``score`` must be free in ``docs``.
+    0. If the labels are not of both kinds, every score is their mean, or 0 without labels. A column
+    ``score`` of ``docs`` is replaced.
     """
     known = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
     known = known.where("label in (0, 1)")
@@ -145,12 +147,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     toxic, clean = number.get(1, 0), number.get(0, 0)
     if not toxic or not clean:
         return docs.drop(text).withColumn("score", F.lit(float(bool(toxic))))
+    docs = pack(docs, text=text)
     words = known.mapInArrow(_distinct_words, "word long, label int").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     ratio = (F.col("toxic") + 5 * toxic / (toxic + clean)) / (F.col("toxic") + F.col("clean") + 5)
     words = words.where("toxic >= 2").where(ratio > 1.3 * toxic / (toxic + clean))
     lexicon = Lexicon(words.orderBy(ratio.desc(), "word").limit(LEXICON_WORDS).collect(), toxic, clean)
-    train = _with_features(known.withColumn("fit", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) > 0), "text", lexicon)
+    train = _with_features(known.withColumn("fit", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) > 0), lexicon)
     train = train.withColumn("label", F.col("label").cast("double")).checkpoint()
     fit = train.where("fit")
     if fit.agg(F.countDistinct("label")).first()[0] < 2:
@@ -164,6 +167,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     if unseen.agg(F.countDistinct("label")).first()[0] < 2:
         unseen = raised(train)
     steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(unseen.select("raw", "label"))
-    out = steps.transform(raised(_with_features(docs, text, lexicon)))
+    out = steps.transform(raised(_with_features(docs, lexicon)))
     score = 0.95 * F.col("calibrated") + 0.05 * F.col("raw")  # keeps the order inside a step
-    return out.select(*[c for c in docs.columns if c != text], F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+    return unpack(out, {"score": F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))}, drop=(text,))

@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinrisk.llm.rows import pack, unpack
+
 SAMPLE_ROWS = 50_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -75,7 +77,7 @@ def filter_urls(urls: DataFrame, labelled: DataFrame, allow: Sequence[str], bloc
 
     Null URLs and those without ``://`` have an empty host and path and are judged by their
     other features. If the labels are not of both kinds, the trees' verdict is the one kind
-    there is, or allow without labels. The new names must be free in ``urls``.
+    there is, or allow without labels. Columns of ``urls`` with the new names are replaced.
     """
     known = labelled.where("url is not null and blocked in (0, 1)").groupBy("url").agg(F.max("blocked").alias("blocked"))
     share = sample_rows / max(known.count(), 1)
@@ -84,8 +86,7 @@ def filter_urls(urls: DataFrame, labelled: DataFrame, allow: Sequence[str], bloc
     host, path = host_and_path(F.col("url"))
     known = known.select("url", F.col("blocked").cast("int").alias("blocked"), host.alias("host"), path.alias("path")).checkpoint()
     bad, total = known.agg(F.coalesce(F.sum("blocked"), F.lit(0)), F.count("*")).first()
-    host, path = host_and_path(F.col(url))
-    out = urls.withColumns({"host": host, "path": path})
+    out = pack(urls, url=url).withColumns({"host": host, "path": path})
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
     if 0 < bad < total:
         # at most one row per URL of the bounded sample
@@ -93,11 +94,10 @@ def filter_urls(urls: DataFrame, labelled: DataFrame, allow: Sequence[str], bloc
                   for k, key in enumerate(_keys(F.col("host"), F.col("path")))]
         train = _features(known, shares, bad / total).withColumn("label", F.col("blocked").cast("double"))
         trees = GBTClassifier(maxIter=15, maxDepth=4, seed=1).fit(train.select("features", "label").coalesce(4))
-        judged = _features(out.withColumnRenamed(url, "url"), shares, bad / total)
-        out = trees.transform(judged).withColumnRenamed("url", url)
+        out = trees.transform(_features(out, shares, bad / total))
         guess = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
     else:
         guess = F.lit("block" if bad else "allow")
     out = out.withColumn("rule", rule)
     verdict = F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow").otherwise(guess)
-    return out.select(*urls.columns, "host", "path", "rule", verdict.alias("verdict"))
+    return unpack(out, {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule"), "verdict": verdict})
