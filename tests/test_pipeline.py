@@ -99,3 +99,78 @@ def test_sinks_round_trip(spark, small_root):
     assert spark.table("calendar_view").count() == 7531
     sinks.publish_layers(store, {"clinrisk_test_layer": {"dim_date": model.calendar}})
     assert spark.table("clinrisk_test_layer.dim_date").count() == 7531
+
+
+def _written(store):
+    return {(e.kind, e.name, e.run_ts) for e in store.entries()}
+
+
+def test_only_new_extracts_are_written(spark, small_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
+    first, last = dt.datetime(2025, 6, 14, 2), dt.datetime(2025, 8, 14, 2)
+    warehouse.captured(spark, small_root, store, until=dt.datetime(2025, 7, 15, 2))
+    before = _written(store)
+    warehouse.captured(spark, small_root, store, until=dt.datetime(2025, 7, 15, 2))
+    assert _written(store) == before and all(run < last for _, _, run in before)
+    warehouse.captured(spark, small_root, store)
+    assert {run for _, _, run in _written(store) - before} == {last}
+    as_of_first = warehouse.stored_history(store, "patients_snapshot", first)
+    assert as_of_first.where("dbt_valid_to is not null").count() == 0
+    with pytest.raises(LookupError):
+        warehouse.stored_history(store, "patients_snapshot", dt.datetime(2025, 1, 1))
+
+
+@pytest.mark.parametrize("stop_at", [3, 8, 20])
+def test_stopped_between_a_write_and_its_commit(spark, small_root, monkeypatch, stop_at):
+    """A capture that stops at any commit goes on from there and ends in the same state."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
+    commit, calls = TableStore.commit, []
+
+    def failing(self, entries):
+        calls.append(1)
+        if len(calls) == stop_at:
+            raise KeyboardInterrupt
+        commit(self, entries)
+
+    monkeypatch.setattr(TableStore, "commit", failing)
+    try:
+        warehouse.captured(spark, small_root, store)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(TableStore, "commit", commit)
+    store = TableStore(spark, store.root)
+    warehouse.captured(spark, small_root, store)
+    model = ClinicalModel.from_root(spark, small_root)
+    for name in ("patient_last_visit_snapshot", "patients_snapshot"):
+        assert _rows(warehouse.stored_history(store, name)) == _rows(model.history(name))
+
+
+def test_changed_and_empty_runs_are_refused(spark, small_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
+    visits = ClinicalModel.from_root(spark, small_root).latest("raw_extra_information").last_visit.drop("extracted_at")
+    run = dt.datetime(2025, 8, 14, 2)
+    assert warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
+    assert not warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
+    with pytest.raises(warehouse.ChangedExtractError):
+        warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits.limit(5), run)
+    with pytest.raises(warehouse.EmptyRunError):
+        warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits.where("false"), dt.datetime(2025, 9, 1))
+
+
+def test_marts_read_only_stored_tables(spark, small_root):
+    plan = jobs.mart_patient_risk_main_condition(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 3
+
+
+def test_check_reports_and_quarantine_are_kept(spark, small_root):
+    reports = jobs.check_report_history(spark, small_root).collect()
+    assert len(reports) == 150 and len({r.extracted_at for r in reports}) == 3
+    last = {(r.relation, r.column_name, r.check_name): r.failures for r in reports if r.extracted_at == dt.datetime(2025, 8, 14, 2)}
+    assert last == {(r.relation, r.column_name, r.check_name): r.failures for r in jobs.dq_suite(spark, small_root).collect()}
+    rows = jobs.quarantined_rows(spark, small_root)
+    counts = {(r.snapshot, r.extracted_at): (r.null_key_rows, r.repeated_rows) for r in jobs.quarantine_report(spark, small_root).collect()}
+    found = {}
+    for r in rows.collect():
+        null, repeated = found.get((r.snapshot, r.extracted_at), (0, 0))
+        found[r.snapshot, r.extracted_at] = (null + (r.reason == "null_key"), repeated + (r.reason == "repeated_key"))
+    assert len(counts) == 12 and {k: v for k, v in counts.items() if v != (0, 0)} == found
