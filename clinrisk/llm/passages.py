@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinrisk.llm.rows import column, pack, unpack
-from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_filter, lists, mix, runs, shingles, strings, text_blocks,
-                                without)
+from clinrisk.llm.rows import column, pack, store, unpack
+from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_filter, mix, pick, runs, shingles, strings, text_blocks,
+                                text_pairs, whole_groups, without)
 
 HASHES = 5
+RANGES = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("parts", pa.list_(pa.struct(
+    [(name, pa.int64()) for name in ("low", "high", "source_low", "source_high")])))])
 BESIDE = 5  # tokens on either side whose smallest completes a window's signature
 
 
@@ -102,23 +104,14 @@ def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "high": pa.array((here >> 32) + after), "shift": pa.array((there >> 32) - (here >> 32))})
 
 
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, ranges of tokens to compare with a range of a source; rows come sorted by document.
+def _ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per document and source, ranges of at least ``width`` tokens to compare; rows come sorted by document.
 
     Sources that agree most come first, and others only where those have not been joined.
     """
-    held = None
-    for batch in [*batches, None]:
-        if batch is None:
-            ready, held = held, None
-        else:
-            held = batch if held is None else pa.concat_batches([held, batch])
-            cut = int(np.searchsorted(np.asarray(held.column("id")), held.column("id")[-1].as_py())) if held.num_rows else 0
-            ready, held = held.slice(0, cut), held.slice(cut)
-        if ready is None or not ready.num_rows:
-            continue
+    for ready in whole_groups(batches, "id", 50_000):
         doc, source, low, high, shift = (np.asarray(ready.column(c)) for c in ("id", "source", "low", "high", "shift"))
-        out = []
+        out: dict[str, list] = {"id": [], "source": [], "parts": []}
         begin = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
         for i, j in zip(begin, np.append(begin[1:], len(doc)), strict=True):
             sources, number = np.unique(source[i:j], return_counts=True)
@@ -132,44 +125,41 @@ def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 reach = np.maximum.accumulate(high[own])
                 first = np.flatnonzero(np.concatenate([[True], low[own][1:] > reach[:-1]]))
+                parts = []
                 for a, b in zip(first, np.append(first[1:], len(own)), strict=True):
                     part = own[a:b]
                     done[low[part[0]]:reach[b - 1]] = True
-                    out.append((doc[i], low[part[0]], reach[b - 1], s, max(0, (low[part] + shift[part]).min()),
-                                (high[part] + shift[part]).max()))
-        columns = np.array(out, np.int64).T
-        yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in
-                                          zip(("id", "low", "high", "source", "source_low", "source_high"), columns, strict=True)})
-
-
-def _tokens(batches: Iterable[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches, "text"):
-        at = np.asarray(rows.column("bit"))
-        take = wanted[at >> 3] >> (at & 7) & 1 == 1
-        tokens, first = shingles(find_words(data, offsets, NOT_SPACE), words)
-        size = np.diff(first)
-        yield pa.RecordBatch.from_pydict({"id": rows.column("id").filter(pa.array(take)),
-                                          "tokens": lists(size[take], pa.array(tokens[np.repeat(take, size)].view(np.int64)))})
+                    if reach[b - 1] - low[part[0]] >= width:
+                        parts.append({"low": low[part[0]], "high": reach[b - 1], "source_low": max(0, (low[part] + shift[part]).min()),
+                                      "source_high": (high[part] + shift[part]).max()})
+                if parts:
+                    out["id"].append(doc[i])
+                    out["source"].append(s)
+                    out["parts"].append(parts)
+        if out["id"]:
+            yield pa.RecordBatch.from_pydict(out, RANGES)
 
 
 def _verify(batches: Iterable[pa.RecordBatch], words: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     needed = -(-2 * width * percent // (100 + percent))
-    for batch in batches:
+    for rows, *texts in text_pairs(batches, "here", "there"):
+        (here, first), (there, begin) = (shingles(find_words(*t, NOT_SPACE), words) for t in texts)
         out = []
-        for k in range(batch.num_rows):
-            here, there = (np.asarray(batch.column(c)[k].values) for c in ("here", "there"))
-            if len(here) < width:
-                continue
-            common = np.isin(here, there)
-            total = np.concatenate([[0], np.cumsum(common)])
-            enough = np.flatnonzero(total[width:] - total[:-width] >= needed)
-            if not len(enough):
-                continue
-            start, end, _ = runs(covered(len(here), enough, enough + width), np.array([0, len(here)]))
-            doc, low, source = (batch.column(c)[k].as_py() for c in ("id", "low", "source"))
-            for a, b in zip(start, end, strict=True):
-                hits = a + np.flatnonzero(common[a:b])
-                out.append((doc, low + hits[0], low + hits[-1] + words, source))
+        for k, (doc, source, parts) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("id", "source", "parts")), strict=True)):
+            for part in parts:
+                own = here[first[k]:first[k + 1]][part["low"]:part["high"]]
+                other = there[begin[k]:begin[k + 1]][part["source_low"]:part["source_high"]]
+                if len(own) < width:
+                    continue
+                common = np.isin(own, other)
+                total = np.concatenate([[0], np.cumsum(common)])
+                enough = np.flatnonzero(total[width:] - total[:-width] >= needed)
+                if not len(enough):
+                    continue
+                start, end, _ = runs(covered(len(own), enough, enough + width), np.array([0, len(own)]))
+                for a, b in zip(start, end, strict=True):
+                    hits = a + np.flatnonzero(common[a:b])
+                    out.append((doc, part["low"] + hits[0], part["low"] + hits[-1] + words, source))
         if out:
             columns = np.array(out, np.int64).T
             yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in
@@ -191,16 +181,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     windows = docs.mapInArrow(partial(_windows, words=words, width=width), "key long, id long, place long")
     agreeing = windows.repartition("key").sortWithinPartitions("key", "id", "place").mapInArrow(
         _agreeing, "id long, source long, low long, high long, shift long")
-    ranges = agreeing.repartition("id").sortWithinPartitions("id").mapInArrow(
-        _ranges, "id long, low long, high long, source long, source_low long, source_high long").checkpoint()
+    ranges = store(agreeing.repartition("id").sortWithinPartitions("id").mapInArrow(
+        partial(_ranges, width=width), "id long, source long, parts array<struct<low: long, high: long, source_low: long, source_high: long>>"))
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     wanted = id_filter(ranges.select("id").union(ranges.select("source")), bit)
-    tokens = docs.withColumn("bit", bit).mapInArrow(partial(_tokens, words=words, wanted=wanted), "id long, tokens array<long>")
-    here = ranges.join(tokens, "id").withColumn("here", F.slice("tokens", F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int")))
-    source = tokens.select(F.col("id").alias("source"), F.col("tokens").alias("all"))
-    both = here.drop("tokens").join(source, "source").withColumn(
-        "there", F.slice("all", F.col("source_low").cast("int") + 1, (F.col("source_high") - F.col("source_low")).cast("int")))
-    found = both.select("id", "low", "source", "here", "there").mapInArrow(
+    texts = docs.withColumn("bit", bit).mapInArrow(partial(pick, wanted=wanted, inside=True), "id long, text string")
+    both = ranges.join(texts.toDF("id", "here"), "id").join(texts.toDF("source", "there"), "source")
+    found = both.select("id", "source", "parts", "here", "there").mapInArrow(
         partial(_verify, words=words, width=width, percent=percent), "id long, start_word long, end_word long, source long")
     return found.distinct().withColumnsRenamed({"id": doc_id, "source": "source_id"})
 
@@ -221,7 +208,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the words of the given passages; documents with none stay as they are."""
     spans = passages.groupBy(F.col(doc_id).alias("id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-    marked = pack(docs, id=doc_id, text=text).join(spans, "id", "left")
+    marked = pack(docs, without=text, id=doc_id, text=text).join(spans, "id", "left")
     cut = marked.select("kept", "text", "spans").where("spans is not null").mapInArrow(
         _cut, StructType([marked.schema["kept"], marked.schema["text"]]))
     both = marked.where("spans is null").select("kept", "text").union(cut)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinrisk.sources.store import checkpoint_root
 
 KEPT = "kept"
+NOTHING = "no other columns"
 
 
 def column(name: str) -> Column:
@@ -17,14 +18,15 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def pack(df: DataFrame, **named: str) -> DataFrame:
-    """All columns in one struct, ``kept``, next to copies of some under the names an operator uses."""
-    return df.select(F.struct(*[column(c) for c in df.columns]).alias(KEPT), *[column(c).alias(n) for n, c in named.items()])
+def pack(df: DataFrame, without: str = "", **named: str) -> DataFrame:
+    """All columns but one in a struct, ``kept``, next to some under the names an operator uses."""
+    kept = [column(c) for c in df.columns if c != without] or [F.lit(0).alias(NOTHING)]
+    return df.select(F.struct(*kept).alias(KEPT), *[column(c).alias(n) for n, c in named.items()])
 
 
-def unpack(df: DataFrame, new: dict[str, Column], drop: tuple[str, ...] = ()) -> DataFrame:
+def unpack(df: DataFrame, new: dict[str, Column]) -> DataFrame:
     """The packed columns followed by new ones; a new column replaces one of the same name."""
-    names = [f.name for f in df.schema[KEPT].dataType.fields if f.name not in (*new, *drop)]
+    names = [f.name for f in df.schema[KEPT].dataType.fields if f.name not in (*new, NOTHING)]
     return df.select(*[F.col(KEPT).getField(n).alias(n) for n in names], *[c.alias(n) for n, c in new.items()])
 
 

@@ -68,6 +68,17 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
             i = j
 
 
+def text_pairs(batches: Iterable[pa.RecordBatch], left: str, right: str) -> Iterator[tuple]:
+    """Cut Arrow batches so that the texts of neither of two columns exceed a block by more than one text.
+
+    Yields the rows, and the bytes and offsets of each column.
+    """
+    for rows, _, _ in text_blocks(batches, left):
+        for part, other, other_offsets in text_blocks([rows], right):
+            ((_, data, offsets),) = text_blocks([part], left, 1 << 40)
+            yield part, (data, offsets), (other, other_offsets)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = x ^ (x >> np.uint64(30))
