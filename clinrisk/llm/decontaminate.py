@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -160,7 +161,8 @@ def _search(batches: Iterable[pa.RecordBatch], phrases: Phrases, name: str, keep
         held = np.bincount(pairs // max(1, len(phrases.ids)), minlength=docs)
         out = {x: rows.column(x) for x in rows.schema.names if x not in ("n_words", "spans") and (keep or x != "text")}
         if cut and len(start):
-            out["text"] = strings(*without(data, offsets, covered(len(data), first_byte, end_byte)))
+            cut_text = strings(*without(data, offsets, covered(len(data), first_byte, end_byte)))
+            out["text"] = pc.if_else(rows.column("text").is_valid(), cut_text, pa.scalar(None, pa.string()))
         yield pa.RecordBatch.from_pydict(out | {"n_words": pa.array(np.diff(found.first), pa.int64()),
                                                 "spans": lists(count, spans), name: lists(held, items)})
 
@@ -182,7 +184,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
                              F.col(item_text).alias("text")).where("length(text) > 0")
     chars = items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BENCHMARK_BLOCK_CHARS))
-    out = pack(docs, text=text)
+    out = pack(docs, without=text, text=text)
     own_fields = list(out.schema.fields)
     found = [f"items_{block}" for block in range(blocks)]
     for block in range(blocks):
@@ -196,4 +198,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
                              StructType(fields))
     new = {text: F.col("text")} if cut else {}
     new |= {"n_words": F.col("n_words"), "spans": F.col("spans"), "items": F.array_sort(F.array_distinct(F.concat(*found)))}
-    return unpack(out, new, drop=(text,))
+    return unpack(out, new)

@@ -189,7 +189,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     size = wrappers.agg(F.sum(F.length("host") + F.length(F.array_join("fixed", " ")) + 64)).first()[0] or 0
     small = F.broadcast(wrappers) if size <= WRAPPERS_TO_BROADCAST else wrappers
     host = F.lower(F.regexp_extract(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1), F.lit("")), r"^[^/?#]*", 0))
-    rows = pack(pages, url=url, html=page).withColumn("host", host).join(small, "host", "left")
-    rows = rows.select(F.col("kept").dropFields(page).alias("kept") if len(pages.columns) > 1 else "kept", "html", "fixed")
+    rows = pack(pages, without=page, url=url, html=page).withColumn("host", host).join(small, "host", "left")
+    rows = rows.select("kept", "html", "fixed")
     out = rows.mapInArrow(_extract, StructType([rows.schema["kept"], StructField("text", StringType())]))
-    return unpack(out, {"text": F.col("text")}, drop=(page,))
+    return unpack(out, {"text": F.col("text")})

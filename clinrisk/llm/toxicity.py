@@ -79,7 +79,7 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           "label": rows.column("label").take(pa.array(doc[new]))})
 
 
-def _features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, keep_text: bool) -> Iterator[pa.RecordBatch]:
     readers = "\n".join(SECOND_PERSON).encode()
     second = find_words(np.frombuffer(readers, np.uint8), np.array([0, len(readers)]), ALPHANUMERIC).hash
     for rows, data, offsets in text_blocks(batches, "text"):
@@ -116,19 +116,19 @@ def _features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[p
             columns.append((total[offsets[1:]] - total[offsets[:-1]]) / size)
         columns.append(np.log(words))
         values = pa.array(np.column_stack(columns).ravel())
-        kept = {x: rows.column(x) for x in rows.schema.names if x != "text"}
+        kept = {x: rows.column(x) for x in rows.schema.names if keep_text or x != "text"}
         yield pa.RecordBatch.from_pydict(kept | {"features": lists(np.full(n, FEATURES), values)})
 
 
-def _with_features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    schema = StructType([f for f in df.schema.fields if f.name != "text"] + [StructField("features", ArrayType(DoubleType()))])
-    out = df.mapInArrow(partial(_features, lexicon=lexicon), schema)
+def _with_features(df: DataFrame, lexicon: Lexicon, keep_text: bool = False) -> DataFrame:
+    schema = StructType([f for f in df.schema.fields if keep_text or f.name != "text"] + [StructField("features", ArrayType(DoubleType()))])
+    out = df.mapInArrow(partial(_features, lexicon=lexicon, keep_text=keep_text), schema)
     return out.withColumn("features", array_to_vector("features"))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic",
-                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 in place of the text: the likelihood of label 1.
+                   sample_rows: int = SAMPLE_ROWS, keep_text: bool = False) -> DataFrame:
+    """``docs`` with a ``score`` from 0 to 1 in place of the text, or before it: the likelihood of label 1.
 
     ``labelled`` has texts with labels 0 and 1. About ``sample_rows`` of them, chosen by a hash
     of the text, train the model; copies count once. Every text of ``docs`` is scored whole.
@@ -146,8 +146,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     number = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     toxic, clean = number.get(1, 0), number.get(0, 0)
     if not toxic or not clean:
-        return docs.drop(text).withColumn("score", F.lit(float(bool(toxic))))
-    docs = pack(docs, text=text)
+        return (docs if keep_text else docs.drop(text)).withColumn("score", F.lit(float(bool(toxic))))
+    docs = pack(docs, without=text, text=text)
     words = known.mapInArrow(_distinct_words, "word long, label int").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     ratio = (F.col("toxic") + 5 * toxic / (toxic + clean)) / (F.col("toxic") + F.col("clean") + 5)
@@ -167,6 +167,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     if unseen.agg(F.countDistinct("label")).first()[0] < 2:
         unseen = raised(train)
     steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(unseen.select("raw", "label"))
-    out = steps.transform(raised(_with_features(docs, lexicon)))
+    out = steps.transform(raised(_with_features(docs, lexicon, keep_text)))
     score = 0.95 * F.col("calibrated") + 0.05 * F.col("raw")  # keeps the order inside a step
-    return unpack(out, {"score": F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))}, drop=(text,))
+    return unpack(out, {"score": F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))} | ({text: F.col("text")} if keep_text else {}))
