@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.llm.components import connected_components
-from clinrisk.llm.words import NOT_SPACE, find_words, lists, mix, shingles, text_blocks
+from clinrisk.llm.rows import store
+from clinrisk.llm.words import FILTER_BITS, NOT_SPACE, find_words, id_filter, lists, mix, pick, shingles, text_blocks, text_pairs, whole_groups
 
 COUNTERS = 1 << 18  # of shingle frequencies; their number is fixed, whatever the corpus
 PARTS = 64
-CELLS = 256
+CELLS, COARSE = 256, 64
 FAN_OUT = 8
-PAIRS_AT_ONCE = 1 << 18
-FILTER_BITS = 1 << 24
+PAIRS_AT_ONCE = 1 << 16
+KNOWN_KEYS = 16
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -76,62 +77,52 @@ def _members(batches: Iterable[pa.RecordBatch], words: int, percent: int, late:
         size = np.diff(first)
         doc = np.repeat(np.arange(n), size)
         cells = np.bincount(doc * CELLS + (found >> np.uint64(20)).astype(np.int64) % CELLS, minlength=n * CELLS)
+        coarse = np.minimum(cells.reshape(-1, CELLS // COARSE).sum(1), 255).astype(np.uint8).tobytes()
         cells = np.minimum(cells, 255).astype(np.uint8).tobytes()
         needed = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
         early = np.arange(len(found)) - first[doc] < needed[doc]
         yield pa.RecordBatch.from_pydict({
             "id": rows.column("id"), "member": pa.array(_names(found, first), mask=size == 0), "size": pa.array(size, pa.int64()),
             "cells": pa.array([cells[i * CELLS:(i + 1) * CELLS] for i in range(n)], pa.binary()),
+            "coarse": pa.array([coarse[i * COARSE:(i + 1) * COARSE] for i in range(n)], pa.binary()),
             "keys": lists(needed, pa.array(found[early].view(np.int64)))})
 
 
-def _whole_sets(batches: Iterable[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose texts have similar enough shingle sets."""
     late = np.zeros(COUNTERS, np.uint64)
-    for rows, data, offsets in text_blocks(batches, "text"):
-        at = np.asarray(rows.column("bit"))
-        take = np.flatnonzero(wanted[at >> 3] >> (at & 7) & 1)
-        found, first = _sets(*shingles(find_words(data, offsets, NOT_SPACE), words), late)
-        size = np.diff(first)
-        inside = np.zeros(len(size), bool)
-        inside[take] = True
-        yield pa.RecordBatch.from_pydict({
-            "id": rows.column("id").take(pa.array(take)), "member": pa.array(_names(found, first)[take]),
-            "set": lists(size[take], pa.array(found[np.repeat(inside, size)].view(np.int64)))})
+    for rows, *texts in text_pairs(batches, "left", "right"):
+        (left, first), (right, begin) = (_sets(*shingles(find_words(*t, NOT_SPACE), words), late) for t in texts)
+        size, other = np.diff(first), np.diff(begin)
+        pair = np.repeat(np.tile(np.arange(len(size)), 2), np.concatenate([size, other]))
+        both = np.concatenate([left, right])
+        order = np.lexsort((both, pair))
+        both, pair = both[order], pair[order]
+        common = np.bincount(pair[1:][(both[1:] == both[:-1]) & (pair[1:] == pair[:-1])], minlength=len(size))
+        yield rows.select(["a", "b"]).filter(pa.array(100 * common >= percent * (size + other - common)))
+
+
+def _leaders(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keys that several members share: each member with the group's first, and whether their sizes allow a link."""
+    for batch in whole_groups(batches, "key", 50_000):
+        key, member, size = (np.asarray(batch.column(c)) for c in ("key", "member", "size"))
+        once = np.append(True, (key[1:] != key[:-1]) | (member[1:] != member[:-1]))
+        key, member, size = key[once], member[once], size[once]
+        first = np.searchsorted(key, key)
+        many = np.searchsorted(key, key, "right") - first > 2
+        near = 100 * np.minimum(size, size[first]) >= percent * np.maximum(size, size[first])
+        near &= member != member[first]
+        kept = many | near  # in a group of two, only the pair matters
+        yield pa.RecordBatch.from_pydict({"key": pa.array(key[kept]), "member": pa.array(member[kept]), "leader": pa.array(member[first][kept]),
+                                          "near": pa.array(near[kept]), "many": pa.array(many[kept])})
 
 
-def _groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Join sorted batches and cut them between groups, into pieces of about ``rows`` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            whole = pa.concat_batches(held)
-            key = np.asarray(whole.column(column))
-            cut = int(np.searchsorted(key, key[-1]))
-            if cut:
-                yield whole.slice(0, cut)
-            held = [whole.slice(cut)]
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys that several members share: each member with the group's first."""
-    last_key, last_member = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, member = np.asarray(batch.column("key")), np.asarray(batch.column("member"))
-        first = np.searchsorted(key, key)
-        leader = member[first]
-        if last_key == key[0]:
-            leader[first == 0] = last_member
-        other = leader != member
-        last_key, last_member = key[-1], leader[-1]
-        yield pa.RecordBatch.from_pydict({"key": pa.array(key[other]), "member": pa.array(member[other]),
-                                          "leader": pa.array(leader[other])})
+def _with_partner(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows whose group has another member of a size that allows a link; rows come sorted by key and size."""
+    for batch in whole_groups(batches, "key", 50_000):
+        key, size = np.asarray(batch.column("key")), np.asarray(batch.column("size"))
+        near = (key[1:] == key[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        yield batch.select(["key", "member", "component"]).filter(pa.array(np.append(near, False) | np.append(False, near)))
 
 
 def _signature_tree(group: np.ndarray, size: np.ndarray, cells: np.ndarray, component: np.ndarray) -> list[dict]:
@@ -186,36 +177,45 @@ def _similar_pairs(levels: list[dict], cells: np.ndarray, percent: int) -> Itera
             stack.append((depth - 1, left[once], right[once]))
 
 
+def _met_before(a: np.ndarray, b: np.ndarray, key: np.ndarray, keys: pa.ListArray) -> np.ndarray:
+    """Whether two rows also share a smaller key, under which they are paired already."""
+    count = np.asarray(keys.value_lengths()).astype(np.int64)
+    first = np.cumsum(count) - count
+    known, number = np.unique(np.asarray(keys.flatten()), return_inverse=True)
+    held = np.repeat(np.arange(len(count)), count) * len(known) + number
+    pair = np.repeat(np.arange(len(a)), count[a])
+    at = np.arange(len(pair)) - np.repeat(np.cumsum(count[a]) - count[a], count[a]) + first[a][pair]
+    smaller = known[number[at]] < key[a][pair]
+    pair, wanted = pair[smaller], b[pair[smaller]] * len(known) + number[at[smaller]]
+    found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+    return np.bincount(pair[found], minlength=len(a)) > 0
+
+
 def _tree_join(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in _groups(batches, "key", 50_000):
+    for batch in whole_groups(batches, "key", 50_000):
         key, size = np.asarray(batch.column("key")), np.asarray(batch.column("size"))
         order = np.lexsort((size, key))
         member = np.asarray(batch.column("member"))[order]
         cells = np.frombuffer(b"".join(batch.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS)[order]
         component = np.unique(np.asarray(batch.column("component")), return_inverse=True)[1][order]
-        group = np.searchsorted(key[order], key[order])
+        keys, key = batch.column("keys").take(pa.array(order)), key[order]
+        group = np.searchsorted(key, key)
         for a, b in _similar_pairs(_signature_tree(group, size[order], cells, component), cells, percent):
+            new = ~_met_before(a, b, key, keys)
+            a, b = a[new], b[new]
             pairs = np.unique(np.column_stack([np.minimum(member[a], member[b]), np.maximum(member[a], member[b])]), axis=0)
             yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
 def _decide(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs of members that are similar enough, by their whole sets."""
+    """Those of the pairs of members that are similar enough, by their whole texts."""
     ends = pairs.select("a").union(pairs.select("b")).distinct()
     wanted = members.select("member", "id").join(ends, F.col("member") == F.col("a")).select("member", "id").checkpoint()
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    parts = wanted.groupBy(F.bitmap_bucket_number(bit + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()  # at most 2 MB in all
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:
-        own = np.frombuffer(part.bits, np.uint8)
-        bits[(part.part - 1) * len(own):part.part * len(own)] = own
-    sets = docs.withColumn("bit", bit).mapInArrow(partial(_whole_sets, words=words, wanted=bits), "id long, member long, set array<long>")
-    sets = wanted.join(sets, ["id", "member"]).select("member", "set")
-    whole = pairs.join(sets.select(F.col("member").alias("a"), F.col("set").alias("left")), "a")
-    whole = whole.join(sets.select(F.col("member").alias("b"), F.col("set").alias("right")), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    return whole.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+    texts = docs.withColumn("bit", bit).mapInArrow(partial(pick, wanted=id_filter(wanted, bit), inside=True), "id long, text string")
+    texts = wanted.join(texts, "id").select("member", "text")
+    whole = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    return whole.select("a", "b", "left", "right").mapInArrow(partial(_similar, words=words, percent=percent), "a long, b long")
 
 
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -225,33 +225,37 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
     Documents link when their sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100; ``component_id`` is the smallest id reachable by links. A text of
     fewer words is one shingle. Null and empty texts have no shingles and are alone, as are
-    rows with a null id. Ids are whole numbers; equal sets always link.
+    rows with a null id. Ids are whole numbers; equal sets always link. Rows that share an id
+    are compared by the text of any of them.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     counts = docs.mapInArrow(partial(_frequencies, words=words), "part int, counts binary")
     counts = counts.repartition(PARTS, "part").mapInArrow(_add, "part int, counts binary").orderBy("part").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in counts]) if counts else np.zeros(COUNTERS)
     late = np.clip(np.log2(np.maximum(counts, 1) / max(counts.mean(), 1)), 0, 15).astype(np.uint64)
-    found = docs.mapInArrow(partial(_members, words=words, percent=percent, late=late),
-                            "id long, member long, size long, cells binary, keys array<long>").checkpoint()
-    members = found.where("member is not null and id is not null").groupBy("member").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("cells").alias("cells")).checkpoint()
-    keys = found.where("id is not null").select("member", F.explode("keys").alias("key")).repartition("key")
-    shared = keys.sortWithinPartitions("key", "member").mapInArrow(_leaders, "key long, member long, leader long").distinct().checkpoint()
+    found = store(docs.mapInArrow(partial(_members, words=words, percent=percent, late=late),
+                                  "id long, member long, size long, cells binary, coarse binary, keys array<long>"))
+    members = store(found.where("member is not null and id is not null").groupBy("member").agg(
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("cells").alias("cells"), F.first("coarse").alias("coarse")))
+    keys = found.where("id is not null").select("member", "size", F.explode("keys").alias("key")).repartition("key")
+    shared = store(keys.sortWithinPartitions("key", "member").mapInArrow(
+        partial(_leaders, percent=percent), "key long, member long, leader long, near boolean, many boolean"))
     signature = members.select("member", "size", "cells")
-    pairs = shared.select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
-    pairs = pairs.join(signature.toDF("a", "size_a", "cells_a"), "a").join(signature.toDF("b", "size_b", "cells_b"), "b")
+    pairs = shared.where("near").select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
+    coarse = members.select("member", "size", "coarse")
+    pairs = pairs.join(coarse.toDF("a", "size_a", "cells_a"), "a").join(coarse.toDF("b", "size_b", "cells_b"), "b")
     pairs = pairs.mapInArrow(partial(_possible, percent=percent), "a long, b long").checkpoint()
     links = _decide(pairs, members, docs, words, percent).checkpoint()
     known = connected_components(links)
-    grouped = shared.select("key", "member").union(shared.select("key", "leader")).distinct()
-    grouped = grouped.join(known, F.col("member") == F.col("node"), "left").select(
+    grouped = shared.where("many").select("key", "member").join(known, F.col("member") == F.col("node"), "left").select(
         "key", "member", F.coalesce("component", "member").alias("component"))
-    # in a group of two, the leader has met the other one
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.count("*").alias("n")).where("low < high and n > 2")
-    mixed = grouped.join(mixed.select("key"), "key").join(signature, "member")
-    more = mixed.repartition("key").sortWithinPartitions("key").select("key", "member", "size", "cells", "component")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = grouped.join(mixed.select("key"), "key").join(members.select("member", "size"), "member")
+    mixed = store(mixed.select("key", "member", "component", "size").repartition("key").sortWithinPartitions("key", "size").mapInArrow(
+        partial(_with_partner, percent=percent), "key long, member long, component long"))
+    keys = mixed.groupBy("member").agg(F.slice(F.sort_array(F.collect_list("key")), 1, KNOWN_KEYS).alias("keys"))
+    mixed = mixed.join(signature.join(keys, "member"), "member")
+    more = mixed.repartition("key").sortWithinPartitions("key").select("key", "member", "size", "cells", "component", "keys")
     more = more.mapInArrow(partial(_tree_join, percent=percent), "a long, b long").distinct()
     more = more.join(pairs, ["a", "b"], "left_anti").checkpoint()
     links = links.union(_decide(more, members, docs, words, percent))
@@ -270,7 +274,7 @@ def _possible(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     for batch in batches:
         if not batch.num_rows:
             continue
-        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("cells_a", "cells_b"))
+        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COARSE) for c in ("cells_a", "cells_b"))
         apart = np.abs(left.astype(np.int16) - right).sum(1)
         both = np.asarray(batch.column("size_a")) + np.asarray(batch.column("size_b"))
         near = pa.array((100 + percent) * apart <= (100 - percent) * both)
