@@ -9,6 +9,7 @@ unless ``as_of`` is given. Jobs that store tables write under the session's
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,11 @@ from clinrisk.plans.rules import (
     clinical_rules,
 )
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE
-from clinrisk.sources.catalog import EXTRACT_TIME
+from clinrisk.sources.catalog import EXTRACT_TIME, RAW_TABLES
 from clinrisk.streaming import histories as stream_histories
 from clinrisk.streaming import visits
 from clinrisk.sources import sinks
-from clinrisk.sources.reader import extract_times, latest_extract, read_source, read_table
+from clinrisk.sources.reader import extract_times, latest_extract, read_source, read_table, source_path
 from clinrisk.sources.store import TableStore
 
 # Raw table read by the source scan job when no name is given.
@@ -479,6 +480,32 @@ def priority_change_between_extracts(spark: SparkSession, root: str) -> DataFram
     return timeline.priority_changes(timeline.scores_by_extract(model, times[-2:]), times[-2:])
 
 
+def patient_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's score at every extract, with the change from the previous one."""
+    return reports.patient_risk_trend(risk_history_by_extract(spark, root))
+
+
+def fact_patient_utilization(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Emergency visits, missed appointments and clinicians of the last twelve months, stored in full."""
+    encounters = latest_extract(spark.read.parquet(source_path(root, "raw_encounters")))
+    counts = reports.patient_utilization(dim_patient(spark, root), encounters, _run_date(spark, root, as_of))
+    return sinks.publish_table(TableStore.for_source(spark, root, "clinrisk-utilization"), counts, "fact_patient_utilization")
+
+
+def drug_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of drugs taken together in the latest extract."""
+    return reports.drug_combinations(staging.stg_patient_medications(_latest_base(spark, root, "raw_medications")))
+
+
+def priority_list_gaps(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Known patients missing from the priority list, and why."""
+    t = _gold(spark, root, as_of)
+    ids = {table: staging.read_base(spark, root, table).select("patient_id") for table in RAW_TABLES}
+    known = reduce(DataFrame.union, ids.values())
+    return reports.priority_list_gaps(known, ids["raw_demographic"], t["mart_patient_risk_main_condition"], t["dim_patient"],
+                                      t["fact_patient_clinical"], _run_date(spark, root, as_of))
+
+
 #: A short rule set for heart and vessel disease, as a caller would write their own.
 CARDIOVASCULAR_RULES = [
     {"name": "systolic_140", "condition": "tension_sistolica_media >= 140", "points": 3, "rank": 2, "label": "High blood pressure"},

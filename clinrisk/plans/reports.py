@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from clinrisk.functions.dates import instant, month_diff
+from clinrisk.functions.dates import instant, month_diff, reference_date
 from clinrisk.operators.scd2 import VALID_FROM, VALID_TO, collapse
 from clinrisk.plans.gold import LAB_COLUMNS
-from clinrisk.plans.rules import clinical_rules
+from clinrisk.operators.scoring import band
+from clinrisk.plans.rules import DEFAULT_PRIORITY, PRIORITY_BANDS, clinical_rules
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS
 from clinrisk.sources.catalog import EXTRACT_TIME
 
@@ -303,3 +304,61 @@ def history_integrity_check(spark: SparkSession, histories: Mapping[str, DataFra
         out = out.unionByName(p)
     return out
 
+
+
+# ---------------------------------------------------------------- patients over time and outside the list
+
+def patient_risk_trend(scores: DataFrame) -> DataFrame:
+    """Each score with the patient's previous one, from the nearest earlier extract that has one."""
+    before = Window.partitionBy("patient_sk").orderBy(EXTRACT_TIME)
+    return scores.select(
+        EXTRACT_TIME, "patient_sk", "patient_id_natural", "indice_riesgo", "prioridad_semaforo",
+        F.lag("indice_riesgo").over(before).alias("indice_anterior"),
+        F.lag("prioridad_semaforo").over(before).alias("prioridad_anterior"),
+        (F.col("indice_riesgo") - F.lag("indice_riesgo").over(before)).alias("cambio_indice"))
+
+
+def patient_utilization(dim_patient: DataFrame, encounters: DataFrame, as_of: dt.date) -> DataFrame:
+    """Emergency visits, missed appointments and distinct clinicians per patient in the year before ``as_of``.
+
+    ``encounters`` are the raw rows of one extract; equal rows count once.
+    """
+    end = instant(dt.datetime.combine(as_of, dt.time()))
+    year = encounters.distinct().where((F.col("encounter_at") >= F.add_months(F.lit(as_of), -12).cast("timestamp_ntz"))
+                                       & (F.col("encounter_at") < end) & F.col("seqn").isNotNull())
+    emergency = F.lower(F.trim("kind")) == "emergency"
+    counts = year.groupBy(F.col("seqn").cast("string").alias("patient_id_natural")).agg(
+        F.count(F.when(F.col("attended") & emergency, 1)).alias("num_urgencias_12m"),
+        F.count(F.when(~F.col("attended"), 1)).alias("num_no_show_12m"),
+        F.countDistinct(F.when(F.col("attended"), F.col("clinician_id"))).alias("num_medicos_distintos_12m"))
+    return dim_patient.select("patient_sk", "patient_id_natural").join(counts, "patient_id_natural", "left").select(
+        "patient_sk", "patient_id_natural", *[F.coalesce(c, F.lit(0)).cast("decimal(38,0)").alias(c) for c in counts.columns[1:]])
+
+
+def drug_combinations(medications: DataFrame) -> DataFrame:
+    """For every pair of drug codes that a patient takes together, the patients taking both and each."""
+    taken = medications.where("patient_id is not null").select("patient_id", "codigo_medicamento").distinct()
+    per_code = taken.groupBy("codigo_medicamento").agg(F.count("*").alias("n"))
+    one, other = taken.toDF("patient_id", "codigo_a"), taken.toDF("patient_id", "codigo_b")
+    pairs = one.join(other, "patient_id").where("codigo_a < codigo_b").groupBy("codigo_a", "codigo_b").agg(
+        F.count("*").alias("pacientes_ambos"))
+    return pairs.join(per_code.toDF("codigo_a", "pacientes_a"), "codigo_a").join(
+        per_code.toDF("codigo_b", "pacientes_b"), "codigo_b").select(
+        "codigo_a", "codigo_b", "pacientes_ambos", "pacientes_a", "pacientes_b")
+
+
+def priority_list_gaps(known: DataFrame, demographic: DataFrame, priority_list: DataFrame, dim_patient: DataFrame,
+                       fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Known patients without a row in the priority list, with the reason and any score computed.
+
+    ``known`` and ``demographic`` hold patient ids, in all raw tables and in the demographic one.
+    """
+    scored = dim_patient.join(fact.groupBy("patient_sk").agg(F.max("indice_riesgo").alias("indice_riesgo")), "patient_sk").select(
+        F.col("patient_id_natural").alias("patient_id"), reference_date(F.col("fecha_ultima_visita"), as_of).alias("fecha_referencia"),
+        "indice_riesgo", band(F.col("indice_riesgo"), PRIORITY_BANDS, DEFAULT_PRIORITY).alias("prioridad_semaforo"))
+    listed = priority_list.select(F.col("patient_id_natural").alias("patient_id"))
+    missing = known.where("patient_id is not null").distinct().join(listed, "patient_id", "left_anti")
+    missing = missing.join(demographic.distinct().withColumn("present", F.lit(True)), "patient_id", "left").join(scored, "patient_id", "left")
+    reason = F.when(F.col("present").isNull(), "no_demographics").when(F.col("indice_riesgo").isNull(), "set_aside")
+    return missing.select("patient_id", reason.otherwise("outside_calendar").alias("motivo"), "fecha_referencia", "indice_riesgo",
+                          "prioridad_semaforo")
