@@ -143,18 +143,22 @@ def _expression(slots: dict[str, dict], pages: int) -> str:
     return write(tree)
 
 
+def _in_region(path: str) -> bool:
+    return any(label.partition(".")[0] in REGIONS for label in path.split("/"))
+
+
 def _wrapper(slots: pa.Table) -> pa.Table:
     rows = {r["path"]: r for r in slots.sort_by([("place", "ascending"), ("path", "ascending")]).to_pylist()}
     pages = rows.pop("", {"pages": 0})["pages"]
     varied = any(r["low"] != r["high"] for r in rows.values())
-    fixed = [p for p, r in rows.items() if varied and r["low"] == r["high"] and r["pages"] >= ENOUGH_PAGES or 2 * r["linked"] > r["chars"] > 0
-             and r["times"] > 1]
+    fixed = [p for p, r in rows.items() if varied and r["low"] == r["high"] and r["pages"] >= ENOUGH_PAGES
+             or r["times"] > 1 and 2 * r["linked"] > r["chars"] and not _in_region(p)]
     return pa.table({"host": slots["host"][:1], "pages": pa.array([pages], pa.int64()), "wrapper": pa.array([_expression(rows, pages)]),
                      "fixed": pa.array([fixed], pa.list_(pa.string()))})
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """``host``, number of ``pages``, ``wrapper`` as an expression, and the ``fixed`` elements: template text and link lists."""
+    """``host``, number of ``pages``, ``wrapper`` as an expression, and the ``fixed`` elements: template text, and link lists outside articles."""
     names = "host string, path string, pages long, times long, low long, high long, chars long, linked long, place long"
     slots = pages.select(column(url).alias("url"), column(page).alias("html")).mapInArrow(_slots, names)
     slots = slots.groupBy("host", "path").agg(*[f(c).alias(c) for f, c in ((F.sum, "pages"), (F.max, "times"), (F.min, "low"),
@@ -165,7 +169,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 def main_text(page: str, fixed: set[str]) -> str:
     """The text in the slots of a page; within its article or main part, if it has one with text."""
     found = [(path, text) for path, drop, text, _ in text_blocks_of(page) if not drop and path not in fixed]
-    inside = [text for path, text in found if any(x.partition(".")[0] in REGIONS for x in path.split("/"))]
+    inside = [text for path, text in found if _in_region(path)]
     return " ".join(inside or [text for _, text in found])
 
 

@@ -153,7 +153,8 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(new)
         spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array(reach[np.append(first[1:], len(row)) - 1])], ["start", "end"])
         rows = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-        yield pa.RecordBatch.from_pydict({"row": pa.array(row[rows]), "spans": lists(np.diff(np.searchsorted(first, np.append(rows, len(row)))), spans)})
+        count = np.diff(np.searchsorted(first, np.append(rows, len(row))))
+        yield pa.RecordBatch.from_pydict({"row": pa.array(row[rows]), "spans": lists(count, spans)})
 
 
 def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
