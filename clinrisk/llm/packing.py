@@ -26,7 +26,7 @@ from clinrisk.llm.words import ALPHANUMERIC, find_words, text_blocks
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 #: How byte-level BPE splits text before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

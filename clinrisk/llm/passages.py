@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -201,15 +202,19 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, end = (base + np.asarray(spans.field(c)) for c in ("start_word", "end_word"))
         out = {name: rows.column(name) for name in rows.schema.names if name != "spans"}
         if len(start):
-            out["text"] = strings(*without(data, offsets, covered(len(data), found.start[start], found.end[end - 1])))
+            text = strings(*without(data, offsets, covered(len(data), found.start[start], found.end[end - 1])))
+            out["text"] = pc.if_else(rows.column("text").is_valid(), text, pa.scalar(None, pa.string()))
         yield pa.RecordBatch.from_pydict(out)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the words of the given passages; documents with none stay as they are."""
-    spans = passages.groupBy(F.col(doc_id).alias("id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-    marked = pack(docs, without=text, id=doc_id, text=text).join(spans, "id", "left")
-    cut = marked.select("kept", "text", "spans").where("spans is not null").mapInArrow(
-        _cut, StructType([marked.schema["kept"], marked.schema["text"]]))
-    both = marked.where("spans is null").select("kept", "text").union(cut)
+    spans = store(passages.groupBy(F.col(doc_id).alias("id")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans")))
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    packed = pack(docs, without=text, id=doc_id, text=text)
+    picked = partial(pick, wanted=id_filter(spans.select(F.col("id").cast(packed.schema["id"].dataType)), bit))
+    rest, some = (packed.withColumn("bit", bit).mapInArrow(partial(picked, inside=x), packed.schema) for x in (False, True))
+    cut = some.join(spans, "id", "left").select("kept", "text", "spans").mapInArrow(
+        _cut, StructType([packed.schema["kept"], packed.schema["text"]]))
+    both = rest.select("kept", "text").union(cut)
     return unpack(both, {text: F.col("text")}).select([column(c) for c in docs.columns])

@@ -21,7 +21,13 @@ from clinrisk.llm.warc import read_warc, write_warc
 from clinrisk.sources.store import checkpoint_root
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let this session's Arrow batches hold 4 MB: ten thousand long texts, the usual size, fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -7,6 +7,7 @@ all other characters on one side. A-Z count as a-z in the hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -44,6 +45,14 @@ class Words(NamedTuple):
     parts: "Substrings"
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks and stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into runs of at most 4096 rows with about ``block_bytes`` of text.
@@ -66,6 +75,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
             j = min(j, i + BLOCK_ROWS, batch.num_rows)
             yield batch.slice(i, j - i), data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
             i = j
+    release_memory()
 
 
 def text_pairs(batches: Iterable[pa.RecordBatch], left: str, right: str) -> Iterator[tuple]:
@@ -197,6 +207,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> I
             held, number = [whole.slice(cut)], whole.num_rows - cut
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def id_filter(ids: DataFrame, bit: Column) -> np.ndarray:
