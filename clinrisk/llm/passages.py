@@ -6,6 +6,12 @@ with the range in which no other is smaller, a node of the Cartesian tree over t
 Only windows that hold a passage of the minimum length count. Windows of different documents
 whose token, and smallest neighbour under a second hash, agree are joined; the ranges they
 agree on are gathered over all hash functions and verified on the tokens themselves.
+
+Every window is first joined with the first document that has its key. That settles most
+passages, also those of many documents. Windows with words that no verified passage covers
+are then joined with the next documents under their key, with more in every round, until
+all words are covered or all earlier documents compared. Frequent tokens count as larger
+than all others, so lines that many documents have don't bring these together.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinrisk.llm.rows import column, pack, store, unpack
+from clinrisk.llm.signature_join import COUNTERS, shingle_counts
 from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_filter, mix, pick, runs, shingles, strings, text_blocks,
                                 text_pairs, whole_groups, without)
 
@@ -28,6 +35,11 @@ HASHES = 5
 RANGES = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("parts", pa.list_(pa.struct(
     [(name, pa.int64()) for name in ("low", "high", "source_low", "source_high")])))])
 BESIDE = 5  # tokens on either side whose smallest completes a window's signature
+FREQUENT = 32  # occurrences above the average from which a token counts as frequent
+PAIRS_AT_ONCE = 1 << 18
+GROWTH = 8  # of the number of documents that a round compares
+SHARED = "key long, id long, place long, source long, there long"
+AGREEING = "id long, source long, low long, high long, shift long"
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,13 +79,14 @@ def compact_windows(order: np.ndarray, first: np.ndarray, width: int) -> tuple[n
     return np.array(low, np.int64), at, np.array(high, np.int64)
 
 
-def _windows(batches: Iterable[pa.RecordBatch], words: int, width: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterable[pa.RecordBatch], words: int, width: int, late: np.ndarray) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches, "text"):
         tokens, first = shingles(find_words(data, offsets, NOT_SPACE), words)
         beside = np.concatenate([mix(tokens ^ np.uint64(99)), np.full(2 * BESIDE, 2**64 - 1, np.uint64)])
         beside = smallest(np.roll(beside, BESIDE), 2 * BESIDE + 1)
+        rank = late[(tokens % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(60)
         for k in range(HASHES):
-            value = mix(tokens + np.uint64(k * 0x9E3779B97F4A7C15 % 2**64))
+            value = mix(tokens + np.uint64(k * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(4) | rank
             order = np.empty(len(value), np.int64)
             order[np.argsort(value, kind="stable")] = np.arange(len(value))
             low, at, high = compact_windows(order, first, width)
@@ -84,8 +97,8 @@ def _windows(batches: Iterable[pa.RecordBatch], words: int, width: int) -> Itera
                                               "place": pa.array((at - first[doc]) << 32 | near)})
 
 
-def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join every window with the first document's window under the same key; rows come sorted."""
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows whose key an earlier document has, with the first such document's window; rows come sorted."""
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -97,18 +110,70 @@ def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source[first == 0], there[first == 0] = last[1:]
         last = key[-1], source[-1], there[-1]
         other = source != doc
-        here, there = place[other], there[other]
-        before = np.minimum(here >> 16 & 0xFFFF, there >> 16 & 0xFFFF)
-        after = np.minimum(here & 0xFFFF, there & 0xFFFF)
-        yield pa.RecordBatch.from_pydict({
-            "id": pa.array(doc[other]), "source": pa.array(source[other]), "low": pa.array((here >> 32) - before),
-            "high": pa.array((here >> 32) + after), "shift": pa.array((there >> 32) - (here >> 32))})
+        yield pa.RecordBatch.from_pydict({name: pa.array(c[other]) for name, c in
+                                          zip(("key", "id", "place", "source", "there"), (key, doc, place, source, there), strict=True)})
+
+
+def _agreed(doc: np.ndarray, here: np.ndarray, source: np.ndarray, there: np.ndarray, free: np.ndarray | None = None,
+            least: int = 0) -> pa.RecordBatch:
+    """The ranges two windows agree on; with ``free``, those of ``least`` tokens that reach a word not covered yet."""
+    before = np.minimum(here >> 16 & 0xFFFF, there >> 16 & 0xFFFF)
+    after = np.minimum(here & 0xFFFF, there & 0xFFFF)
+    rows = pa.RecordBatch.from_pydict({
+        "id": pa.array(doc), "source": pa.array(source), "low": pa.array((here >> 32) - before),
+        "high": pa.array((here >> 32) + after), "shift": pa.array((there >> 32) - (here >> 32))})
+    return rows if free is None else rows.filter(pa.array((before + after >= least) & ((free >> 16 <= before) | ((free & 0xFFFF) < after))))
+
+
+def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _agreed(*(np.asarray(batch.column(c)) for c in ("id", "place", "source", "there")))
+
 
+def _open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows with ``free``: how far the next words to the left and right are that no passage covers.
+
+    Rows come sorted by document. Those without a key are passages, from ``place`` to ``there``.
+    """
+    for ready in whole_groups(batches, "id", 50_000):
+        passage = np.asarray(ready.column("key").is_null())
+        doc, place = np.asarray(ready.column("id")), np.asarray(ready.column("place"))
+        end = np.where(passage, np.asarray(ready.column("there").fill_null(0)), (place >> 32) + (place & 0xFFFF))
+        first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+        size = np.maximum.reduceat(end, first)
+        base = np.repeat(np.cumsum(size) - size, np.diff(np.append(first, len(doc))))
+        done = covered(size.sum(), (base + place)[passage], (base + end)[passage])
+        words = np.arange(len(done))
+        left = np.maximum.accumulate(np.where(done, -0xFFFF, words))
+        right = np.minimum.accumulate(np.where(done, len(done) + 0xFFFF, words)[::-1])[::-1]
+        at = (base + (place >> 32))[~passage]
+        free = np.minimum(at - left[at], 0xFFFF) << 16 | np.minimum(right[at] - at, 0xFFFF)
+        rows = ready.filter(pa.array(~passage))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(free)], [*rows.schema.names, "free"])
 
-def _ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+
+def _others(batches: Iterable[pa.RecordBatch], begin: int, end: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Join windows with words not covered yet with those of earlier documents, from the ``begin``-th to the ``end``-th under the key.
+
+    Rows come sorted by key and document. A passage makes windows agree on ``least`` tokens or more.
+    """
+    for ready in whole_groups(batches, "key", 50_000):
+        key, doc, place, free = (np.asarray(ready.column(c)) for c in ("key", "id", "place", "free"))
+        new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))
+        group, own = np.searchsorted(key, key), np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+        number = np.minimum(group + end, own) - group - begin
+        left = np.flatnonzero((number > 0) & ((free >> 16 <= (place >> 16 & 0xFFFF)) | ((free & 0xFFFF) < (place & 0xFFFF))))
+        for part in np.split(left, np.flatnonzero(np.diff(np.cumsum(number[left]) // PAIRS_AT_ONCE)) + 1):
+            count = number[part]
+            row = np.repeat(part, count)
+            other = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - group[part] - begin, count)
+            yield _agreed(doc[row], place[row], doc[other], place[other], free[row], least)
+
+
+def _ranges(batches: Iterable[pa.RecordBatch], width: int, every: bool) -> Iterator[pa.RecordBatch]:
     """Per document and source, ranges of at least ``width`` tokens to compare; rows come sorted by document.
 
-    Sources that agree most come first, and others only where those have not been joined.
+    Sources that agree most come first, and others, unless ``every`` one is wanted, only where those have not been joined.
     """
     for ready in whole_groups(batches, "id", 50_000):
         doc, source, low, high, shift = (np.asarray(ready.column(c)) for c in ("id", "source", "low", "high", "shift"))
@@ -129,7 +194,7 @@ def _ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 parts = []
                 for a, b in zip(first, np.append(first[1:], len(own)), strict=True):
                     part = own[a:b]
-                    done[low[part[0]]:reach[b - 1]] = True
+                    done[low[part[0]]:reach[b - 1]] = not every
                     if reach[b - 1] - low[part[0]] >= width:
                         parts.append({"low": low[part[0]], "high": reach[b - 1], "source_low": max(0, (low[part] + shift[part]).min()),
                                       "source_high": (high[part] + shift[part]).max()})
@@ -141,8 +206,13 @@ def _ranges(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_pydict(out, RANGES)
 
 
+def _needed(width: int, percent: int) -> int:
+    """How many of ``width`` tokens must be common."""
+    return -(-2 * width * percent // (100 + percent))
+
+
 def _verify(batches: Iterable[pa.RecordBatch], words: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    needed = -(-2 * width * percent // (100 + percent))
+    needed = _needed(width, percent)
     for rows, *texts in text_pairs(batches, "here", "there"):
         (here, first), (there, begin) = (shingles(find_words(*t, NOT_SPACE), words) for t in texts)
         out = []
@@ -179,18 +249,35 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     width = min_words - words + 1
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    windows = docs.mapInArrow(partial(_windows, words=words, width=width), "key long, id long, place long")
-    agreeing = windows.repartition("key").sortWithinPartitions("key", "id", "place").mapInArrow(
-        _agreeing, "id long, source long, low long, high long, shift long")
+    counts = shingle_counts(docs, words)
+    late = np.clip(np.ceil(np.log2(np.maximum(counts, 1) / (counts.mean() + FREQUENT))), 0, 15).astype(np.uint64)
+    windows = docs.mapInArrow(partial(_windows, words=words, width=width, late=late), "key long, id long, place long")
+    shared = store(windows.repartition("key").sortWithinPartitions("key", "id", "place").mapInArrow(_shared, SHARED))
+    compare = partial(_compare, docs=docs, words=words, width=width, percent=percent)
+    found = store(compare(shared.mapInArrow(_agreeing, AGREEING), every=False))
+    largest = shared.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    begin, end = 0, GROWTH
+    while begin < largest:
+        done = found.select(F.lit(None).cast("long"), "id", "start_word", "source", F.col("end_word") - (words - 1))
+        left = shared.union(done).repartition("id").sortWithinPartitions("id").mapInArrow(_open, f"{SHARED}, free long")
+        left = left.repartition("key").sortWithinPartitions("key", "id", "place")
+        others = left.mapInArrow(partial(_others, begin=begin, end=end, least=_needed(width, percent)), AGREEING)
+        found = found.union(store(compare(others, every=True)))
+        begin, end = end, end * GROWTH
+    return found.distinct().withColumnsRenamed({"id": doc_id, "source": "source_id"})
+
+
+def _compare(agreeing: DataFrame, docs: DataFrame, words: int, width: int, percent: int, every: bool) -> DataFrame:
+    """Passages in the ranges on which windows agree, verified on the texts."""
     ranges = store(agreeing.repartition("id").sortWithinPartitions("id").mapInArrow(
-        partial(_ranges, width=width), "id long, source long, parts array<struct<low: long, high: long, source_low: long, source_high: long>>"))
+        partial(_ranges, width=width, every=every),
+        "id long, source long, parts array<struct<low: long, high: long, source_low: long, source_high: long>>"))
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     wanted = id_filter(ranges.select("id").union(ranges.select("source")), bit)
     texts = docs.withColumn("bit", bit).mapInArrow(partial(pick, wanted=wanted, inside=True), "id long, text string")
     both = ranges.join(texts.toDF("id", "here"), "id").join(texts.toDF("source", "there"), "source")
-    found = both.select("id", "source", "parts", "here", "there").mapInArrow(
+    return both.select("id", "source", "parts", "here", "there").mapInArrow(
         partial(_verify, words=words, width=width, percent=percent), "id long, start_word long, end_word long, source long")
-    return found.distinct().withColumnsRenamed({"id": doc_id, "source": "source_id"})
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

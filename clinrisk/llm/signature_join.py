@@ -53,6 +53,13 @@ def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
 
 
+def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the shingles of column ``text`` occur, by their hash modulo ``COUNTERS``."""
+    counts = docs.mapInArrow(partial(_frequencies, words=words), "part int, counts binary")
+    counts = counts.repartition(PARTS, "part").mapInArrow(_add, "part int, counts binary").orderBy("part").collect()
+    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in counts]) if counts else np.zeros(COUNTERS)
+
+
 def _sets(found: np.ndarray, first: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, frequent ones last, and where each text's begin."""
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -229,9 +236,7 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
     are compared by the text of any of them.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    counts = docs.mapInArrow(partial(_frequencies, words=words), "part int, counts binary")
-    counts = counts.repartition(PARTS, "part").mapInArrow(_add, "part int, counts binary").orderBy("part").collect()
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in counts]) if counts else np.zeros(COUNTERS)
+    counts = shingle_counts(docs, words)
     late = np.clip(np.log2(np.maximum(counts, 1) / max(counts.mean(), 1)), 0, 15).astype(np.uint64)
     found = store(docs.mapInArrow(partial(_members, words=words, percent=percent, late=late),
                                   "id long, member long, size long, cells binary, coarse binary, keys array<long>"))

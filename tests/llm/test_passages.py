@@ -52,5 +52,16 @@ def test_planted_passages(table):
     assert kept[2].split() == docs[2][:30] and kept[3] == " ".join(docs[3]) and kept[8] is None
 
 
+def test_first_document_has_only_part_of_a_passage(table):
+    rng = random.Random(3)
+    rows = []
+    for i in range(0, 240, 3):
+        passage = text(rng, 59)
+        rows += [(i, " ".join(text(rng, 60) + passage[7:51] + text(rng, 60)), "x", 1), (i + 1, " ".join(text(rng, 60) + passage + text(rng, 60)), "x", 1),
+                 (i + 2, " ".join(text(rng, 20) + passage + text(rng, 90)), "x", 1)]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(table(rows, SCHEMA)).collect()}
+    assert found == {(i + 2, i + 1) for i in range(0, 240, 3)}
+
+
 def test_empty_table(table):
     assert repeated_passages(table([], SCHEMA)).count() == 0
