@@ -158,9 +158,11 @@ def _others(batches: Iterable[pa.RecordBatch], begin: int, end: int, least: int)
     Rows come sorted by key and document. A passage makes windows agree on ``least`` tokens or more.
     """
     for ready in whole_groups(batches, "key", 50_000):
-        key, doc, place, free = (np.asarray(ready.column(c)) for c in ("key", "id", "place", "free"))
+        key, doc, place, source, there, free = (np.asarray(ready.column(c)) for c in ("key", "id", "place", "source", "there", "free"))
         new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))
         group, own = np.searchsorted(key, key), np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+        if not begin:  # the first document of all may have been passed over
+            yield _agreed(doc, place, source, there, free, least)
         number = np.minimum(group + end, own) - group - begin
         left = np.flatnonzero((number > 0) & ((free >> 16 <= (place >> 16 & 0xFFFF)) | ((free & 0xFFFF) < (place & 0xFFFF))))
         for part in np.split(left, np.flatnonzero(np.diff(np.cumsum(number[left]) // PAIRS_AT_ONCE)) + 1):

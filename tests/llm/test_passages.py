@@ -63,5 +63,16 @@ def test_first_document_has_only_part_of_a_passage(table):
     assert found == {(i + 2, i + 1) for i in range(0, 240, 3)}
 
 
+def test_passage_between_lines_of_another_document(table):
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 240, 3):
+        line, passage, other = text(rng, 44), text(rng, 52), text(rng, 44)
+        rows += [(i, " ".join(line + text(rng, 52) + other), "x", 1), (i + 1, " ".join(text(rng, 60) + passage + text(rng, 60)), "x", 1),
+                 (i + 2, " ".join(line + passage + other), "x", 1)]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(table(rows, SCHEMA)).collect()}
+    assert found == {(i + 2, i + 1) for i in range(0, 240, 3)}
+
+
 def test_empty_table(table):
     assert repeated_passages(table([], SCHEMA)).count() == 0
