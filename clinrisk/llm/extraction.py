@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ breadcrumb breadcrumbs sidebar widget widgets footer header masthead cookie cook
 newsletter subscribe subscription comment comments respond disqus share sharing social related recommended toolbar pagination
 pager login signup search copyright complementary contentinfo""".split())
 REGIONS = {"article", "main"}
-DEPTH = 40
+DEPTH = 40  # labels in an element path; deeper elements share the path above them
 ENOUGH_PAGES = 5
 WRAPPERS_TO_BROADCAST = 32 << 20
 
@@ -49,7 +50,8 @@ HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 
 def text_blocks_of(page: str) -> Iterator[tuple[str, bool, str, int]]:
     """Blocks of text in page order: element path, whether it is boilerplate, text, and its characters in links."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    opened: Counter[str] = Counter()
     line: list[str] = []
     linked, link, end = 0, False, 0
 
@@ -76,23 +78,27 @@ def text_blocks_of(page: str) -> Iterator[tuple[str, bool, str, int]]:
         yield from block()
         line, linked = [], 0
         if closing:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if at:
-                del stack[at:]
+            last = "" if opened[tag] else tag
+            while last != tag:
+                last = stack.pop()[0]
+                opened[last] -= 1
             continue
         if stack[-1][0] == "p" or tag in SINGLE and stack[-1][0] == tag:
-            stack.pop()
-        if tag in VOID or len(stack) > DEPTH:
+            opened[stack.pop()[0]] -= 1
+        if tag in VOID:
             continue
         names = " ".join(filter(None, (x for m in NAME.findall(attributes) for x in m))).lower()
-        inside = any(x[0] in REGIONS for x in stack)
+        inside = stack[-1][3]
         marks = {x for x in re.split(r"[\s_-]+", names) if x in MARKS}
         if inside:
             marks -= {"header"}
         drop = stack[-1][2] or tag in BOILERPLATE or bool(HIDDEN.search(attributes)) or tag == "header" and not inside
         drop = drop or bool(marks) and tag not in REGIONS | {"html", "body"}
         label = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))])
-        stack.append((tag, f"{stack[-1][1]}/{label}", drop))
+        region = tag in REGIONS and not inside
+        path = f"{stack[-1][1]}/{label}" if len(stack) <= DEPTH or region else stack[-1][1]
+        stack.append((tag, path, drop, inside or region))
+        opened[tag] += 1
     line.append(page[end:])
     yield from block()
 

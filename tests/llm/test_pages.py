@@ -27,6 +27,12 @@ def test_main_text():
     assert main_text("", set()) == ""
 
 
+def test_deep_nesting_keeps_the_article_open():
+    deep = "<div>" * 60 + "deep<nav>menu</nav>" + "</div>" * 60
+    assert main_text(f"<div><article><p>one</p>{deep}<p>two</p></article></div><p>outside</p>", set()) == "one deep two"
+    assert main_text("<div>" * 60 + "<article><p>in</p></article><p>out</p>", set()) == "in"
+
+
 def test_wrappers_find_template_text(table):
     rows = [(i, "http://News.example/x?y", page(f"<article><h1>Title {i}</h1><p>Text {i}</p><p>more {i}</p><h4>Thanks for reading</h4></article>"), "old", "old")
             for i in range(6)]
