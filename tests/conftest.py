@@ -1,13 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one sample scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from samples import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 from clinrisk import jobs
 from clinrisk.plans.reference import reference_names, reference_sql
 from clinrisk.sources.catalog import RAW_TABLES
-from conftest import data_dir
+from samples import data_dir
 
 SCALES = ["sf0.01", "odd"]
 
