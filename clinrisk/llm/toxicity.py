@@ -111,6 +111,8 @@ def _features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, keep_text: bo
         letters = LETTER[data]
         hidden = np.zeros(len(data), bool)
         hidden[1:-1] = DISGUISE[data[1:-1]] & letters[:-2] & letters[2:]
+        filled = offsets[1:] > offsets[:-1]  # a text's first and last byte have no neighbour on one side
+        hidden[offsets[:-1][filled]] = hidden[offsets[1:][filled] - 1] = False
         for flags in (CAPITAL[data], PUNCTUATION[data], data == 0x21, hidden):
             total = np.concatenate([[0], np.cumsum(flags)])
             columns.append((total[offsets[1:]] - total[offsets[:-1]]) / size)

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from clinrisk.llm.topk import top_k
-from clinrisk.llm.toxicity import score_toxicity
+from clinrisk.llm.toxicity import Lexicon, _features, score_toxicity
 
 DOCS = "doc_id long, text string, score string, label int, kept string"
 
@@ -33,6 +34,19 @@ def test_toxicity_on_held_out_texts(table):
     assert score_toxicity(table([], DOCS), table(known, "text string, toxic int")).count() == 0
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["hello abc5", "begins with a letter", "", "4x", "a$b c5d", None, "5", "x"]
+    lexicon = Lexicon([], 1, 1)
+
+    def features(order):
+        batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(order), "text": pa.array([texts[i] for i in order], pa.string())})
+        return {r["doc_id"]: r["features"] for out in _features([batch], lexicon, False) for r in out.to_pylist()}
+
+    alone = {i: features([i])[i] for i in range(len(texts))}
+    assert features(list(range(8))) == features([3, 7, 0, 1, 6, 5, 4, 2]) == alone
+    assert alone[0][9] == 0 and alone[4][9] == 2 / 7
+
+
 def test_search_equals_all_products(table):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(5, 16))
