@@ -9,6 +9,7 @@ unless ``as_of`` is given. Jobs that store tables write under the session's
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from clinrisk.operators import quality
 from clinrisk.operators.aggregates import medication_summary, one_per_key
 from clinrisk.operators.scd2 import HistorySpec, current, replay
 from clinrisk.operators.scoring import (
+    amended,
     band,
     bands_from_config,
     main_factor,
@@ -29,7 +31,7 @@ from clinrisk.operators.scoring import (
     total,
     with_points,
 )
-from clinrisk.plans import gold, reports, staging, timeline, warehouse
+from clinrisk.plans import gold, reports, staging, stored_histories, timeline, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.plans.rules import (
     DEFAULT_PRIORITY,
@@ -408,6 +410,12 @@ def patient_as_of(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_POIN
     return reports.patient_as_of(m.history("patients_snapshot"), m.history("patient_conditions_snapshot"), at)
 
 
+def patient_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The patient dimension through time: a row per patient and period without a change."""
+    h = ClinicalModel.from_root(spark, root).histories
+    return gold.patient_dimension_history(h["patients_snapshot"], h["patient_conditions_snapshot"], h["patient_oncology_snapshot"])
+
+
 def history_change_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.history_change_audit(ClinicalModel.from_root(spark, root))
 
@@ -415,19 +423,19 @@ def history_change_audit(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Per patient history and run, how many stored rows were set aside and why."""
     store, stored = warehouse.captured(spark, root)
-    runs = {name: stored.times(SNAPSHOT_RAW_TABLE[name]) for name in warehouse.PATIENT_SNAPSHOTS}
-    return reports.quarantine_report(spark, warehouse.quarantined(store), runs)
+    runs = {name: stored.times(SNAPSHOT_RAW_TABLE[name]) for name in stored_histories.PATIENT_SNAPSHOTS}
+    return reports.quarantine_report(spark, stored_histories.set_aside(store), runs)
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stored rows that each patient history set aside, with run and reason."""
-    return warehouse.quarantined(warehouse.captured(spark, root)[0])
+    return stored_histories.set_aside(warehouse.captured(spark, root)[0])
 
 
 def stored_history_as_of_run(spark: SparkSession, root: str, name: str = "patient_last_visit_snapshot",
                              run_ts: dt.datetime = dt.datetime(2025, 7, 15, 2)) -> DataFrame:
     """A stored history exactly as it stood after a given applied run."""
-    return warehouse.stored_history(warehouse.captured(spark, root)[0], name, run_ts)
+    return stored_histories.stored_history(warehouse.captured(spark, root)[0], name, run_ts)
 
 
 def check_report_history(spark: SparkSession, root: str) -> DataFrame:
@@ -466,6 +474,21 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date | None = None
     return warehouse.nightly_refresh(spark, root, as_of=as_of)
 
 
+def erase_patients(spark: SparkSession, root: str, patients: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Rehearse an erasure: the stored warehouse branched and rid of some patients; what went from each relation.
+
+    By default these are the patients who have left the demographic source. The warehouse itself
+    stays as it is; :func:`clinrisk.plans.warehouse.erase` erases in place.
+    """
+    store = warehouse.refresh(spark, root, as_of=as_of)[0]
+    if patients is None:
+        known = warehouse.Stored(store)
+        times = known.times("raw_demographic")
+        now = known.latest("raw_demographic").patients.select("patient_id")
+        patients = known.rows("raw_demographic", times).patients.select("patient_id").join(now, "patient_id", "left_anti")
+    return warehouse.erase(store.branch(f"{store.root}-erasure-{uuid.uuid4().hex}"), patients)
+
+
 # ---------------------------------------------------------------- scores over time
 
 def risk_history_by_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -530,6 +553,23 @@ def configurable_rule_scoring(spark: SparkSession, root: str, rules: list[dict]
     return scored.select("patient_sk", *[r.name for r in rule_set], "score", "band", "main_factor")
 
 
+#: The built-in rules without their upper limits, which leave the worst values without points.
+WITHOUT_UPPER_LIMITS = {
+    "puntos_imc_35_40": "imc >= 35",
+    "puntos_ldl_130_159": "colesterol_ldl_mg_dl >= 130",
+    "puntos_hba1c_6_6_4": "hba1c_porcentaje >= 6.0",
+    "puntos_col_total_200_240": "colesterol_total_mg_dl >= 200",
+}
+
+
+def rule_change_impact(spark: SparkSession, root: str, conditions: dict[str, str] = WITHOUT_UPPER_LIMITS,
+                       as_of: dt.date | None = None) -> DataFrame:
+    """Listed patients who would score differently if some rules had other conditions."""
+    m = ClinicalModel.from_root(spark, root, as_of)
+    return reports.rule_change_impact(m.profile, mart_patient_risk_main_condition(spark, root, as_of),
+                                      amended(clinical_rules(m.as_of), conditions))
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_last_visit_history(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,9 @@ UPDATED_AT = "dbt_updated_at"
 VALID_FROM = "dbt_valid_from"
 VALID_TO = "dbt_valid_to"
 HISTORY_COLUMNS = (SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO)
+# When a stored history learned of a version, and of its end.
+OPENED_RUN = "_opened_run"
+CLOSED_RUN = "_closed_run"
 
 # Internal column names; they never reach a result.
 _ROW, _USABLE, _RUN, _RUN_NO, _NEXT_RUN = "_row", "_usable", "_run", "_run_no", "_next_run"
@@ -187,7 +190,7 @@ def replay(source: DataFrame, spec: HistorySpec, run_col: str, runs: Sequence[dt
     out = versions.select(
         key, _ROW, _RUN, VALID_FROM,
         F.when(has_next, next_from).otherwise(F.col("_stretch_close")).alias(VALID_TO),
-        F.when(has_next, next_run).otherwise(F.col("_stretch_close")).alias("_closed_run"),
+        F.when(has_next, next_run).otherwise(F.col("_stretch_close")).alias(CLOSED_RUN),
     )
     cols = [F.col(key)] + [F.col(f"{_ROW}.{c}").alias(c) for c in payload] + [
         version_id(F.col(key), F.col(VALID_FROM)).alias(SCD_ID),
@@ -196,22 +199,21 @@ def replay(source: DataFrame, spec: HistorySpec, run_col: str, runs: Sequence[dt
         F.col(VALID_TO),
     ]
     if with_run_columns:
-        cols += [F.col(_RUN).alias("_opened_run"), F.col("_closed_run")]
+        cols += [F.col(_RUN).alias(OPENED_RUN), F.col(CLOSED_RUN)]
     return out.select(*cols)
 
 
-def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec,
-              run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Apply one run to ``history``; return ``(closed_now, open_after)``.
+def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec, run_ts: dt.datetime) -> DataFrame:
+    """Apply one run to ``history``: the versions open before it as they stand now, and the new ones.
 
-    ``closed_now`` holds the versions this run closed, ``open_after`` every
-    version open after the run. The history after the run is the earlier
-    closed versions plus both. Only open versions are read: closed rows never
-    change, so they are not rewritten.
+    The history after the run is the earlier closed versions plus these rows. Only open versions
+    are read: closed ones never change. Where ``history`` has the columns ``_opened_run`` and
+    ``_closed_run``, they are kept up: the run that inserted and the run that closed each version.
     """
     payload = _payload_cols(source, spec)
     key = spec.key
-    hist_cols = [key, *payload, *HISTORY_COLUMNS]
+    with_runs = OPENED_RUN in history.columns
+    hist_cols = [key, *payload, *HISTORY_COLUMNS, *((OPENED_RUN, CLOSED_RUN) if with_runs else ())]
     src = collapse(source, spec, payload).select(
         F.col(key).alias("_skey"), F.col(_USABLE).alias("_susable"), F.col(_ROW).alias("_srow"))
     open_rows = current(history).select(
@@ -235,23 +237,17 @@ def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec,
     if spec.close_deleted:
         close_at = F.when(has_open & ~in_source, run_lit).otherwise(close_at)
 
-    new_row = F.struct(
-        F.col("_skey").alias(key), *[F.col(f"_srow.{c}").alias(c) for c in payload],
-        version_id(F.col("_skey"), t).alias(SCD_ID), t.alias(UPDATED_AT), t.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    )
-    old_row = F.struct(*[F.col(f"_orow.{c}").alias(c) for c in hist_cols if c != VALID_TO],
-                       F.coalesce(close_at, F.col(f"_orow.{VALID_TO}")).alias(VALID_TO))
-    emitted = joined.select(F.inline(F.filter(
-        F.array(F.when(has_open, old_row), F.when(insert, new_row)), lambda x: x.isNotNull())))
-    closed_now = emitted.where(F.col(VALID_TO).isNotNull())
-    open_after = emitted.where(F.col(VALID_TO).isNull())
-    return closed_now, open_after
+    never = F.lit(None).cast("timestamp_ntz")
+    new_row = [F.col("_skey").alias(key), *[F.col(f"_srow.{c}").alias(c) for c in payload],
+               version_id(F.col("_skey"), t).alias(SCD_ID), t.alias(UPDATED_AT), t.alias(VALID_FROM), never.alias(VALID_TO)]
+    old_row = [*[F.col(f"_orow.{c}").alias(c) for c in (key, *payload, SCD_ID, UPDATED_AT, VALID_FROM)], close_at.alias(VALID_TO)]
+    if with_runs:
+        new_row += [run_lit.alias(OPENED_RUN), never.alias(CLOSED_RUN)]
+        old_row += [F.col(f"_orow.{OPENED_RUN}").alias(OPENED_RUN), F.when(close_at.isNotNull(), run_lit).alias(CLOSED_RUN)]
+    return joined.select(F.inline(F.filter(
+        F.array(F.when(has_open, F.struct(*old_row)), F.when(insert, F.struct(*new_row))), lambda x: x.isNotNull())))
 
 
 def merge(history: DataFrame, source: DataFrame, spec: HistorySpec, run_ts: dt.datetime) -> DataFrame:
-    """Whole history after one run: closed versions, newly closed and open ones."""
-    closed_now, open_after = apply_run(history, source, spec, run_ts)
-    earlier = history.where(F.col(VALID_TO).isNotNull())
-    return earlier.unionByName(closed_now).unionByName(open_after)
-
+    """Whole history after one run: the versions closed before it and those the run saw or made."""
+    return history.where(F.col(VALID_TO).isNotNull()).unionByName(apply_run(history, source, spec, run_ts))

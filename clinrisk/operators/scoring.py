@@ -8,7 +8,7 @@ shuffles.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -116,6 +116,14 @@ def rules_from_config(items: Sequence[Mapping[str, object]], **params: object) -
                  i.get("rank"), i.get("label")) for i in items]
 
 
+def amended(rules: Sequence[Rule], conditions: Mapping[str, str]) -> list[Rule]:
+    """The rules with other conditions (Spark SQL text) for some of them, by name."""
+    unknown = set(conditions) - {r.name for r in rules}
+    if unknown:
+        raise ValueError(f"no such rule: {', '.join(sorted(unknown))}")
+    return [replace(r, condition=F.expr(conditions[r.name])) if r.name in conditions else r for r in rules]
+
+
 def bands_from_config(items: Sequence[tuple[int, str]]) -> list[Band]:
     """Bands from ``(minimum, label)`` pairs in any order."""
     return [Band(_whole(m, f"minimum of {label}"), str(label)) for m, label in items]

@@ -8,15 +8,16 @@ passed in and never read from the clock.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinrisk.functions.dates import CALENDAR_START, calendar_columns, calendar_days, date_key, reference_date
 from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators.aggregates import latest_per_key, medication_summary
 from clinrisk.operators.joins import enrich, lookup, star_join
-from clinrisk.operators.scd2 import current
+from clinrisk.operators.scd2 import SCD_ID, VALID_FROM, VALID_TO, current
 from clinrisk.operators.scoring import score
 from clinrisk.plans.rules import (
     DEFAULT_PRIORITY,
@@ -77,6 +78,37 @@ def dim_patient(patients: DataFrame, conditions: DataFrame, oncology: DataFrame,
     return joined.select(surrogate_key(F.col("patient_id_natural")).alias("patient_sk"), *joined.columns)
 
 
+def patient_dimension_history(patients: DataFrame, conditions: DataFrame, oncology: DataFrame) -> DataFrame:
+    """The patient dimension through time: a row per patient and longest period without a change.
+
+    The versions of one history never overlap, so their bounds, walked in order, tell which version
+    of each history is in force after each bound. A patient costs one sort over their own bounds,
+    and no history is joined with another. Periods without a demographic version give no row.
+    """
+    key = "patient_id"
+    sources = {"demo": (patients, DEMOGRAPHIC_COLUMNS), "cond": (conditions, CONDITION_CODES), "onc": (oncology, ("es_paciente_oncologico",))}
+    bounds = []
+    for name, (history, columns) in sources.items():
+        row = F.struct(F.col(SCD_ID).alias("version"), *[F.col(c) for c in columns])
+        own = history.where(F.col(key).isNotNull() & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col(VALID_FROM))))
+        # a version takes over where it begins; where it ends without a successor, nothing is in force
+        begin = own.select(key, F.col(VALID_FROM).alias("at"), F.struct(F.lit(1).alias("began"), row.alias("row")).alias(name))
+        end = own.where(F.col(VALID_TO).isNotNull()).select(
+            key, F.col(VALID_TO).alias("at"), F.struct(F.lit(0).alias("began"), F.lit(None).cast(history.select(row.alias("row")).schema["row"].dataType).alias("row")).alias(name))
+        bounds.append(begin.unionByName(end))
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), bounds)
+    moments = changes.groupBy(key, "at").agg(*[F.max(name).alias(name) for name in sources])
+    walked = Window.partitionBy(key).orderBy("at")
+    held = moments.select(key, "at", *[F.last(name, ignorenulls=True).over(walked)["row"].alias(name) for name in sources])
+    same = reduce(lambda a, b: a & b, [F.col(f"{n}.version").eqNullSafe(F.lag(f"{n}.version").over(walked)) for n in sources])
+    kept = held.withColumn("same", same & (F.row_number().over(walked) > 1)).where("not same")
+    periods = kept.withColumn("until", F.lead("at").over(walked)).where("demo is not null")
+    return periods.select(
+        surrogate_key(F.col(key)).alias("patient_sk"), F.col(key).alias("patient_id_natural"),
+        F.col("at").alias("valido_desde"), F.col("until").alias("valido_hasta"),
+        *[F.col(f"{name}.{c}").alias(c) for name, (_, columns) in sources.items() for c in columns])
+
+
 # ---------------------------------------------------------------- clinical fact
 
 def clinical_profile(dim_patient_df: DataFrame, vitals: DataFrame, labs: DataFrame, medications: DataFrame,

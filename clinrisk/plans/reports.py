@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from clinrisk.functions.dates import instant, month_diff, reference_date
 from clinrisk.operators.scd2 import VALID_FROM, VALID_TO, collapse
 from clinrisk.plans.gold import LAB_COLUMNS
-from clinrisk.operators.scoring import band
+from clinrisk.operators.scoring import Rule, band, total, with_points
 from clinrisk.plans.rules import DEFAULT_PRIORITY, PRIORITY_BANDS, clinical_rules
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS
 from clinrisk.sources.catalog import EXTRACT_TIME
@@ -362,3 +362,18 @@ def priority_list_gaps(known: DataFrame, demographic: DataFrame, priority_list:
     reason = F.when(F.col("present").isNull(), "no_demographics").when(F.col("indice_riesgo").isNull(), "set_aside")
     return missing.select("patient_id", reason.otherwise("outside_calendar").alias("motivo"), "fecha_referencia", "indice_riesgo",
                           "prioridad_semaforo")
+
+
+def rule_change_impact(profile: DataFrame, priority_list: DataFrame, proposed: Sequence[Rule]) -> DataFrame:
+    """Listed patients whose risk index would differ under other rules, with index and priority before and after.
+
+    A patient with several profile rows takes the highest index of them.
+    """
+    best = with_points(profile, proposed).select("patient_sk", total(proposed).alias("_index")) \
+        .groupBy("patient_sk").agg(F.max("_index").alias("indice_propuesto"))
+    now = priority_list.select("patient_sk", "patient_id_natural", F.col("indice_riesgo").alias("indice_actual"),
+                               F.col("prioridad_semaforo").alias("prioridad_actual"))
+    then = band(F.col("indice_propuesto"), PRIORITY_BANDS, DEFAULT_PRIORITY)
+    changed = now.join(best, "patient_sk").where(F.col("indice_actual") != F.col("indice_propuesto"))
+    return changed.select("patient_sk", "patient_id_natural", "indice_actual", "prioridad_actual", "indice_propuesto",
+                          then.alias("prioridad_propuesta"), (then != F.col("prioridad_actual")).alias("cambia_prioridad"))

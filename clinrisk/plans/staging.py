@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clinrisk.functions.codes import decode
 from clinrisk.operators.aggregates import one_per_key
 from clinrisk.operators.conform import conform
-from clinrisk.sources.catalog import EXTRACT_TIME, RAW_COLUMNS, RAW_TABLES, resolve_table
+from clinrisk.sources.catalog import EXTRACT_TIME, KEY, RAW_COLUMNS, RAW_TABLES, resolve_table
 from clinrisk.sources.reader import read_source
 
 # Sex codes of the demographic survey and their labels.
@@ -131,6 +131,13 @@ def read_base(spark: SparkSession, root: str, table: str) -> DataFrame:
     return base(read_source(spark, root, table), table)
 
 
+def untyped(spark: SparkSession, table: str) -> DataFrame:
+    """A raw table without rows, with its declared columns."""
+    raw = {"string": "string", "boolean": "boolean", "timestamp_ntz": "timestamp_ntz"}
+    columns = [f"{m.raw} {raw.get(m.type, 'double')}" for m in RAW_COLUMNS[table]]
+    return spark.createDataFrame([], f"{KEY} long, {', '.join(columns)}, {EXTRACT_TIME} timestamp_ntz")
+
+
 def stage(raw: Mapping[str, DataFrame]) -> Staged:
     """Staging relations from raw tables keyed by raw table name (built lazily)."""
     return Staged(raw)

@@ -4,9 +4,11 @@ Unlike :class:`clinrisk.plans.model.ClinicalModel`, which computes everything
 lazily from the raw tables, these jobs write their results to a
 :class:`~clinrisk.sources.store.TableStore`, and write only what is new:
 
-* an extract is typed and stored once, and one that changed after that is refused;
-* a history run reads the open versions and writes those it closed and those open after it, so
-  closed versions are never copied. Runs already applied are skipped, earlier ones refused;
+* an extract is typed and stored once. Its files are known by name, size and time; only an extract
+  whose files are new is read again, and one whose rows changed is refused unless :func:`restate`
+  is called;
+* a history run reads the open versions and writes them once
+  (see :mod:`clinrisk.plans.stored_histories`);
 * gold tables are built again only after a new run or for another run date;
 * every check report is kept.
 
@@ -18,97 +20,154 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.functions.dates import instant
-from clinrisk.operators import scd2
+from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators.quality import run_checks
 from clinrisk.plans import gold, staging
 from clinrisk.plans.checks import DECLARED_CHECKS
 from clinrisk.plans.model import next_day
-from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
+from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOTS, snapshot_source
+from clinrisk.plans.stored_histories import (
+    PATIENT_SNAPSHOTS,
+    ChangedExtractError,
+    capture,
+    part_filters,
+    replay_from,
+    rewrite,
+    stored_histories,
+    stored_history,
+    together,
+    version_counts,
+)
 from clinrisk.sources.catalog import EXTRACT_TIME, KEY, RAW_TABLES
-from clinrisk.sources.reader import read_source
+from clinrisk.sources.reader import extract_times, read_source, source_path
 from clinrisk.sources.store import TableStore
 
-PATIENT_SNAPSHOTS = tuple(s for s in SNAPSHOTS if SNAPSHOT_SPECS[s].key == "patient_id")
-LOAD_COUNTS = "source string, extracted_at timestamp_ntz, rows_read long, rows_null_key long, patients long"
+LOADS = ("loads", "extracts")
+LOAD_COUNTS = ("source", EXTRACT_TIME, "rows_read", "rows_null_key", "patients")
 
 
-class RunOrderError(ValueError):
-    """A history run is older than the last run already applied."""
-
+# ---------------------------------------------------------------- ingest
 
-class ChangedExtractError(ValueError):
-    """An extract that is stored already has come again with other rows."""
+def _file(source: str = "_metadata") -> Column:
+    return F.xxhash64(f"{source}.file_path", f"{source}.file_size", f"{source}.file_modification_time").cast("decimal(38,0)")
 
 
-class EmptyRunError(ValueError):
-    """A run without any row would close every version of a history."""
+def listed_files(spark: SparkSession, raw_root: str) -> str:
+    """A digest of the names, sizes and times of all raw files; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([source_path(raw_root, t) for t in RAW_TABLES])
+    number, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{number} files, hash {total}"
 
 
-# ---------------------------------------------------------------- ingest
-
-def ingest(spark: SparkSession, raw_root: str, store: TableStore, until: dt.datetime | None = None) -> DataFrame:
-    """Type and store the extracts that are not stored yet; return per-extract load counts.
-
-    All are written before any is committed, so an overflowing cast publishes nothing.
-    ``until`` leaves out later extracts.
-    """
-    raw = {t: read_source(spark, raw_root, t) for t in RAW_TABLES}
-    held = {(e.name, e.run_ts): e.digest for e in store.entries("staging")}
-    counts = load_counts(raw)
-    rows = (counts if until is None else counts.where(F.col(EXTRACT_TIME) <= instant(until))).collect()  # one per extract
-    written = []
-    for r in rows:
-        digest = f"{r.rows_read} rows, {r.rows_null_key} without a key, {r.patients} patients"
-        if (r.source, r.extracted_at) not in held:
-            own = staging.base(raw[r.source].where(F.col(EXTRACT_TIME) == instant(r.extracted_at)), r.source)
-            written.append(("staging", r.source, r.extracted_at, store.write(own, "staging", r.source, r.extracted_at), digest))
-        elif held[r.source, r.extracted_at] != digest:
-            raise ChangedExtractError(f"{r.source} of {r.extracted_at}: {held[r.source, r.extracted_at]} are stored, {digest} came")
-    if written:
-        store.commit(written)
-    return spark.createDataFrame(rows, LOAD_COUNTS)
+def extract_files(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """Per extract of a raw table, a digest of the files that hold it; reads the extract times only."""
+    rows = spark.read.parquet(source_path(raw_root, table)).where(F.col(EXTRACT_TIME).isNotNull())
+    return rows.select(EXTRACT_TIME, _file().alias("file")).distinct().groupBy(EXTRACT_TIME).agg(
+        F.sum("file").cast("string").alias("files")).select(F.lit(table).alias("source"), EXTRACT_TIME, "files")
 
 
 def load_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw table and extract: rows read, rows with a NULL key and distinct patients."""
-    parts = [
+    """Per raw table and extract: rows read, rows with a NULL key, distinct patients and a digest of all values."""
+    return reduce(DataFrame.unionByName, [
         df.where(F.col(EXTRACT_TIME).isNotNull()).groupBy(EXTRACT_TIME).agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col(KEY).isNull(), F.lit(1))).alias("rows_null_key"),
             F.countDistinct(KEY).alias("patients"),
-        ).select(F.lit(t).alias("source"), EXTRACT_TIME, "rows_read", "rows_null_key", "patients")
-        for t, df in raw.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string").alias("content"),
+        ).select(F.lit(t).alias("source"), *LOAD_COUNTS[1:], "content") for t, df in raw.items()])
+
+
+def _loads(store: TableStore) -> dict[tuple[str, dt.datetime], dict]:
+    """What is known of every stored extract: one row each, so few."""
+    rows = store.read(*LOADS)
+    return {} if rows is None else {(r.source, r[EXTRACT_TIME]): r.asDict() for r in rows.collect()}
+
+
+def _load_entry(store: TableStore, loads: Mapping[tuple, dict], digest: str | None = None) -> tuple:
+    schema = f"source string, {EXTRACT_TIME} timestamp_ntz, rows_read long, rows_null_key long, patients long, content string, files string"
+    rows = [tuple(r[c.split()[0]] for c in schema.split(", ")) for r in loads.values()]
+    return (*LOADS, None, store.write(store.spark.createDataFrame(rows, schema).coalesce(1), *LOADS), digest)
+
+
+def _extract_label(at: dt.datetime) -> str:
+    """The digits of an extract's time, as Spark writes it."""
+    return f"{at:%Y%m%d%H%M%S}" + (f"{at:%f}".rstrip("0") if at.microsecond else "")
+
+
+def _store_extracts(store: TableStore, raw: DataFrame, table: str, contents: Mapping[dt.datetime, str]) -> list[tuple]:
+    """Type the given extracts of a raw table and write them, each to a folder of its own."""
+    rows = staging.base(raw.where(F.col(EXTRACT_TIME).isin([instant(t) for t in contents])), table)
+    label = F.regexp_replace(F.col(EXTRACT_TIME).cast("string"), "[^0-9]", "")
+    path = store.write(rows.withColumn("extract", label), "staging", table, partition_by=["extract"])
+    return [("staging", table, t, f"{path}/extract={_extract_label(t)}", content) for t, content in contents.items()]
+
+
+def ingest(store: TableStore, raw: Mapping[str, DataFrame], until: dt.datetime | None = None,
+           files: Mapping[tuple[str, dt.datetime], str] | None = None, listing: str | None = None) -> None:
+    """Type and store the extracts of some raw tables that are not stored yet.
+
+    ``files`` tells which files hold each extract; those of known files are not read. An extract
+    that is stored already and comes with other rows is refused. All are written before any is
+    committed, so an overflowing cast publishes nothing. ``until`` leaves out later extracts.
+    """
+    held = _loads(store)
+    if files is not None:
+        new = {t: [at for (table, at), own in files.items() if table == t and (until is None or at <= until)
+                   and held.get((t, at), {}).get("files") != own] for t in raw}
+        raw = {t: df.where(F.col(EXTRACT_TIME).isin([instant(at) for at in new[t]])) for t, df in raw.items() if new[t]}
+    elif until is not None:
+        raw = {t: df.where(F.col(EXTRACT_TIME) <= instant(until)) for t, df in raw.items()}
+    came = {(r.source, r[EXTRACT_TIME]): r.asDict() | {"files": (files or {}).get((r.source, r[EXTRACT_TIME]))}
+            for r in (load_counts(raw).collect() if raw else [])}
+    for (table, at), r in came.items():
+        if (table, at) in held and held[table, at]["content"] != r["content"]:
+            raise ChangedExtractError(f"{table} of {at} is stored with {held[table, at]['rows_read']} rows, and other values came in "
+                                      f"{r['rows_read']} rows: restate it to replace what is stored")
+    due = {t: {at: r["content"] for (table, at), r in came.items() if table == t and (t, at) not in held} for t in raw}
+    written = together([lambda t=t, own=own: _store_extracts(store, raw[t], t, own) for t, own in due.items() if own])
+    if came or listing is not None:
+        store.commit([e for own in written for e in own] + [_load_entry(store, held | came, listing)])
+
+
+def ingest_root(spark: SparkSession, raw_root: str, store: TableStore, until: dt.datetime | None = None) -> None:
+    """Store the new extracts of a raw folder. A folder whose files are all known is only listed."""
+    listing = f"{listed_files(spark, raw_root)} until {until}"
+    last = store.latest(*LOADS)
+    if last is None or last.digest != listing:
+        raw = {t: read_source(spark, raw_root, t) for t in RAW_TABLES}
+        files = reduce(DataFrame.unionByName, [extract_files(spark, raw_root, t) for t in RAW_TABLES]).collect()
+        ingest(store, raw, until, {(r.source, r[EXTRACT_TIME]): r.files for r in files}, listing)
 
 
 class Stored:
     """The typed extracts of a store, read by extract."""
 
-    def __init__(self, store: TableStore, raw_root: str):
-        self.store, self.raw_root = store, raw_root
+    def __init__(self, store: TableStore):
+        self.store = store
 
     def times(self, table: str) -> list[dt.datetime]:
-        return sorted({e.run_ts for e in self.store.entries("staging", table)})
+        return [e.run_ts for e in self.store.entries("staging", table)]
 
     def rows(self, table: str, times: Sequence[dt.datetime]) -> staging.Staged:
         """Staging relations over the given extracts of one table."""
+        none = staging.Staged({table: staging.untyped(self.store.spark, table)}).base(table)
         paths = [e.path for e in self.store.entries("staging", table) if e.run_ts in times]
-        if paths:
-            return staging.Staged({table: self.store.spark.read.parquet(*paths)}, typed=True)
-        return staging.Staged({table: read_source(self.store.spark, self.raw_root, table).where(F.lit(False))})
+        return staging.Staged({table: self.store.spark.read.schema(none.schema).parquet(*paths) if paths else none}, typed=True)
 
     def latest(self, table: str) -> staging.Staged:
         return self.rows(table, self.times(table)[-1:])
 
+    def source(self, name: str, run_ts: dt.datetime) -> DataFrame:
+        """Rows of one extract as a history takes them."""
+        return snapshot_source(self.rows(SNAPSHOT_RAW_TABLE[name], [run_ts]), name).drop(EXTRACT_TIME)
+
     def as_of(self) -> dt.date:
         """The day after the latest extract of any table."""
         times = [t for table in RAW_TABLES for t in self.times(table)]
@@ -117,113 +176,107 @@ class Stored:
         return next_day(max(times))
 
 
-# ---------------------------------------------------------------- histories
+def _contents(store: TableStore) -> dict[str, dict[dt.datetime, str]]:
+    """A digest of the rows of every stored extract, by raw table and time."""
+    return {t: {e.run_ts: e.digest for e in store.entries("staging", t)} for t in RAW_TABLES}
+
+
+def keep_histories(store: TableStore, raw: Mapping[str, DataFrame]) -> None:
+    """Store the extracts of some raw tables and apply them to the histories kept over these tables."""
+    ingest(store, raw)
+    capture(store, _contents(store), Stored(store).source)
 
-def _quarantine(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
-    """Rows of one run set aside: NULL keys, and the distinct rows of keys with several."""
-    distinct = source.where(F.col(key).isNotNull()).dropDuplicates()
-    repeated_keys = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    repeated = distinct.join(repeated_keys, key, "left_semi").withColumn("reason", F.lit("repeated_key"))
-    nulls = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    return nulls.unionByName(repeated).withColumn(EXTRACT_TIME, instant(run_ts))
 
+# ---------------------------------------------------------------- corrections
 
-def apply_history_run(store: TableStore, name: str, source_run: DataFrame, run_ts: dt.datetime) -> bool:
-    """Apply one run to a stored history; False when it was already applied with the same rows.
+def restate(store: TableStore, table: str, extract: DataFrame) -> bool:
+    """Replace a stored extract by its corrected delivery; False when it holds the same rows.
 
-    Other rows for an applied run, an earlier run, and an empty run that would close every
-    version are refused.
+    ``extract`` holds the raw rows of one extract. The histories over the table are rewound to the
+    run before it and replayed from there; later extracts stay as they are stored. Everything
+    becomes visible in one commit, so a stop midway leaves the store as it was. Gold tables are
+    built again at the next refresh.
     """
-    spec = SNAPSHOT_SPECS[name]
-    applied = {e.run_ts: e.digest for e in store.entries("history", name)}
-    number, total = source_run.agg(F.count("*"), F.sum(F.xxhash64(*source_run.columns).cast("decimal(38,0)"))).first()
-    digest = f"{number} rows, hash {total}"
-    if run_ts in applied:
-        if applied[run_ts] != digest:
-            raise ChangedExtractError(f"{name}: run {run_ts} was applied with {applied[run_ts]}, and {digest} came")
+    times = extract_times(extract)
+    if len(times) != 1:
+        raise ValueError(f"a corrected delivery holds one extract, not {len(times)}")
+    at, held = times[0], _loads(store)
+    if (table, at) not in held:
+        raise LookupError(f"{table} of {at} was never stored, so there is nothing to correct")
+    came = load_counts({table: extract}).first().asDict() | {"files": None}
+    if came["content"] == held[table, at]["content"]:
         return False
-    if applied and run_ts < max(applied):
-        raise RunOrderError(f"{name}: run {run_ts} is earlier than the last applied run {max(applied)}")
-    if spec.close_deleted and not number:
-        raise EmptyRunError(f"{name}: run {run_ts} has no rows")
-    schema = scd2.history_schema(source_run.schema)
-    before = store.read("history", name, schema) if applied else scd2.empty_history(store.spark, source_run.schema)
-    closed, opened = scd2.apply_run(before, source_run, spec, run_ts)
-    entries = [("closed", name, run_ts, store.write(closed, "closed", name, run_ts)),
-               ("history", name, run_ts, store.write(opened, "history", name, run_ts), digest)]
-    if name in PATIENT_SNAPSHOTS:
-        q = _quarantine(source_run, spec.key, run_ts)
-        entries.append(("quarantine", name, run_ts, store.write(q, "quarantine", name, run_ts)))
-    store.commit(entries)
-    return True
-
+    entries = _store_extracts(store, extract, table, {at: came["content"]})
+    corrected = staging.Staged({table: store.spark.read.parquet(entries[0][3])}, typed=True)
+    stored, digests = Stored(store), _contents(store)[table] | {at: came["content"]}
 
-def capture(store: TableStore, stored: Stored) -> None:
-    """Apply every stored extract, oldest first, to all five histories before the next one."""
-    done = {(e.name, e.run_ts) for e in store.entries("history")}
-    for run_ts in sorted({t for table in RAW_TABLES for t in stored.times(table)}):
-        for name in SNAPSHOTS:
-            table = SNAPSHOT_RAW_TABLE[name]
-            if run_ts in stored.times(table) and (name, run_ts) not in done:
-                apply_history_run(store, name, snapshot_source(stored.rows(table, [run_ts]), name).drop(EXTRACT_TIME), run_ts)
+    def source(name: str, run_ts: dt.datetime) -> DataFrame:
+        return snapshot_source(corrected, name).drop(EXTRACT_TIME) if run_ts == at else stored.source(name, run_ts)
 
+    own = [n for n in SNAPSHOTS if SNAPSHOT_RAW_TABLE[n] == table and any(e.run_ts == at for e in store.entries("history", n))]
+    replayed = together([lambda n=n: replay_from(store, n, at, digests, source) for n in own])
+    store.commit(entries + [e for r in replayed for e in r] + [_load_entry(store, held | {(table, at): came})])
+    return True
 
-def history_paths(store: TableStore, name: str, run_ts: dt.datetime | None = None) -> list[str]:
-    """Folders that make up a history after a run, the last by default: its open versions and all closed ones."""
-    runs = [e.run_ts for e in store.entries("history", name)]
-    run_ts = max(runs, default=None) if run_ts is None else run_ts
-    if run_ts not in runs:
-        raise LookupError(f"{name}: run {run_ts} was never applied")
-    return [e.path for e in store.entries("history", name) if e.run_ts == run_ts] + [
-        e.path for e in store.entries("closed", name) if e.run_ts <= run_ts]
 
+#: Per relation that holds patients: its kind and name in the store, and how it names a patient.
+PATIENT_RELATIONS = {
+    **{t: ("staging", t, "patient_id") for t in RAW_TABLES},
+    **{n: ("history", n, "patient_id") for n in PATIENT_SNAPSHOTS},
+    "dim_patient": ("gold", "dim_patient", "patient_id_natural"),
+    "fact_patient_clinical": ("gold", "fact_patient_clinical", "patient_sk"),
+}
 
-def stored_history(store: TableStore, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """A history exactly as it stood after a given applied run, the last by default."""
-    return store.spark.read.parquet(*history_paths(store, name, run_ts))
 
+def erase(store: TableStore, patients: DataFrame) -> DataFrame:
+    """Erase the patients of a column ``patient_id`` from every stored relation; what was removed from each.
 
-def stored_histories(store: TableStore, stored: Stored) -> dict[str, DataFrame]:
-    """All five histories after their last run; empty ones where no run was applied."""
-    out = {}
-    for name in SNAPSHOTS:
-        if store.entries("history", name):
-            out[name] = stored_history(store, name)
-        else:
-            source = snapshot_source(stored.rows(SNAPSHOT_RAW_TABLE[name], []), name).drop(EXTRACT_TIME)
-            out[name] = scd2.empty_history(store.spark, source.schema)
-    return out
-
-
-def version_counts(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Per history: versions, open and closed versions, distinct keys."""
-    parts = []
-    for name, h in histories.items():
-        key = SNAPSHOT_SPECS[name].key
-        parts.append(h.agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.count(F.when(F.col(scd2.VALID_TO).isNull(), F.lit(1))).alias("open_versions"),
-            F.count(F.when(F.col(scd2.VALID_TO).isNotNull(), F.lit(1))).alias("closed_versions"),
-            F.countDistinct(key).alias("keys"),
-        ).select(F.lit(name).alias("snapshot"), "versions", "open_versions", "closed_versions", "keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def quarantined(store: TableStore) -> DataFrame:
-    """Stored rows that the patient histories set aside, with history, run and reason."""
-    out = None
-    for name in PATIENT_SNAPSHOTS:
-        paths = [e.path for e in store.entries("quarantine", name)]
-        if paths:
-            own = store.spark.read.parquet(*paths).withColumn("snapshot", F.lit(name))
-            out = own if out is None else out.unionByName(own, allowMissingColumns=True)
-    if out is None:
-        raise RuntimeError(f"no run has been applied in {store.root}")
-    first = ["snapshot", EXTRACT_TIME, "reason", "patient_id"]
-    return out.select(*first, *[c for c in out.columns if c not in first])
+    Typed extracts, histories with all their earlier states, set-aside rows and gold tables are
+    written anew without them and replaced in one commit. The folders that held them are listed by
+    :meth:`~clinrisk.sources.store.TableStore.retired`, for the storage's own tools to delete.
+    Rows without a patient id stay.
+    """
+    spark = store.spark
+    erased = patients.select("patient_id").where("patient_id is not null").distinct().persist()
+    names = {"patient_sk": erased.select(surrogate_key(F.col("patient_id")).alias("patient_sk"))}
+
+    def without(df: DataFrame, key: str = "patient_id") -> DataFrame:
+        return df.join(names.get(key, erased.withColumnRenamed("patient_id", key)), key, "left_anti").select(df.columns)
+
+    def counted(df: DataFrame, key: str, relation: str) -> DataFrame:
+        ids = names.get(key, erased.withColumnRenamed("patient_id", key)).withColumn("_erased", F.lit(True))
+        gone = F.col("_erased")
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(ids, key, "left")
+        return per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_before"),
+                           F.coalesce(F.sum(F.when(gone, F.col("_n"))), F.lit(0)).alias("rows_removed"),
+                           F.count(gone).alias("patients_removed")).select(
+            F.lit(relation).alias("relation"), "rows_before", "rows_removed",
+            (F.col("rows_before") - F.col("rows_removed")).alias("rows_left"), "patients_removed")
+
+    stored, histories = Stored(store), stored_histories(store)
+
+    def relation(kind: str, name: str) -> DataFrame:
+        if kind == "staging":
+            return stored.rows(name, stored.times(name)).base(name)
+        return histories[name] if kind == "history" else store.read(kind, name)
+
+    report = reduce(DataFrame.unionByName, [counted(relation(kind, name), key, label)
+                                            for label, (kind, name, key) in PATIENT_RELATIONS.items()]).collect()  # twelve rows
+
+    def again(entry, key: str) -> tuple:
+        rows = without(spark.read.parquet(entry.path), key)
+        return entry.kind, entry.name, entry.run_ts, store.write(rows, entry.kind, entry.name, entry.run_ts), entry.digest
+
+    removed = {r.relation for r in report if r.rows_removed}
+    tasks = [lambda e=e, key=key: [again(e, key)] for label, (kind, name, key) in PATIENT_RELATIONS.items()
+             if kind != "history" and label in removed for e in store.entries(kind, name)]
+    tasks += [lambda n=n: rewrite(store, n, without) for n in PATIENT_SNAPSHOTS if n in removed]
+    tasks += [lambda e=e: [again(e, "patient_id")] for n in PATIENT_SNAPSHOTS for e in store.entries("quarantine", n)]
+    store.commit([e for own in together(tasks) for e in own])
+    erased.unpersist()
+    if _published(store) is not None:
+        publish(store)
+    return spark.createDataFrame(report, "relation string, rows_before long, rows_removed long, rows_left long, patients_removed long")
 
 
 # ---------------------------------------------------------------- gold
@@ -234,11 +287,11 @@ GOLD = ("dim_date", "dim_patient", "fact_patient_clinical")
 def build_gold(store: TableStore, stored: Stored, as_of: dt.date) -> dict[str, DataFrame]:
     """Calendar, patient dimension and fact, read from the store; replaced in full when a run or the date is new."""
     spark = store.spark
-    runs = sorted((e.name, str(e.run_ts)) for kind in ("staging", "history") for e in store.entries(kind))
+    runs = sorted((e.name, str(e.run_ts), e.digest) for kind in ("staging", "history") for e in store.entries(kind))
     state = hashlib.md5(repr((as_of, runs)).encode()).hexdigest()
     last = {name: store.latest("gold", name) for name in GOLD}
     if any(e is None or e.digest != state for e in last.values()):
-        h = stored_histories(store, stored)
+        h = stored_histories(store)
         written = {"dim_date": store.write(gold.dim_date(spark, as_of), "gold", "dim_date")}
         dim_patient = gold.dim_patient(h["patients_snapshot"], h["patient_conditions_snapshot"],
                                        h["patient_oncology_snapshot"], h["patient_last_visit_snapshot"])
@@ -302,63 +355,82 @@ MART_VIEWS = {
 }
 
 
+def _views(store: TableStore) -> dict[str, dict[str, str]]:
+    """The view texts of the relations in force, by layer and name."""
+
+    def rows(source: str, where: str = "") -> str:
+        return f"SELECT * FROM parquet.`{source}`{where}"
+
+    staged, views = {}, {"staging": {}, "snapshots": {}, "marts": {}}
+    for t in RAW_TABLES:
+        paths = [e.path for e in store.entries("staging", t)]
+        if paths:
+            staged[t] = " UNION ALL ".join(rows(p) for p in paths)
+            views["staging"]["base_raw_extra_information" if t == "raw_extra_information" else f"base_{t.removeprefix('raw_')}"] = staged[t]
+    if len(staged) == len(RAW_TABLES):
+        views["staging"] |= {name: sql.format(db=namespace(store, "staging")) for name, sql in STAGING_VIEWS.items()}
+    for name in SNAPSHOTS:
+        entries = store.entries("history", name)
+        if entries:
+            columns = ", ".join(stored_history(store, name).columns)
+            views["snapshots"][name] = " UNION ALL ".join(
+                f"SELECT {columns} FROM parquet.`{folder}` WHERE {where}" for folder, where in part_filters(entries).items())
+    if store.latest("gold", "fact_patient_clinical") is not None:
+        views["marts"] = {name: rows(store.latest("gold", name).path) for name in GOLD}
+        views["marts"] |= {name: sql.format(db=namespace(store, "marts")) for name, sql in MART_VIEWS.items()}
+    return views
+
+
+def _published(store: TableStore) -> str | None:
+    """The number of the commit that the catalog shows, or None."""
+    name = f"{namespace(store, 'snapshots')}.patients_snapshot"
+    if not store.spark.catalog.tableExists(name):
+        return None
+    return store.spark.sql(f"SHOW TBLPROPERTIES {name} ('commit')").first()[1]
+
+
 def publish(store: TableStore) -> None:
-    """Show the latest stored relations in three catalog namespaces.
+    """Show the relations in force in three catalog namespaces, unless the catalog shows them already.
 
     All are views, which are replaced in one step, so a reader finds the old one or the new one.
     """
     spark = store.spark
-
-    def view(layer: str, name: str, paths: Sequence[str]) -> None:
-        parts = ",".join(p.removeprefix(f"{store.root}/") for p in paths)
-        source = f"{store.root}/{{{parts}}}" if len(paths) > 1 else paths[0]
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace(store, layer)}.{name} AS SELECT * FROM parquet.`{source}`")
-
-    for layer in ("staging", "snapshots", "marts"):
+    number = str(max((e.number for e in store.log() if e.kind != "checks"), default=0))
+    if _published(store) == number:
+        return
+    for layer, views in _views(store).items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace(store, layer)} LOCATION '{store.root}/catalog/{layer}'")
-    stored = {t: [e.path for e in store.entries("staging", t)] for t in RAW_TABLES}
-    for t, paths in stored.items():
-        if paths:
-            view("staging", "base_raw_extra_information" if t == "raw_extra_information" else f"base_{t.removeprefix('raw_')}", paths)
-    if all(stored.values()):
-        db = namespace(store, "staging")
-        for name, sql in STAGING_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {sql.format(db=db)}")
-    for name in SNAPSHOTS:
-        if store.entries("history", name):
-            view("snapshots", name, history_paths(store, name))
-    if store.latest("gold", "fact_patient_clinical") is not None:
-        db = namespace(store, "marts")
-        for name in GOLD:
-            view("marts", name, [store.latest("gold", name).path])
-        for name, sql in MART_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {sql.format(db=db)}")
+        for ready in (True, False):  # views over stored files first, then those over other views
+            together([lambda name=name, sql=sql: spark.sql(
+                f"CREATE OR REPLACE VIEW {namespace(store, layer)}.{name} TBLPROPERTIES ('commit' = '{number}') AS {sql}")
+                for name, sql in views.items() if ("parquet.`" in sql) == ready])
 
 
 # ---------------------------------------------------------------- jobs
 
 def ingest_raw_extracts(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
+    """Store the new extracts; load counts of every stored one."""
     store = store or TableStore.for_source(spark, raw_root)
-    counts = ingest(spark, raw_root, store)
+    ingest_root(spark, raw_root, store)
     publish(store)
-    return counts
+    return store.read(*LOADS).select(*LOAD_COUNTS)
 
 
 def captured(spark: SparkSession, raw_root: str, store: TableStore | None = None,
              until: dt.datetime | None = None) -> tuple[TableStore, Stored]:
     """The store of a raw root with every extract ingested and applied to the histories."""
     store = store or TableStore.for_source(spark, raw_root)
-    ingest(spark, raw_root, store, until)
-    stored = Stored(store, raw_root)
-    capture(store, stored)
+    ingest_root(spark, raw_root, store, until)
+    stored = Stored(store)
+    capture(store, _contents(store), stored.source)
     return store, stored
 
 
 def capture_history(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
     """Apply every extract to the stored histories; version counts per history."""
-    store, stored = captured(spark, raw_root, store)
+    store, _ = captured(spark, raw_root, store)
     publish(store)
-    return version_counts(stored_histories(store, stored))
+    return version_counts(stored_histories(store))
 
 
 def refresh(spark: SparkSession, raw_root: str, store: TableStore | None = None, as_of: dt.date | None = None,
@@ -377,24 +449,31 @@ def gold_build(spark: SparkSession, raw_root: str, store: TableStore | None = No
 
 
 def check(store: TableStore, stored: Stored, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run the declared checks over stored relations and keep the report, whatever it finds."""
-    marts = {name: store.spark.read.parquet(store.write(tables[name], "checked", name)) for name in MART_VIEWS}
-    extra = stored.latest("raw_extra_information")
-    medications = stored.latest("raw_medications")
-    relations = {
-        "stg_patients": stored.latest("raw_demographic").patients,
-        "stg_patient_vitals": stored.latest("raw_examination").vitals,
-        "stg_patient_labs": stored.latest("raw_labs").labs,
-        "stg_patient_conditions": stored.latest("raw_questionnaire").conditions,
-        "stg_drugs": medications.drugs,
-        "stg_patient_medications": medications.medications,
-        "stg_patient_last_visit": extra.last_visit,
-        "stg_patient_oncology_status": extra.oncology,
-        **stored_histories(store, stored), **tables, **marts,
-    }
-    report = run_checks(store.spark, relations, DECLARED_CHECKS)
+    """The report of the declared checks over the stored relations, whatever it finds.
+
+    It is kept with the state it was made from, and made again only for another state.
+    """
     run_ts = max((t for table in RAW_TABLES for t in stored.times(table)), default=None)
-    store.commit([("checks", "dq_suite", run_ts, store.write(report, "checks", "dq_suite", run_ts))])
+    state = store.latest("gold", "fact_patient_clinical").digest
+    if not any(e.run_ts == run_ts and e.digest == state for e in store.entries("checks", "dq_suite")):
+        extra, medications = stored.latest("raw_extra_information"), stored.latest("raw_medications")
+        # Four checks read each mart, so both are computed once and kept on the executors' disks meanwhile.
+        marts = {name: tables[name].persist(StorageLevel.DISK_ONLY) for name in MART_VIEWS}
+        relations = {
+            "stg_patients": stored.latest("raw_demographic").patients,
+            "stg_patient_vitals": stored.latest("raw_examination").vitals,
+            "stg_patient_labs": stored.latest("raw_labs").labs,
+            "stg_patient_conditions": stored.latest("raw_questionnaire").conditions,
+            "stg_drugs": medications.drugs,
+            "stg_patient_medications": medications.medications,
+            "stg_patient_last_visit": extra.last_visit,
+            "stg_patient_oncology_status": extra.oncology,
+            **stored_histories(store), **tables, **marts,
+        }
+        report = run_checks(store.spark, relations, DECLARED_CHECKS)
+        store.commit([("checks", "dq_suite", run_ts, store.write(report, "checks", "dq_suite", run_ts), state)])
+        for mart in marts.values():
+            mart.unpersist()
     return store.read("checks", "dq_suite")
 
 
@@ -406,17 +485,9 @@ def nightly_refresh(spark: SparkSession, raw_root: str, store: TableStore | None
     return tables["mart_patient_risk_main_condition"]
 
 
-def stored_check_report(store: TableStore) -> DataFrame | None:
-    return store.read("checks", "dq_suite")
-
-
 def check_reports(store: TableStore) -> DataFrame:
-    """The last report of every extract's refresh, with the extract's time."""
-    last = {e.run_ts: e.path for e in store.entries("checks", "dq_suite") if e.run_ts is not None}
-    out = None
-    for run_ts, path in sorted(last.items()):
-        own = store.spark.read.parquet(path).select(instant(run_ts).alias(EXTRACT_TIME), "*")
-        out = own if out is None else out.unionByName(own)
-    if out is None:
+    """The report of every extract's refresh, with the extract's time."""
+    entries = [e for e in store.entries("checks", "dq_suite") if e.run_ts is not None]
+    if not entries:
         raise RuntimeError(f"no refresh has been checked in {store.root}")
-    return out
+    return reduce(DataFrame.unionByName, [store.spark.read.parquet(e.path).select(instant(e.run_ts).alias(EXTRACT_TIME), "*") for e in entries])

@@ -17,7 +17,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -76,7 +76,7 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def new_path(self, kind: str, name: str, run_ts: dt.datetime | None = None) -> str:
-        return f"{self.root}/{kind}/{name}/{_run_label(run_ts)}-{uuid.uuid4().hex}"
+        return f"{self.root}/{kind}/{name}/part={_run_label(run_ts)}-{uuid.uuid4().hex}"
 
     def write(self, df: DataFrame, kind: str, name: str, run_ts: dt.datetime | None = None,
               partition_by: Sequence[str] = ()) -> str:
@@ -91,15 +91,16 @@ class TableStore:
     def commit(self, entries: Sequence[tuple]) -> None:
         """Make written directories visible, all together: ``(kind, name, run_ts, path[, digest])`` each.
 
-        Commits are numbered, so their order does not depend on a clock.
+        An entry replaces the earlier one of the same kind, name and run. Commits are numbered, so
+        their order does not depend on a clock.
         """
-        number = max((e.number for e in self.entries()), default=0) + 1
-        rows = [(*e[:4], number, e[4] if len(e) > 4 else None) for e in entries]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log = None
+        number = max((e.number for e in self.log()), default=0) + 1
+        rows = [Entry(*e[:4], number, e[4] if len(e) > 4 else None) for e in entries]
+        self.spark.createDataFrame([astuple(r) for r in rows], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log = [*self.log(), *rows]
 
-    def entries(self, kind: str | None = None, name: str | None = None) -> list[Entry]:
-        """Committed entries, oldest first. One row per committed write: small by construction."""
+    def log(self) -> list[Entry]:
+        """Every entry ever committed. One row per committed write: small by construction."""
         if self._log is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
@@ -108,14 +109,32 @@ class TableStore:
                     raise
                 rows = []
             self._log = [Entry(*r) for r in rows]
-        out = [e for e in self._log if (kind is None or e.kind == kind) and (name is None or e.name == name)]
-        return sorted(out, key=lambda e: (e.number, e.run_ts or dt.datetime.min))
+        return self._log
+
+    def entries(self, kind: str | None = None, name: str | None = None) -> list[Entry]:
+        """The entries in force, oldest run first."""
+        held = {(e.kind, e.name, e.run_ts): e for e in sorted(self.log(), key=lambda e: e.number)
+                if (kind is None or e.kind == kind) and (name is None or e.name == name)}
+        return sorted(held.values(), key=lambda e: (e.run_ts or dt.datetime.min, e.number))
+
+    def retired(self) -> list[str]:
+        """Folders that no entry in force names: replaced tables, and rows erased since.
+
+        The store never deletes, so this is the list to hand to whoever cleans the storage.
+        """
+        held = {e.path for e in self.entries()}
+        return sorted({e.path for e in self.log()} - held)
+
+    def branch(self, root: str) -> "TableStore":
+        """A new store that starts with everything this one holds. Nothing is copied, and neither sees the other's commits."""
+        out = TableStore(self.spark, root)
+        out.commit([(e.kind, e.name, e.run_ts, e.path, e.digest) for e in self.entries()])
+        return out
 
     def latest(self, kind: str, name: str) -> Entry | None:
+        """The entry in force of the last run."""
         found = self.entries(kind, name)
-        if not found:
-            return None
-        return max(found, key=lambda e: (e.run_ts or dt.datetime.min, e.number))
+        return found[-1] if found else None
 
     def read(self, kind: str, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The latest committed version of a table, or None."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.functions.dates import instant
 from clinrisk.plans import staging
-from clinrisk.plans.warehouse import apply_history_run, stored_history
+from clinrisk.plans.stored_histories import apply_history_run, stored_history
 from clinrisk.sources.catalog import EXTRACT_TIME, resolve_table
 from clinrisk.sources.reader import check_declared, extract_times, source_path
 from clinrisk.sources.store import TableStore
@@ -56,7 +56,7 @@ def _apply_batch(store: TableStore, name: str, to_source: Callable[[DataFrame],
 def keep_history(spark: SparkSession, root: str, table: str, name: str,
                  to_source: Callable[[DataFrame], DataFrame], store: TableStore | None = None,
                  timeout_s: float | None = None) -> DataFrame:
-    """Run the stream over everything available, then return the stored history ``name``."""
+    """Run the stream over everything available, then return the stored history ``name``, empty before any extract."""
     store = store or TableStore.for_source(spark, root, STREAM_STORE)
     query = (raw_stream(spark, root, table).writeStream
              .foreachBatch(_apply_batch(store, name, to_source))
@@ -86,8 +86,3 @@ def last_visit_history(spark: SparkSession, root: str, store: TableStore | None
 def drug_catalog_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Drug-catalogue history kept from the medication stream."""
     return keep_history(spark, root, "raw_medications", "drugs_snapshot", _drug_catalog_source, store)
-
-
-def applied_runs(store: TableStore, name: str) -> list[dt.datetime]:
-    """Runs applied to a stored history so far, oldest first."""
-    return sorted(e.run_ts for e in store.entries("history", name))

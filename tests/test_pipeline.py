@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinrisk import jobs
-from clinrisk.plans import warehouse
+from clinrisk.plans import stored_histories, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.sources.catalog import RAW_TABLES
 from clinrisk.sources.store import TableStore
@@ -26,7 +26,7 @@ def test_stored_refresh_equals_lazy_model_and_restarts(spark, small_root):
     assert _rows(stored) == _rows(lazy)
     view = spark.table(f"{warehouse.namespace(store, 'marts')}.mart_patient_risk_main_condition")
     assert _rows(view) == _rows(lazy)
-    report = warehouse.stored_check_report(store)
+    report = store.read("checks", "dq_suite")
     assert report.count() == 50
     runs = [e.run_ts for e in store.entries("history", "patients_snapshot")]
     again = warehouse.nightly_refresh(spark, small_root, TableStore(spark, store.root))
@@ -38,8 +38,8 @@ def test_earlier_run_is_refused(spark, small_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
     warehouse.capture_history(spark, small_root, store)
     source = ClinicalModel.from_root(spark, small_root).staged.patients.drop("extracted_at")
-    with pytest.raises(warehouse.RunOrderError):
-        warehouse.apply_history_run(store, "patients_snapshot", source, dt.datetime(2025, 1, 1))
+    with pytest.raises(stored_histories.RunOrderError):
+        stored_histories.apply_history_run(store, "patients_snapshot", source, dt.datetime(2025, 1, 1))
 
 
 def test_overflowing_cast_publishes_nothing(spark, small_root):
@@ -53,7 +53,7 @@ def test_overflowing_cast_publishes_nothing(spark, small_root):
         df.write.parquet(f"{raw_dir}/{t}.parquet")
     store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
     with pytest.raises(Exception, match="does not fit"):
-        warehouse.ingest(spark, raw_dir, store)
+        warehouse.ingest_root(spark, raw_dir, store)
     assert store.entries("staging") == []
 
 
@@ -102,7 +102,7 @@ def test_sinks_round_trip(spark, small_root):
 
 
 def _written(store):
-    return {(e.kind, e.name, e.run_ts) for e in store.entries()}
+    return {(e.kind, e.name, e.run_ts) for e in store.entries() if e.run_ts is not None}
 
 
 def test_only_new_extracts_are_written(spark, small_root):
@@ -114,10 +114,10 @@ def test_only_new_extracts_are_written(spark, small_root):
     assert _written(store) == before and all(run < last for _, _, run in before)
     warehouse.captured(spark, small_root, store)
     assert {run for _, _, run in _written(store) - before} == {last}
-    as_of_first = warehouse.stored_history(store, "patients_snapshot", first)
+    as_of_first = stored_histories.stored_history(store, "patients_snapshot", first)
     assert as_of_first.where("dbt_valid_to is not null").count() == 0
     with pytest.raises(LookupError):
-        warehouse.stored_history(store, "patients_snapshot", dt.datetime(2025, 1, 1))
+        stored_histories.stored_history(store, "patients_snapshot", dt.datetime(2025, 1, 1))
 
 
 @pytest.mark.parametrize("stop_at", [3, 8, 20])
@@ -142,19 +142,19 @@ def test_stopped_between_a_write_and_its_commit(spark, small_root, monkeypatch,
     warehouse.captured(spark, small_root, store)
     model = ClinicalModel.from_root(spark, small_root)
     for name in ("patient_last_visit_snapshot", "patients_snapshot"):
-        assert _rows(warehouse.stored_history(store, name)) == _rows(model.history(name))
+        assert _rows(stored_histories.stored_history(store, name)) == _rows(model.history(name))
 
 
 def test_changed_and_empty_runs_are_refused(spark, small_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-wh-test-"))
     visits = ClinicalModel.from_root(spark, small_root).latest("raw_extra_information").last_visit.drop("extracted_at")
     run = dt.datetime(2025, 8, 14, 2)
-    assert warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
-    assert not warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
-    with pytest.raises(warehouse.ChangedExtractError):
-        warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits.limit(5), run)
-    with pytest.raises(warehouse.EmptyRunError):
-        warehouse.apply_history_run(store, "patient_last_visit_snapshot", visits.where("false"), dt.datetime(2025, 9, 1))
+    assert stored_histories.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
+    assert not stored_histories.apply_history_run(store, "patient_last_visit_snapshot", visits, run)
+    with pytest.raises(stored_histories.ChangedExtractError):
+        stored_histories.apply_history_run(store, "patient_last_visit_snapshot", visits.limit(5), run)
+    with pytest.raises(stored_histories.EmptyRunError):
+        stored_histories.apply_history_run(store, "patient_last_visit_snapshot", visits.where("false"), dt.datetime(2025, 9, 1))
 
 
 def test_marts_read_only_stored_tables(spark, small_root):

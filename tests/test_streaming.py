@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from clinrisk.plans.model import ClinicalModel
+from clinrisk.plans.stored_histories import applied_runs
 from clinrisk.sources.store import TableStore
 from clinrisk.streaming import histories, visits
 
@@ -23,10 +24,10 @@ def test_last_visit_stream_equals_replay_and_survives_restart(spark, small_root,
     streamed = histories.last_visit_history(spark, small_root, store)
     expected = ClinicalModel.from_root(spark, small_root).history("patient_last_visit_snapshot")
     assert _rows(streamed) == _rows(expected)
-    runs = histories.applied_runs(store, "patient_last_visit_snapshot")
+    runs = applied_runs(store, "patient_last_visit_snapshot")
     again = histories.last_visit_history(spark, small_root, TableStore(spark, store.root))
     assert _rows(again) == _rows(expected)
-    assert histories.applied_runs(TableStore(spark, store.root), "patient_last_visit_snapshot") == runs
+    assert applied_runs(TableStore(spark, store.root), "patient_last_visit_snapshot") == runs
 
 
 def test_drug_catalog_stream_equals_replay(spark, small_root, store):

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from clinrisk import jobs
-from clinrisk.plans import warehouse
+from clinrisk.plans import stored_histories, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.sources.store import TableStore
 
@@ -35,7 +35,7 @@ def test_third_run_in_another_zone(spark, small_root, zone):
     expected = _rows(ClinicalModel.from_root(spark, small_root).history("patient_last_visit_snapshot"))
     zone("America/New_York")
     warehouse.captured(spark, small_root, store)
-    assert _rows(warehouse.stored_history(store, "patient_last_visit_snapshot")) == expected
+    assert _rows(stored_histories.stored_history(store, "patient_last_visit_snapshot")) == expected
     listed = warehouse.refresh(spark, small_root, store)[2]["mart_patient_risk_main_condition"]
     zone("UTC")
     assert _rows(listed) == _rows(ClinicalModel.from_root(spark, small_root).priority_list)
