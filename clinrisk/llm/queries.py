@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
 from clinrisk.llm.extraction import extract_text
+from clinrisk.llm.lines import drop_shared_lines
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.passages import repeated_passages
 from clinrisk.llm.signature_join import link_similar
@@ -129,3 +130,10 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.coalesce(F.array_size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def texts_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, how many of them an earlier document has too, and a digest of the rest."""
+    index = f"{checkpoint_root(spark)}/lines/{uuid.uuid4().hex}"
+    kept = drop_shared_lines(_table(spark, folder, "documents").select("doc_id", "text"), index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
