@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clinrisk.llm.decontaminate import find_benchmark_passages
 from clinrisk.llm.extraction import extract_text
-from clinrisk.llm.lines import drop_shared_lines
+from clinrisk.llm.lines import LOWER, UPPER, drop_shared_lines
+from clinrisk.llm.merkle import fold, proof_digest, prove_rows, row_digest
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.passages import repeated_passages
 from clinrisk.llm.signature_join import link_similar
@@ -137,3 +138,19 @@ def texts_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     index = f"{checkpoint_root(spark)}/lines/{uuid.uuid4().hex}"
     kept = drop_shared_lines(_table(spark, folder, "documents").select("doc_id", "text"), index)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its leaf, its way to the root of a Merkle tree over all of them, and whether a copy still fits it.
+
+    The copies of a third of the documents are tampered with: their capitals A-Z are made small.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", row_digest(*fields, F.col("text")).alias("leaf"),
+                         row_digest(*fields, small).alias("copy"))
+    proven = prove_rows(leaves, "leaf", group="lang", order="doc_id")
+    proven = proven.select("doc_id", "leaf", "root", fold(F.col("leaf"), F.col("proof"))["group_root"].alias("subroot"),
+                           proof_digest(F.col("proof")).alias("proof_sha256"), fold(F.col("copy"), F.col("proof"))["root"].alias("folded_root"))
+    return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
