@@ -14,6 +14,7 @@ from clinrisk.llm.lines import LOWER, UPPER, drop_shared_lines
 from clinrisk.llm.merkle import fold, proof_digest, prove_rows, row_digest
 from clinrisk.llm.packing import pack_documents
 from clinrisk.llm.passages import repeated_passages
+from clinrisk.llm.phrases import collocations
 from clinrisk.llm.signature_join import link_similar
 from clinrisk.llm.substrings import remove_repeats
 from clinrisk.llm.topk import top_k
@@ -154,3 +155,8 @@ def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
     proven = proven.select("doc_id", "leaf", "root", fold(F.col("leaf"), F.col("proof"))["group_root"].alias("subroot"),
                            proof_digest(F.col("proof")).alias("proof_sha256"), fold(F.col("copy"), F.col("proof"))["root"].alias("folded_root"))
     return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language that hold together most."""
+    return collocations(_table(spark, folder, "documents"))
