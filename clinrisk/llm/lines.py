@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,26 +24,36 @@ from clinrisk.llm.rows import pack, store, unpack
 from clinrisk.llm.words import strings, text_blocks
 from clinrisk.sources.store import TableStore
 
-SPACE = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPACE = b" \t\n\x0b\f\r"
 SHORTEST = 10
 SHARD_LINES = 200_000
 HOT_SHARE = 1000
+SALTS = 16
 REFERENCES = "key binary, doc_id long, change int"
 FILTERS = "shard long, tables array<binary>"
 
 
-def line_key(line: Column) -> Column:
-    """What makes lines equal: their text without outer white space, A-Z as a-z; null for short lines."""
-    text = F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER)
-    return F.when(F.length(text) >= SHORTEST, F.unhex(F.md5(text)))
+def _line_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every line that can be shared: its text without outer white space, A-Z as a-z."""
+    for rows, data, offsets in text_blocks(batches, "text"):
+        text, doc, at, key = data.tobytes(), [], [], []
+        for i in range(rows.num_rows):
+            for k, line in enumerate(text[offsets[i]:offsets[i + 1]].split(b"\n")):
+                line = line.strip(SPACE)
+                # a character takes at most four bytes
+                if len(line) >= 4 * SHORTEST or len(line) >= SHORTEST and len(line.decode(errors="replace")) >= SHORTEST:
+                    doc.append(i)
+                    at.append(k)
+                    key.append(md5(line.lower(), usedforsecurity=False).digest())  # bytes: only A-Z change
+        doc = pa.array(doc, pa.int32())
+        yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id").take(doc), "version": rows.column("version").take(doc),
+                                          "at": pa.array(at, pa.int32()), "key": pa.array(key, pa.binary())})
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` (a hash of the text), ``at`` and ``key`` of every line that can be shared."""
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.select("doc_id", "version", "at", line_key(F.col("line")).alias("key")).where("key is not null")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    return texts.mapInArrow(_line_keys, "doc_id long, version long, at int, key binary")
 
 
 def _shard(shards: int) -> Column:
@@ -104,6 +115,13 @@ def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             names=["kept", "text", "n_lines", "n_dropped"])
 
 
+def _of_lines(references: DataFrame, keys: DataFrame) -> DataFrame:
+    """References of some lines. Those of one line are dealt over several tasks, to each of which its key is sent."""
+    salted = keys.select("key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    own = references.withColumn("salt", F.pmod("doc_id", F.lit(SALTS)).cast("int"))
+    return own.join(salted, ["key", "salt"], "left_semi").drop("salt")
+
+
 class LineIndex:
     """An index of shared lines in a table store."""
 
@@ -148,7 +166,7 @@ class LineIndex:
         made = self.spark.read.schema(REFERENCES).parquet(path)
         changes = made.withColumn("old", F.lit(0))
         if before:
-            touched = self._references().join(made.select("key").distinct(), "key", "left_semi")
+            touched = _of_lines(self._references(), made.select("key").distinct())
             changes = changes.union(touched.withColumn("old", F.col("change")))
         held = changes.groupBy("key", "doc_id").agg(F.sum("change").alias("after"), F.sum("old").alias("before"))
         shared = held.groupBy("key").agg((F.count_if(F.col("after") > 0) > 1).alias("now"), (F.count_if(F.col("before") > 0) > 1).alias("was"))
@@ -170,7 +188,7 @@ class LineIndex:
             return self.spark.createDataFrame([], "key binary, docs long, first long")
         asked = keys.select("key").distinct().select("key", F.xxhash64("key").alias("hash"), _shard(shards))
         known = asked.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(_known, "key binary")
-        held = self._references().join(known, "key", "left_semi").groupBy("key", "doc_id").agg(F.sum("change").alias("change"))
+        held = _of_lines(self._references(), known).groupBy("key", "doc_id").agg(F.sum("change").alias("change"))
         return held.where("change > 0").groupBy("key").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first")).where("docs > 1")
 
     def clean(self, docs: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.sources.store import checkpoint_root
@@ -30,8 +33,40 @@ def unpack(df: DataFrame, new: dict[str, Column]) -> DataFrame:
     return df.select(*[F.col(KEPT).getField(n).alias(n) for n in names], *[c.alias(n) for n, c in new.items()])
 
 
+#: Tables that the innermost ``temporary_tables`` block has stored, or None outside of one.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def store(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read back: a compressed checkpoint."""
-    path = f"{checkpoint_root(df.sparkSession)}/text/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/text/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if _stored.get() is not None:
+        _stored.get().append(path)
+    free_shuffles(spark)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished queries deleted.
+
+    Spark deletes them when the driver's JVM collects garbage, which may take half an hour by itself;
+    the executors' disks would hold every step of a long job until then.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``store`` writes in this block when it ends; results must be written before."""
+    own: list[str] = []
+    token = _stored.set(own)
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for path in own:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        free_shuffles(spark)

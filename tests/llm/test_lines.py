@@ -20,7 +20,7 @@ def lower(text):
 def expected(docs):
     """Per document: kept text, lines and dropped lines, by counting."""
     def key(line):
-        line = lower(line.strip(SPACE))
+        line = lower(line.strip(SPACE.decode()))
         return line if len(line) >= 10 else None
 
     holders = {}
