@@ -1,27 +1,29 @@
 """Main text of web pages, by wrappers inferred for every host.
 
-A wrapper is a union-free regular expression over a host's pages: their tags, with optional
-and repeated groups, fixed text and text slots. Pages of a host are aligned element by
-element. Text that differs becomes a slot, an element that some pages lack becomes optional,
-and one that follows itself becomes a repeated group. Aligning is a sum over pages, so
-Spark combines it before the shuffle and a host of any size is no burden.
+A page is a stream of tags and text. The streams of a host's pages are aligned into one wrapper, a
+union-free regular expression (see :mod:`clinrisk.llm.wrappers`): every task merges its own pages, and
+Spark merges the tasks' wrappers in three steps, so a host of any size is no burden.
 
-The text of a page is what its slots hold, without those in menus, adverts and the like.
+The text of a page is what it has in the wrapper's slots, without menus, adverts and the like.
+Fixed text is part of the template, but for headings and whatever stands inside an article.
 """
 
 from __future__ import annotations
 
 import html
+import pickle
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clinrisk.llm import wrappers
 from clinrisk.llm.rows import column, pack, unpack
 
 #: Elements that start a block of text; others are part of the line they stand in.
@@ -38,8 +40,13 @@ breadcrumb breadcrumbs sidebar widget widgets footer header masthead cookie cook
 newsletter subscribe subscription comment comments respond disqus share sharing social related recommended toolbar pagination
 pager login signup search copyright complementary contentinfo""".split())
 REGIONS = {"article", "main"}
-DEPTH = 40  # labels in an element path; deeper elements share the path above them
-ENOUGH_PAGES = 5
+#: Words that may stand beside a mark in the name of an element inside an article, such as ``ad-box``.
+PLAIN = set("area bar block box button buttons container content inner link links list section top bottom wrapper".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "dt", "caption"}
+DEPTH = 40  # elements on the way to a text that a wrapper tells apart
+ENOUGH_PAGES = 5  # different pages of a host that must agree on fixed text
+HOSTS_AT_ONCE = 2000
+MERGES = (1024, 32, 1)
 WRAPPERS_TO_BROADCAST = 32 << 20
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>
@@ -48,17 +55,43 @@ NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
-def text_blocks_of(page: str) -> Iterator[tuple[str, bool, str, int]]:
-    """Blocks of text in page order: element path, whether it is boilerplate, text, and its characters in links."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+class Block(NamedTuple):
+    """A block of text: labels and numbers of the elements around it, whether it is boilerplate, and its characters in links."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    drop: bool
+    inside: bool
+    text: str
+    linked: int
+
+    def place(self) -> tuple[str, int]:
+        """The elements around it, written out, and a code of its text."""
+        return "/".join(self.path), zlib.crc32(self.text.encode("utf-8", "replace"))
+
+
+def _is_marked(names: str, inside: bool) -> bool:
+    """Whether a class, id or role marks boilerplate. Inside an article the whole name has to say so."""
+    for name in names.split():
+        words = set(re.split(r"[_-]+", name))
+        marks = words & MARKS - ({"header"} if inside else set())
+        if marks and (not inside or words <= marks | PLAIN):
+            return True
+    return False
+
+
+def text_blocks_of(page: str) -> Iterator[Block]:
+    """Blocks of text in page order."""
+    stack: list[tuple[str, tuple, tuple, bool, bool]] = [("", (), (), False, False)]
+    number = 0
     opened: Counter[str] = Counter()
     line: list[str] = []
     linked, link, end = 0, False, 0
 
-    def block() -> Iterator[tuple[str, bool, str, int]]:
+    def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            yield stack[-1][1], stack[-1][2], text, min(linked, len(text))
+            yield Block(*stack[-1][1:], text, min(linked, len(text)))
 
     for token in TOKEN.finditer(page):
         if token.start() > end:
@@ -88,16 +121,14 @@ def text_blocks_of(page: str) -> Iterator[tuple[str, bool, str, int]]:
         if tag in VOID:
             continue
         names = " ".join(filter(None, (x for m in NAME.findall(attributes) for x in m))).lower()
-        inside = stack[-1][3]
-        marks = {x for x in re.split(r"[\s_-]+", names) if x in MARKS}
-        if inside:
-            marks -= {"header"}
-        drop = stack[-1][2] or tag in BOILERPLATE or bool(HIDDEN.search(attributes)) or tag == "header" and not inside
-        drop = drop or bool(marks) and tag not in REGIONS | {"html", "body"}
-        label = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))])
+        _, path, elements, drop, inside = stack[-1]
+        drop = drop or tag in BOILERPLATE or bool(HIDDEN.search(attributes)) or tag == "header" and not inside
+        drop = drop or tag not in REGIONS | {"html", "body"} and _is_marked(names, inside)
         region = tag in REGIONS and not inside
-        path = f"{stack[-1][1]}/{label}" if len(stack) <= DEPTH or region else stack[-1][1]
-        stack.append((tag, path, drop, inside or region))
+        if len(path) < DEPTH:
+            number += 1
+            path, elements = (*path, ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))])), (*elements, number)
+        stack.append((tag, path, elements, drop, inside or region))
         opened[tag] += 1
     line.append(page[end:])
     yield from block()
@@ -107,76 +138,85 @@ def _host(url: str | None) -> str:
     return re.split(r"[/?#]", (url or "").partition("://")[2], maxsplit=1)[0].lower()
 
 
-def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and element path, what the pages of a batch have there."""
+def _merged(old: tuple | None, new: tuple) -> tuple:
+    """One wrapper for two: pages, codes of some different pages (enough to trust fixed text), and parts."""
+    if old is None:
+        return new
+    return old[0] + new[0], frozenset(sorted(old[1] | new[1])[:ENOUGH_PAGES]), wrappers.align(old[2], new[2])
+
+
+def _rows(found: dict[str, tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()), "wrapper": pa.array([pickle.dumps(w) for w in found.values()], pa.binary())})
+
+
+def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the pages of a task, host by host."""
+    found: dict[str, tuple] = {}
     for batch in batches:
-        found: dict[tuple[str, str], list] = {}
         for url, page in zip(batch.column("url").to_pylist(), batch.column("html"), strict=True):
-            host, own = _host(url), {}
-            for path, _, text, linked in text_blocks_of(page.as_py() or ""):
-                code = zlib.crc32(text.encode("utf-8", "replace"))
-                slot = own.setdefault(path, [1, 0, code, code, 0, 0, len(own)])
-                slot[1:6] = [slot[1] + 1, min(slot[2], code), max(slot[3], code), slot[4] + len(text), slot[5] + linked]
-            for path, new in [("", [1, 1, 0, 0, 0, 0, 0]), *own.items()]:
-                old = found.setdefault((host, path), [0, 0, new[2], new[3], 0, 0, 0])
-                old[:] = [old[0] + new[0], max(old[1], new[1]), min(old[2], new[2]), max(old[3], new[3]), old[4] + new[4],
-                          old[5] + new[5], max(old[6], new[6])]
-        rows = [(*key, *slot) for key, slot in found.items()]
-        names = ["host", "path", "pages", "times", "low", "high", "chars", "linked", "place"]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows]) if rows else pa.RecordBatch.from_pydict(
-            {n: pa.array([], pa.string() if n in ("host", "path") else pa.int64()) for n in names})
-
-
-def _expression(slots: dict[str, dict], pages: int) -> str:
-    """The wrapper in writing: ``( )?`` is optional, ``( )+`` repeated, ``#`` a text slot and ``=`` fixed text."""
-    tree: dict = {}
-    for path, slot in slots.items():
-        node = tree
-        for label in path.split("/")[1:]:
-            node = node.setdefault(label, {})
-        node[""] = slot
-
-    def write(node: dict) -> str:
-        out = []
-        for label, below in node.items():
-            if label:
-                out.append(f"<{label}>{write(below)}</>")
-            else:
-                mark = "=" if below["low"] == below["high"] and pages > 1 else "#"
-                out.append(mark + "?" * (below["pages"] < pages) if below["times"] < 2 else f"({mark})+")
-        return "".join(out)
-
-    return write(tree)
-
-
-def _in_region(path: str) -> bool:
-    return any(label.partition(".")[0] in REGIONS for label in path.split("/"))
-
-
-def _wrapper(slots: pa.Table) -> pa.Table:
-    rows = {r["path"]: r for r in slots.sort_by([("place", "ascending"), ("path", "ascending")]).to_pylist()}
-    pages = rows.pop("", {"pages": 0})["pages"]
-    varied = any(r["low"] != r["high"] for r in rows.values())
-    fixed = [p for p, r in rows.items() if varied and r["low"] == r["high"] and r["pages"] >= ENOUGH_PAGES
-             or r["times"] > 1 and 2 * r["linked"] > r["chars"] and not _in_region(p)]
-    return pa.table({"host": slots["host"][:1], "pages": pa.array([pages], pa.int64()), "wrapper": pa.array([_expression(rows, pages)]),
-                     "fixed": pa.array([fixed], pa.list_(pa.string()))})
+            text = page.as_py() or ""
+            blocks = [b for b in text_blocks_of(text) if not b.drop]
+            # text inside of articles is never part of the template, so its codes are not carried along
+            parts = wrappers.of_page((b.path, b.elements, None if b.inside else b.place()[1], len(b.text), b.linked) for b in blocks)
+            own = 1, frozenset([zlib.crc32("\n".join(b.text for b in blocks).encode("utf-8", "replace"))]), parts
+            host = _host(url)
+            found[host] = _merged(found.get(host), own)
+        if len(found) >= HOSTS_AT_ONCE:
+            yield _rows(found)
+            found = {}
+    yield _rows(found)
+
+
+def _merge_wrappers(rows: pa.Table) -> pa.Table:
+    whole = None
+    for own in rows.column("wrapper"):
+        whole = _merged(whole, pickle.loads(own.as_py()))
+    return pa.table({"host": rows.column("host")[:1], "wrapper": pa.array([pickle.dumps(whole)], pa.binary())})
+
+
+def _template(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a host's wrapper says outside of articles: fixed texts, and lists of links (with code -1)."""
+    for batch in batches:
+        rows = []
+        for host, own in zip(batch.column("host").to_pylist(), batch.column("wrapper"), strict=True):
+            pages, different, parts = pickle.loads(own.as_py())
+            fixed = set()
+            for path, repeated, part in wrappers.texts(parts):
+                labels = [x.partition(".")[0] for x in path]
+                if REGIONS.isdisjoint(labels):
+                    if repeated and 2 * part.linked > part.chars:
+                        fixed.add(("/".join(path), -1))
+                    elif len(different) >= ENOUGH_PAGES and HEADINGS.isdisjoint(labels):
+                        fixed |= {("/".join(path), code) for code in part.texts}
+            rows.append({"host": host, "pages": pages, "wrapper": wrappers.write(parts), "fixed": [f"{code} {path}" for path, code in sorted(fixed)]})
+        schema = pa.schema([("host", pa.string()), ("pages", pa.int64()), ("wrapper", pa.string()), ("fixed", pa.list_(pa.string()))])
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """``host``, number of ``pages``, ``wrapper`` as an expression, and the ``fixed`` elements: template text, and link lists outside articles."""
-    names = "host string, path string, pages long, times long, low long, high long, chars long, linked long, place long"
-    slots = pages.select(column(url).alias("url"), column(page).alias("html")).mapInArrow(_slots, names)
-    slots = slots.groupBy("host", "path").agg(*[f(c).alias(c) for f, c in ((F.sum, "pages"), (F.max, "times"), (F.min, "low"),
-                                                                          (F.max, "high"), (F.sum, "chars"), (F.sum, "linked"), (F.max, "place"))])
-    return slots.groupBy("host").applyInArrow(_wrapper, "host string, pages long, wrapper string, fixed array<string>")
+    """``host``, number of ``pages``, ``wrapper`` as an expression, and what is ``fixed`` outside of articles."""
+    found = pages.select(column(url).alias("url"), column(page).alias("html")).mapInArrow(_page_wrappers, "host string, wrapper binary")
+    found = found.withColumn("task", F.spark_partition_id())
+    for parts in MERGES:
+        # the wrappers of one host from some tasks at a time
+        share = F.pmod("task", F.lit(parts)) if parts > 1 else F.lit(0)
+        found = found.withColumn("task", share).groupBy("host", "task").applyInArrow(_merge_share, "host string, wrapper binary, task int")
+    return found.select("host", "wrapper").mapInArrow(_template, "host string, pages long, wrapper string, fixed array<string>")
+
+
+def _merge_share(rows: pa.Table) -> pa.Table:
+    return _merge_wrappers(rows).append_column("task", rows.column("task")[:1].cast(pa.int32()))
 
 
 def main_text(page: str, fixed: set[str]) -> str:
     """The text in the slots of a page; within its article or main part, if it has one with text."""
-    found = [(path, text) for path, drop, text, _ in text_blocks_of(page) if not drop and path not in fixed]
-    inside = [text for path, text in found if _in_region(path)]
-    return " ".join(inside or [text for _, text in found])
+    found = []
+    for b in text_blocks_of(page):
+        if not b.drop:
+            path, code = b.place()
+            if b.inside or f"{code} {path}" not in fixed and f"-1 {path}" not in fixed:
+                found.append(b)
+    return " ".join([b.text for b in found if b.inside] or [b.text for b in found])
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,14 +230,14 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``pages`` with the main ``text`` of each in place of its HTML.
 
-    White space inside a block counts as one space, and blocks are joined by one. Text that is
-    the same on all of a host's pages, five at least, is part of the template. A null or empty
-    page has an empty text; pages without a host share one wrapper. Unclosed and stray tags are
-    allowed for. A column ``text`` of ``pages`` is replaced.
+    White space inside a block counts as one space, and blocks are joined by one. Text outside of
+    articles that all of a host's pages have in the same place, five different ones at least, is part
+    of the template. A null or empty page has an empty text; pages without a host share one wrapper.
+    Unclosed and stray tags are allowed for. A column ``text`` of ``pages`` is replaced.
     """
-    wrappers = infer_wrappers(pages, url, page).select("host", "fixed").where("size(fixed) > 0").checkpoint()
-    size = wrappers.agg(F.sum(F.length("host") + F.length(F.array_join("fixed", " ")) + 64)).first()[0] or 0
-    small = F.broadcast(wrappers) if size <= WRAPPERS_TO_BROADCAST else wrappers
+    fixed = infer_wrappers(pages, url, page).select("host", "fixed").where("size(fixed) > 0").checkpoint()
+    size = fixed.agg(F.sum(F.length("host") + F.length(F.array_join("fixed", " ")) + 64)).first()[0] or 0
+    small = F.broadcast(fixed) if size <= WRAPPERS_TO_BROADCAST else fixed
     host = F.lower(F.regexp_extract(F.coalesce(F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1), F.lit("")), r"^[^/?#]*", 0))
     rows = pack(pages, without=page, url=url, html=page).withColumn("host", host).join(small, "host", "left")
     rows = rows.select("kept", "html", "fixed")

@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+from clinrisk.llm import wrappers
 from clinrisk.llm.extraction import extract_text, infer_wrappers, main_text
 from clinrisk.llm.url_filter import filter_urls
 from clinrisk.llm.warc import read_warc, warc_files, write_warc
@@ -40,12 +41,43 @@ def test_wrappers_find_template_text(table):
     got = extract_text(table(rows, PAGES))
     assert got.columns == ["page_id", "url", "host", "text"]
     assert {r.page_id: r.text for r in got.collect()} == {
-        **{i: f"Title {i} Text {i} more {i}" for i in range(6)}, 10: "alone", 11: "", 12: ""}
+        **{i: f"Title {i} Text {i} more {i} Thanks for reading" for i in range(6)}, 10: "alone", 11: "", 12: ""}
     wrapper = infer_wrappers(table(rows, PAGES)).where("host = 'news.example'").first()
-    assert wrapper.pages == 6 and "<article><h1>#</><p>(#)+</><h4>=</></>" in wrapper.wrapper
+    assert wrapper.pages == 6 and "<article><h1>#</>(<p>#</>)+<h4>#</></>" in wrapper.wrapper
     assert extract_text(table([], PAGES)).count() == 0
 
 
+def test_hand_marked_pages(table):
+    """What a reader would call the article, marked by hand with *: fixed headings stay, template text around it goes."""
+    recipe = "<article><h1>*Cake {i}*</h1><h2>*Ingredients*</h2><ul><li>*flour {i}*<li>*eggs*</ul><section class='social-policy'>*Share it {i}*</section><div id=search-results>*Found {i}*</div><div class='ad-box'>Buy</div></article>"
+    post = "<div class=post><p>*First {i}*</p><h3>*Notes*</h3><p>*Second {i}*</p>{more}<p>Subscribe now and save</p></div><div><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></div>"
+    rows, expected = [], {}
+    for host, body in (("recipes.example", recipe), ("posts.example", post)):
+        for i in range(7):
+            html = body.replace("{more}", "<blockquote>*Quote*</blockquote><p>*Third {i}*</p>" if i % 3 == 0 else "").replace("{i}", str(i))
+            expected[len(rows)] = " ".join(html.split("*")[1::2])
+            rows.append((len(rows), f"http://{host}/{i}", page(html.replace("*", "")), "", ""))
+    # the same page over and over is no template
+    rows += [(100 + i, "http://copies.example/", page("<div><p>Only this</p></div>"), "", "") for i in range(9)]
+    expected |= {100 + i: "Only this" for i in range(9)}
+    assert {r.page_id: r.text for r in extract_text(table(rows, PAGES).repartition(5)).collect()} == expected
+
+
+def test_alignment_by_hand():
+    def of(*words, own=0):
+        """A page of elements, each with a text; the one after = is the same on every page."""
+        return wrappers.of_page([((w.strip("="),), (k,), len(w) if "=" in w else 100 * own + k, 1, 0) for k, w in enumerate(words)])
+
+    assert wrappers.write(wrappers.align(of("=h", "p", "p", "f"), of("=h", "p", "x", "f", own=1))) == "<h>=</>(<p>#</>)+(<x>#</>)?<f>#</>"
+    assert wrappers.write(wrappers.align(of("h", "p"), of("h", own=1))) == "<h>#</>(<p>#</>)?"
+    group = wrappers.align(of("h", "p", "h", "p", "h", "p"), of("h", "p", "h", "p", own=1))
+    assert wrappers.write(group) == "(<h>#</><p>#</>)+"
+    ends = wrappers.align(of("p", "q", "p", "==p"), of("p", "q", "p", "b", "p", "==p", own=1))
+    assert wrappers.write(ends) == "<p>#</><q>#</>(<p>#</>)?(<b>#</>)?(<p>=</>)+" and ends[-1].parts[0].texts == {3}
+    wide = of(*[f"t{k}" for k in range(100)])
+    assert len(wide) == 1 and wide[0].repeated and len(wide[0].parts) == 100
+
+
 @pytest.mark.parametrize("split", [16 << 20, 300, 37])
 def test_archives_round_trip(spark, table, split, tmp_path):
     big = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(3000))
