@@ -32,8 +32,9 @@ from clinrisk.llm.words import (FILTER_BITS, NOT_SPACE, covered, find_words, id_
                                 text_pairs, whole_groups, without)
 
 HASHES = 5
-RANGES = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("parts", pa.list_(pa.struct(
-    [(name, pa.int64()) for name in ("low", "high", "source_low", "source_high")])))])
+PART = ("source", "low", "high", "source_low", "source_high")
+RANGES = pa.schema([("id", pa.int64()), ("parts", pa.list_(pa.struct([(name, pa.int64()) for name in PART])))])
+PARTS_AT_ONCE = 500  # of a document, sent with its text
 BESIDE = 5  # tokens on either side whose smallest completes a window's signature
 FREQUENT = 32  # occurrences above the average from which a token counts as frequent
 PAIRS_AT_ONCE = 1 << 18
@@ -173,17 +174,18 @@ def _others(batches: Iterable[pa.RecordBatch], begin: int, end: int, least: int)
 
 
 def _ranges(batches: Iterable[pa.RecordBatch], width: int, every: bool) -> Iterator[pa.RecordBatch]:
-    """Per document and source, ranges of at least ``width`` tokens to compare; rows come sorted by document.
+    """Per document, ranges of at least ``width`` tokens to compare with its sources; rows come sorted by document.
 
     Sources that agree most come first, and others, unless ``every`` one is wanted, only where those have not been joined.
     """
     for ready in whole_groups(batches, "id", 50_000):
         doc, source, low, high, shift = (np.asarray(ready.column(c)) for c in ("id", "source", "low", "high", "shift"))
-        out: dict[str, list] = {"id": [], "source": [], "parts": []}
+        out: dict[str, list] = {"id": [], "parts": []}
         begin = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
         for i, j in zip(begin, np.append(begin[1:], len(doc)), strict=True):
             sources, number = np.unique(source[i:j], return_counts=True)
             done = np.zeros(high[i:j].max() + 1, bool)
+            parts = []
             for s in sources[np.argsort(-number, kind="stable")]:
                 own = i + np.flatnonzero(source[i:j] == s)
                 missing = np.concatenate([[0], np.cumsum(~done)])
@@ -193,17 +195,15 @@ def _ranges(batches: Iterable[pa.RecordBatch], width: int, every: bool) -> Itera
                     continue
                 reach = np.maximum.accumulate(high[own])
                 first = np.flatnonzero(np.concatenate([[True], low[own][1:] > reach[:-1]]))
-                parts = []
                 for a, b in zip(first, np.append(first[1:], len(own)), strict=True):
                     part = own[a:b]
                     done[low[part[0]]:reach[b - 1]] = not every
                     if reach[b - 1] - low[part[0]] >= width:
-                        parts.append({"low": low[part[0]], "high": reach[b - 1], "source_low": max(0, (low[part] + shift[part]).min()),
+                        parts.append({"source": s, "low": low[part[0]], "high": reach[b - 1], "source_low": max(0, (low[part] + shift[part]).min()),
                                       "source_high": (high[part] + shift[part]).max()})
-                if parts:
-                    out["id"].append(doc[i])
-                    out["source"].append(s)
-                    out["parts"].append(parts)
+            for k in range(0, len(parts), PARTS_AT_ONCE):
+                out["id"].append(doc[i])
+                out["parts"].append(parts[k:k + PARTS_AT_ONCE])
         if out["id"]:
             yield pa.RecordBatch.from_pydict(out, RANGES)
 
@@ -213,26 +213,40 @@ def _needed(width: int, percent: int) -> int:
     return -(-2 * width * percent // (100 + percent))
 
 
+def _pieces(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The text of every range to compare, so that only that goes to the source's text."""
+    for rows, data, offsets in text_blocks(batches, "text"):
+        found, text = find_words(data, offsets, NOT_SPACE), data.tobytes()
+        parts = rows.column("parts")
+        doc = np.repeat(np.arange(rows.num_rows), np.asarray(parts.value_lengths()))
+        source, low, high, source_low, source_high = (np.asarray(parts.flatten().field(c)) for c in PART)
+        high = np.minimum(high, np.diff(found.first)[doc] - words + 1)
+        full = np.flatnonzero(high > low)
+        start, end = found.start[(found.first[doc] + low)[full]], found.end[(found.first[doc] + high + words - 2)[full]]
+        here = pa.array([text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_pydict({"id": rows.column("id").take(pa.array(doc[full])), "source": pa.array(source[full]), "low": pa.array(low[full]),
+                                          "source_low": pa.array(source_low[full]), "source_high": pa.array(source_high[full]), "here": here})
+
+
 def _verify(batches: Iterable[pa.RecordBatch], words: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     needed = _needed(width, percent)
     for rows, *texts in text_pairs(batches, "here", "there"):
         (here, first), (there, begin) = (shingles(find_words(*t, NOT_SPACE), words) for t in texts)
         out = []
-        for k, (doc, source, parts) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("id", "source", "parts")), strict=True)):
-            for part in parts:
-                own = here[first[k]:first[k + 1]][part["low"]:part["high"]]
-                other = there[begin[k]:begin[k + 1]][part["source_low"]:part["source_high"]]
-                if len(own) < width:
-                    continue
-                common = np.isin(own, other)
-                total = np.concatenate([[0], np.cumsum(common)])
-                enough = np.flatnonzero(total[width:] - total[:-width] >= needed)
-                if not len(enough):
-                    continue
-                start, end, _ = runs(covered(len(own), enough, enough + width), np.array([0, len(own)]))
-                for a, b in zip(start, end, strict=True):
-                    hits = a + np.flatnonzero(common[a:b])
-                    out.append((doc, part["low"] + hits[0], part["low"] + hits[-1] + words, source))
+        for k, (doc, source, low, source_low, source_high) in enumerate(zip(
+                *(rows.column(c).to_pylist() for c in ("id", "source", "low", "source_low", "source_high")), strict=True)):
+            own = here[first[k]:first[k + 1]]
+            if len(own) < width:
+                continue
+            common = np.isin(own, there[begin[k]:begin[k + 1]][source_low:source_high])
+            total = np.concatenate([[0], np.cumsum(common)])
+            enough = np.flatnonzero(total[width:] - total[:-width] >= needed)
+            if not len(enough):
+                continue
+            start, end, _ = runs(covered(len(own), enough, enough + width), np.array([0, len(own)]))
+            for a, b in zip(start, end, strict=True):
+                hits = a + np.flatnonzero(common[a:b])
+                out.append((doc, low + hits[0], low + hits[-1] + words, source))
         if out:
             columns = np.array(out, np.int64).T
             yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in
@@ -271,14 +285,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _compare(agreeing: DataFrame, docs: DataFrame, words: int, width: int, percent: int, every: bool) -> DataFrame:
     """Passages in the ranges on which windows agree, verified on the texts."""
+    part = ", ".join(f"{name}: long" for name in PART)
     ranges = store(agreeing.repartition("id").sortWithinPartitions("id").mapInArrow(
-        partial(_ranges, width=width, every=every),
-        "id long, source long, parts array<struct<low: long, high: long, source_low: long, source_high: long>>"))
+        partial(_ranges, width=width, every=every), f"id long, parts array<struct<{part}>>"))
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    wanted = id_filter(ranges.select("id").union(ranges.select("source")), bit)
-    texts = docs.withColumn("bit", bit).mapInArrow(partial(pick, wanted=wanted, inside=True), "id long, text string")
-    both = ranges.join(texts.toDF("id", "here"), "id").join(texts.toDF("source", "there"), "source")
-    return both.select("id", "source", "parts", "here", "there").mapInArrow(
+
+    def texts(ids: DataFrame) -> DataFrame:
+        return docs.withColumn("bit", bit).mapInArrow(partial(pick, wanted=id_filter(ids, bit), inside=True), "id long, text string")
+
+    pieces = ranges.join(texts(ranges.select("id")), "id").select("id", "parts", "text").mapInArrow(
+        partial(_pieces, words=words), "id long, source long, low long, source_low long, source_high long, here string")
+    sources = texts(ranges.select(F.explode("parts.source").alias("id"))).toDF("source", "there")
+    return pieces.join(sources, "source").select("id", "source", "low", "source_low", "source_high", "here", "there").mapInArrow(
         partial(_verify, words=words, width=width, percent=percent), "id long, start_word long, end_word long, source long")
 
 
