@@ -9,13 +9,14 @@ unless ``as_of`` is given. Jobs that store tables write under the session's
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.functions.dates import calendar_columns, month_diff, reference_date
+from clinrisk.functions.dates import calendar_columns, instant, month_diff, reference_date
 from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators import quality
 from clinrisk.operators.aggregates import medication_summary, one_per_key
@@ -31,7 +32,7 @@ from clinrisk.operators.scoring import (
     total,
     with_points,
 )
-from clinrisk.plans import gold, reports, staging, stored_histories, timeline, warehouse
+from clinrisk.plans import emergency_model, gold, reports, staging, stored_histories, timeline, warehouse
 from clinrisk.plans.model import ClinicalModel
 from clinrisk.plans.rules import (
     DEFAULT_PRIORITY,
@@ -40,7 +41,7 @@ from clinrisk.plans.rules import (
     PRIORITY_BANDS,
     clinical_rules,
 )
-from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE
+from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOTS
 from clinrisk.sources.catalog import EXTRACT_TIME, RAW_TABLES
 from clinrisk.streaming import histories as stream_histories
 from clinrisk.streaming import visits
@@ -464,6 +465,14 @@ def capture_history(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.capture_history(spark, root)
 
 
+def compact_store(spark: SparkSession, root: str) -> DataFrame:
+    """Gather each stored history in as few files as its size needs; versions and files before and after."""
+    store, _ = warehouse.captured(spark, root)
+    counts = [(name, *stored_histories.compact(store, name)) for name in SNAPSHOTS]
+    warehouse.publish(store)
+    return spark.createDataFrame(counts, "snapshot string, versions_before long, versions_after long, files_before long, files_after long")
+
+
 def gold_build(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Store calendar, patient dimension and fact; publish the marts; the stored fact."""
     return warehouse.gold_build(spark, root, as_of=as_of)
@@ -510,11 +519,77 @@ def patient_risk_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_patient_utilization(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Emergency visits, missed appointments and clinicians of the last twelve months, stored in full."""
-    encounters = latest_extract(spark.read.parquet(source_path(root, "raw_encounters")))
-    counts = reports.patient_utilization(dim_patient(spark, root), encounters, _run_date(spark, root, as_of))
+    counts = reports.patient_utilization(dim_patient(spark, root), latest_extract(_encounters(spark, root)), _run_date(spark, root, as_of))
     return sinks.publish_table(TableStore.for_source(spark, root, "clinrisk-utilization"), counts, "fact_patient_utilization")
 
 
+def _encounters(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(source_path(root, "raw_encounters"))
+
+
+def clinician_call_list(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """For every listed patient, the clinician who has seen them most and the next booked appointment."""
+    return reports.clinician_call_list(mart_patient_risk_main_condition(spark, root, as_of), latest_extract(_encounters(spark, root)),
+                                       _run_date(spark, root, as_of))
+
+
+FOLLOW_UP = dt.timedelta(days=30)
+
+
+def risk_score_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How many patients of each priority needed emergency care in the 30 days after they were scored."""
+    model, encounters = ClinicalModel.from_root(spark, root), _encounters(spark, root)
+    delivered = extract_times(encounters)
+    every = sorted({t for ts in model.times.values() for t in ts})
+    times = [t for t in every if delivered and t + FOLLOW_UP <= delivered[-1]]
+    outcomes = reports.emergencies_after(timeline.scores_by_extract(model, times or every[:1]), _latest_stg_patients(spark, root),
+                                         latest_extract(encounters, delivered), times or every[:1])
+    return reports.risk_score_validation(outcomes.where(F.lit(bool(times))))
+
+
+def emergency_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of emergency care within 30 days for every patient scored at the last extract that has been followed up.
+
+    The model is stored and can score later extracts; see :mod:`clinrisk.plans.emergency_model`.
+    """
+    model, encounters = ClinicalModel.from_root(spark, root), _encounters(spark, root)
+    delivered = extract_times(encounters)
+    every = sorted({t for ts in model.times.values() for t in ts})
+    at = max((t for t in every if t + FOLLOW_UP <= delivered[-1]), default=None)
+    if at is None:
+        raise LookupError("no extract has been followed for long enough")
+    earlier = [t for t in every if t + FOLLOW_UP <= at]
+    known = emergency_model.known_at_extract(timeline.scores_by_extract(model, [*earlier, at]), encounters)
+
+    def outcomes(times: list[dt.datetime], seen_at: dt.datetime) -> DataFrame:
+        """What had become of the patients by a later extract."""
+        patients = model.staged.patients.where(F.col(EXTRACT_TIME) == instant(max(t for t in model.times["raw_demographic"] if t <= seen_at)))
+        seen = encounters.where(F.col(EXTRACT_TIME) == instant(max(t for t in delivered if t <= seen_at)))
+        return reports.emergencies_after(known, patients, seen, times)
+
+    if not earlier:
+        raise LookupError("no earlier extract to learn from")
+    learned = emergency_model.learn(outcomes(earlier, at))
+    store = TableStore.for_source(spark, root, "clinrisk-models")
+    path = store.new_path("model", "emergency", at)
+    learned.save(path)
+    store.commit([("model", "emergency", at, path)])
+    return emergency_model.predict(learned, outcomes([at], max(every))).select(
+        "patient_sk", "patient_id_natural", "indice_riesgo", "probabilidad", F.when(F.col("followed"), F.col("emergency")).alias("hubo_urgencia"))
+
+
+def research_release(spark: SparkSession, root: str, secret: str | None = None, smallest_group: int = 10,
+                     as_of: dt.date | None = None) -> DataFrame:
+    """Scored patients under pseudonyms, rare combinations of traits withheld; stored in full.
+
+    The same secret gives a patient the same pseudonym in every release. Without one, a random
+    secret is used and forgotten, so the release can't be linked with any other.
+    """
+    t = _gold(spark, root, as_of)
+    release = reports.research_release(t["mart_patient_risk_main_condition"], t["dim_patient"], secret or secrets.token_hex(32), smallest_group)
+    return sinks.publish_table(TableStore.for_source(spark, root, "clinrisk-research"), release, "research_release")
+
+
 def drug_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of drugs taken together in the latest extract."""
     return reports.drug_combinations(staging.stg_patient_medications(_latest_base(spark, root, "raw_medications")))

@@ -10,9 +10,10 @@ the number of extracts.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
@@ -377,3 +378,97 @@ def rule_change_impact(profile: DataFrame, priority_list: DataFrame, proposed: S
     changed = now.join(best, "patient_sk").where(F.col("indice_actual") != F.col("indice_propuesto"))
     return changed.select("patient_sk", "patient_id_natural", "indice_actual", "prioridad_actual", "indice_propuesto",
                           then.alias("prioridad_propuesta"), (then != F.col("prioridad_actual")).alias("cambia_prioridad"))
+
+
+# ---------------------------------------------------------------- follow-up of scored patients
+
+def clinician_call_list(priority_list: DataFrame, encounters: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every listed patient with the clinician who has seen them most and their next booked appointment.
+
+    ``encounters`` are the raw rows of one extract; equal rows count once. Of clinicians who saw a
+    patient equally often, the one of the latest encounter counts, then the smaller id.
+    """
+    at, clinician = F.col("encounter_at"), F.col("clinician_id")
+    seen = F.col("attended") & clinician.isNotNull()
+    booked = F.col("attended").isNull() & (at >= instant(dt.datetime.combine(as_of, dt.time())))
+    known = encounters.where(at.isNotNull() & F.col("seqn").isNotNull()).distinct()
+    each = known.groupBy(F.col("seqn").cast("string").alias("patient_id_natural"), clinician).agg(
+        F.count(F.when(seen, 1)).alias("n"), F.max(F.when(seen, at)).alias("last"), F.min(F.when(booked, at)).alias("next"))
+    # The complement of an id turns its order round, so the greatest struct has the smallest id.
+    best = F.max(F.when(F.col("n") > 0, F.struct("n", "last", F.bitwise_not(clinician).alias("id"))))
+    usual = each.groupBy("patient_id_natural").agg(best.alias("best"), F.min("next").alias("proxima_cita"))
+    return priority_list.join(usual, "patient_id_natural", "left").select(
+        "patient_sk", "patient_id_natural", "prioridad_semaforo", "indice_riesgo", F.bitwise_not("best.id").alias("clinician_id"),
+        F.coalesce("best.n", F.lit(0)).cast("long").alias("encuentros"), F.col("best.last").alias("ultimo_encuentro"), "proxima_cita")
+
+
+def emergencies_after(scores: DataFrame, patients: DataFrame, encounters: DataFrame, times: Sequence[dt.datetime],
+                      days: int = 30) -> DataFrame:
+    """Scores of the given extracts with ``followed`` and ``emergency``: still known, and in emergency care within ``days``.
+
+    ``patients`` has the column ``patient_id`` of those known now; ``encounters`` are raw rows.
+    """
+    after = dt.timedelta(days=days)
+    at = F.col("encounter_at")
+    # One element per extract in which the encounter counts: extracts are few.
+    due = F.array_compact(F.array(*[F.when((at >= instant(t)) & (at < instant(t + after)), instant(t)) for t in times]))
+    urgent = encounters.where(F.col("attended") & (F.lower(F.trim("kind")) == "emergency") & F.col("seqn").isNotNull())
+    urgent = urgent.select(F.col("seqn").cast("string").alias("patient_id_natural"), F.explode(due).alias(EXTRACT_TIME)).distinct()
+    known = patients.where("patient_id is not null").select(F.col("patient_id").alias("patient_id_natural")).distinct()
+    scored = scores.where(F.col(EXTRACT_TIME).isin([instant(t) for t in times]))
+    return scored.join(known.withColumn("followed", F.lit(True)), "patient_id_natural", "left").join(
+        urgent.withColumn("emergency", F.lit(True)), [EXTRACT_TIME, "patient_id_natural"], "left").withColumns(
+        {c: F.coalesce(c, F.lit(False)) for c in ("followed", "emergency")})
+
+
+def concordance(outcomes: DataFrame, score: str, by: str = EXTRACT_TIME) -> DataFrame:
+    """Per group, the share of pairs of a followed patient with and one without an emergency in which the former scored higher.
+
+    Equal scores count half. No pairs are formed: for each value of the score it is enough to know
+    how many patients without an emergency have it or a smaller one.
+    """
+    counts = outcomes.where("followed").groupBy(by, score).agg(
+        F.count(F.when(F.col("emergency"), 1)).cast("double").alias("ill"), F.count(F.when(~F.col("emergency"), 1)).cast("double").alias("well"))
+    below = F.sum("well").over(Window.partitionBy(by).orderBy(score)) - F.col("well") / 2
+    won = counts.select(by, "ill", "well", (F.col("ill") * below).alias("won"))
+    pairs = F.sum("ill") * F.sum("well")
+    return won.groupBy(by).agg(F.when(pairs > 0, F.sum("won") / pairs).alias("concordancia"))
+
+
+def risk_score_validation(outcomes: DataFrame) -> DataFrame:
+    """Per extract and priority, how many scored patients needed emergency care afterwards, and how well the index foretold it."""
+    followed = F.col("followed")
+    counts = outcomes.groupBy(EXTRACT_TIME, "prioridad_semaforo").agg(
+        F.count(F.when(followed, 1)).alias("seguidos"), F.count(F.when(~followed, 1)).alias("perdidos"),
+        F.count(F.when(followed & F.col("emergency"), 1)).alias("con_urgencia"))
+    rate = F.when(F.col("seguidos") > 0, F.col("con_urgencia") / F.col("seguidos"))
+    return counts.join(concordance(outcomes, "indice_riesgo"), EXTRACT_TIME, "left").select(
+        EXTRACT_TIME, "prioridad_semaforo", "seguidos", "perdidos", "con_urgencia", rate.alias("tasa"), "concordancia")
+
+
+# ---------------------------------------------------------------- release for research
+
+def keyed_hash(value: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text under a secret, in hexadecimal, from Spark's own functions.
+
+    Spark shows literals in query plans and event logs, and whoever reads this one can compute the
+    hashes: keep such logs as safe as the secret.
+    """
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
+
+
+def research_release(priority_list: DataFrame, dim_patient: DataFrame, secret: str, smallest_group: int = 10) -> DataFrame:
+    """Scored patients under pseudonyms, without those whose sex, age band and marital status fewer than ``smallest_group`` share."""
+    status = dim_patient.select("patient_sk", "estado_civil_codigo")
+    rows = priority_list.join(status, "patient_sk", "left").select(
+        keyed_hash(F.col("patient_id_natural"), secret).alias("seudonimo"), "sexo",
+        (F.floor(F.col("edad_anios") / 10) * 10).cast("int").alias("franja_edad"), "estado_civil_codigo",
+        "indice_riesgo", "prioridad_semaforo", "condicion_principal_riesgo")
+    traits = ["sexo", "franja_edad", "estado_civil_codigo"]
+    # A few hundred combinations at most; counted apart, since one may hold a large share of all patients.
+    common = rows.groupBy(*traits).count().where(F.col("count") >= smallest_group).select(*[F.col(c).alias(f"_{c}") for c in traits])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in traits]
+    return rows.join(common, same, "left_semi")

@@ -28,6 +28,9 @@ from clinrisk.sources.store import Entry, TableStore
 PATIENT_SNAPSHOTS = tuple(s for s in SNAPSHOTS if SNAPSHOT_SPECS[s].key == "patient_id")
 # Folder columns of a part: the part's own name, and whether its versions are open.
 PART, STATE = "part", "state"
+# Digest of a run whose versions came from another warehouse, with all runs before it.
+IMPORTED = "imported"
+FILE_BYTES = 128 << 20  # of a compacted history
 
 
 class RunOrderError(ValueError):
@@ -42,6 +45,10 @@ class EmptyRunError(ValueError):
     """A run without any row would close every version of a history."""
 
 
+class ImportRefusedError(ValueError):
+    """An exported history can't be taken over as it is."""
+
+
 def together(tasks: Sequence[Callable]) -> list:
     """Results of independent tasks, whose Spark jobs run side by side; the first error is raised."""
     with ThreadPoolExecutor(8) as pool:
@@ -65,18 +72,22 @@ def part_filters(entries: Sequence[Entry]) -> dict[str, str]:
             for folder, parts in folders.items()}
 
 
-def _parts(store: TableStore, name: str, entries: Sequence[Entry], open_only: bool = False) -> DataFrame:
-    """Versions in the parts of these runs, the last of them taken as the last run."""
-    schema = _schema(store, name)
-    if not entries:
-        return store.spark.createDataFrame([], schema)
+def _folders(store: TableStore, name: str, entries: Sequence[Entry]) -> list[DataFrame]:
+    """Per folder, the versions in the parts of these runs, the last of them taken as the last run."""
+    schema = StructType([*_schema(store, name).fields]).add(PART, StringType()).add(STATE, StringType())
     kept = []
     for folder, rows in part_filters(entries).items():
         paths = sorted({e.path for e in entries if e.path.startswith(f"{folder}/")})
-        reader = store.spark.read.schema(StructType([*schema.fields]).add(PART, StringType()).add(STATE, StringType()))
-        kept.append(reader.option("basePath", folder).parquet(*paths).where(rows)
-                    .where(f"{STATE} = 'open' OR NOT {open_only}").drop(PART, STATE))
-    return reduce(DataFrame.unionByName, kept)
+        kept.append(store.spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(rows))
+    return kept
+
+
+def _parts(store: TableStore, name: str, entries: Sequence[Entry], open_only: bool = False) -> DataFrame:
+    """Versions in the parts of these runs, the last of them taken as the last run."""
+    if not entries:
+        return store.spark.createDataFrame([], _schema(store, name))
+    return reduce(DataFrame.unionByName, [df.where(f"{STATE} = 'open' OR NOT {open_only}").drop(PART, STATE)
+                                          for df in _folders(store, name, entries)])
 
 
 def _as_of(versions: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -160,10 +171,12 @@ def capture(store: TableStore, extracts: Mapping[str, Mapping[dt.datetime, str]]
 
     ``extracts`` holds a digest of every extract by raw table and time; ``source`` gives a
     history's rows of an extract. A run's histories are built side by side and committed together.
+    Extracts that an imported history covers are left out of it.
     """
     done = {name: set(applied_runs(store, name)) for name in SNAPSHOTS}
+    covered = {name: max((e.run_ts for e in store.entries("history", name) if e.digest == IMPORTED), default=dt.datetime.min) for name in SNAPSHOTS}
     for run_ts in sorted({t for times in extracts.values() for t in times}):
-        due = [n for n in SNAPSHOTS if run_ts in extracts.get(SNAPSHOT_RAW_TABLE[n], {}) and run_ts not in done[n]]
+        due = [n for n in SNAPSHOTS if run_ts in extracts.get(SNAPSHOT_RAW_TABLE[n], {}) and run_ts not in done[n] and run_ts > covered[n]]
         for name in due:
             if done[name] and run_ts < max(done[name]):
                 raise RunOrderError(f"{name}: run {run_ts} is earlier than the last applied run {max(done[name])}")
@@ -186,6 +199,8 @@ def replay_from(store: TableStore, name: str, run_ts: dt.datetime, digests: Mapp
     """
     entries = store.entries("history", name)
     earlier, again = [e for e in entries if e.run_ts < run_ts], [e for e in entries if e.run_ts >= run_ts]
+    if any(e.digest == IMPORTED for e in again):
+        raise RunOrderError(f"{name}: run {run_ts} is part of an imported history and can't be applied again")
     out = []
     before = _parts(store, name, [])
     if earlier:
@@ -214,6 +229,50 @@ def rewrite(store: TableStore, name: str, change: Callable[[DataFrame], DataFram
     return [("history", name, e.run_ts, path, e.digest) for e in entries]
 
 
+def compact(store: TableStore, name: str) -> tuple[int, int, int, int]:
+    """Gather a history in as few files as its size needs: versions and files that a read opens, before and after.
+
+    It is left alone where that would not save a file. The new files become visible in one
+    commit, so a stop midway leaves the history as it was.
+    """
+    def read() -> tuple[int, int, int]:
+        entries = store.entries("history", name)
+        if not entries:
+            return 0, 0, 0
+        files = reduce(DataFrame.union, [df.groupBy("_metadata.file_path", "_metadata.file_size").count() for df in _folders(store, name, entries)])
+        return tuple(files.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("count"), F.count("*"), F.sum("file_size"))]).first())
+
+    versions, files, size = read()
+    parts = max(1, -(-size // FILE_BYTES))
+    if files <= parts + 1:  # one file more, since open and closed versions lie apart
+        return versions, versions, files, files
+    key = SNAPSHOT_SPECS[name].key
+    store.commit(rewrite(store, name, lambda df: df.repartitionByRange(parts, F.col(VALID_TO).isNull(), F.col(key))))
+    after = read()
+    return versions, after[0], files, after[1]
+
+
+def import_history(store: TableStore, name: str, versions: DataFrame, covered: dt.datetime) -> None:
+    """Take over a history that another warehouse kept, up to and with the run ``covered``; later extracts continue it.
+
+    Versions keep the ids they came with. An export with a NULL key or several open versions of one
+    key is refused, and so is one for a history that holds versions already: nothing is stored then.
+    How the history stood after runs before ``covered`` can't be told from an export.
+    """
+    if store.entries("history", name):
+        raise ImportRefusedError(f"{name} holds versions already")
+    key = SNAPSHOT_SPECS[name].key
+    schema = _schema(store, name)
+    versions = versions.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in (OPENED_RUN, CLOSED_RUN)])
+    open_ones = versions.groupBy(key).agg(F.count(F.when(F.col(VALID_TO).isNull(), 1)).alias("open"))
+    nulls, repeated = open_ones.agg(F.count(F.when(F.col(key).isNull(), 1)), F.count(F.when(F.col("open") > 1, 1))).first()
+    if nulls or repeated:
+        raise ImportRefusedError(f"{name}: the export has {'rows without a key' if nulls else f'{repeated} keys with several open versions'}")
+    run = instant(covered)
+    versions = versions.withColumns({OPENED_RUN: run, CLOSED_RUN: F.when(F.col(VALID_TO).isNotNull(), run)})
+    store.commit([("history", name, covered, _write(store, versions, name, covered), IMPORTED)])
+
+
 def version_counts(histories: Mapping[str, DataFrame]) -> DataFrame:
     """Per history: versions, open and closed versions, distinct keys."""
     return reduce(DataFrame.unionByName, [h.agg(
