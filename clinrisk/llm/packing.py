@@ -1,9 +1,10 @@
 """Packing of documents into training sequences by lexical retrieval.
 
-Documents are dealt to shards. A shard holds an inverted index of its words with BM25
-weights. A document opens a sequence, and its best unused neighbours follow until the
-sequence is full; what does not fit of the last one opens the next sequence. So related
-texts share a context and only the last sequence of a shard can be short.
+Documents are dealt to shards by content: each is filed under one of its rare words, the one of
+smallest hash, which related documents are likely to share. A shard holds an inverted index of its
+words with BM25 weights. A document opens a sequence, and its best unused neighbours follow until
+the sequence is full; what does not fit of the last one opens the next sequence. So related
+texts share a context, however large the corpus, and only the last sequence of a shard can be short.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.llm.words import ALPHANUMERIC, find_words, text_blocks
+from clinrisk.llm.signature_join import COUNTERS, shingle_counts
+from clinrisk.llm.words import ALPHANUMERIC, NOT_SPACE, find_words, shingles, text_blocks
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
 SHARD_BYTES = 4 << 20
+RARE = 256  # occurrences up to which a word counts as rare, and documents that stay together at least
 #: How byte-level BPE splits text before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,7 +50,7 @@ class Neighbours:
     """A BM25 inverted index over the documents of a shard."""
 
     def __init__(self, word: np.ndarray, doc: np.ndarray, docs: int):
-        order = np.lexsort((doc, word))
+        order = np.argsort(word, kind="stable")  # documents come in order
         word, doc = word[order], doc[order]
         first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])]) if len(word) else [])
         times = np.diff(np.append(first, len(word)))
@@ -123,12 +125,47 @@ def fill_sequences(length: np.ndarray, index: Neighbours, size: int) -> list[tup
         sequence += 1
 
 
+def _file(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows with the rare word that files them, and over how many parts the rows of that word are spread.
+
+    ``counts`` tells how often words occur, by their hash. Words that occur once bring no documents
+    together and count last; without rare words the least frequent ones serve.
+    """
+    late = np.where(counts > 1, np.clip(np.ceil(np.log2(np.maximum(counts, 1) / RARE)), 0, 14), 15).astype(np.uint64)
+    for rows, data, offsets in text_blocks(batches, "text"):
+        found, first = shingles(find_words(data, offsets, NOT_SPACE), 1)
+        order = late[(found % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(60) | found & np.uint64(2**60 - 1)
+        some = np.flatnonzero(np.diff(first))
+        word, parts = np.zeros(rows.num_rows, np.uint64), np.full(rows.num_rows, 1 << 30)  # texts without words go anywhere
+        if len(some):
+            word[some] = np.minimum.reduceat(order, first[some])
+            parts[some] = np.maximum(1, counts[(word[some] % np.uint64(COUNTERS)).astype(np.int64)] // RARE)
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(word.view(np.int64)), pa.array(parts, pa.int64())],
+                                         [*rows.schema.names, "word", "parts"])
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join rows to shards of up to twice the usual size; a longer text is a shard of its own."""
+    held, size = [], 0
+    for rows, data, _ in text_blocks(batches, "text", SHARD_BYTES):
+        if held and size + len(data) > 2 * SHARD_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(rows)
+        size += len(data)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _pack(batches: Iterable[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    rows = pa.concat_batches(batches)
-    rows = rows.take(pc.sort_indices(rows, sort_keys=[("id", "ascending")]))
+    sequence = TaskContext.get().partitionId() << 32
+    for rows in _shards(batches):
+        for pieces in _pack_shard(rows, tokenizer, size, sequence):
+            yield pieces
+        sequence = pieces.column("sequence_id")[-1].as_py() + 1
+
+
+def _pack_shard(rows: pa.RecordBatch, tokenizer: str, size: int, shard: int) -> Iterator[pa.RecordBatch]:
     encoder = load_tokenizer(tokenizer)
     special = encoder.special_tokens_set
     ids, words, docs, seen = [], [], [], 0
@@ -144,7 +181,7 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer: str, size: int) -> Itera
     end = np.array([END_OF_TEXT], np.uint32)
     tokens = np.concatenate([part for x in ids for part in (x, end)]).astype("<u4")
     pieces = np.array(fill_sequences(length, Neighbours(np.concatenate(words), np.concatenate(docs), len(ids)), size))
-    shard = TaskContext.get().partitionId() << 32
+    pieces = pieces[np.argsort(pieces[:, 3], kind="stable")]
     for k in range(0, len(pieces), 1000):
         doc, start, count, sequence, offset = pieces[k:k + 1000].T
         begin = first[doc] + start
@@ -168,6 +205,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     kind = docs.schema["id"].dataType.simpleString()
-    shards = docs.repartition(max(1, math.ceil(total / SHARD_BYTES)), F.xxhash64("id", "text"))
+    filed = docs.mapInArrow(partial(_file, counts=shingle_counts(docs, 1)), f"id {kind}, text string, word long, parts long")
+    part = F.pmod(F.xxhash64("id", "text"), "parts")  # documents of a frequent word, or copies, are spread
+    shards = filed.repartition(max(1, math.ceil(total / SHARD_BYTES)), "word", part).sortWithinPartitions("word", "id").select("id", "text")
     schema = f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return shards.mapInArrow(partial(_pack, tokenizer=tokenizer, size=size), schema).withColumnRenamed("id", doc_id)

@@ -43,5 +43,20 @@ def test_round_trip(table):
     assert sorted([*open_piece.values(), *whole]) == expected
 
 
+def test_related_documents_meet_in_a_shard(table, monkeypatch):
+    """Pairs with common rare words among many frequent ones; a third of all rows are copies of one text."""
+    monkeypatch.setattr("clinrisk.llm.packing.SHARD_BYTES", 1 << 14)  # about 20 shards
+    rng, pairs = random.Random(5), 600
+    texts = [" ".join(rng.sample([f"q{t}x{i}" for i in range(12)], 10) + rng.choices([f"w{i}" for i in range(60)], k=30))
+             for t in range(pairs) for _ in range(2)]
+    rows = [(i, text, "x", 1) for i, text in enumerate(texts)] + [(10_000 + i, "the same copy " * 12, "x", 1) for i in range(pairs)]
+    got = pack_documents(table(rows, SCHEMA), PATH, size=512).toPandas()
+    assert (got.groupby("doc_id").length.sum() == got.groupby("doc_id").doc_tokens.first()).all() and got.doc_id.nunique() == len(rows)
+    assert got.groupby("sequence_id").length.sum().max() <= 512
+    shards = got.assign(shard=got.sequence_id.map(lambda s: s >> 32)).groupby("doc_id").shard.agg(set)
+    assert len(set.union(*shards[shards.index >= 10_000])) > 5  # the copies are spread
+    assert sum(bool(shards[2 * t] & shards[2 * t + 1]) for t in range(pairs)) > 0.6 * pairs
+
+
 def test_empty_table(table):
     assert pack_documents(table([], SCHEMA), PATH).count() == 0
