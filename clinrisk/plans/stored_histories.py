@@ -126,7 +126,7 @@ def _write(store: TableStore, versions: DataFrame, name: str, run_ts: dt.datetim
 
 # ---------------------------------------------------------------- runs
 
-def _set_aside(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
+def rows_set_aside(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
     """Rows of one run set aside: NULL keys, and the distinct rows of keys with several."""
     distinct = source.where(F.col(key).isNotNull()).dropDuplicates()
     repeated_keys = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
@@ -142,7 +142,7 @@ def _run(store: TableStore, name: str, before: DataFrame, source: DataFrame, run
         raise EmptyRunError(f"{name}: run {run_ts} has no rows")
     tasks = [lambda: ("history", name, run_ts, _write(store, scd2.apply_run(before, source, spec, run_ts), name, run_ts), digest)]
     if name in PATIENT_SNAPSHOTS:
-        tasks.append(lambda: ("quarantine", name, run_ts, store.write(_set_aside(source, spec.key, run_ts), "quarantine", name, run_ts)))
+        tasks.append(lambda: ("quarantine", name, run_ts, store.write(rows_set_aside(source, spec.key, run_ts), "quarantine", name, run_ts)))
     return together(tasks)
 
 

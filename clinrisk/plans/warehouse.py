@@ -28,18 +28,23 @@ from pyspark.sql import functions as F
 
 from clinrisk.functions.dates import instant
 from clinrisk.functions.keys import surrogate_key
+from clinrisk.operators import scd2
 from clinrisk.operators.quality import run_checks
-from clinrisk.plans import gold, staging
+from clinrisk.plans import gold, identities, staging
 from clinrisk.plans.checks import DECLARED_CHECKS
 from clinrisk.plans.model import next_day
-from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOTS, snapshot_source
+from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
 from clinrisk.plans.stored_histories import (
+    IMPORTED,
     PATIENT_SNAPSHOTS,
     ChangedExtractError,
+    RunOrderError,
+    applied_runs,
     capture,
     part_filters,
     replay_from,
     rewrite,
+    rows_set_aside,
     stored_histories,
     stored_history,
     together,
@@ -50,6 +55,7 @@ from clinrisk.sources.reader import extract_times, read_source, source_path
 from clinrisk.sources.store import TableStore
 
 LOADS = ("loads", "extracts")
+MERGES = ("merges", "patients")
 LOAD_COUNTS = ("source", EXTRACT_TIME, "rows_read", "rows_null_key", "patients")
 
 
@@ -102,8 +108,14 @@ def _extract_label(at: dt.datetime) -> str:
 
 
 def _store_extracts(store: TableStore, raw: DataFrame, table: str, contents: Mapping[dt.datetime, str]) -> list[tuple]:
-    """Type the given extracts of a raw table and write them, each to a folder of its own."""
+    """Type the given extracts of a raw table and write them, with merged patients under one number."""
     rows = staging.base(raw.where(F.col(EXTRACT_TIME).isin([instant(t) for t in contents])), table)
+    pairs = store.read(*MERGES)
+    return _write_extracts(store, rows if pairs is None else identities.unite(rows, pairs, table), table, contents)
+
+
+def _write_extracts(store: TableStore, rows: DataFrame, table: str, contents: Mapping[dt.datetime, str]) -> list[tuple]:
+    """Write typed extracts, each to a folder of its own; the entries to commit."""
     label = F.regexp_replace(F.col(EXTRACT_TIME).cast("string"), "[^0-9]", "")
     path = store.write(rows.withColumn("extract", label), "staging", table, partition_by=["extract"])
     return [("staging", table, t, f"{path}/extract={_extract_label(t)}", content) for t, content in contents.items()]
@@ -272,6 +284,9 @@ def erase(store: TableStore, patients: DataFrame) -> DataFrame:
              if kind != "history" and label in removed for e in store.entries(kind, name)]
     tasks += [lambda n=n: rewrite(store, n, without) for n in PATIENT_SNAPSHOTS if n in removed]
     tasks += [lambda e=e: [again(e, "patient_id")] for n in PATIENT_SNAPSHOTS for e in store.entries("quarantine", n)]
+    pairs = store.latest(*MERGES)
+    if pairs is not None:
+        tasks.append(lambda: [(*MERGES, None, store.write(without(without(store.read(*MERGES), "retired"), "survivor"), *MERGES), pairs.digest)])
     store.commit([e for own in together(tasks) for e in own])
     erased.unpersist()
     if _published(store) is not None:
@@ -279,6 +294,68 @@ def erase(store: TableStore, patients: DataFrame) -> DataFrame:
     return spark.createDataFrame(report, "relation string, rows_before long, rows_removed long, rows_left long, patients_removed long")
 
 
+def merge(store: TableStore, pairs: DataFrame, as_of: dt.date | None = None) -> bool:
+    """Join the records of patients who turned out to be one person; False when all pairs were known.
+
+    ``pairs`` has the columns ``retired`` and ``survivor``, patient numbers as text. Afterwards the
+    store is as if every row of a retired number had come with its survivor's (see
+    :func:`clinrisk.plans.identities.unite` for rows of several numbers): typed extracts are written
+    anew, and the histories of these people alone are replayed. The pairs are kept, so later extracts
+    follow them. All this becomes visible in one commit; the gold tables are built after it, by the
+    next call or refresh if this one is stopped. Later merges start from the merged extracts.
+    """
+    spark = store.spark
+    known = store.read(*MERGES)
+    new, every = identities.settle(pairs, known if known is not None else spark.createDataFrame([], identities.PAIRS))
+    new = new.persist()
+    found = not new.isEmpty()
+    if found:
+        store.commit(_merged(store, new, every))
+    new.unpersist()
+    stored = Stored(store)
+    build_gold(store, stored, as_of or stored.as_of())
+    publish(store)
+    return found
+
+
+def _merged(store: TableStore, new: DataFrame, every: DataFrame) -> list[tuple]:
+    """Write extracts, histories and set-aside rows with new pairs merged; the entries to commit."""
+    imported = [n for n in PATIENT_SNAPSHOTS if any(e.digest == IMPORTED for e in store.entries("history", n))]
+    if imported:
+        raise RunOrderError(f"{', '.join(imported)}: imported runs can't be applied again for merged patients")
+    stored, contents = Stored(store), _contents(store)
+    people = new.select(F.col("survivor").alias("patient_id")).distinct()
+    numbers = people.union(new.select("retired"))
+
+    def extracts(table: str) -> list[tuple]:
+        rows = stored.rows(table, stored.times(table)).base(table)
+        return _write_extracts(store, identities.unite(rows, new, table), table, contents[table])
+
+    written = dict(zip(RAW_TABLES, together([lambda t=t: extracts(t) if contents[t] else [] for t in RAW_TABLES]), strict=True))
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, "patient_id", "left_anti").select(rows.columns)
+
+    def history(name: str) -> list[tuple]:
+        table, runs = SNAPSHOT_RAW_TABLE[name], applied_runs(store, name)
+        if not runs:
+            return []
+        rows = staging.Staged({table: store.spark.read.parquet(*[e[3] for e in written[table]])}, typed=True)
+        source = snapshot_source(rows, name).join(people, "patient_id", "left_semi")
+        replayed = scd2.replay(source, SNAPSHOT_SPECS[name], EXTRACT_TIME, runs, with_run_columns=True)
+        entries = rewrite(store, name, lambda versions: others(versions).unionByName(replayed))
+        for e in store.entries("quarantine", name):
+            own = rows_set_aside(source.where(F.col(EXTRACT_TIME) == instant(e.run_ts)).drop(EXTRACT_TIME), "patient_id", e.run_ts)
+            path = store.write(others(store.spark.read.parquet(e.path)).unionByName(own), "quarantine", name, e.run_ts)
+            entries.append(("quarantine", name, e.run_ts, path, e.digest))
+        return entries
+
+    histories = together([lambda n=n: history(n) for n in PATIENT_SNAPSHOTS])
+    path = store.write(every, *MERGES)
+    number, total = store.spark.read.parquet(path).agg(F.count("*"), F.sum(F.xxhash64("retired", "survivor").cast("decimal(38,0)"))).first()
+    return [e for own in (*written.values(), *histories) for e in own] + [(*MERGES, None, path, f"{number} pairs, hash {total}")]
+
+
 # ---------------------------------------------------------------- gold
 
 GOLD = ("dim_date", "dim_patient", "fact_patient_clinical")
@@ -287,7 +364,7 @@ GOLD = ("dim_date", "dim_patient", "fact_patient_clinical")
 def build_gold(store: TableStore, stored: Stored, as_of: dt.date) -> dict[str, DataFrame]:
     """Calendar, patient dimension and fact, read from the store; replaced in full when a run or the date is new."""
     spark = store.spark
-    runs = sorted((e.name, str(e.run_ts), e.digest) for kind in ("staging", "history") for e in store.entries(kind))
+    runs = sorted((e.name, str(e.run_ts), e.digest) for kind in ("staging", "history", "merges") for e in store.entries(kind))
     state = hashlib.md5(repr((as_of, runs)).encode()).hexdigest()
     last = {name: store.latest("gold", name) for name in GOLD}
     if any(e is None or e.digest != state for e in last.values()):
