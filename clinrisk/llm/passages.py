@@ -10,7 +10,8 @@ agree on are gathered over all hash functions and verified on the tokens themsel
 Every window is first joined with the first document that has its key. That settles most
 passages, also those of many documents. Windows with words that no verified passage covers
 are then joined with the next documents under their key, with more in every round, until
-all words are covered or all earlier documents compared. Frequent tokens count as larger
+all words are covered or all earlier documents compared. Keys without such a window are
+left out of further rounds. Frequent tokens count as larger
 than all others, so lines that many documents have don't bring these together.
 """
 
@@ -39,7 +40,8 @@ BESIDE = 5  # tokens on either side whose smallest completes a window's signatur
 FREQUENT = 32  # occurrences above the average from which a token counts as frequent
 PAIRS_AT_ONCE = 1 << 18
 GROWTH = 8  # of the number of documents that a round compares
-SHARED = "key long, id long, place long, source long, there long"
+SHARED = "key long, id long, place long, source long, there long, rank long"
+OPEN = "(free >> 16 <= (place >> 16 & 65535) or (free & 65535) < (place & 65535))"  # has a word that no passage covers
 AGREEING = "id long, source long, low long, high long, shift long"
 
 
@@ -99,20 +101,27 @@ def _windows(batches: Iterable[pa.RecordBatch], words: int, width: int, late: np
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose key an earlier document has, with the first such document's window; rows come sorted."""
-    last = None
+    """Windows whose key an earlier document has, with the first such document's window; rows come sorted.
+
+    ``rank`` counts the windows before each under its key.
+    """
+    last, number = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
         key, doc, place = (np.asarray(batch.column(c)) for c in ("key", "id", "place"))
         first = np.searchsorted(key, key)
         source, there = doc[first], place[first]
-        if last is not None and last[0] == key[0]:
-            source[first == 0], there[first == 0] = last[1:]
+        same = first == 0 if last is not None and last[0] == key[0] else np.zeros(len(key), bool)
+        if same[0]:
+            source[same], there[same] = last[1:]
         last = key[-1], source[-1], there[-1]
         other = source != doc
+        before = np.cumsum(other) - other
+        rank = before - before[first] + same * number
+        number = int(rank[-1] + other[-1])
         yield pa.RecordBatch.from_pydict({name: pa.array(c[other]) for name, c in
-                                          zip(("key", "id", "place", "source", "there"), (key, doc, place, source, there), strict=True)})
+                                          zip(("key", "id", "place", "source", "there", "rank"), (key, doc, place, source, there, rank), strict=True)})
 
 
 def _agreed(doc: np.ndarray, here: np.ndarray, source: np.ndarray, there: np.ndarray, free: np.ndarray | None = None,
@@ -156,20 +165,21 @@ def _open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _others(batches: Iterable[pa.RecordBatch], begin: int, end: int, least: int) -> Iterator[pa.RecordBatch]:
     """Join windows with words not covered yet with those of earlier documents, from the ``begin``-th to the ``end``-th under the key.
 
-    Rows come sorted by key and document. A passage makes windows agree on ``least`` tokens or more.
+    Rows come sorted by key and rank: all from ``begin`` to ``end``, later ones if not covered. A passage makes windows agree on ``least`` tokens or more.
     """
     for ready in whole_groups(batches, "key", 50_000):
-        key, doc, place, source, there, free = (np.asarray(ready.column(c)) for c in ("key", "id", "place", "source", "there", "free"))
+        key, doc, place, source, there, rank, free = (
+            np.asarray(ready.column(c)) for c in ("key", "id", "place", "source", "there", "rank", "free"))
         new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))
         group, own = np.searchsorted(key, key), np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
         if not begin:  # the first document of all may have been passed over
             yield _agreed(doc, place, source, there, free, least)
-        number = np.minimum(group + end, own) - group - begin
+        number = np.minimum(end, rank[own]) - begin
         left = np.flatnonzero((number > 0) & ((free >> 16 <= (place >> 16 & 0xFFFF)) | ((free & 0xFFFF) < (place & 0xFFFF))))
         for part in np.split(left, np.flatnonzero(np.diff(np.cumsum(number[left]) // PAIRS_AT_ONCE)) + 1):
             count = number[part]
             row = np.repeat(part, count)
-            other = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - group[part] - begin, count)
+            other = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - group[part], count)
             yield _agreed(doc[row], place[row], doc[other], place[other], free[row], least)
 
 
@@ -271,14 +281,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = store(windows.repartition("key").sortWithinPartitions("key", "id", "place").mapInArrow(_shared, SHARED))
     compare = partial(_compare, docs=docs, words=words, width=width, percent=percent)
     found = store(compare(shared.mapInArrow(_agreeing, AGREEING), every=False))
-    largest = shared.groupBy("key").count().agg(F.max("count")).first()[0] or 0
     begin, end = 0, GROWTH
-    while begin < largest:
-        done = found.select(F.lit(None).cast("long"), "id", "start_word", "source", F.col("end_word") - (words - 1))
-        left = shared.union(done).repartition("id").sortWithinPartitions("id").mapInArrow(_open, f"{SHARED}, free long")
-        left = left.repartition("key").sortWithinPartitions("key", "id", "place")
-        others = left.mapInArrow(partial(_others, begin=begin, end=end, least=_needed(width, percent)), AGREEING)
+    bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+    while True:
+        done = found.select(F.lit(None).cast("long"), "id", "start_word", "source", F.col("end_word") - (words - 1), F.lit(0).cast("long"))
+        left = store(shared.union(done).repartition("id").sortWithinPartitions("id").mapInArrow(_open, f"{SHARED}, free long"))
+        keys = id_filter(left.where(OPEN).where((F.col("rank") > begin) | F.lit(begin == 0)).select("key"), bit)
+        if not keys.any():
+            break
+        left = left.withColumn("bit", bit)
+        wanted = partial(pick, wanted=keys, inside=True)
+        near = left.where((F.col("rank") < end) | F.expr(OPEN)).mapInArrow(wanted, f"{SHARED}, free long")
+        near = near.repartition("key").sortWithinPartitions("key", "rank")
+        others = near.mapInArrow(partial(_others, begin=begin, end=end, least=_needed(width, percent)), AGREEING)
         found = found.union(store(compare(others, every=True)))
+        shared = left.where(F.col("rank") >= end).drop("free").mapInArrow(wanted, SHARED)
         begin, end = end, end * GROWTH
     return found.distinct().withColumnsRenamed({"id": doc_id, "source": "source_id"})
 
