@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.plans import stored_histories, warehouse
 from clinrisk.plans.identities import PairError, settle
+from clinrisk.plans.staging import untyped
 from clinrisk.sources.catalog import RAW_TABLES
 from clinrisk.sources.reader import extract_times, read_source
 from clinrisk.sources.store import TableStore
@@ -85,3 +86,14 @@ def test_pairs_follow_earlier_ones_and_must_agree(spark):
     for wrong in (frame(("7", "8"), ("7", "9")), frame(("7", "8"), ("8", "9")), frame(("1", "9"))):
         with pytest.raises(PairError):
             settle(wrong, every)
+
+
+def test_erasing_a_person_forgets_their_numbers(spark):
+    # Made-up patients: 1 and 2 are one person, 3 and 4 another.
+    rows = [(n, 1.0, 40.0, 3.0, 1.0, None, 1.0, dt.datetime(2025, 1, 1, 2)) for n in (1, 2, 3, 4)]
+    store = _new_store(spark)
+    warehouse.keep_histories(store, {"raw_demographic": spark.createDataFrame(rows, untyped(spark, "raw_demographic").schema)})
+    assert warehouse.merge(store, spark.createDataFrame([("1", "2"), ("3", "4")], "retired string, survivor string"), AS_OF)
+    warehouse.erase(store, spark.createDataFrame([("2",)], "patient_id string"))
+    assert _rows(store.read(*warehouse.MERGES)) == [("3", "4")]
+    assert [r.patient_id for r in stored_histories.stored_history(store, "patients_snapshot").collect()] == ["4"]
