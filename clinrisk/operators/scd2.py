@@ -216,8 +216,11 @@ def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec, run_ts:
     hist_cols = [key, *payload, *HISTORY_COLUMNS, *((OPENED_RUN, CLOSED_RUN) if with_runs else ())]
     src = collapse(source, spec, payload).select(
         F.col(key).alias("_skey"), F.col(_USABLE).alias("_susable"), F.col(_ROW).alias("_srow"))
+    # An id that follows from the row is made again after the join: it is the widest column and hardly compresses.
+    follows = F.col(SCD_ID).eqNullSafe(version_id(F.col(key), F.col(VALID_FROM)))
     open_rows = current(history).select(
-        F.col(key).alias("_okey"), F.struct(*[F.col(c) for c in hist_cols]).alias("_orow"))
+        F.col(key).alias("_okey"), follows.alias("_ofollows"),
+        F.struct(*[F.when(~follows, F.col(c)).alias(c) if c == SCD_ID else F.col(c) for c in hist_cols]).alias("_orow"))
     joined = open_rows.join(src, F.col("_okey") == F.col("_skey"), "full_outer")
 
     has_open = F.col("_okey").isNotNull()
@@ -240,7 +243,9 @@ def apply_run(history: DataFrame, source: DataFrame, spec: HistorySpec, run_ts:
     never = F.lit(None).cast("timestamp_ntz")
     new_row = [F.col("_skey").alias(key), *[F.col(f"_srow.{c}").alias(c) for c in payload],
                version_id(F.col("_skey"), t).alias(SCD_ID), t.alias(UPDATED_AT), t.alias(VALID_FROM), never.alias(VALID_TO)]
-    old_row = [*[F.col(f"_orow.{c}").alias(c) for c in (key, *payload, SCD_ID, UPDATED_AT, VALID_FROM)], close_at.alias(VALID_TO)]
+    old_id = F.when(F.col("_ofollows"), version_id(F.col("_okey"), F.col(f"_orow.{VALID_FROM}"))).otherwise(F.col(f"_orow.{SCD_ID}"))
+    old_row = [*[F.col(f"_orow.{c}").alias(c) for c in (key, *payload)], old_id.alias(SCD_ID),
+               *[F.col(f"_orow.{c}").alias(c) for c in (UPDATED_AT, VALID_FROM)], close_at.alias(VALID_TO)]
     if with_runs:
         new_row += [run_lit.alias(OPENED_RUN), never.alias(CLOSED_RUN)]
         old_row += [F.col(f"_orow.{OPENED_RUN}").alias(OPENED_RUN), F.when(close_at.isNotNull(), run_lit).alias(CLOSED_RUN)]

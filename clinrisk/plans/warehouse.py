@@ -80,14 +80,22 @@ def extract_files(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
 
 
 def load_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw table and extract: rows read, rows with a NULL key, distinct patients and a digest of all values."""
-    return reduce(DataFrame.unionByName, [
-        df.where(F.col(EXTRACT_TIME).isNotNull()).groupBy(EXTRACT_TIME).agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(F.col(KEY).isNull(), F.lit(1))).alias("rows_null_key"),
-            F.countDistinct(KEY).alias("patients"),
-            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string").alias("content"),
-        ).select(F.lit(t).alias("source"), *LOAD_COUNTS[1:], "content") for t, df in raw.items()])
+    """Per raw table and extract: rows read, rows with a NULL key, distinct patients and a digest of all values.
+
+    Patients are counted apart from the rest, whose sums would otherwise be shuffled once per patient.
+    """
+    def part(t: str, df: DataFrame, rows: Column, nulls: Column, patients: Column, content: Column) -> DataFrame:
+        return df.groupBy(EXTRACT_TIME).agg(rows.alias("rows_read"), nulls.alias("rows_null_key"), patients.alias("patients"),
+                                            content.cast("decimal(38,0)").alias("content")).withColumn("source", F.lit(t))
+
+    none, parts = F.sum(F.lit(0)), []
+    for t, df in raw.items():
+        df = df.where(F.col(EXTRACT_TIME).isNotNull())
+        parts.append(part(t, df, F.count(F.lit(1)), F.count(F.when(F.col(KEY).isNull(), F.lit(1))), none,
+                          F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))))
+        parts.append(part(t, df.select(EXTRACT_TIME, KEY).distinct(), none, none, F.count(KEY), none))
+    return reduce(DataFrame.unionByName, parts).groupBy("source", EXTRACT_TIME).agg(
+        *[F.sum(c).alias(c) for c in LOAD_COUNTS[2:]], F.sum("content").cast("decimal(38,0)").cast("string").alias("content"))
 
 
 def _loads(store: TableStore) -> dict[tuple[str, dt.datetime], dict]:
