@@ -80,9 +80,12 @@ class TableStore:
 
     def write(self, df: DataFrame, kind: str, name: str, run_ts: dt.datetime | None = None,
               partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` to a fresh directory; it stays invisible until committed."""
+        """Write ``df`` to a fresh directory; it stays invisible until committed.
+
+        Hashed keys and ids fill most of what is stored, and of the codecs at hand zstd makes them smallest.
+        """
         path = self.new_path(kind, name, run_ts)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

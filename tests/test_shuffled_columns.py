@@ -30,6 +30,11 @@ def test_patients_are_counted_without_the_sums(spark, capsys):
     assert by_patient and set(by_patient) == {"2"}
 
 
+def test_stored_tables_are_compressed_with_zstd(spark):
+    path = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-codec-test-")).write(spark.range(9), "gold", "numbers")
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in glob.glob(f"{path}/*.parquet")} == {"ZSTD"}
+
+
 def test_version_ids_of_any_origin_survive_a_run(spark):
     spec = scd2.HistorySpec(key="k", check_cols=("x",))
     source = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "k string, x int")
