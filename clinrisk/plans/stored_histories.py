@@ -127,8 +127,12 @@ def _write(store: TableStore, versions: DataFrame, name: str, run_ts: dt.datetim
 # ---------------------------------------------------------------- runs
 
 def rows_set_aside(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
-    """Rows of one run set aside: NULL keys, and the distinct rows of keys with several."""
-    distinct = source.where(F.col(key).isNotNull()).dropDuplicates()
+    """Rows of one run set aside: NULL keys, and the distinct rows of keys with several.
+
+    Keys are counted first, so that only rows of keys with several rows are compared.
+    """
+    often = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    distinct = source.join(often, key, "left_semi").dropDuplicates()
     repeated_keys = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
     repeated = distinct.join(repeated_keys, key, "left_semi").withColumn("reason", F.lit("repeated_key"))
     nulls = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))

@@ -35,6 +35,15 @@ def test_stored_tables_are_compressed_with_zstd(spark):
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in glob.glob(f"{path}/*.parquet")} == {"ZSTD"}
 
 
+def test_rows_set_aside_are_found_by_counting_keys(spark, capsys):
+    path = tempfile.mkdtemp(prefix="clinrisk-aside-test-") + "/rows"
+    spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 2), ("c", 1), (None, 1), (None, 1)], "patient_id string, x int").write.parquet(path)
+    found = stored_histories.rows_set_aside(spark.read.parquet(path), "patient_id", RUN)
+    assert sorted(((r.patient_id, r.x, r.reason) for r in found.collect()), key=str) == [
+        ("b", 1, "repeated_key"), ("b", 2, "repeated_key"), (None, 1, "null_key"), (None, 1, "null_key")]
+    assert "ReadSchema: struct<patient_id:string>" in _plan(found, capsys)
+
+
 def test_version_ids_of_any_origin_survive_a_run(spark):
     spec = scd2.HistorySpec(key="k", check_cols=("x",))
     source = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "k string, x int")
