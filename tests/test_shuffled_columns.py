@@ -52,3 +52,18 @@ def test_version_ids_of_any_origin_survive_a_run(spark):
     before = first.withColumn(scd2.SCD_ID, own)
     after = scd2.apply_run(before, source, spec, RUN + dt.timedelta(30))
     assert {r.k: r[scd2.SCD_ID] for r in after.collect()} == {r.k: r[scd2.SCD_ID] for r in before.collect()}
+
+
+def test_other_patients_rows_stay_spread_when_numbers_are_merged(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    held = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(2_000).select(F.col("id").cast("string").alias("patient_id"), F.lit(RUN).alias("extracted_at"))
+        pairs = spark.createDataFrame([("1", "2")], identities.PAIRS)
+        sizes = [r["count"] for r in identities.unite(rows, pairs, "raw_labs").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1_999 and max(sizes) < 1_000
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
