@@ -559,7 +559,10 @@ def emergency_risk_model(spark: SparkSession, root: str) -> DataFrame:
     if at is None:
         raise LookupError("no extract has been followed for long enough")
     earlier = [t for t in every if t + FOLLOW_UP <= at]
-    known = emergency_model.known_at_extract(timeline.scores_by_extract(model, [*earlier, at]), encounters)
+    if not earlier:
+        raise LookupError("no earlier extract to learn from")
+    # Learning and predicting read these rows several times, so the scoring behind them runs once.
+    known = emergency_model.known_at_extract(timeline.scores_by_extract(model, [*earlier, at]), encounters).checkpoint()
 
     def outcomes(times: list[dt.datetime], seen_at: dt.datetime) -> DataFrame:
         """What had become of the patients by a later extract."""
@@ -567,8 +570,6 @@ def emergency_risk_model(spark: SparkSession, root: str) -> DataFrame:
         seen = encounters.where(F.col(EXTRACT_TIME) == instant(max(t for t in delivered if t <= seen_at)))
         return reports.emergencies_after(known, patients, seen, times)
 
-    if not earlier:
-        raise LookupError("no earlier extract to learn from")
     learned = emergency_model.learn(outcomes(earlier, at))
     store = TableStore.for_source(spark, root, "clinrisk-models")
     path = store.new_path("model", "emergency", at)

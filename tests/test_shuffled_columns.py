@@ -67,3 +67,7 @@ def test_other_patients_rows_stay_spread_when_numbers_are_merged(spark):
     finally:
         for k, v in held.items():
             spark.conf.set(k, v)
+
+
+def test_predictions_do_not_score_the_extracts_again(spark, small_root):
+    assert not [f for f in jobs.emergency_risk_model(spark, small_root).inputFiles() if "raw_labs" in f]
