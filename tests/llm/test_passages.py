@@ -1,10 +1,12 @@
 """Near-duplicate passages that the tests plant, and texts to leave alone."""
 
 import random
+import sys
 
 import numpy as np
+import pyarrow as pa
 
-from clinrisk.llm.passages import compact_windows, remove_passages, repeated_passages
+from clinrisk.llm.passages import _verify, compact_windows, remove_passages, repeated_passages
 
 SCHEMA = "doc_id long, text string, spans string, id int"
 
@@ -30,6 +32,37 @@ def test_compact_windows_cover_every_stretch_once():
         assert windows == expected
 
 
+def calls(job):
+    """How many functions a job calls."""
+    events = []
+    sys.setprofile(lambda frame, event, arg: events.append(event))
+    try:
+        job()
+    finally:
+        sys.setprofile(None)
+    return sum(e in ("call", "c_call") for e in events)
+
+
+def test_windows_take_no_call_per_token():
+    few, many = (np.random.default_rng(2).permutation(n) for n in (100, 10_000))
+    assert calls(lambda: compact_windows(many, np.array([0, 10_000]), 4)) < 3 * calls(lambda: compact_windows(few, np.array([0, 100]), 4))
+
+
+def test_pairs_are_verified_together():
+    rng = random.Random(3)
+
+    def pairs(number):
+        passages, column = [" ".join(text(rng, 60)) for _ in range(number)], np.arange(number)
+        return pa.RecordBatch.from_pydict({
+            "id": column + 1000, "source": column, "low": column, "source_low": np.full(number, 5), "source_high": np.full(number, 61),
+            "here": passages, "there": [" ".join(text(rng, 5)) + " " + p for p in passages]})
+
+    few, many = pairs(3), pairs(300)
+    found = [r for batch in _verify([few], 5, 46, 80) for r in batch.to_pylist()]
+    assert found == [{"id": 1000 + i, "start_word": i, "end_word": i + 60, "source": i} for i in range(3)]
+    assert calls(lambda: list(_verify([many], 5, 46, 80))) < 3 * calls(lambda: list(_verify([few], 5, 46, 80)))
+
+
 def test_planted_passages(table):
     rng = random.Random(8)
     passage, other = text(rng, 70), text(rng, 90)
