@@ -35,7 +35,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
@@ -144,62 +144,48 @@ def replay(source: DataFrame, spec: HistorySpec, run_col: str, runs: Sequence[dt
     # One row per run: bounded by the number of extracts, so a broadcast is safe.
     runs_frame = F.broadcast(_runs_frame(spark, runs))
     rows = collapsed.join(runs_frame, _RUN, "inner")
+    # Single columns, so that those nobody asks for are dropped before the rows are brought together by key.
+    named = {c: f"_p{i}" for i, c in enumerate(payload)}
+    rows = rows.select(spec.key, _RUN, _RUN_NO, _NEXT_RUN, _USABLE, *[F.col(_ROW)[c].alias(n) for c, n in named.items()]).repartition(spec.key)
 
+    # Everything is found in one order of a key's runs, so the rows are sorted once. A stretch is a
+    # row of runs that the key is not missing from; without deletes all runs of a key are one.
     key = spec.key
     by_key = Window.partitionBy(key).orderBy(_RUN_NO)
-    prev_no = F.lag(_RUN_NO).over(by_key)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    usable = F.col(_USABLE)
     if spec.close_deleted:
-        new_stretch = prev_no.isNull() | (prev_no != F.col(_RUN_NO) - 1)
+        begins = F.coalesce(F.lag(_RUN_NO).over(by_key) != F.col(_RUN_NO) - 1, F.lit(True))
+        ends = F.coalesce(F.lead(_RUN_NO).over(by_key) != F.col(_RUN_NO) + 1, F.lit(True))
+        rows = rows.withColumns({"_begins": begins.cast("int"), "_ends": ends})
+        rows = rows.withColumn("_stretch", F.sum("_begins").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
     else:
-        new_stretch = prev_no.isNull()
-    rows = rows.withColumn("_new_stretch", new_stretch.cast("int"))
-    rows = rows.withColumn("_stretch", F.sum("_new_stretch").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-
-    stretch = Window.partitionBy(key, "_stretch").orderBy(_RUN_NO)
-    before = stretch.rowsBetween(Window.unboundedPreceding, -1)
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    usable = F.col(_USABLE)
+        rows = rows.withColumns({"_ends": F.lit(False), "_stretch": F.lit(1)})
 
     if spec.strategy == "check":
-        tracked = F.when(usable, F.struct(*[F.col(f"{_ROW}.{c}").alias(c) for c in spec.check_cols]))
-        prev_tracked = F.last(tracked, ignorenulls=True).over(before)
-        insert = usable & (prev_tracked.isNull() | ~tracked.eqNullSafe(prev_tracked))
+        tracked = F.struct("_stretch", *[named[c] for c in spec.check_cols])
+        insert = usable & ~tracked.eqNullSafe(F.last(F.when(usable, tracked), ignorenulls=True).over(before))
         starts = F.col(_RUN)
     else:
-        t = F.when(usable, F.col(f"{_ROW}.{spec.updated_at}"))
-        first_t = F.first(F.when(usable, F.struct(t.alias("t"))), ignorenulls=True).over(whole).getField("t")
-        prior_usable = F.count(F.when(usable, F.lit(1))).over(before)
-        prior_max = F.max(t).over(before)
-        insert = usable & ((prior_usable == 0) | (first_t.isNotNull() & t.isNotNull() & (t > prior_max)))
-        starts = t
-
-    if spec.close_deleted:
-        closes_at = F.last(F.col(_NEXT_RUN)).over(whole)
-    else:
-        closes_at = F.lit(None).cast("timestamp_ntz")
-
-    versions = rows.select(
-        key, _ROW, _RUN, _RUN_NO, "_stretch",
-        insert.alias("_insert"), starts.alias(VALID_FROM), closes_at.alias("_stretch_close"),
-    ).where("_insert")
-
-    nxt = Window.partitionBy(key, "_stretch").orderBy(_RUN_NO)
-    next_from = F.lead(VALID_FROM).over(nxt)
-    next_run = F.lead(_RUN).over(nxt)
-    has_next = F.lead(F.lit(1)).over(nxt).isNotNull()
-    out = versions.select(
-        key, _ROW, _RUN, VALID_FROM,
-        F.when(has_next, next_from).otherwise(F.col("_stretch_close")).alias(VALID_TO),
-        F.when(has_next, next_run).otherwise(F.col("_stretch_close")).alias(CLOSED_RUN),
-    )
-    cols = [F.col(key)] + [F.col(f"{_ROW}.{c}").alias(c) for c in payload] + [
-        version_id(F.col(key), F.col(VALID_FROM)).alias(SCD_ID),
-        F.col(VALID_FROM).alias(UPDATED_AT),
-        F.col(VALID_FROM),
-        F.col(VALID_TO),
-    ]
+        starts = F.col(named[spec.updated_at])
+        rows = rows.withColumn("_latest", F.max(F.when(usable, F.struct("_stretch", starts.alias("t")))).over(before))
+        rows = rows.withColumn("_opens", usable & ~F.col("_stretch").eqNullSafe(F.col("_latest._stretch")))
+        opened = F.last(F.when(F.col("_opens"), F.struct(starts.alias("t"))), ignorenulls=True).over(before)
+        insert = F.col("_opens") | (usable & opened["t"].isNotNull() & (starts > F.col("_latest.t")))
+
+    # A version ends with the next one of its stretch, or at the run after the stretch.
+    def end(valid_to: Column, closed: Column) -> Column:
+        return F.struct(valid_to.alias("valid_to"), closed.alias("closed"))
+
+    missed = end(F.col(_NEXT_RUN), F.col(_NEXT_RUN))
+    marked = rows.withColumn("_insert", F.coalesce(insert, F.lit(False))).where("_insert or _ends")
+    following = F.lead(F.when(F.col("_insert"), end(starts, F.col(_RUN))).otherwise(missed)).over(by_key)
+    out = marked.withColumn("_end", F.when(F.col("_ends"), missed).otherwise(following)).where("_insert")
+    cols = [F.col(key), *[F.col(n).alias(c) for c, n in named.items()],
+            version_id(F.col(key), starts).alias(SCD_ID), starts.alias(UPDATED_AT), starts.alias(VALID_FROM),
+            F.col("_end.valid_to").alias(VALID_TO)]
     if with_run_columns:
-        cols += [F.col(_RUN).alias(OPENED_RUN), F.col(CLOSED_RUN)]
+        cols += [F.col(_RUN).alias(OPENED_RUN), F.col("_end.closed").alias(CLOSED_RUN)]
     return out.select(*cols)
 
 

@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clinrisk import jobs
@@ -71,3 +72,11 @@ def test_other_patients_rows_stay_spread_when_numbers_are_merged(spark):
 
 def test_predictions_do_not_score_the_extracts_again(spark, small_root):
     assert not [f for f in jobs.emergency_risk_model(spark, small_root).inputFiles() if "raw_labs" in f]
+
+
+@pytest.mark.parametrize("spec", [scd2.HistorySpec(key="k", check_cols=("x",)),
+                                  scd2.HistorySpec(key="k", strategy="timestamp", updated_at="t", close_deleted=True)])
+def test_a_replayed_history_sorts_its_versions_once(spark, capsys, spec):
+    source = spark.createDataFrame([("a", 1, RUN, RUN)], "k string, x int, t timestamp_ntz, run timestamp_ntz")
+    after_shuffle = _plan(scd2.replay(source, spec, "run", [RUN, RUN + dt.timedelta(30)]), capsys).split("Exchange")[0]
+    assert len(re.findall(r"\bSort\b", after_shuffle)) == 1
