@@ -641,9 +641,11 @@ WITHOUT_UPPER_LIMITS = {
 def rule_change_impact(spark: SparkSession, root: str, conditions: dict[str, str] = WITHOUT_UPPER_LIMITS,
                        as_of: dt.date | None = None) -> DataFrame:
     """Listed patients who would score differently if some rules had other conditions."""
-    m = ClinicalModel.from_root(spark, root, as_of)
-    return reports.rule_change_impact(m.profile, mart_patient_risk_main_condition(spark, root, as_of),
-                                      amended(clinical_rules(m.as_of), conditions))
+    _, stored, tables = warehouse.refresh(spark, root, as_of=as_of)
+    as_of = as_of or stored.as_of()
+    # The refresh has just stored the patient dimension, so the histories behind it are not replayed for the profile.
+    profile = warehouse.clinical_profile(stored, tables["dim_patient"], as_of)
+    return reports.rule_change_impact(profile, tables["mart_patient_risk_main_condition"], amended(clinical_rules(as_of), conditions))
 
 
 # ---------------------------------------------------------------- streams

@@ -369,6 +369,12 @@ def _merged(store: TableStore, new: DataFrame, every: DataFrame) -> list[tuple]:
 GOLD = ("dim_date", "dim_patient", "fact_patient_clinical")
 
 
+def clinical_profile(stored: Stored, dim_patient: DataFrame, as_of: dt.date) -> DataFrame:
+    """The clinical profile of a stored patient dimension, with the measurements of the latest extracts."""
+    return gold.clinical_profile(dim_patient, stored.latest("raw_examination").vitals, stored.latest("raw_labs").labs,
+                                 stored.latest("raw_medications").medications, as_of)
+
+
 def build_gold(store: TableStore, stored: Stored, as_of: dt.date) -> dict[str, DataFrame]:
     """Calendar, patient dimension and fact, read from the store; replaced in full when a run or the date is new."""
     spark = store.spark
@@ -382,9 +388,7 @@ def build_gold(store: TableStore, stored: Stored, as_of: dt.date) -> dict[str, D
                                        h["patient_oncology_snapshot"], h["patient_last_visit_snapshot"])
         written["dim_patient"] = store.write(dim_patient, "gold", "dim_patient")
         # The fact reads the stored dimension, so the dimension is computed once.
-        profile = gold.clinical_profile(
-            spark.read.parquet(written["dim_patient"]), stored.latest("raw_examination").vitals,
-            stored.latest("raw_labs").labs, stored.latest("raw_medications").medications, as_of)
+        profile = clinical_profile(stored, spark.read.parquet(written["dim_patient"]), as_of)
         fact = gold.fact_patient_clinical(profile, spark.read.parquet(written["dim_date"]), as_of)
         written["fact_patient_clinical"] = store.write(fact, "gold", "fact_patient_clinical")
         store.commit([("gold", name, None, path, state) for name, path in written.items()])

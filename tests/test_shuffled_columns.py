@@ -80,3 +80,8 @@ def test_a_replayed_history_sorts_its_versions_once(spark, capsys, spec):
     source = spark.createDataFrame([("a", 1, RUN, RUN)], "k string, x int, t timestamp_ntz, run timestamp_ntz")
     after_shuffle = _plan(scd2.replay(source, spec, "run", [RUN, RUN + dt.timedelta(30)]), capsys).split("Exchange")[0]
     assert len(re.findall(r"\bSort\b", after_shuffle)) == 1
+
+
+def test_a_rule_change_is_scored_on_the_stored_patients(spark, small_root):
+    read = jobs.rule_change_impact(spark, small_root).inputFiles()
+    assert read and not [f for f in read if small_root in f]
