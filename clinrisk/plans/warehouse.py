@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from clinrisk.functions.dates import instant
 from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators import scd2
+from clinrisk.operators.joins import KeySet
 from clinrisk.operators.quality import run_checks
 from clinrisk.plans import gold, identities, staging
 from clinrisk.plans.checks import DECLARED_CHECKS
@@ -258,18 +259,20 @@ def erase(store: TableStore, patients: DataFrame) -> DataFrame:
     """
     spark = store.spark
     erased = patients.select("patient_id").where("patient_id is not null").distinct().persist()
-    names = {"patient_sk": erased.select(surrogate_key(F.col("patient_id")).alias("patient_sk"))}
+    # The same patients by every name that a relation has for them.
+    sets = {key: KeySet(erased.select(name.alias(key)), key) for key, name in {
+        **{k: F.col("patient_id") for k in ("patient_id", "patient_id_natural", "retired", "survivor")},
+        "patient_sk": surrogate_key(F.col("patient_id"))}.items()}
 
     def without(df: DataFrame, key: str = "patient_id") -> DataFrame:
-        return df.join(names.get(key, erased.withColumnRenamed("patient_id", key)), key, "left_anti").select(df.columns)
+        return sets[key].without(df)
 
     def counted(df: DataFrame, key: str, relation: str) -> DataFrame:
-        ids = names.get(key, erased.withColumnRenamed("patient_id", key)).withColumn("_erased", F.lit(True))
-        gone = F.col("_erased")
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(ids, key, "left")
-        return per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_before"),
-                           F.coalesce(F.sum(F.when(gone, F.col("_n"))), F.lit(0)).alias("rows_removed"),
-                           F.count(gone).alias("patients_removed")).select(
+        none = F.lit(0).cast("long")
+        every = df.agg(F.count(F.lit(1)).alias("rows_before"), none.alias("rows_removed"), none.alias("patients_removed"))
+        gone = sets[key].within(df.select(key)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        gone = gone.agg(none.alias("rows_before"), F.coalesce(F.sum("_n"), none).alias("rows_removed"), F.count(F.lit(1)).alias("patients_removed"))
+        return every.union(gone).agg(*[F.sum(c).alias(c) for c in every.columns]).select(
             F.lit(relation).alias("relation"), "rows_before", "rows_removed",
             (F.col("rows_before") - F.col("rows_removed")).alias("rows_left"), "patients_removed")
 
@@ -296,6 +299,8 @@ def erase(store: TableStore, patients: DataFrame) -> DataFrame:
     if pairs is not None:
         tasks.append(lambda: [(*MERGES, None, store.write(without(without(store.read(*MERGES), "retired"), "survivor"), *MERGES), pairs.digest)])
     store.commit([e for own in together(tasks) for e in own])
+    for own in sets.values():
+        own.forget()
     erased.unpersist()
     if _published(store) is not None:
         publish(store)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clinrisk import jobs
 from clinrisk.operators import scd2
+from clinrisk.operators.joins import KeySet
 from clinrisk.plans import identities, stored_histories, warehouse
 from clinrisk.sources.store import TableStore
 
@@ -85,3 +86,21 @@ def test_a_replayed_history_sorts_its_versions_once(spark, capsys, spec):
 def test_a_rule_change_is_scored_on_the_stored_patients(spark, small_root):
     read = jobs.rule_change_impact(spark, small_root).inputFiles()
     assert read and not [f for f in read if small_root in f]
+
+
+def test_rows_of_other_keys_stay_where_they_are(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    held = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(2_000, numPartitions=4).select(F.when(F.col("id") < 5, "gone").when(F.col("id") > 9, "kept").alias("k"), "id")
+        gone = KeySet(spark.createDataFrame([("gone",), ("unknown",)], "k string"), "k")
+        kept = gone.without(rows)
+        assert sorted(r.id for r in kept.collect()) == list(range(5, 2_000))
+        assert sorted(r.id for r in gone.within(rows).collect()) == list(range(5))
+        assert max(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()) <= 500
+        gone.forget()
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
