@@ -4,6 +4,8 @@ Every run writes one part: the versions that were open before it or that it open
 folders of open and of closed ones. A history is the closed versions of all its parts and the
 open ones of the last. Each version carries the runs that opened and closed it, so the history
 can be read as it stood after any run, and rewound to any run.
+
+Version ids are digests, which no codec makes smaller, so only those that don't follow from key and start are stored.
 """
 
 from __future__ import annotations
@@ -13,13 +15,13 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from clinrisk.functions.dates import instant
 from clinrisk.operators import scd2
-from clinrisk.operators.scd2 import CLOSED_RUN, OPENED_RUN, VALID_TO
+from clinrisk.operators.scd2 import CLOSED_RUN, OPENED_RUN, SCD_ID, VALID_FROM, VALID_TO
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
 from clinrisk.plans.staging import Staged, untyped
 from clinrisk.sources.catalog import EXTRACT_TIME
@@ -31,6 +33,8 @@ PART, STATE = "part", "state"
 # Digest of a run whose versions came from another warehouse, with all runs before it.
 IMPORTED = "imported"
 FILE_BYTES = 128 << 20  # of a compacted history
+# Stands for a version id that follows from the row; ids that begin with it are stored with one more.
+FOLLOWS = "="
 
 
 class RunOrderError(ValueError):
@@ -62,6 +66,24 @@ def _schema(store: TableStore, name: str) -> StructType:
     return scd2.history_schema(source.schema).add(OPENED_RUN, TimestampNTZType()).add(CLOSED_RUN, TimestampNTZType())
 
 
+def _following_id(name: str) -> str:
+    """SQL of the version id that a row's key and start give, in any time zone."""
+    start = f"CAST({VALID_FROM} AS STRING)"
+    start = f"rpad(CASE WHEN instr({start}, '.') > 0 THEN {start} ELSE concat({start}, '.') END, 26, '0')"
+    return f"md5(concat_ws('|', coalesce({SNAPSHOT_SPECS[name].key}, ''), coalesce({start}, '')))"
+
+
+def version_id_read(name: str) -> str:
+    """SQL of a version's id in a stored history."""
+    return (f"CASE WHEN {SCD_ID} = '{FOLLOWS}' THEN {_following_id(name)} "
+            f"WHEN startswith({SCD_ID}, '{FOLLOWS}') THEN substring({SCD_ID}, 2) ELSE {SCD_ID} END")
+
+
+def _version_id_written(name: str) -> Column:
+    return F.expr(f"CASE WHEN {SCD_ID} = {_following_id(name)} THEN '{FOLLOWS}' "
+                  f"WHEN startswith({SCD_ID}, '{FOLLOWS}') THEN concat('{FOLLOWS}', {SCD_ID}) ELSE {SCD_ID} END")
+
+
 def part_filters(entries: Sequence[Entry]) -> dict[str, str]:
     """Per folder that holds parts of a history: the rows that belong to it, as a SQL condition."""
     folders: dict[str, set[str]] = {}
@@ -78,7 +100,7 @@ def _folders(store: TableStore, name: str, entries: Sequence[Entry]) -> list[Dat
     kept = []
     for folder, rows in part_filters(entries).items():
         paths = sorted({e.path for e in entries if e.path.startswith(f"{folder}/")})
-        kept.append(store.spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(rows))
+        kept.append(store.spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(rows).withColumn(SCD_ID, F.expr(version_id_read(name))))
     return kept
 
 
@@ -121,24 +143,44 @@ def stored_histories(store: TableStore) -> dict[str, DataFrame]:
 
 def _write(store: TableStore, versions: DataFrame, name: str, run_ts: dt.datetime) -> str:
     state = F.when(F.col(VALID_TO).isNull(), "open").otherwise("closed")
-    return store.write(versions.withColumn(STATE, state), "history", name, run_ts, partition_by=[STATE])
+    versions = versions.withColumns({STATE: state, SCD_ID: _version_id_written(name)})
+    return store.write(versions, "history", name, run_ts, partition_by=[STATE])
 
 
 # ---------------------------------------------------------------- runs
 
-def rows_set_aside(source: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
+def _repeated_keys(source: DataFrame, key: str) -> DataFrame:
+    return source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+
+
+def rows_set_aside(source: DataFrame, key: str, run_ts: dt.datetime, often: DataFrame | None = None) -> DataFrame:
     """Rows of one run set aside: NULL keys, and the distinct rows of keys with several.
 
-    Keys are counted first, so that only rows of keys with several rows are compared.
+    Keys are counted first, so that only rows of keys with several rows are compared. ``often``
+    gives these keys where they are known.
     """
-    often = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    often = _repeated_keys(source, key) if often is None else often
     distinct = source.join(often, key, "left_semi").dropDuplicates()
-    repeated_keys = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    repeated = distinct.join(repeated_keys, key, "left_semi").withColumn("reason", F.lit("repeated_key"))
+    repeated = distinct.join(_repeated_keys(distinct, key), key, "left_semi").withColumn("reason", F.lit("repeated_key"))
     nulls = source.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
     return nulls.unionByName(repeated).withColumn(EXTRACT_TIME, instant(run_ts))
 
 
+def _write_set_aside(store: TableStore, name: str, source: DataFrame, run_ts: dt.datetime) -> str:
+    """Write the rows that a run sets aside.
+
+    The repeated keys are kept meanwhile. Spark then knows how few they are and sends them to the
+    run's rows, where it would otherwise shuffle all rows to find those of a few keys.
+    """
+    key = SNAPSHOT_SPECS[name].key
+    often = _repeated_keys(source, key).persist()
+    try:
+        often.count()
+        return store.write(rows_set_aside(source, key, run_ts, often), "quarantine", name, run_ts)
+    finally:
+        often.unpersist()
+
+
 def _run(store: TableStore, name: str, before: DataFrame, source: DataFrame, run_ts: dt.datetime, digest: str) -> list[tuple]:
     """Write one run's part and the rows it set aside; the entries that make them visible."""
     spec = SNAPSHOT_SPECS[name]
@@ -146,7 +188,7 @@ def _run(store: TableStore, name: str, before: DataFrame, source: DataFrame, run
         raise EmptyRunError(f"{name}: run {run_ts} has no rows")
     tasks = [lambda: ("history", name, run_ts, _write(store, scd2.apply_run(before, source, spec, run_ts), name, run_ts), digest)]
     if name in PATIENT_SNAPSHOTS:
-        tasks.append(lambda: ("quarantine", name, run_ts, store.write(rows_set_aside(source, spec.key, run_ts), "quarantine", name, run_ts)))
+        tasks.append(lambda: ("quarantine", name, run_ts, _write_set_aside(store, name, source, run_ts)))
     return together(tasks)
 
 

@@ -50,6 +50,7 @@ from clinrisk.plans.stored_histories import (
     stored_history,
     together,
     version_counts,
+    version_id_read,
 )
 from clinrisk.sources.catalog import EXTRACT_TIME, KEY, RAW_TABLES
 from clinrisk.sources.reader import extract_times, read_source, source_path
@@ -466,7 +467,7 @@ def _views(store: TableStore) -> dict[str, dict[str, str]]:
     for name in SNAPSHOTS:
         entries = store.entries("history", name)
         if entries:
-            columns = ", ".join(stored_history(store, name).columns)
+            columns = ", ".join(f"{version_id_read(name)} AS {c}" if c == scd2.SCD_ID else c for c in stored_history(store, name).columns)
             views["snapshots"][name] = " UNION ALL ".join(
                 f"SELECT {columns} FROM parquet.`{folder}` WHERE {where}" for folder, where in part_filters(entries).items())
     if store.latest("gold", "fact_patient_clinical") is not None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinrisk import jobs
+from clinrisk.functions.keys import version_id
 from clinrisk.operators import scd2
 from clinrisk.operators.joins import KeySet
 from clinrisk.plans import identities, stored_histories, warehouse
@@ -56,6 +57,36 @@ def test_version_ids_of_any_origin_survive_a_run(spark):
     assert {r.k: r[scd2.SCD_ID] for r in after.collect()} == {r.k: r[scd2.SCD_ID] for r in before.collect()}
 
 
+def test_version_ids_that_follow_from_the_row_are_not_stored(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-ids-test-"))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored_histories._schema(store, "patient_oncology_snapshot").fields[:2])
+    times = [RUN, RUN + dt.timedelta(microseconds=1200), None, RUN, RUN, RUN]
+    ids = [None, None, None, "=", "=an id from elsewhere", "an id from elsewhere"]
+    rows = [(str(i), None, own, t, t) for i, (t, own) in enumerate(zip(times, ids, strict=True))]
+    versions = spark.createDataFrame(rows, f"{columns}, dbt_scd_id string, dbt_updated_at timestamp_ntz, dbt_valid_from timestamp_ntz")
+    versions = versions.withColumn("dbt_scd_id", F.when(F.col("patient_id") < "3", version_id(F.col("patient_id"), F.col("dbt_valid_from"))).otherwise(F.col("dbt_scd_id")))
+    expected = {r.patient_id: r.dbt_scd_id for r in versions.collect()}
+    versions = versions.withColumn("dbt_valid_to", F.lit(None).cast("timestamp_ntz"))
+    stored_histories.import_history(store, "patient_oncology_snapshot", versions, RUN)
+    assert {r.patient_id: r.dbt_scd_id for r in stored_histories.stored_history(store, "patient_oncology_snapshot").collect()} == expected
+    path = store.entries("history")[0].path
+    assert max(len(r.dbt_scd_id) for r in spark.read.parquet(path).where("patient_id < '3'").collect()) == 1
+    warehouse.publish(store)
+    view = spark.table(f"{warehouse.namespace(store, 'snapshots')}.patient_oncology_snapshot")
+    assert {r.patient_id: r.dbt_scd_id for r in view.collect()} == expected
+
+
+def test_rows_of_single_keys_are_not_shuffled_to_set_others_aside(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-aside-test-"))
+    source = spark.range(2_000).select(F.greatest("id", F.lit(1)).cast("string").alias("patient_id"), "id")
+    joined = []
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, df, *a, **k: joined.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(self, df, *a, **k))
+    path = stored_histories._write_set_aside(store, "patients_snapshot", source, RUN)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1]
+    assert "InMemoryRelation" in joined[0]
+
+
 def test_other_patients_rows_stay_spread_when_numbers_are_merged(spark):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     held = {k: spark.conf.get(k) for k in conf}
