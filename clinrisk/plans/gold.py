@@ -117,10 +117,11 @@ def clinical_profile(dim_patient_df: DataFrame, vitals: DataFrame, labs: DataFra
 
     ``vitals``, ``labs`` and ``medications`` are staged rows of the extract to
     score. Blood pressure is the first reading of each kind; the medication
-    count is 0 and the mean NULL for patients without coded medication rows.
+    count is 0 and the mean NULL for patients without coded medication rows. ``patient_sk`` is made
+    after the joins, which would shuffle it as their widest column.
     """
     p = dim_patient_df.select(
-        "patient_sk", "patient_id_natural", "edad_anios", "hta_diagnosticada_codigo",
+        "patient_id_natural", "edad_anios", "hta_diagnosticada_codigo",
         "diabetes_diagnosticada_codigo", "cardiopatia_diagnosticada_codigo",
         "epoc_u_otro_pulmonar_cronico_codigo", "es_paciente_oncologico", "tabaquismo_actual_codigo",
         "fecha_ultima_visita")
@@ -130,6 +131,7 @@ def clinical_profile(dim_patient_df: DataFrame, vitals: DataFrame, labs: DataFra
     meds = medication_summary(medications.select("patient_id", "dias_uso_reportados"))
     joined = enrich(p, [(v, "patient_id"), (lab, "patient_id"), (meds, "patient_id")], "patient_id_natural")
     return joined.select(
+        surrogate_key(F.col("patient_id_natural")).alias("patient_sk"),
         *[c for c in joined.columns if c not in ("num_medicamentos_activos", "dias_medios_uso_reportados")],
         F.coalesce(F.col("num_medicamentos_activos"), F.lit(0)).cast("bigint").alias("num_medicamentos_activos"),
         F.col("dias_medios_uso_reportados"),
