@@ -20,19 +20,23 @@ def not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
+def _counted(df: DataFrame, col: str, count_name: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def unique(df: DataFrame, col: str, count_name: str = "n_records") -> DataFrame:
     """One row per non-NULL value of ``col`` seen more than once, with its row count."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name)) \
-        .where(F.col(count_name) > 1)
+    return _counted(df, col, count_name).where(F.col(count_name) > 1)
 
 
 def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` equals no ``parent[field]``; repeats kept.
 
     The parent side is reduced to its distinct keys first (combined map-side),
-    so a parent key repeated many times costs one row in the anti join.
+    so a parent key repeated many times costs one row in the anti join. They are counted as
+    :func:`unique` counts them, so a suite with both checks shuffles the parent's keys once.
     """
-    keys = parent.select(F.col(field).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = _counted(parent, field, "_n").where("_n > 0").select(F.col(field).alias("_pk"))
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_pk"), "left_anti")
 
 

@@ -53,3 +53,10 @@ DECLARED_CHECKS: tuple[Check, ...] = tuple(
     + _un("mart_patient_risk_main_condition", "patient_sk")
     + [_rel("mart_patient_risk_main_condition", "patient_sk", "dim_patient")]
 )
+
+
+def checked_columns(relation: str) -> list[str]:
+    """The columns of a relation that the declared checks read, as their own or as a parent's."""
+    own = [c.column for c in DECLARED_CHECKS if c.relation == relation]
+    asked = [c.arg[1] for c in DECLARED_CHECKS if c.kind == "relationships" and c.arg[0] == relation]
+    return list(dict.fromkeys(own + asked))

@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.functions.dates import instant
-from clinrisk.functions.keys import surrogate_key
+from clinrisk.functions.keys import NULL_MARKER, surrogate_key
 from clinrisk.operators import scd2
 from clinrisk.operators.joins import KeySet
 from clinrisk.operators.quality import run_checks
 from clinrisk.plans import gold, identities, staging
-from clinrisk.plans.checks import DECLARED_CHECKS
+from clinrisk.plans.checks import DECLARED_CHECKS, checked_columns
 from clinrisk.plans.model import next_day
 from clinrisk.plans.snapshots import SNAPSHOT_RAW_TABLE, SNAPSHOT_SPECS, SNAPSHOTS, snapshot_source
 from clinrisk.plans.stored_histories import (
@@ -427,8 +427,15 @@ STAGING_VIEWS = {
                  "GROUP BY codigo_medicamento, extracted_at",
 }
 
-STAR = """FROM {db}.fact_patient_clinical f JOIN {db}.dim_patient p ON f.patient_sk = p.patient_sk
-          JOIN {db}.dim_date d ON f.date_sk = d.date_sk"""
+def _key_of(*parts: str) -> str:
+    """SQL of :func:`~clinrisk.functions.keys.surrogate_key`."""
+    return f"md5(concat_ws('-', {', '.join(f"coalesce(CAST({p} AS STRING), '{NULL_MARKER}')" for p in parts)}))"
+
+
+# Surrogate keys that follow from other columns are made where they are needed: they are long, and
+# would be most of what a join has to shuffle.
+STAR = f"""FROM {{db}}.fact_patient_clinical f JOIN {{db}}.dim_patient p ON f.patient_sk = {_key_of("p.patient_id_natural")}
+          JOIN {{db}}.dim_date d ON f.date_sk = d.date_sk"""
 
 
 def _columns(alias: str, names: Sequence[str]) -> str:
@@ -436,16 +443,17 @@ def _columns(alias: str, names: Sequence[str]) -> str:
 
 
 # The marts over the stored gold tables: reading them joins and filters, it never scores again.
+# Rows of one patient and day have the same fact key, so it can't decide between them.
 MART_VIEWS = {
     "mart_patient_history_with_risk": f"""
-        SELECT f.fact_patient_clinical_sk, f.date_sk, d.full_date AS fecha_referencia, f.patient_sk,
+        SELECT {_key_of("f.patient_sk", "f.date_sk")} AS fact_patient_clinical_sk, f.date_sk, d.full_date AS fecha_referencia, f.patient_sk,
                {_columns("p", gold.RECORD_PATIENT)}, {_columns("f", gold.RECORD_FACT)} {STAR}""",
     "mart_patient_risk_main_condition": f"""
         SELECT patient_sk, patient_id_natural, fecha_referencia, edad_anios, sexo, {", ".join(gold.PRIORITY_FACT)}
         FROM (SELECT f.patient_sk, d.full_date AS fecha_referencia, {_columns("p", gold.PRIORITY_PATIENT)},
                      {_columns("f", gold.PRIORITY_FACT)},
                      row_number() OVER (PARTITION BY f.patient_sk ORDER BY d.full_date DESC, f.indice_riesgo DESC,
-                                        f.condicion_principal_riesgo ASC, f.fact_patient_clinical_sk ASC) AS rn
+                                        f.condicion_principal_riesgo ASC) AS rn
               {STAR}) WHERE rn = 1""",
 }
 
@@ -552,8 +560,8 @@ def check(store: TableStore, stored: Stored, tables: Mapping[str, DataFrame]) ->
     state = store.latest("gold", "fact_patient_clinical").digest
     if not any(e.run_ts == run_ts and e.digest == state for e in store.entries("checks", "dq_suite")):
         extra, medications = stored.latest("raw_extra_information"), stored.latest("raw_medications")
-        # Four checks read each mart, so both are computed once and kept on the executors' disks meanwhile.
-        marts = {name: tables[name].persist(StorageLevel.DISK_ONLY) for name in MART_VIEWS}
+        # Several checks read each mart, so the columns that they check are computed once and kept on the executors' disks meanwhile.
+        marts = {name: tables[name].select(checked_columns(name)).persist(StorageLevel.DISK_ONLY) for name in MART_VIEWS}
         relations = {
             "stg_patients": stored.latest("raw_demographic").patients,
             "stg_patient_vitals": stored.latest("raw_examination").vitals,

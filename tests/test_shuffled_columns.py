@@ -13,6 +13,7 @@ from clinrisk import jobs
 from clinrisk.functions.keys import version_id
 from clinrisk.operators import scd2
 from clinrisk.operators.joins import KeySet
+from clinrisk.operators.quality import Check, run_checks
 from clinrisk.plans import identities, stored_histories, warehouse
 from clinrisk.sources.store import TableStore
 
@@ -76,6 +77,23 @@ def test_version_ids_that_follow_from_the_row_are_not_stored(spark):
     assert {r.patient_id: r.dbt_scd_id for r in view.collect()} == expected
 
 
+def test_marts_shuffle_no_key_that_follows_from_other_columns(spark, small_root, capsys):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    held = {k: spark.conf.get(k) for k in conf}
+    tables = warehouse.refresh(spark, small_root)[2]
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        for name in warehouse.MART_VIEWS:
+            shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(tables[name], capsys))
+            patients = [c for c in shuffled if "patient_id_natural" in c and "_date" not in c and "date_sk" not in c]
+            assert patients and not [c for c in patients if "patient_sk" in c]
+            assert not [c for c in shuffled if "fact_patient_clinical_sk" in c]
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+
+
 def test_rows_of_single_keys_are_not_shuffled_to_set_others_aside(spark, monkeypatch):
     store = TableStore(spark, tempfile.mkdtemp(prefix="clinrisk-aside-test-"))
     source = spark.range(2_000).select(F.greatest("id", F.lit(1)).cast("string").alias("patient_id"), "id")
@@ -87,6 +105,20 @@ def test_rows_of_single_keys_are_not_shuffled_to_set_others_aside(spark, monkeyp
     assert "InMemoryRelation" in joined[0]
 
 
+def test_a_parent_whose_uniqueness_is_checked_is_shuffled_once(spark, capsys):
+    path = tempfile.mkdtemp(prefix="clinrisk-checks-test-") + "/rows"
+    spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string").write.parquet(path)
+    relations = {"parent": spark.read.parquet(path), "child": spark.createDataFrame([("a",), ("c",), (None,)], "k string")}
+    held = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report = run_checks(spark, relations, [Check("parent", "k", "unique"), Check("child", "k", "relationships", ("parent", "k"))])
+        assert [r.failures for r in report.collect()] == [1, 1]
+        assert "ReusedExchange" in _plan(report, capsys)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", held)
+
+
 def test_other_patients_rows_stay_spread_when_numbers_are_merged(spark):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     held = {k: spark.conf.get(k) for k in conf}
