@@ -600,8 +600,8 @@ def priority_list_gaps(spark: SparkSession, root: str, as_of: dt.date | None = N
     """Known patients missing from the priority list, and why."""
     t = _gold(spark, root, as_of)
     ids = {table: staging.read_base(spark, root, table).select("patient_id") for table in RAW_TABLES}
-    known = reduce(DataFrame.union, ids.values())
-    return reports.priority_list_gaps(known, ids["raw_demographic"], t["mart_patient_risk_main_condition"], t["dim_patient"],
+    demographic = ids.pop("raw_demographic")
+    return reports.priority_list_gaps(reduce(DataFrame.union, ids.values()), demographic, t["mart_patient_risk_main_condition"], t["dim_patient"],
                                       t["fact_patient_clinical"], _run_date(spark, root, as_of))
 
 

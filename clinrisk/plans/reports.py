@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from clinrisk.functions.dates import instant, month_diff, reference_date
+from clinrisk.functions.keys import surrogate_key
 from clinrisk.operators.scd2 import VALID_FROM, VALID_TO, collapse
 from clinrisk.plans.gold import LAB_COLUMNS
 from clinrisk.operators.scoring import Rule, band, total, with_points
@@ -352,17 +353,19 @@ def priority_list_gaps(known: DataFrame, demographic: DataFrame, priority_list:
                        fact: DataFrame, as_of: dt.date) -> DataFrame:
     """Known patients without a row in the priority list, with the reason and any score computed.
 
-    ``known`` and ``demographic`` hold patient ids, in all raw tables and in the demographic one.
+    ``demographic`` holds the patient ids of the demographic table, ``known`` those of all others.
+    Scores are looked up for the missing patients only.
     """
-    scored = dim_patient.join(fact.groupBy("patient_sk").agg(F.max("indice_riesgo").alias("indice_riesgo")), "patient_sk").select(
-        F.col("patient_id_natural").alias("patient_id"), reference_date(F.col("fecha_ultima_visita"), as_of).alias("fecha_referencia"),
-        "indice_riesgo", band(F.col("indice_riesgo"), PRIORITY_BANDS, DEFAULT_PRIORITY).alias("prioridad_semaforo"))
     listed = priority_list.select(F.col("patient_id_natural").alias("patient_id"))
-    missing = known.where("patient_id is not null").distinct().join(listed, "patient_id", "left_anti")
-    missing = missing.join(demographic.distinct().withColumn("present", F.lit(True)), "patient_id", "left").join(scored, "patient_id", "left")
-    reason = F.when(F.col("present").isNull(), "no_demographics").when(F.col("indice_riesgo").isNull(), "set_aside")
-    return missing.select("patient_id", reason.otherwise("outside_calendar").alias("motivo"), "fecha_referencia", "indice_riesgo",
-                          "prioridad_semaforo")
+    every = known.withColumn("present", F.lit(False)).union(demographic.withColumn("present", F.lit(True)))
+    missing = every.where("patient_id is not null").groupBy("patient_id").agg(F.max("present").alias("present")).join(listed, "patient_id", "left_anti")
+    patients = dim_patient.select(F.col("patient_id_natural").alias("patient_id"), reference_date(F.col("fecha_ultima_visita"), as_of).alias("fecha"))
+    scores = fact.groupBy("patient_sk").agg(F.max("indice_riesgo").alias("indice_riesgo"))
+    missing = missing.join(patients, "patient_id", "left").join(scores, surrogate_key(F.col("patient_id")) == F.col("patient_sk"), "left")
+    scored = F.col("patient_sk").isNotNull()
+    reason = F.when(~F.col("present"), "no_demographics").when(F.col("indice_riesgo").isNull(), "set_aside")
+    return missing.select("patient_id", reason.otherwise("outside_calendar").alias("motivo"), F.when(scored, F.col("fecha")).alias("fecha_referencia"),
+                          "indice_riesgo", F.when(scored, band(F.col("indice_riesgo"), PRIORITY_BANDS, DEFAULT_PRIORITY)).alias("prioridad_semaforo"))
 
 
 def rule_change_impact(profile: DataFrame, priority_list: DataFrame, proposed: Sequence[Rule]) -> DataFrame:
